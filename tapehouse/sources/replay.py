@@ -1,0 +1,61 @@
+"""Backfills: hand a stored history to a job day by day, in the order in which it arrived."""
+
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from tapehouse.functions.times import utc_day
+from tapehouse.sources import files
+from tapehouse.sources.tables import Table
+from tapehouse.sources.workspace import new_folder
+
+_DAY = "delivery_day"
+
+
+class DailyDeliveries:
+    """A history, split in one pass by the UTC day of its ``arrival`` column.
+
+    Batch jobs ``read`` one day at a time. A ``stream`` follows the inbox, into which ``replay``
+    moves the days one after another.
+    """
+
+    def __init__(self, history: DataFrame, arrival: str = "ingested_at"):
+        self.spark = history.sparkSession
+        folder = new_folder(self.spark)
+        dated = history.withColumn(_DAY, utc_day(arrival))
+        dated.write.partitionBy(_DAY).parquet(f"{folder}/waiting")
+        self._waiting = {
+            unquote(name.removeprefix(f"{_DAY}=")): f"{folder}/waiting/{name}"
+            for name in files.children(self.spark, f"{folder}/waiting", _DAY)
+        }
+        self.inbox = Table(self.spark, f"{folder}/inbox", history.schema)
+        self.inbox.create()
+
+    @property
+    def days(self) -> set[str]:
+        return set(self._waiting)
+
+    def read(self, day: str) -> DataFrame:
+        """The rows that arrived on a day that is still waiting. There may be none."""
+        folders = [self._waiting[day]] if day in self._waiting else []
+        return self.spark.read.schema(self.inbox.schema).parquet(*folders)
+
+    def stream(self) -> DataFrame:
+        return self.inbox.read_stream()
+
+    def deliver(self, day: str) -> None:
+        if day in self._waiting:
+            files.rename(self.spark, self._waiting.pop(day), f"{self.inbox.path}/{day}")
+
+
+def delivery_days(*histories: DailyDeliveries) -> list[str]:
+    return sorted(set().union(*(history.days for history in histories)))
+
+
+def replay(*histories: DailyDeliveries) -> Iterator[str]:
+    """Put each day of all histories into their inboxes, and yield it before the next follows."""
+    for day in delivery_days(*histories):
+        for history in histories:
+            history.deliver(day)
+        yield day
