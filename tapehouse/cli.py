@@ -1,0 +1,249 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+from argparse import Namespace
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapehouse import schemas
+from tapehouse.feeds import FEEDS, FX, LATENESS, NEWS, STOCKS, TOPICS, WINDOW
+from tapehouse.functions.times import DAY, instant
+from tapehouse.jobs import feeds, layers, maintenance, monitors, upserts
+from tapehouse.jobs.warehouse import Warehouse
+from tapehouse.models.lexicon import english_lexicon
+from tapehouse.operators.freshness import FreshnessLimits
+from tapehouse.operators.messages import decode
+from tapehouse.plans import all_queries
+from tapehouse.session import build_session
+from tapehouse.sources.catalog import list_databases
+from tapehouse.sources.lakehouse import Lakehouse
+from tapehouse.sources.tables import Table
+from tapehouse.sources.topics import Broker, FolderBroker, KafkaBroker
+from tapehouse.streaming.runner import StreamJob, run_together
+
+# Each monitor's job, and the silver tables that it follows.
+MONITORS = {
+    "on-time-bars": (monitors.on_time_bars, [STOCKS]),
+    "new-articles": (monitors.new_articles, [NEWS]),
+    "resurfacing-articles": (monitors.resurfacing_articles, [NEWS]),
+    "stock-windows": (monitors.stock_windows, [STOCKS]),
+    "fx-windows": (monitors.fx_windows, [FX]),
+    "sliding-sentiment": (monitors.sliding_sentiment, [NEWS]),
+    "news-bursts": (monitors.news_bursts, [NEWS]),
+    "latest-rates": (monitors.latest_rates, [FX]),
+    "price-jumps": (monitors.price_jumps, [STOCKS]),
+    "news-reactions": (monitors.news_reactions, [NEWS, STOCKS]),
+}
+
+
+def publish(lake: Lakehouse, args: Namespace) -> None:
+    """Turn landed responses into messages on the topics."""
+    run_together(_feed_jobs(lake, args, _broker(lake, args)), args.every)
+
+
+def bronze(lake: Lakehouse, args: Namespace) -> None:
+    """Append the topics' messages to bronze."""
+    job = layers.bronze_job(lake, _broker(lake, args), args.topics, args.starting)
+    run_together([job], args.every)
+
+
+def silver(lake: Lakehouse, args: Namespace) -> None:
+    """Parse and deduplicate bronze into the three silver tables."""
+    jobs = layers.silver_jobs(lake, lake.bronze().read_stream(), args.lateness, args.time_unit)
+    run_together(jobs, args.every)
+
+
+def gold(lake: Lakehouse, args: Namespace) -> None:
+    """Append closed windows of prices and sentiment to gold."""
+    bars, news = (lake.silver(feed).read_stream() for feed in (STOCKS, NEWS))
+    job = layers.gold_job(lake, bars, news, args.window, args.lateness, args.close_by)
+    run_together([job], args.every)
+
+
+def messages_to_gold(lake: Lakehouse, args: Namespace) -> None:
+    """Run bronze, silver and gold."""
+    stages = layers.layer_stages(lake, _broker(lake, args), args.window, args.lateness)
+    layers.run_stages(stages, args.every)
+
+
+def responses_to_gold(lake: Lakehouse, args: Namespace) -> None:
+    """Run the feed jobs, bronze, silver and gold."""
+    broker = _broker(lake, args)
+    stages = layers.layer_stages(lake, broker, args.window, args.lateness)
+    layers.run_stages([_feed_jobs(lake, args, broker), *stages], args.every)
+
+
+def rebuild_gold(lake: Lakehouse, args: Namespace) -> None:
+    """Compute gold from all of silver in one batch."""
+    bars, news = (lake.silver(feed).read() for feed in (STOCKS, NEWS))
+    print(layers.rebuild_gold(lake, bars, news, args.window).path)
+
+
+def register(lake: Lakehouse, args: Namespace) -> None:
+    """Register silver and gold in the catalog, and list what is there."""
+    warehouse = _warehouse(lake, args)
+    print("Databases:", ", ".join(list_databases(lake.spark)))
+    warehouse.describe().show(truncate=False)
+
+
+def staging(lake: Lakehouse, args: Namespace) -> int:
+    """Build the staging views and test their keys. Exits with 1 if a test fails."""
+    return _report(_warehouse(lake, args).build_and_test(), bad_status="fail")
+
+
+def freshness(lake: Lakehouse, args: Namespace) -> int:
+    """Grade silver and gold by the age of their newest data. Exits with 1 on an error."""
+    limits = FreshnessLimits(args.warn_after, args.error_after)
+    grades = _warehouse(lake, args).freshness(args.now or datetime.now(UTC), limits)
+    return _report(lake.publish("audits/freshness", grades).read(), bad_status="error")
+
+
+def quarantine(lake: Lakehouse, args: Namespace) -> None:
+    """Set aside the bronze messages that silver cannot fully use."""
+    job = maintenance.quarantine_job(lake, lake.bronze().read_stream(), args.time_unit)
+    run_together([job], args.every)
+
+
+def compact(lake: Lakehouse, args: Namespace) -> None:
+    """Rewrite recent bronze messages into large files."""
+    compacted = maintenance.compact(lake, lake.bronze().read(), args.cutoff, args.file_bytes)
+    print(compacted.path)
+
+
+def monitor(lake: Lakehouse, args: Namespace) -> None:
+    """Run one of the live monitors on silver."""
+    build, followed = MONITORS[args.monitor]
+    job = build(lake, *[lake.silver(feed).read_stream() for feed in followed])
+    run_together([job], args.every)
+
+
+def restate(lake: Lakehouse, args: Namespace) -> None:
+    """Merge a finished day of bronze, late rows and all, into corrected bars and restated gold."""
+    arrived = _on_day(lake.bronze().read(), "ingested_at", args.day)
+    bars, news = (decode(arrived, feed, args.time_unit) for feed in (STOCKS, NEWS))
+    upserts.CorrectedBars(lake).apply(args.day.isoformat(), bars)
+    upserts.IncrementalGold(lake).apply(args.day.isoformat(), bars, news)
+
+
+def bar_history(lake: Lakehouse, args: Namespace) -> None:
+    """Merge a finished day of stock responses into the one-minute bar history."""
+    responses = _on_day(_responses(lake, args).read(), "fetched_at", args.day)
+    upserts.BarHistory(lake).apply(args.day.isoformat(), responses)
+
+
+def query(lake: Lakehouse, args: Namespace) -> None:
+    """Run a ready-made query, store its result under reports/ and show its first rows."""
+    result = all_queries()[args.query](lake.spark, args.data or lake.root)
+    stored = lake.publish(f"reports/{args.query}", result)
+    print(stored.path)
+    stored.read().show()
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+OPTIONS = {
+    "monitor": dict(choices=list(MONITORS)),
+    "query": dict(choices=sorted(all_queries()), metavar="QUERY", help="one of: %(choices)s"),
+    "--root": dict(required=True, help="storage root of the lakehouse"),
+    "--format": dict(default="parquet", help="file format of its tables"),
+    "--every": dict(type=seconds, help="keep running, and poll at this many seconds"),
+    "--responses": dict(required=True, help="Parquet file or folder of landed responses"),
+    "--lexicon": dict(help="Parquet lexicon to score with (default: a small English one)"),
+    "--messages": dict(help="folder that holds the topics (default: topics/ under the root)"),
+    "--kafka": dict(help="Kafka bootstrap servers, in place of a folder"),
+    "--topics": dict(nargs="+", default=TOPICS, help="topics to handle (default: all three)"),
+    "--starting": dict(choices=["earliest", "latest"], default="earliest", help="for a first start"),
+    "--window": dict(type=seconds, default=WINDOW, help="window size in seconds"),
+    "--lateness": dict(type=seconds, default=LATENESS, help="lateness limit in seconds"),
+    "--time-unit": dict(choices=["s", "ms"], default="s", help="unit of the payloads' timestamps"),
+    "--close-by": dict(choices=["slower", "faster"], default="slower", help="feed to close windows"),
+    "--database": dict(default="tapehouse", help="catalog database"),
+    "--now": dict(type=datetime.fromisoformat, help="the clock (default: the current time)"),
+    "--warn-after": dict(type=seconds, default=FreshnessLimits.warn, help="age in seconds"),
+    "--error-after": dict(type=seconds, default=FreshnessLimits.error, help="age in seconds"),
+    "--cutoff": dict(type=datetime.fromisoformat, required=True, help="earliest send time to keep"),
+    "--file-bytes": dict(type=int, default=maintenance.TARGET_FILE_BYTES, help="target file size"),
+    "--day": dict(type=date.fromisoformat, required=True, help="UTC day to merge"),
+    "--data": dict(help="folder of Parquet tables to read (default: the lakehouse itself)"),
+}
+
+_BROKER = ["--messages", "--kafka"]
+_FEEDS = ["--responses", "--lexicon", "--topics"]
+_WINDOWS = ["--window", "--lateness"]
+
+COMMANDS = {
+    publish: [*_FEEDS, *_BROKER, "--every"],
+    bronze: [*_BROKER, "--topics", "--starting", "--every"],
+    silver: ["--lateness", "--time-unit", "--every"],
+    gold: [*_WINDOWS, "--close-by", "--every"],
+    messages_to_gold: [*_BROKER, *_WINDOWS, "--every"],
+    responses_to_gold: [*_FEEDS, *_BROKER, *_WINDOWS, "--every"],
+    rebuild_gold: ["--window"],
+    register: ["--database"],
+    staging: ["--database"],
+    freshness: ["--database", "--now", "--warn-after", "--error-after"],
+    quarantine: ["--time-unit", "--every"],
+    compact: ["--cutoff", "--file-bytes"],
+    monitor: ["monitor", "--every"],
+    restate: ["--day", "--time-unit"],
+    bar_history: ["--responses", "--day"],
+    query: ["query", "--data"],
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tapehouse", description=__doc__)
+    subcommands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
+    for command, options in COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in ["--root", "--format", *options]:
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    spark = spark or build_session(f"tapehouse {args.name}")
+    return args.command(Lakehouse(spark, args.root, args.format), args) or 0
+
+
+def _broker(lake: Lakehouse, args: Namespace) -> Broker:
+    if args.kafka:
+        return KafkaBroker(lake.spark, args.kafka)
+    return FolderBroker.at(lake.spark, args.messages) if args.messages else lake.topics()
+
+
+def _responses(lake: Lakehouse, args: Namespace) -> Table:
+    return Table(lake.spark, args.responses, schemas.RESPONSES)
+
+
+def _feed_jobs(lake: Lakehouse, args: Namespace, broker: Broker) -> list[StreamJob]:
+    if args.lexicon:
+        lexicon = Table(lake.spark, args.lexicon, schemas.LEXICON).read()
+    else:
+        lexicon = english_lexicon(lake.spark)
+    return feeds.feed_jobs(lake, _responses(lake, args).read_stream(), broker, lexicon, args.topics)
+
+
+def _warehouse(lake: Lakehouse, args: Namespace) -> Warehouse:
+    warehouse = Warehouse(lake, args.database)
+    warehouse.register_silver({feed: lake.silver(feed) for feed in FEEDS})
+    warehouse.register_gold(lake.gold())
+    return warehouse
+
+
+def _on_day(rows: DataFrame, column: str, day: date) -> DataFrame:
+    start = datetime.combine(day, time.min, UTC)
+    return rows.where((F.col(column) >= instant(start)) & (F.col(column) < instant(start + DAY)))
+
+
+def _report(outcomes: DataFrame, bad_status: str) -> int:
+    outcomes.show(truncate=False)
+    return 0 if outcomes.where(F.col("status") == bad_status).isEmpty() else 1

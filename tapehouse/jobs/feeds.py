@@ -1,12 +1,13 @@
 """The feed jobs: from landed responses to keyed messages on the topics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse import schemas
-from tapehouse.feeds import FX, NEWS, STOCKS, Feed
+from tapehouse.feeds import FX, NEWS, STOCKS, TOPICS, Feed
 from tapehouse.operators import responses as bodies
 from tapehouse.operators.messages import to_messages
 from tapehouse.operators.sentiment import score_sentiment
@@ -45,6 +46,22 @@ def news_feed(lake: Lakehouse, responses: DataFrame, broker: Broker, lexicon: Da
     return _feed_job(lake, NEWS, responses, broker, records, "id string")
 
 
+def feed_jobs(
+    lake: Lakehouse,
+    responses: DataFrame,
+    broker: Broker,
+    lexicon: DataFrame,
+    topics: Sequence[str] = TOPICS,
+) -> list[StreamJob]:
+    """The jobs of the given topics, over one stream of landed responses."""
+    builders = {
+        STOCKS.topic: stock_feed,
+        NEWS.topic: partial(news_feed, lexicon=lexicon),
+        FX.topic: fx_feed,
+    }
+    return [builders[topic](lake, responses, broker) for topic in topics]
+
+
 def rejected_responses(lake: Lakehouse, feed: Feed) -> AppendTable:
     """The responses that a feed job set aside, with their raw body and the reason."""
     return lake.append_table(f"feeds/{feed.topic}/rejected", schemas.REJECTED_RESPONSES)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tapehouse.feeds import FEEDS, LATENESS, NEWS, STOCKS, TOPICS, WINDOW, Feed
 from tapehouse.functions.times import TimeUnit, utc_day
-from tapehouse.jobs.feeds import fx_feed, news_feed, stock_feed
 from tapehouse.operators.messages import LOG_ORDER, decode, stamp_time
 from tapehouse.operators.picking import union_all
 from tapehouse.operators.windows import price_sentiment_windows
@@ -98,17 +97,6 @@ def rebuild_gold(lake: Lakehouse, bars: DataFrame, news: DataFrame, size: timede
     return lake.publish(f"gold/{GOLD_TABLE}_rebuilt", price_sentiment_windows(bars, news, size))
 
 
-def feed_stage(
-    lake: Lakehouse, responses: DataFrame, broker: Broker, lexicon: DataFrame
-) -> list[StreamJob]:
-    """The three feed jobs over one stream of landed responses."""
-    return [
-        stock_feed(lake, responses, broker),
-        news_feed(lake, responses, broker, lexicon),
-        fx_feed(lake, responses, broker),
-    ]
-
-
 def layer_stages(
     lake: Lakehouse, broker: Broker, size: timedelta = WINDOW, lateness: timedelta = LATENESS
 ) -> list[list[StreamJob]]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.feeds import FX, NEWS, STOCKS, Feed
 from tapehouse.jobs import layers
+from tapehouse.jobs.feeds import feed_jobs
 from tapehouse.operators import windows
 from tapehouse.operators.messages import stamp_time
 from tapehouse.plans import sql
@@ -106,7 +107,7 @@ def responses_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry landed responses through the feed jobs, the topics and all layers to gold."""
     data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
     broker = lake.topics()
-    feeds = layers.feed_stage(lake, data.responses().read_stream(), broker, data.lexicon())
+    feeds = feed_jobs(lake, data.responses().read_stream(), broker, data.lexicon())
     layers.run_stages([feeds, *layers.layer_stages(lake, broker)])
     return lake.gold().read()
 
