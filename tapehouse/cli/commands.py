@@ -1,43 +1,32 @@
-"""The command line: one subcommand per job."""
+"""The subcommands. Each wires a job to the tables of a lakehouse, and may return an exit code."""
 
-import argparse
+import inspect
+import textwrap
 from argparse import Namespace
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse import schemas
-from tapehouse.feeds import FEEDS, FX, LATENESS, NEWS, STOCKS, TOPICS, WINDOW
+from tapehouse.cli.options import read_settings, settable
+from tapehouse.feeds import FEEDS, NEWS, STOCKS
 from tapehouse.functions.times import DAY, instant
-from tapehouse.jobs import feeds, layers, maintenance, monitors, upserts
+from tapehouse.jobs import feeds, layers, maintenance, upserts
+from tapehouse.jobs.monitors import MONITORS
 from tapehouse.jobs.warehouse import Warehouse
 from tapehouse.models.lexicon import english_lexicon
 from tapehouse.operators.freshness import FreshnessLimits
 from tapehouse.operators.messages import decode
+from tapehouse.operators.repairs import with_repairs
+from tapehouse.operators.responses import minute_bars
 from tapehouse.plans import all_queries
-from tapehouse.session import build_session
 from tapehouse.sources.catalog import list_databases
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import Table
 from tapehouse.sources.topics import Broker, FolderBroker, KafkaBroker
 from tapehouse.streaming.runner import StreamJob, run_together
 
-# Each monitor's job, and the silver tables that it follows.
-MONITORS = {
-    "on-time-bars": (monitors.on_time_bars, [STOCKS]),
-    "new-articles": (monitors.new_articles, [NEWS]),
-    "resurfacing-articles": (monitors.resurfacing_articles, [NEWS]),
-    "stock-windows": (monitors.stock_windows, [STOCKS]),
-    "fx-windows": (monitors.fx_windows, [FX]),
-    "sliding-sentiment": (monitors.sliding_sentiment, [NEWS]),
-    "news-bursts": (monitors.news_bursts, [NEWS]),
-    "latest-rates": (monitors.latest_rates, [FX]),
-    "price-jumps": (monitors.price_jumps, [STOCKS]),
-    "news-reactions": (monitors.news_reactions, [NEWS, STOCKS]),
-}
-
 
 def publish(lake: Lakehouse, args: Namespace) -> None:
     """Turn landed responses into messages on the topics."""
@@ -76,6 +65,13 @@ def responses_to_gold(lake: Lakehouse, args: Namespace) -> None:
     layers.run_stages([_feed_jobs(lake, args, broker), *stages], args.every)
 
 
+def rebuild_silver(lake: Lakehouse, args: Namespace) -> None:
+    """Compute silver from all of bronze in one batch, with late and repaired messages."""
+    messages = with_repairs(lake.bronze().read(), maintenance.repaired_messages(lake).read())
+    for feed in FEEDS:
+        print(layers.rebuild_silver(lake, feed, messages).path)
+
+
 def rebuild_gold(lake: Lakehouse, args: Namespace) -> None:
     """Compute gold from all of silver in one batch."""
     bars, news = (lake.silver(feed).read() for feed in (STOCKS, NEWS))
@@ -107,6 +103,11 @@ def quarantine(lake: Lakehouse, args: Namespace) -> None:
     run_together([job], args.every)
 
 
+def repair(lake: Lakehouse, args: Namespace) -> None:
+    """Repair what can be repaired in the quarantine, for rebuild-silver to replay."""
+    run_together([maintenance.repair_job(lake)], args.every)
+
+
 def compact(lake: Lakehouse, args: Namespace) -> None:
     """Rewrite recent bronze messages into large files."""
     compacted = maintenance.compact(lake, lake.bronze().read(), args.cutoff, args.file_bytes)
@@ -116,8 +117,8 @@ def compact(lake: Lakehouse, args: Namespace) -> None:
 def monitor(lake: Lakehouse, args: Namespace) -> None:
     """Run one of the live monitors on silver."""
     build, followed = MONITORS[args.monitor]
-    job = build(lake, *[lake.silver(feed).read_stream() for feed in followed])
-    run_together([job], args.every)
+    streams = [lake.silver(feed).read_stream() for feed in followed]
+    run_together([build(lake, *streams, **read_settings(build, args.set))], args.every)
 
 
 def restate(lake: Lakehouse, args: Namespace) -> None:
@@ -131,51 +132,35 @@ def restate(lake: Lakehouse, args: Namespace) -> None:
 def bar_history(lake: Lakehouse, args: Namespace) -> None:
     """Merge a finished day of stock responses into the one-minute bar history."""
     responses = _on_day(_responses(lake, args).read(), "fetched_at", args.day)
-    upserts.BarHistory(lake).apply(args.day.isoformat(), responses)
+    upserts.BarHistory(lake).apply(args.day.isoformat(), minute_bars(responses))
 
 
 def query(lake: Lakehouse, args: Namespace) -> None:
     """Run a ready-made query, store its result under reports/ and show its first rows."""
-    result = all_queries()[args.query](lake.spark, args.data or lake.root)
+    function = all_queries()[args.query]
+    arguments = read_settings(function, args.set)
+    if "root" in inspect.signature(function).parameters:
+        arguments["root"] = lake.path(f"queries/{args.query}")
+    result = function(lake.spark, args.data or lake.root, **arguments)
     stored = lake.publish(f"reports/{args.query}", result)
     print(stored.path)
     stored.read().show()
 
 
-def seconds(text: str) -> timedelta:
-    return timedelta(seconds=float(text))
-
-
-OPTIONS = {
-    "monitor": dict(choices=list(MONITORS)),
-    "query": dict(choices=sorted(all_queries()), metavar="QUERY", help="one of: %(choices)s"),
-    "--root": dict(required=True, help="storage root of the lakehouse"),
-    "--format": dict(default="parquet", help="file format of its tables"),
-    "--every": dict(type=seconds, help="keep running, and poll at this many seconds"),
-    "--responses": dict(required=True, help="Parquet file or folder of landed responses"),
-    "--lexicon": dict(help="Parquet lexicon to score with (default: a small English one)"),
-    "--messages": dict(help="folder that holds the topics (default: topics/ under the root)"),
-    "--kafka": dict(help="Kafka bootstrap servers, in place of a folder"),
-    "--topics": dict(nargs="+", default=TOPICS, help="topics to handle (default: all three)"),
-    "--starting": dict(choices=["earliest", "latest"], default="earliest", help="for a first start"),
-    "--window": dict(type=seconds, default=WINDOW, help="window size in seconds"),
-    "--lateness": dict(type=seconds, default=LATENESS, help="lateness limit in seconds"),
-    "--time-unit": dict(choices=["s", "ms"], default="s", help="unit of the payloads' timestamps"),
-    "--close-by": dict(choices=["slower", "faster"], default="slower", help="feed to close windows"),
-    "--database": dict(default="tapehouse", help="catalog database"),
-    "--now": dict(type=datetime.fromisoformat, help="the clock (default: the current time)"),
-    "--warn-after": dict(type=seconds, default=FreshnessLimits.warn, help="age in seconds"),
-    "--error-after": dict(type=seconds, default=FreshnessLimits.error, help="age in seconds"),
-    "--cutoff": dict(type=datetime.fromisoformat, required=True, help="earliest send time to keep"),
-    "--file-bytes": dict(type=int, default=maintenance.TARGET_FILE_BYTES, help="target file size"),
-    "--day": dict(type=date.fromisoformat, required=True, help="UTC day to merge"),
-    "--data": dict(help="folder of Parquet tables to read (default: the lakehouse itself)"),
-}
+def describe_queries() -> str:
+    """Describe the ready-made queries and their parameters."""
+    return "\n\n".join(
+        f"{name}({', '.join(settable(function))})\n"
+        + textwrap.indent(inspect.getdoc(function), "    ")
+        for name, function in all_queries().items()
+    )
+
 
 _BROKER = ["--messages", "--kafka"]
 _FEEDS = ["--responses", "--lexicon", "--topics"]
 _WINDOWS = ["--window", "--lateness"]
 
+# Each subcommand with its options, besides the lakehouse's root and format.
 COMMANDS = {
     publish: [*_FEEDS, *_BROKER, "--every"],
     bronze: [*_BROKER, "--topics", "--starting", "--every"],
@@ -183,37 +168,21 @@ COMMANDS = {
     gold: [*_WINDOWS, "--close-by", "--every"],
     messages_to_gold: [*_BROKER, *_WINDOWS, "--every"],
     responses_to_gold: [*_FEEDS, *_BROKER, *_WINDOWS, "--every"],
+    rebuild_silver: [],
     rebuild_gold: ["--window"],
     register: ["--database"],
     staging: ["--database"],
     freshness: ["--database", "--now", "--warn-after", "--error-after"],
     quarantine: ["--time-unit", "--every"],
+    repair: ["--every"],
     compact: ["--cutoff", "--file-bytes"],
-    monitor: ["monitor", "--every"],
+    monitor: ["monitor", "--set", "--every"],
     restate: ["--day", "--time-unit"],
     bar_history: ["--responses", "--day"],
-    query: ["query", "--data"],
+    query: ["query", "--data", "--set"],
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tapehouse", description=__doc__)
-    subcommands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for command, options in COMMANDS.items():
-        name = command.__name__.replace("_", "-")
-        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for option in ["--root", "--format", *options]:
-            subparser.add_argument(option, **OPTIONS[option])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    spark = spark or build_session(f"tapehouse {args.name}")
-    return args.command(Lakehouse(spark, args.root, args.format), args) or 0
-
-
 def _broker(lake: Lakehouse, args: Namespace) -> Broker:
     if args.kafka:
         return KafkaBroker(lake.spark, args.kafka)

@@ -39,6 +39,10 @@ class Feed:
     def silver_schema(self) -> str:
         return f"{self.field_schema}, epoch_ms bigint, event_time timestamp, ingested_at timestamp"
 
+    def sent_as(self, *names: str) -> list[str]:
+        """The payload fields that can carry the named values, the preferred ones first."""
+        return [*names, *[self.fallbacks[name] for name in names if name in self.fallbacks]]
+
 
 STOCKS = Feed(
     topic="stock-prices",

@@ -9,6 +9,7 @@ from tapehouse.functions.times import TimeUnit
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARKER = "s"
 
 
 def utf8_text(payload: ColumnOrName) -> Column:
@@ -43,6 +44,11 @@ def spelled_number(text: Column) -> Column:
     return F.when(text.rlike(_JSON_NUMBER), finite(text.try_cast("double")))
 
 
+def epoch_seconds(millis: Column) -> Column:
+    """Epoch milliseconds as exact decimal seconds, which is how payloads state their time."""
+    return (millis.cast("decimal(19,0)") / 1000).cast("decimal(19,3)")
+
+
 def epoch_millis(timestamp: Column, unit: TimeUnit = "s") -> Column:
     """Floor a variant that holds an epoch number to milliseconds, in exact decimal arithmetic.
 
@@ -60,38 +66,39 @@ def epoch_millis(timestamp: Column, unit: TimeUnit = "s") -> Column:
     return F.when(is_number & (millis >= 0), millis.cast("bigint"))
 
 
-def field_types(text: ColumnOrName) -> Column:
-    """The top-level ``field_name`` and ``json_type`` pairs of a JSON object, else null.
+def object_fields(text: ColumnOrName) -> Column:
+    """The top-level fields of a JSON object, for ``describe_field`` to read, else null.
 
     Read into a map of text, ``"5"`` and ``5`` would look alike, so every string first gets a
     marker in front. Of a repeated name, the last occurrence counts.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    fields = F.map_entries(parse_json(marked, "map<string,string>"))
-    return F.transform(
-        let(fields, _last_per_key),
-        lambda field: F.struct(
-            F.substr(field["key"], F.lit(2)).alias("field_name"),
-            _json_type(field["value"]).alias("json_type"),
-        ),
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARKER}$1"')
+    return let(parse_json(marked, "map<string,string>"), _last_per_key)
+
+
+def describe_field(field: Column) -> Column:
+    """One of ``object_fields`` as its ``field_name`` and its ``json_type``."""
+    value = field["value"]
+    json_type = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARKER), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.contains(".") | ~value.rlike(r"^-?\d+\z"), "float")
+        .otherwise("integer")
     )
+    name = F.substr(field["key"], F.lit(len(_STRING_MARKER) + 1))
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
 
-def _last_per_key(entries: Column) -> Column:
-    names = F.array_distinct(entries["key"])
-    last = F.transform(
-        names, lambda name: F.element_at(F.filter(entries, lambda e: e["key"] == name), -1)
-    )
-    return F.when(F.size(names) == F.size(entries), entries).otherwise(last)
-
-
-def _json_type(marked: Column) -> Column:
-    return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith("s"), "string")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
-        .when(marked.rlike(r"^-?\d+\z"), "integer")
-        .otherwise("float")
+def _last_per_key(fields: Column) -> Column:
+    """A parsed map keeps repeated keys. This gives its entries, with only the last of each key."""
+    names, entries = F.array_distinct(F.map_keys(fields)), F.map_entries(fields)
+
+    def last_entry(name: Column) -> Column:
+        return F.element_at(F.filter(entries, lambda entry: entry["key"] == name), -1)
+
+    return F.when(F.size(names) == F.size(fields), entries).otherwise(
+        F.transform(names, last_entry)
     )

@@ -17,6 +17,10 @@ from tapehouse.sources.topics import Broker
 from tapehouse.sources.workspace import cached
 from tapehouse.streaming.runner import StreamJob, batch_job
 
+# What a feed job remembers of each thing that it has published.
+_RESPONSE_LEDGER = "response_id bigint"
+_ARTICLE_LEDGER = "id string"
+
 
 def stock_feed(lake: Lakehouse, responses: DataFrame, broker: Broker) -> StreamJob:
     """Publish the newest bar of each stock response."""
@@ -24,7 +28,7 @@ def stock_feed(lake: Lakehouse, responses: DataFrame, broker: Broker) -> StreamJ
     def records(inspected: DataFrame) -> DataFrame:
         return bodies.normalize_stock_bars(inspected).distinct()
 
-    return _feed_job(lake, STOCKS, responses, broker, records, "response_id bigint")
+    return _feed_job(lake, STOCKS, responses, broker, records, _RESPONSE_LEDGER)
 
 
 def fx_feed(lake: Lakehouse, responses: DataFrame, broker: Broker) -> StreamJob:
@@ -33,17 +37,19 @@ def fx_feed(lake: Lakehouse, responses: DataFrame, broker: Broker) -> StreamJob:
     def records(inspected: DataFrame) -> DataFrame:
         return bodies.normalize_fx_rates(inspected).distinct()
 
-    return _feed_job(lake, FX, responses, broker, records, "response_id bigint")
+    return _feed_job(lake, FX, responses, broker, records, _RESPONSE_LEDGER)
 
 
-def news_feed(lake: Lakehouse, responses: DataFrame, broker: Broker, lexicon: DataFrame) -> StreamJob:
+def news_feed(
+    lake: Lakehouse, responses: DataFrame, broker: Broker, lexicon: DataFrame
+) -> StreamJob:
     """Publish each article once, as it first appeared, with its sentiment."""
 
     def records(inspected: DataFrame) -> DataFrame:
         articles = bodies.first_seen_articles(bodies.normalize_news(inspected))
         return score_sentiment(articles, lexicon).drop("matched_words")
 
-    return _feed_job(lake, NEWS, responses, broker, records, "id string")
+    return _feed_job(lake, NEWS, responses, broker, records, _ARTICLE_LEDGER)
 
 
 def feed_jobs(
@@ -80,24 +86,27 @@ def _feed_job(
     responses: DataFrame,
     broker: Broker,
     records: Callable[[DataFrame], DataFrame],
-    identity: str,
+    ledger_schema: str,
 ) -> StreamJob:
     """Stream a feed's responses to its topic and to its table of rejects.
 
-    Repeats can come days later, so a ledger keeps the ``identity`` of all that was published. It
-    is written last: a batch that is interrupted before then finds the same records again.
+    Repeats can come days later, so a ledger keeps the key of all that was published. It is written
+    last: a batch that is interrupted before then finds the same records again.
     """
     rejected = rejected_responses(lake, feed)
-    ledger = lake.append_table(f"feeds/{feed.topic}/published", identity)
+    ledger = lake.append_table(f"feeds/{feed.topic}/published", ledger_schema)
+    [key] = ledger.columns
+    is_rejected = F.col("reject_reason").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        is_rejected = F.col("reject_reason").isNotNull()
-        parsed = bodies.inspect_responses(batch, feed)
-        with cached(parsed.withColumn("body", F.when(is_rejected, F.col("body")))) as inspected:
-            rejects = inspected.where(is_rejected).distinct()
-            rejected.append(rejects.join(rejected.read(), "response_id", "left_anti"), batch_id)
-            with cached(records(inspected).join(ledger.read(), ledger.columns, "left_anti")) as new:
+        with cached(batch):
+            rejects = batch.where(is_rejected).select(rejected.columns).distinct()
+            rejected.append(rejected.unseen(rejects, "response_id"), batch_id)
+            with cached(ledger.unseen(records(batch), key)) as new:
                 broker.publish(feed.topic, to_messages(new, feed), batch_id)
-                ledger.append(new.select(ledger.columns).distinct(), batch_id)
+                ledger.append(new.select(key).distinct(), batch_id)
 
-    return batch_job(lake, responses.where(F.col("feed") == feed.topic), ledger, process)
+    inspected = bodies.inspect_responses(responses, feed)
+    # Only rejects need their raw body from here on.
+    slim = inspected.withColumn("body", F.when(is_rejected, F.col("body")))
+    return batch_job(lake, slim, ledger, process)

@@ -1,6 +1,6 @@
 """The three layers: raw messages (bronze), clean records (silver) and window averages (gold)."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.feeds import FEEDS, LATENESS, NEWS, STOCKS, TOPICS, WINDOW, Feed
 from tapehouse.functions.times import TimeUnit, utc_day
 from tapehouse.operators.messages import LOG_ORDER, decode, stamp_time
-from tapehouse.operators.picking import union_all
+from tapehouse.operators.picking import first_rows, union_all
 from tapehouse.operators.windows import price_sentiment_windows
 from tapehouse.sources import files
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
@@ -18,7 +18,7 @@ from tapehouse.sources.tables import Table
 from tapehouse.sources.topics import Broker, Starting
 from tapehouse.sources.workspace import cached
 from tapehouse.streaming.dedup import distinct_events
-from tapehouse.streaming.runner import StreamJob, batch_job, run_together
+from tapehouse.streaming.runner import StreamJob, batch_job, file_job, run_together
 from tapehouse.streaming.windows import gold_rows, price_and_news_windows
 
 CloseBy = Literal["slower", "faster"]
@@ -33,18 +33,13 @@ def bronze_job(
     ``starting="latest"`` skips what the topics hold at the very first start, and only then.
     """
     table = lake.bronze()
-    checkpoint = lake.checkpoint(table)
-
-    def job(messages: DataFrame) -> StreamJob:
-        writer = messages.writeStream.format(table.format).partitionBy(*table.partition_by)
-        return StreamJob(writer.options(path=table.path, checkpointLocation=checkpoint), table)
-
     messages = stamp_time(broker.subscribe(topics, starting))
-    subscribed = f"{checkpoint}/subscribed"
+    subscribed = f"{lake.checkpoint(table)}/subscribed"
     if starting == "latest" and not broker.can_seek and not files.exists(lake.spark, subscribed):
-        job(messages.where(F.lit(False))).run()
+        # A run that keeps no row moves the saved progress past the files that are already there.
+        file_job(lake, messages.where(F.lit(False)), table).run()
     files.make_folder(lake.spark, subscribed)
-    return job(messages)
+    return file_job(lake, messages, table)
 
 
 def silver_job(
@@ -68,6 +63,17 @@ def silver_jobs(
     return [silver_job(lake, feed, bronze, lateness, unit) for feed in FEEDS]
 
 
+def rebuild_silver(lake: Lakehouse, feed: Feed, bronze: DataFrame, unit: TimeUnit = "s") -> Table:
+    """Replace the batch edition of a silver table, which includes late records.
+
+    It keeps no state, so it also suits histories too large to stream as one backlog.
+    """
+    columns = lake.silver(feed).columns
+    records = decode(bronze, feed, unit).select(*columns, *LOG_ORDER)
+    distinct = first_rows(records, ["event_time", *feed.entity], LOG_ORDER)
+    return lake.publish(f"silver/{feed.table}_rebuilt", distinct.select(columns))
+
+
 def gold_job(
     lake: Lakehouse,
     bars: DataFrame,
@@ -85,14 +91,20 @@ def gold_job(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as closed:
-            table.append(gold_rows(closed), batch_id)
+            is_news = F.col("is_news")
+            price_rows, news_rows = closed.agg(F.count_if(~is_news), F.count_if(is_news)).first()
+            # Most micro-batches close no window.
+            if price_rows:
+                table.append(gold_rows(closed, news_rows), batch_id)
 
     policy = {"spark.sql.streaming.multipleWatermarkPolicy": WATERMARK_POLICIES[close_by]}
     windows = price_and_news_windows(bars, news, size, lateness)
-    return batch_job(lake, windows, table, process, settings=policy)
+    return batch_job(lake, windows, table, process).with_settings(policy)
 
 
-def rebuild_gold(lake: Lakehouse, bars: DataFrame, news: DataFrame, size: timedelta = WINDOW) -> Table:
+def rebuild_gold(
+    lake: Lakehouse, bars: DataFrame, news: DataFrame, size: timedelta = WINDOW
+) -> Table:
     """Replace the batch edition of gold, which includes late records and open windows."""
     return lake.publish(f"gold/{GOLD_TABLE}_rebuilt", price_sentiment_windows(bars, news, size))
 
@@ -118,11 +130,10 @@ def run_stages(stages: Sequence[Sequence[StreamJob]], every: timedelta | None =
         run_together([job for stage in stages for job in stage], every)
 
 
-def silver_summary(lake: Lakehouse) -> DataFrame:
+def silver_summary(tables: Mapping[Feed, Table]) -> DataFrame:
     """What each silver table holds per day of event time."""
     return union_all(
-        lake.silver(feed)
-        .read()
+        table.read()
         .groupBy(F.lit(feed.table).alias("table_name"), utc_day("event_time").alias("event_day"))
         .agg(
             F.count("*").alias("row_count"),
@@ -130,5 +141,5 @@ def silver_summary(lake: Lakehouse) -> DataFrame:
             F.min("event_time").alias("first_event_time"),
             F.max("event_time").alias("last_event_time"),
         )
-        for feed in FEEDS
+        for feed, table in tables.items()
     )

@@ -1,24 +1,43 @@
-"""Upkeep of the raw layer: quarantine of bad messages, compaction and retention."""
+"""Upkeep of the raw layer: quarantine and repair of bad messages, compaction and retention."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse import schemas
 from tapehouse.functions.times import TimeUnit, instant, utc_day
 from tapehouse.operators.log_audits import total_bytes, unusable_messages
+from tapehouse.operators.repairs import repair_messages
 from tapehouse.session import scoped_settings
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import Table
-from tapehouse.streaming.runner import StreamJob, append_job
+from tapehouse.streaming.runner import StreamJob, file_job
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 COMPACTED_LAYOUT = ("topic", "send_day")
 
 
+def quarantined_messages(lake: Lakehouse) -> Table:
+    """The messages that silver could not fully use, as they came, with the reason."""
+    return lake.table("audits/quarantine", schemas.QUARANTINED)
+
+
+def repaired_messages(lake: Lakehouse) -> Table:
+    """Usable editions of quarantined messages, under their original offsets."""
+    return lake.table("audits/repaired", schemas.QUARANTINED)
+
+
 def quarantine_job(lake: Lakehouse, messages: DataFrame, unit: TimeUnit = "s") -> StreamJob:
     """Copy every message that silver cannot fully use to a table, for repair and replay."""
-    return append_job(lake, unusable_messages(messages, unit), "audits/quarantine")
+    table = quarantined_messages(lake)
+    return file_job(lake, unusable_messages(messages, unit).select(table.columns), table)
+
+
+def repair_job(lake: Lakehouse) -> StreamJob:
+    """Follow the quarantine, and store every message that can be repaired."""
+    repaired = repair_messages(quarantined_messages(lake).read_stream())
+    return file_job(lake, repaired, repaired_messages(lake))
 
 
 def compact(

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.feeds import FX, LATENESS, STOCKS, WINDOW
+from tapehouse.feeds import FX, LATENESS, NEWS, STOCKS, WINDOW
 from tapehouse.functions.times import DAY
 from tapehouse.operators.currencies import usable_quotes
 from tapehouse.operators.picking import last_rows, require_keys
@@ -16,7 +16,7 @@ from tapehouse.streaming.carried import carried_job, state_table
 from tapehouse.streaming.lateness import watermarked
 from tapehouse.streaming.price_jumps import PriceJumps
 from tapehouse.streaming.reactions import Reactions, sightings_and_bars
-from tapehouse.streaming.runner import StreamJob, append_job, batch_job
+from tapehouse.streaming.runner import StreamJob, append_job, batch_job, update_job
 
 _REACTIONS = "live/news_reactions"
 
@@ -26,8 +26,9 @@ def on_time_bars(lake: Lakehouse, bars: DataFrame, lateness: timedelta = LATENES
     polls = require_keys(bars, "event_time").select(
         "ticker", "event_time", "close", "volume", "ingested_at"
     )
-    first = dedup.distinct_events(polls, STOCKS.entity, ["ingested_at", "close", "volume"], lateness)
-    return append_job(lake, first, "live/on_time_bars", mode="update")
+    order = ["ingested_at", "close", "volume"]
+    first = dedup.distinct_events(polls, STOCKS.entity, order, lateness)
+    return update_job(lake, first, "live/on_time_bars")
 
 
 def new_articles(lake: Lakehouse, news: DataFrame) -> StreamJob:
@@ -37,14 +38,14 @@ def new_articles(lake: Lakehouse, news: DataFrame) -> StreamJob:
     )
     order = ["ingested_at", "event_time", "title", "sentiment_polarity"]
     first = dedup.first_arrivals(articles, ["id"], order)
-    return append_job(lake, first, "live/new_articles", mode="update")
+    return update_job(lake, first, "live/new_articles")
 
 
 def resurfacing_articles(lake: Lakehouse, news: DataFrame, horizon: timedelta = DAY) -> StreamJob:
     """Each article when it is new, and again when it returns after more than ``horizon``."""
     sightings = news.where(F.col("id") != "").select("id", "event_time", "title", "ingested_at")
     first = dedup.first_after_silence(sightings, ["id"], ["ingested_at", "title"], horizon)
-    return append_job(lake, first.drop("ingested_at"), "live/resurfacing_articles", mode="update")
+    return update_job(lake, first.drop("ingested_at"), "live/resurfacing_articles")
 
 
 def stock_windows(
@@ -60,19 +61,32 @@ def fx_windows(
     lake: Lakehouse, rates: DataFrame, size: timedelta = WINDOW, lateness: timedelta = LATENESS
 ) -> StreamJob:
     """Each currency pair's average rate as windows close."""
-    closed = windows.closed_windows(watermarked(rates, lateness), FX.entity, means(RATE_AVERAGES), size)
+    measures = means(RATE_AVERAGES)
+    closed = windows.closed_windows(watermarked(rates, lateness), FX.entity, measures, size)
     return append_job(lake, closed, "gold/fx_windows")
 
 
-def sliding_sentiment(lake: Lakehouse, news: DataFrame) -> StreamJob:
-    """The mood of the last half hour, every five minutes."""
-    return append_job(lake, windows.sliding_sentiment(news), "live/sliding_sentiment")
+def sliding_sentiment(
+    lake: Lakehouse,
+    news: DataFrame,
+    size: timedelta = windows.MOOD_SPAN,
+    slide: timedelta = WINDOW,
+    lateness: timedelta = LATENESS,
+) -> StreamJob:
+    """The market's mood over the last ``size``, once per ``slide``."""
+    moods = windows.sliding_sentiment(news, size, slide, lateness)
+    return append_job(lake, moods, "live/sliding_sentiment")
 
 
-def news_bursts(lake: Lakehouse, news: DataFrame) -> StreamJob:
+def news_bursts(
+    lake: Lakehouse,
+    news: DataFrame,
+    max_pause: timedelta = windows.BURST_PAUSE,
+    lateness: timedelta = LATENESS,
+) -> StreamJob:
     """Bursts of articles about one ticker, each when it has ended."""
-    bursts = windows.news_bursts(news)
-    return append_job(lake, bursts, "live/news_bursts", settings=windows.BURST_SETTINGS)
+    bursts = windows.news_bursts(news, max_pause, lateness=lateness)
+    return append_job(lake, bursts, "live/news_bursts").with_settings(windows.BURST_SETTINGS)
 
 
 def latest_rates(lake: Lakehouse, rates: DataFrame) -> StreamJob:
@@ -87,20 +101,45 @@ def latest_rates(lake: Lakehouse, rates: DataFrame) -> StreamJob:
     return batch_job(lake, quotes, table, upsert)
 
 
-def price_jumps(lake: Lakehouse, bars: DataFrame, step: PriceJumps = PriceJumps()) -> StreamJob:
+def price_jumps(
+    lake: Lakehouse,
+    bars: DataFrame,
+    low_ratio: float = PriceJumps.low_ratio,
+    high_ratio: float = PriceJumps.high_ratio,
+) -> StreamJob:
     """An alert whenever a price leaves the band around the ticker's last known one."""
     closes = bars.select("ticker", "event_time", "ingested_at", "close")
-    return carried_job(lake, closes, "live/price_jumps", step)
+    return carried_job(lake, closes, "live/price_jumps", PriceJumps(low_ratio, high_ratio))
 
 
 def news_reactions(
-    lake: Lakehouse, news: DataFrame, bars: DataFrame, step: Reactions = Reactions()
+    lake: Lakehouse,
+    news: DataFrame,
+    bars: DataFrame,
+    reach: timedelta = Reactions.reach,
+    lateness: timedelta = LATENESS,
 ) -> StreamJob:
-    """Per article and named ticker, a summary of the polls right after it."""
-    return carried_job(lake, sightings_and_bars(news, bars), _REACTIONS, step)
+    """Per article and named ticker, a summary of the polls within ``reach`` after it."""
+    return carried_job(lake, sightings_and_bars(news, bars), _REACTIONS, Reactions(reach, lateness))
 
 
-def read_news_reactions(lake: Lakehouse, step: Reactions = Reactions()) -> DataFrame:
+def read_news_reactions(lake: Lakehouse, reach: timedelta = Reactions.reach) -> DataFrame:
     """The final summaries, and those so far of the newest articles, which can still gain polls."""
+    step = Reactions(reach)
     final = lake.append_table(_REACTIONS, step.output_schema).read()
     return final.unionByName(step.summarize(state_table(lake, _REACTIONS, step).read()))
+
+
+# Each monitor's job, and the silver tables that it follows.
+MONITORS = {
+    "on-time-bars": (on_time_bars, [STOCKS]),
+    "new-articles": (new_articles, [NEWS]),
+    "resurfacing-articles": (resurfacing_articles, [NEWS]),
+    "stock-windows": (stock_windows, [STOCKS]),
+    "fx-windows": (fx_windows, [FX]),
+    "sliding-sentiment": (sliding_sentiment, [NEWS]),
+    "news-bursts": (news_bursts, [NEWS]),
+    "latest-rates": (latest_rates, [FX]),
+    "price-jumps": (price_jumps, [STOCKS]),
+    "news-reactions": (news_reactions, [NEWS, STOCKS]),
+}

@@ -12,7 +12,6 @@ from tapehouse import schemas
 from tapehouse.feeds import STOCKS, WINDOW
 from tapehouse.operators.picking import first_rows, require_keys, union_all
 from tapehouse.operators.prices import CORRECTION_ORDER, POLL
-from tapehouse.operators.responses import minute_bars
 from tapehouse.operators.windows import (
     BOUNDS,
     PRICE_AVERAGES,
@@ -24,7 +23,6 @@ from tapehouse.operators.windows import (
     tumbling_windows,
 )
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
-from tapehouse.sources.workspace import cached
 
 _NUMBERS = ", ".join(f"{name} double" for name in STOCKS.numbers)
 
@@ -40,6 +38,7 @@ class CorrectedBars:
         self.table = lake.merge_table("silver/stocks_corrected", schema, "event_time")
 
     def apply(self, delivery: str, bars: DataFrame) -> None:
+        """Insert the delivery's new polls and correct the known ones."""
         changes = require_keys(bars, *POLL).withColumn("first_ingested_at", F.col("ingested_at"))
         self.table.merge(delivery, changes.select(self.table.columns), self._combine)
 
@@ -71,13 +70,13 @@ class BarHistory:
         )
         self.table = lake.merge_table("silver/bar_history", schema, "bar_time")
 
-    def apply(self, delivery: str, responses: DataFrame) -> None:
-        reports = first_rows(minute_bars(responses), [*self._KEY, "response_id"], ["position"])
+    def apply(self, delivery: str, reported: DataFrame) -> None:
+        """Merge the ``minute_bars`` of a delivery's responses."""
+        reports = first_rows(reported, [*self._KEY, "response_id"], ["position"])
         changes = reports.withColumns(
             {"last_fetched_at": F.col("fetched_at"), "poll_count": F.lit(1)}
-        ).select(self.table.columns)
-        with cached(changes):
-            self.table.merge(delivery, changes, self._combine)
+        )
+        self.table.merge(delivery, changes.select(self.table.columns), self._combine)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("response_id")
@@ -113,12 +112,14 @@ class IncrementalGold:
         )
 
     def apply(self, delivery: str, bars: DataFrame, news: DataFrame) -> None:
+        """Add the delivery to the totals, then derive gold anew for the days that it touched."""
         if delivery in self.table.applied():
             return
         records = union_all(
             [bars.withColumn("is_news", F.lit(False)), news.withColumn("is_news", F.lit(True))]
         )
-        changes = tumbling_windows(records, ["is_news", "ticker"], totals(self._AVERAGES), self.size)
+        sums = totals(self._AVERAGES)
+        changes = tumbling_windows(records, ["is_news", "ticker"], sums, self.size)
         self.totals.merge(delivery, changes, lambda rows: add_totals(rows, self._KEY))
         self.table.restate(delivery, self._gold(self.totals.read(self.totals.days_in(delivery))))
 
@@ -127,8 +128,9 @@ class IncrementalGold:
 
     @staticmethod
     def _gold(sums: DataFrame) -> DataFrame:
+        bar_count = F.col("row_count").alias("bar_count")
         prices = sums.where(~F.col("is_news")).select(
-            "ticker", *BOUNDS, F.col("row_count").alias("bar_count"), *means_of_totals(PRICE_AVERAGES)
+            "ticker", *BOUNDS, bar_count, *means_of_totals(PRICE_AVERAGES)
         )
         sentiment = sums.where("is_news").select(*BOUNDS, *means_of_totals(SENTIMENT_AVERAGES))
         return attach_sentiment(prices, sentiment)

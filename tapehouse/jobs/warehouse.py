@@ -1,9 +1,10 @@
 """The catalog side: registered sources, staging views, their tests and freshness."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from tapehouse.operators.checks import key_report
 from tapehouse.operators.freshness import FreshnessLimits, table_freshness
 from tapehouse.operators.picking import union_all
 from tapehouse.operators.staging import STAGING_MODELS, StagingModel
-from tapehouse.sources.catalog import Database
+from tapehouse.sources.catalog import Database, list_databases
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
 from tapehouse.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A lakehouse as SQL users see it: the databases ``name`` and ``name_staging``."""
@@ -27,19 +30,22 @@ class Warehouse:
         self.database = Database(lake, name)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A warehouse with a new lakehouse, under a name that no other run uses."""
-        return cls(Lakehouse.scratch(spark), f"tapehouse_{uuid4().hex}")
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
+        """The warehouse of ``Lakehouse.at``, under a name that no other root shares."""
+        lake = Lakehouse.at(spark, root)
+        return cls(lake, f"tapehouse_{uuid5(NAMESPACE_URL, lake.root).hex}")
 
     @cached_property
     def staging(self) -> Database:
         return Database(self.lake, f"{self.database.name}_staging")
 
     def register_silver(self, tables: Mapping[Feed, Table]) -> None:
+        """Name each feed's stored records. Doing so again changes nothing."""
         for feed, table in tables.items():
             self.database.register(feed.table, table)
 
     def register_gold(self, table: Table) -> None:
+        """Make the streamed or a rebuilt edition of gold the one that SQL users read."""
         self.database.repoint(GOLD_TABLE, table)
 
     def describe(self) -> DataFrame:
@@ -56,6 +62,7 @@ class Warehouse:
                 F.max(time.cast("timestamp")).alias("newest_event_time"),
             )
 
+        logger.info("databases in the catalog: %s", ", ".join(list_databases(self.lake.spark)))
         return union_all(summary(entry.name, entry.tableType) for entry in self.database.entries())
 
     def stage(self, model: StagingModel, by_path: Table | None = None) -> DataFrame:

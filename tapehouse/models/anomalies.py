@@ -82,7 +82,9 @@ def score_windows(windows: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def anomalous_windows(bars: DataFrame, news: DataFrame, distance: float = DEFAULT_DISTANCE) -> DataFrame:
+def anomalous_windows(
+    bars: DataFrame, news: DataFrame, distance: float = DEFAULT_DISTANCE
+) -> DataFrame:
     """The windows that lie further than ``distance`` from their ticker's profile."""
     windows = materialize(market_windows(bars, news))
     return score_windows(windows, fit_profiles(windows)).where(F.col("anomaly_score") > distance)

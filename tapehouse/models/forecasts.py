@@ -48,15 +48,18 @@ def forecast_volume(bars: DataFrame, cutoff: datetime, model_path: str) -> DataF
         with_features(volumes.withColumn("next_log_volume", adjacent("log_volume", 1)), features)
     )
     examples = _examples(windows, list(features), F.col("next_log_volume") - level, cutoff)
-    stages = [_assembler(list(features)), LinearRegression(regParam=RIDGE, solver="normal")]
-    model = fit_and_save(stages, examples, model_path, blank=0.0, labels=[0.0])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    regression = LinearRegression(regParam=RIDGE, solver="normal")
+    model = fit_and_save(assembler, regression, examples, model_path, blank=0.0, labels=[0.0])
     forecast = F.coalesce(finite(level), F.lit(0.0)) + F.col("prediction")
     return model.transform(_from(windows, cutoff)).select(
         "ticker", "window_start", "log_volume", "next_log_volume", forecast.alias("forecast")
     )
 
 
-def predict_direction(bars: DataFrame, news: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+def predict_direction(
+    bars: DataFrame, news: DataFrame, cutoff: datetime, model_path: str
+) -> DataFrame:
     """Give the chance that the next window's price is higher, from mood, breadth and momentum."""
     move = F.signum("window_return")
     following = adjacent("price", 1)
@@ -73,8 +76,9 @@ def predict_direction(bars: DataFrame, news: DataFrame, cutoff: datetime, model_
     }
     windows = materialize(with_features(prices.join(market, "window_start"), features))
     examples = _examples(windows, list(features), F.col("went_up").cast("double"), cutoff)
-    stages = [_assembler(list(features)), LogisticRegression(regParam=RIDGE, tol=1e-4)]
-    model = fit_and_save(stages, examples, model_path, blank=0.0, labels=[0.0, 1.0])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    regression = LogisticRegression(regParam=RIDGE, tol=1e-4)
+    model = fit_and_save(assembler, regression, examples, model_path, blank=0.0, labels=[0.0, 1.0])
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(_from(windows, cutoff)).select(
         "ticker", "window_start", "price", "went_up", chance.alias("up_probability")
@@ -90,11 +94,10 @@ def _time_of_day() -> dict[str, Column]:
     }
 
 
-def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="features")
-
-
-def _examples(windows: DataFrame, features: list[str], label: Column, cutoff: datetime) -> DataFrame:
+def _examples(
+    windows: DataFrame, features: list[str], label: Column, cutoff: datetime
+) -> DataFrame:
+    """The labelled windows whose following window had also ended by the cutoff."""
     settled = windows.where(F.col("window_start") <= instant(cutoff - 2 * WINDOW))
     return settled.select(*features, finite(label).alias(LABEL)).dropna(subset=LABEL)
 

@@ -1,19 +1,17 @@
-"""A general English opinion lexicon, tuned until it reproduces the news feed's own scores.
+"""A general English opinion lexicon, tuned to come close to the news feed's own scores.
 
 The feed's analyser cannot run on the cluster, but its past scores are stored with the articles.
 They reveal further words that it reacts to, and the values that it gives to all of them.
 """
 
-import json
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse import schemas
 from tapehouse.functions.columns import is_finite, once
-from tapehouse.functions.text import article_text
-from tapehouse.operators.sentiment import INLINE_LEXICON_LIMIT, Modifiers, word_usages
+from tapehouse.functions.text import article_text, words
+from tapehouse.operators.sentiment import INLINE_LEXICON_LIMIT, Modifiers, Opinions, lexicon_table
 from tapehouse.sources.workspace import materialize
 
 ENGLISH_MODIFIERS = Modifiers(
@@ -22,109 +20,104 @@ ENGLISH_MODIFIERS = Modifiers(
 
 # Common English opinion words by polarity. They are starting values, which the tuning moves.
 ENGLISH_OPINIONS = {
-    0.9: "amazing best brilliant excellent exceptional fantastic outstanding perfect superb wonderful",
+    0.9: (
+        "amazing best brilliant excellent exceptional fantastic outstanding perfect superb "
+        "wonderful"
+    ),
     0.6: "beautiful better confident good great happy impressive optimistic strong successful",
-    0.3: "attractive bright encouraging fair fine healthy nice positive promising safe solid useful",
-    -0.3: "difficult doubtful dull expensive negative nervous risky slow tough uncertain weak wrong",
+    0.3: (
+        "attractive bright encouraging fair fine healthy nice positive promising safe solid useful"
+    ),
+    -0.3: (
+        "difficult doubtful dull expensive negative nervous risky slow tough uncertain weak wrong"
+    ),
     -0.6: "angry bad dangerous disappointing gloomy painful pessimistic poor sad ugly unfair worse",
     -0.9: "appalling awful catastrophic devastating disastrous dreadful horrible terrible worst",
 }
 STARTING_SUBJECTIVITY = 0.5
 
-_SCORES = {"polarity": "sentiment_polarity", "subjectivity": "sentiment_subjectivity"}
-_BOUNDS = ([-1.0, 0.0], [1.0, 1.0])
+# A word is taken for an opinion if at most this share of its articles are neutral, and if it moves
+# their mean scores by this many standard deviations and this many standard errors.
+MAX_NEUTRAL_SHARE = 0.02
+MIN_EFFECT = 0.2
+MIN_SIGNIFICANCE = 10**0.5
+
+_SCORE_RANGES = {"polarity": (-1.0, 1.0), "subjectivity": (0.0, 1.0)}
 
 
 def english_lexicon(spark: SparkSession) -> DataFrame:
     """The untuned lexicon, for a lakehouse that has no scored history yet."""
-    return spark.createDataFrame(_starting_entries([]), schemas.LEXICON)
+    return lexicon_table(spark, _english_opinions())
 
 
-def tune_lexicon(
-    news: DataFrame, modifiers: Modifiers = ENGLISH_MODIFIERS, passes: int = 8
-) -> DataFrame:
+def tune_lexicon(news: DataFrame, modifiers: Modifiers = ENGLISH_MODIFIERS) -> DataFrame:
     """The English lexicon, extended and fitted to the stored scores by least squares.
 
-    Each pass moves every word by the mean error of the articles that use it.
+    Without modifiers, an article's score is the mean value of its opinion words, which is linear in
+    those values. Each word also enters as a one-word article with its starting values, so words
+    that the news never uses keep them.
     """
-    scored = news.where(is_finite("sentiment_polarity") & is_finite("sentiment_subjectivity"))
-    texts = scored.select(*_SCORES.values(), once(word_usages(article_text(), modifiers)).alias("usages"))
-    entries = _starting_entries(_opinion_words(texts, modifiers))
-    words = [word for word, *_ in entries]
-    values = np.array([pair for _, *pair in entries])
-    examples = materialize(_keep_words(texts, words))
-    for _ in range(passes):
-        for slot, *correction in _corrections(examples, values, modifiers).collect():
-            values[slot] = np.clip(values[slot] + correction, *_BOUNDS)
-    tuned = [(word, *pair) for word, pair in zip(words, values.tolist(), strict=True)]
-    return news.sparkSession.createDataFrame(tuned, schemas.LEXICON)
+    spark, known = news.sparkSession, _english_opinions()
+    articles = _plain_articles(news, modifiers)
+    found = _opinion_words(articles, limit=INLINE_LEXICON_LIMIT - len(known))
+    starting = dict.fromkeys(found, (0.0, STARTING_SUBJECTIVITY)) | known
+    vocabulary = list(starting)
+
+    opinions = articles.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
+    priors = lexicon_table(spark, starting).withColumn("words", F.array("word")).drop("word")
+    examples = materialize(opinions.unionByName(priors))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(examples)
+    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counts)
+
+    def fitted(score: str) -> list[float]:
+        model = LinearRegression(labelCol=score, fitIntercept=False, solver="normal").fit(shares)
+        return model.coefficients.toArray().clip(*_SCORE_RANGES[score]).tolist()
+
+    values = zip(fitted("polarity"), fitted("subjectivity"), strict=True)
+    return lexicon_table(spark, dict(zip(vocabulary, values, strict=True)))
 
 
-def _starting_entries(found: list[str]) -> list[tuple[str, float, float]]:
-    known = {word: value for value, words in ENGLISH_OPINIONS.items() for word in words.split()}
-    polarities = dict.fromkeys(found, 0.0) | known
-    return [(word, polarity, STARTING_SUBJECTIVITY) for word, polarity in sorted(polarities.items())]
+def _english_opinions() -> Opinions:
+    return {
+        word: (polarity, STARTING_SUBJECTIVITY)
+        for polarity, listed in ENGLISH_OPINIONS.items()
+        for word in listed.split()
+    }
 
 
-def _opinion_words(texts: DataFrame, modifiers: Modifiers) -> list[str]:
+def _plain_articles(news: DataFrame, modifiers: Modifiers) -> DataFrame:
+    """The ``words`` and both scores of the scored articles in which no word is modified."""
+    scored = news.where(is_finite("sentiment_polarity") & is_finite("sentiment_subjectivity"))
+    modifying = F.lit([*modifiers.intensifiers, *modifiers.negators])
+    return scored.select(
+        F.col("sentiment_polarity").alias("polarity"),
+        F.col("sentiment_subjectivity").alias("subjectivity"),
+        once(words(article_text())).alias("words"),
+    ).where(~F.arrays_overlap("words", modifying))
+
+
+def _opinion_words(articles: DataFrame, limit: int) -> list[str]:
     """The most used words that hardly ever occur in a neutral article and that shift the scores.
 
     An article without an opinion word scores exactly 0, which rules most words out. The shift then
     rules out the filler that merely tends to accompany opinions.
     """
-    is_neutral = (F.col("sentiment_polarity") == 0) & (F.col("sentiment_subjectivity") == 0)
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in _SCORES.values()]
-    usual = texts.where(~is_neutral).agg(*moments).first()
-    shift = sum(
-        (
-            F.pow((F.avg(name) - mean) / spread, 2)
-            for name, (mean, spread) in zip(_SCORES.values(), usual, strict=True)
-            if spread
-        ),
-        F.lit(0.0),
-    )
-    plain = F.filter("usages", lambda usage: ~usage["negated"])["word"]
-    uses, shifted = F.col("uses"), F.col("shift")
+    is_neutral = (F.col("polarity") == 0) & (F.col("subjectivity") == 0)
+    moments = [F.struct(F.avg(score), F.stddev_pop(score)) for score in _SCORE_RANGES]
+    usual = articles.where(~is_neutral).agg(*moments).first()
+    shifts = [
+        (F.avg(score) - mean) / spread if spread else F.lit(0.0)
+        for score, (mean, spread) in zip(_SCORE_RANGES, usual, strict=True)
+    ]
     candidates = (
-        texts.withColumn("word", F.explode(F.array_distinct(plain)))
-        .where(~F.col("word").isin(*modifiers.intensifiers, *modifiers.negators))
+        articles.withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("word")
-        .agg(F.count("*").alias("uses"), F.count_if(is_neutral).alias("neutral"), shift.alias("shift"))
-        .where((F.col("neutral") <= 0.02 * uses) & (shifted >= 0.04) & (shifted * uses >= 10))
+        .agg(
+            F.count("*").alias("uses"),
+            F.avg(is_neutral.cast("int")).alias("neutral_share"),
+            F.hypot(*shifts).alias("effect"),
+        )
+        .where(F.col("neutral_share") <= MAX_NEUTRAL_SHARE)
+        .where(F.col("effect") >= F.greatest(F.lit(MIN_EFFECT), MIN_SIGNIFICANCE / F.sqrt("uses")))
     )
-    room = INLINE_LEXICON_LIMIT - len(_starting_entries([]))
-    return [row.word for row in candidates.orderBy(uses.desc(), "word").take(room)]
-
-
-def _keep_words(texts: DataFrame, words: list[str]) -> DataFrame:
-    """Reduce usages to those of the given words, each with its ``slot`` in that list."""
-    listed = _constant(words, "array<string>")
-    usages = F.transform(
-        F.filter("usages", lambda usage: usage["word"].isin(words)),
-        lambda usage: usage.withField("slot", F.array_position(listed, usage["word"]).cast("int") - 1),
-    )
-    return texts.withColumn("usages", usages)
-
-
-def _corrections(examples: DataFrame, values: np.ndarray, modifiers: Modifiers) -> DataFrame:
-    """Per slot, the mean errors of the articles that use it, signed as the word enters them."""
-    table = _constant(values.tolist(), "array<array<double>>")
-    parts = F.transform(
-        "usages",
-        lambda usage: modifiers.contribution(usage, table[usage["slot"]][0], table[usage["slot"]][1]),
-    )
-    errors = [
-        F.col(stored) - F.try_divide(F.aggregate(parts[name], F.lit(0.0), lambda a, b: a + b), F.size("usages"))
-        for name, stored in _SCORES.items()
-    ]
-    sign = F.when(F.col("negated"), modifiers.negation).otherwise(1.0)
-    return (
-        examples.withColumn("errors", once(F.array(*errors)))
-        .select("errors", F.inline("usages"))
-        .groupBy("slot")
-        .agg(F.avg(sign * F.col("errors")[0]), F.avg(F.col("errors")[1]))
-    )
-
-
-def _constant(value: list, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
+    return [row.word for row in candidates.orderBy(F.desc("uses"), "word").take(limit)]

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import clamp, is_finite
-from tapehouse.functions.text import article_text
+from tapehouse.functions.text import article_text, words
 from tapehouse.functions.times import instant
 from tapehouse.models.training import LABEL, fit_and_save
-from tapehouse.operators.sentiment import Modifiers, word_usages
 
-FEATURE_SLOTS = 1 << 15
+WORD_SLOTS = 1 << 15
+
+# The word "not", and everything up to the word that it negates.
+_NEGATION = "not(?<![a-z']not)[^a-z']+(very[^a-z']+)?"
 
 
 def train_scorer(news: DataFrame, model_path: str) -> PipelineModel:
@@ -22,11 +24,9 @@ def train_scorer(news: DataFrame, model_path: str) -> PipelineModel:
     examples = news.where(is_finite("sentiment_polarity")).select(
         _terms(), F.col("sentiment_polarity").alias(LABEL)
     )
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
-        LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=25, tol=1e-3),
-    ]
-    return fit_and_save(stages, examples, model_path, blank=[""], labels=[0.0])
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+    regression = LinearRegression(regParam=0.01, elasticNetParam=0.5, maxIter=25, tol=1e-3)
+    return fit_and_save(hasher, regression, examples, model_path, blank=[""], labels=[0.0])
 
 
 def predict_polarity(model: PipelineModel, news: DataFrame) -> DataFrame:
@@ -43,8 +43,5 @@ def backtest_scorer(news: DataFrame, cutoff: datetime, model_path: str) -> DataF
 
 
 def _terms() -> Column:
-    """An article's words, the negated ones marked so that they get weights of their own."""
-    return F.transform(
-        word_usages(article_text(), Modifiers()),
-        lambda usage: F.concat(F.when(usage["negated"], "-").otherwise(""), usage["word"]),
-    ).alias("terms")
+    """An article's words. Negated ones read like ``not'good``, to get weights of their own."""
+    return words(F.regexp_replace(F.lower(article_text()), _NEGATION, "not'")).alias("terms")

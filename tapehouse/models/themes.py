@@ -23,8 +23,8 @@ def assign_themes(news: DataFrame, themes: int = 12, max_share: float = 0.1) ->
     vocabulary = _vocabulary(articles, max_share)
     if not vocabulary:
         return articles.withColumns({"theme": F.lit(0), "top_terms": F.lit("")}).drop("terms")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(articles))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(articles)
+    points = Normalizer(inputCol="counts", outputCol="features").transform(counts)
     with cached(points.select("features")) as features:
         model = KMeans(predictionCol="theme", k=themes, seed=0, tol=0.01).fit(features)
     labels = [
@@ -44,7 +44,7 @@ def theme_sentiment(themed: DataFrame) -> DataFrame:
 
 
 def _vocabulary(articles: DataFrame, max_share: float) -> list[str]:
-    """The most frequent words that are neither stop words nor in too many articles to tell apart."""
+    """The most frequent words that are neither stop words nor too common to mark a theme."""
     usage = articles.select(F.explode("terms").alias("term")).groupBy("term").count()
     telling = usage.where(
         F.col("count").between(2, max_share * articles.count())

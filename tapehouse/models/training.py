@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import finite
+from tapehouse.sources.workspace import cached
 
 LABEL = "label"
 
@@ -18,9 +19,15 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
 
 
 def fit_and_save(
-    stages: Sequence, examples: DataFrame, path: str, blank: object, labels: Sequence[float]
+    featurizer: Transformer,
+    estimator: Estimator,
+    examples: DataFrame,
+    path: str,
+    *,
+    blank: object,
+    labels: Sequence[float],
 ) -> PipelineModel:
-    """Fit a pipeline, save it at a new ``path``, and return it as loaded from there.
+    """Fit a model, save it with its featurizer at a new ``path``, and return it as loaded again.
 
     One example per value in ``labels`` is added, with every input ``blank``. These act as a weak
     prior, and give a neutral model where there is nothing to learn from.
@@ -28,5 +35,7 @@ def fit_and_save(
     inputs = [F.lit(blank).alias(name) for name in examples.columns if name != LABEL]
     one_row = examples.sparkSession.range(0, 1, 1, 1)
     prior = one_row.select(*inputs, F.explode(F.lit(list(labels))).alias(LABEL))
-    Pipeline(stages=list(stages)).fit(examples.unionByName(prior)).save(path)
+    featurized = featurizer.transform(examples.unionByName(prior)).select("features", LABEL)
+    with cached(featurized):
+        PipelineModel([featurizer, estimator.fit(featurized)]).save(path)
     return PipelineModel.load(path)

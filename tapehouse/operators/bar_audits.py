@@ -58,7 +58,7 @@ def stale_runs(bars: DataFrame, min_polls: int = 3) -> DataFrame:
     arrival = ["ingested_at", *STOCKS.numbers]
     polls = first_rows(require_keys(bars, *POLL).select(*POLL, *arrival), POLL, arrival)
     block = floor_time("event_time", HOUR)
-    runs = collapse_runs(polls, ["ticker"], block, ["event_time"], STOCKS.numbers)
-    return runs.where(F.col("run_length") >= min_polls).select(
+    runs = collapse_runs(polls, ["ticker"], block, ["event_time"], STOCKS.numbers, min_polls)
+    return runs.select(
         "ticker", "run_start", "run_end", F.col("run_length").alias("poll_count"), "close"
     )

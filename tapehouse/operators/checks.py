@@ -25,6 +25,13 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def check_relationships(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The non-null values that the ``parent`` table lacks, with their counts. None means a pass."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
+    orphans = counts.join(parent.select(column).distinct(), column, "left_anti")
+    return orphans.where(F.col(column).isNotNull())
+
+
 def key_report(rows: DataFrame, column: str) -> DataFrame:
     """The outcome of both tests of a key column, ``unique`` and ``not_null``, from one pass."""
     counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))

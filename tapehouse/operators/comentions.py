@@ -1,13 +1,11 @@
 """The network of tickers that are named in the same articles."""
 
-import math
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.columns import ColumnOrName
 from tapehouse.functions.text import named_tickers
-from tapehouse.operators.picking import union_all
+from tapehouse.operators.graphs import component_roots, page_rank
 from tapehouse.sources.workspace import materialize
 
 # Articles that name more tickers than this are kept as hubs and not expanded into links.
@@ -26,46 +24,21 @@ def comention_groups(news: DataFrame) -> DataFrame:
     # Tying each ticker to its article's first one connects the same tickers as all pairs would.
     firsts = named.groupBy("id").agg(F.min("ticker").alias("parent"))
     ties = named.join(firsts, "id").select(F.col("ticker").alias("child"), "parent")
-    roots = component_roots(ties).withColumnRenamed("child", "ticker")
-    sizes = roots.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("size"))
+    roots = component_roots(ties).withColumnsRenamed({"child": "ticker", "parent": "group_id"})
+    others = roots.groupBy("group_id").agg(F.count("*").alias("others"))
     return (
         named.groupBy("ticker")
         .agg(F.count("*").alias("article_count"))
         .join(roots, "ticker", "left")
-        .withColumn("group_id", F.coalesce("parent", "ticker"))
-        .join(sizes, "group_id", "left")
-        .select("ticker", "group_id", F.coalesce("size", F.lit(1)).alias("group_size"), "article_count")
+        .withColumn("group_id", F.coalesce("group_id", "ticker"))
+        .join(others, "group_id", "left")
+        .withColumn("group_size", 1 + F.coalesce("others", F.lit(0)))
+        .select("ticker", "group_id", "group_size", "article_count")
     )
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``child`` to a lesser ``parent`` until all point to their component's least.
-
-    These are the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014. They never add edges, and long chains halve with every pass.
-    """
-    child, parent, least = F.col("child"), F.col("parent"), F.col("least")
-
-    def least_parents(rows: DataFrame, node: str) -> DataFrame:
-        return rows.groupBy(child.alias("node")).agg(F.min(parent).alias("least")).toDF(node, "least")
-
-    edges = materialize(edges.where(child != parent).distinct())
-    while not _are_stars(edges):
-        lifted = edges.join(least_parents(edges, "parent"), "parent", "left").select(
-            child, F.coalesce(least, parent).alias("parent")
-        )
-        gathered = lifted.join(least_parents(lifted, "child"), "child").select(
-            F.when(parent == least, child).otherwise(parent).alias("child"), least.alias("parent")
-        )
-        edges = materialize(gathered.distinct())
-    return edges
-
-
 def comention_centrality(
-    news: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_width: int = MAX_LINKED_WIDTH,
+    news: DataFrame, damping: float = 0.85, max_width: int = MAX_LINKED_WIDTH
 ) -> DataFrame:
     """Each linked ticker's PageRank, where links weigh as many articles as name both tickers.
 
@@ -83,106 +56,70 @@ def comention_centrality(
         .withColumn("number", F.monotonically_increasing_id())
     )
     links = materialize(_links(shared.where(~is_hub), tickers))
-    members = shared.where(is_hub).join(tickers, "ticker")
-    members = None if members.isEmpty() else materialize(members)
+    if shared.where(is_hub).isEmpty():
+        hops = [links]
+        reach = links.groupBy("node").agg(F.count("*").alias("reached"))
+    else:
+        members = shared.where(is_hub).join(tickers, "ticker")
+        hops = [materialize(hop) for hop in _hops_through_hubs(links, members, tickers)]
+        reach = _reach_through_hubs(links, members, tickers)
+    nodes = tickers.withColumn("node", F.col("ticker"))
     return (
-        tickers.join(_neighbour_counts(tickers, links, members), "ticker")
-        .join(_page_rank(tickers, links, members, damping, tolerance), "ticker")
-        .select("ticker", "neighbours", "link_weight", "score")
+        nodes.join(reach, "node")
+        .join(page_rank(nodes, hops, damping), "node")
+        .select("ticker", (F.col("reached") - 1).alias("neighbours"), "link_weight", "score")
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a parent is part of any other edge."""
-    ends = edges.select(F.posexplode(F.array("child", "parent")).alias("end", "node"))
-    nodes = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("edges"))
-    return nodes.where((F.col("end") == 0) & (F.col("edges") > 1)).isEmpty()
+def _edges(
+    rows: DataFrame, node: ColumnOrName, target: ColumnOrName, share: ColumnOrName
+) -> DataFrame:
+    return rows.select(node, target, share).toDF("node", "target", "share")
 
 
 def _links(narrow: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The ``share`` of a ``ticker``'s score that flows to each ``target``.
+    """The share of a ticker's score that ordinary articles pass to each other ticker.
 
-    Every ticker also has a link to itself, which takes back what its hubs return to it.
+    Every ticker also has a link to itself, which cancels its own part of what hubs hand back.
     """
     others = (
         narrow.groupBy("id")
         .agg(F.collect_list("ticker").alias("named"))
         .select(F.explode("named").alias("ticker"), "named")
-        .select("ticker", F.explode(F.array_remove("named", F.col("ticker"))).alias("target"))
-        .groupBy("ticker", "target")
+        .select("ticker", F.explode(F.array_remove("named", F.col("ticker"))).alias("other"))
+        .groupBy("ticker", "other")
         .agg(F.count("*").alias("weight"))
     )
-    own = tickers.select("ticker", F.col("ticker").alias("target"), (-F.col("hubs")).alias("weight"))
-    share = F.col("weight") / F.col("link_weight")
-    return others.unionByName(own).join(tickers, "ticker").select("ticker", "target", share.alias("share"))
+    own = tickers.select("ticker", F.col("ticker").alias("other"), (-F.col("hubs")).alias("weight"))
+    weighted = others.unionByName(own).join(tickers, "ticker")
+    return _edges(weighted, "ticker", "other", F.col("weight") / F.col("link_weight"))
 
 
-def _neighbour_counts(tickers: DataFrame, links: DataFrame, members: DataFrame | None) -> DataFrame:
-    """The number of other tickers in reach. Hubs overlap, so their tickers are united as bits."""
-    if members is None:
-        return links.groupBy("ticker").agg((F.count("*") - 1).alias("neighbours"))
+def _hops_through_hubs(links: DataFrame, members: DataFrame, tickers: DataFrame) -> list[DataFrame]:
+    """Two hops: along the links and into the hubs, then from the hubs back to their tickers."""
+    # No ticker starts with this character.
+    hub = F.concat(F.lit("#"), "id")
+    into_hubs = _edges(members, "ticker", hub, 1 / F.col("link_weight"))
+    out_of_hubs = _edges(members, hub, "ticker", F.lit(1.0))
+    staying = _edges(tickers, "ticker", "ticker", F.lit(1.0))
+    return [links.unionByName(into_hubs), staying.unionByName(out_of_hubs)]
+
+
+def _reach_through_hubs(links: DataFrame, members: DataFrame, tickers: DataFrame) -> DataFrame:
+    """How many tickers each has ``reached``, itself included.
+
+    Hubs overlap, so their tickers cannot be added up. They are united as sets of bits.
+    """
     word = F.shiftright("number", 6).alias("word")
     bit = F.expr("shiftleft(1L, int(number & 63))")
     hub_bits = members.groupBy("id", word).agg(F.bit_or(bit).alias("bits"))
-    through_hubs = members.join(hub_bits, "id").select("ticker", "word", "bits")
+    by_hubs = members.join(hub_bits, "id").select(F.col("ticker").alias("node"), "word", "bits")
     numbers = tickers.select(F.col("ticker").alias("target"), "number")
-    through_links = links.join(numbers, "target").select("ticker", word, bit.alias("bits"))
+    by_links = links.join(numbers, "target").select("node", word, bit.alias("bits"))
     return (
-        through_hubs.unionByName(through_links)
-        .groupBy("ticker", "word")
+        by_hubs.unionByName(by_links)
+        .groupBy("node", "word")
         .agg(F.bit_count(F.bit_or("bits")).alias("reached"))
-        .groupBy("ticker")
-        .agg((F.sum("reached") - 1).alias("neighbours"))
+        .groupBy("node")
+        .agg(F.sum("reached").alias("reached"))
     )
-
-
-def _page_rank(
-    tickers: DataFrame, links: DataFrame, members: DataFrame | None, damping: float, tolerance: float
-) -> DataFrame:
-    even = 1 / max(tickers.count(), 1)
-    scores = tickers.select("ticker", F.lit(even).alias("score"), F.lit(even).alias("previous"))
-    # With hubs a step reads the scores twice, so its plan doubles and must be cut sooner.
-    steps_per_cut = 7 if members is None else 2
-    for step, stride in enumerate(_chebyshev_strides(damping, tolerance), start=1):
-        stepped = (1 - damping) * even + damping * F.col("inflow")
-        scores = _inflows(scores, links, members).select(
-            "ticker",
-            (stride * stepped + (1 - stride) * F.col("previous")).alias("score"),
-            F.col("current").alias("previous"),
-        )
-        if step % steps_per_cut == 0:
-            scores = materialize(scores)
-    return scores
-
-
-def _inflows(scores: DataFrame, links: DataFrame, members: DataFrame | None) -> DataFrame:
-    """Per ticker, the score that flows in, and its own last two, which ride on its own link."""
-    is_own = F.col("ticker") == F.col("target")
-    flows = [
-        scores.join(links, "ticker").select(
-            "target",
-            (F.col("share") * F.col("score")).alias("inflow"),
-            F.when(is_own, F.col("score")).alias("current"),
-            F.when(is_own, F.col("previous")).alias("previous"),
-        )
-    ]
-    if members is not None:
-        pooled = F.sum(F.col("score") / F.col("link_weight")).alias("inflow")
-        pools = scores.join(members, "ticker").groupBy("id").agg(pooled)
-        flows.append(members.join(pools, "id").select(F.col("ticker").alias("target"), "inflow"))
-    sums = [F.sum(name).alias(name) for name in ("inflow", "current", "previous")]
-    return union_all(flows).groupBy(F.col("target").alias("ticker")).agg(*sums)
-
-
-def _chebyshev_strides(damping: float, tolerance: float) -> Iterator[float]:
-    """Step lengths of Chebyshev's semi-iteration (Golub and Varga, 1961).
-
-    Links go both ways, so the eigenvalues are real, and these steps reach the tolerance in under a
-    third of the passes of plain iteration. Their number is known in advance.
-    """
-    shrinkage = damping / (1 + math.sqrt(1 - damping**2))
-    yield 1.0
-    stride = 2.0
-    for _ in range(1, math.ceil(math.log(tolerance / 2, shrinkage))):
-        stride = 1 / (1 - stride * damping**2 / 4)
-        yield stride

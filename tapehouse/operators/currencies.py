@@ -7,15 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import is_positive
-from tapehouse.functions.times import HOUR
+from tapehouse.functions.times import HOUR, floor_time
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.picking import require_keys, union_all
 from tapehouse.operators.prices import POLL, priced_bars
+from tapehouse.operators.quantiles import exact_percentiles
 from tapehouse.operators.responses import STOCK_CURRENCY
 from tapehouse.operators.windows import fx_windows, stock_windows
 from tapehouse.sources.workspace import materialize
 
 REPORTING_CURRENCIES = ("EUR", "GBP", "JPY", "CHF")
+BASIS_POINT = 1e-4
 
 
 def usable_quotes(rates: DataFrame) -> DataFrame:
@@ -23,6 +25,21 @@ def usable_quotes(rates: DataFrame) -> DataFrame:
     return require_keys(rates, "base", "target", "event_time").where(is_positive("rate"))
 
 
+def outlying_quotes(rates: DataFrame, max_factor: float = 1.1) -> DataFrame:
+    """The quotes that are more than ``max_factor`` above or below their pair's hourly median."""
+    group = ["base", "target", "hour_start"]
+    quotes = usable_quotes(rates).withColumn("hour_start", floor_time("event_time", HOUR))
+    counts = materialize(quotes.groupBy(*group, "rate").count())
+    basis_points = F.floor(F.log("rate") / BASIS_POINT)
+    medians = exact_percentiles(counts, group, "rate", {"median_rate": 50}, basis_points)
+    return (
+        quotes.join(materialize(medians), group)
+        .select("base", "target", "event_time", "rate", "median_rate")
+        .withColumn("rate_ratio", F.col("rate") / F.col("median_rate"))
+        .where(~F.col("rate_ratio").between(1 / max_factor, max_factor))
+    )
+
+
 def convert_closes(
     bars: DataFrame, rates: DataFrame, currency: str = "EUR", max_age: timedelta = HOUR
 ) -> DataFrame:

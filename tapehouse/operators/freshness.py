@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.feeds import WINDOW, Feed
-from tapehouse.functions.times import HOUR, ceil_time, floor_time, instant, seconds_between
+from tapehouse.feeds import LATENESS, WINDOW, Feed
+from tapehouse.functions.times import HOUR, ceil_time, floor_time, instant, seconds_between, shift
 from tapehouse.operators.picking import require_keys, stack_feeds, union_all
 from tapehouse.operators.sequences import expand_marks, highest, running
+from tapehouse.operators.windows import window_start
 
 CANDIDATE_DELAY_SECONDS = (30, 120, 600, 3600)
 
@@ -100,20 +101,45 @@ def silence_gaps(
     )
 
 
-def lateness_audit(
-    records: Mapping[Feed, DataFrame], delay_seconds: Sequence[int] = CANDIDATE_DELAY_SECONDS
-) -> DataFrame:
-    """Per feed and candidate lateness limit, how many records the limit would drop.
+def with_front(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the ``front``: the newest event time that arrived strictly before the record did.
 
-    A record is measured against the front: the newest event time that arrived strictly before it.
+    A stream's watermark trails this front, so it tells afterwards what a stream would have dropped.
     """
-    timed = require_keys(stack_feeds(records, "event_time", "ingested_at"), "event_time")
-    arrivals = timed.groupBy("feed", "ingested_at").agg(F.max("event_time").alias("newest"))
+    arrivals = records.groupBy(*keys, "ingested_at").agg(F.max("event_time").alias("newest"))
     block = floor_time("ingested_at", HOUR)
     fronts = running(
-        arrivals, ["feed"], block, ["ingested_at"], inclusive=False, front=highest("newest")
+        arrivals, keys, block, ["ingested_at"], inclusive=False, front=highest("newest")
+    )
+    return records.join(fronts.drop("newest"), [*keys, "ingested_at"], "left")
+
+
+def late_data_drift(
+    bars: DataFrame, size: timedelta = WINDOW, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The windows that got bars after they had closed, and their mean close with and without."""
+    closing_time = shift(floor_time("event_time", size), size + lateness)
+    is_late = F.coalesce(F.col("front") >= closing_time, F.lit(False))
+    return (
+        with_front(require_keys(bars, "event_time"))
+        .groupBy("ticker", window_start(size))
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.count_if(is_late).alias("late_count"),
+            F.avg(F.when(~is_late, F.col("close"))).alias("streamed_close"),
+            F.avg("close").alias("complete_close"),
+        )
+        .where(F.col("late_count") > 0)
+        .withColumn("drift", F.try_divide("streamed_close", "complete_close") - 1)
     )
-    measured = timed.join(fronts, ["feed", "ingested_at"], "left").select(
+
+
+def lateness_audit(
+    records: Mapping[Feed, DataFrame], delay_seconds: Sequence[int] = CANDIDATE_DELAY_SECONDS
+) -> DataFrame:
+    """Per feed and candidate lateness limit, how many records the limit would drop."""
+    timed = require_keys(stack_feeds(records, "event_time", "ingested_at"), "event_time")
+    measured = with_front(timed, ["feed"]).select(
         "feed", "event_time", seconds_between("event_time", "front").alias("behind")
     )
     # One row without a time per feed keeps feeds that have no records in the report.

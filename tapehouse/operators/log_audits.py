@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import TOPICS
-from tapehouse.functions.columns import once
-from tapehouse.functions.payloads import field_types, utf8_text
+from tapehouse.functions.payloads import describe_field, object_fields, utf8_text
 from tapehouse.functions.times import HOUR, TimeUnit, floor_time, utc_day
 from tapehouse.operators.messages import examine
 from tapehouse.sources.workspace import materialize
@@ -35,12 +34,13 @@ def unusable_messages(messages: DataFrame, unit: TimeUnit = "s") -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per topic, each top-level field and JSON type that producers send, how often and when."""
-    # Every object also yields one entry without a name, which counts the topic's objects.
-    entries = F.array_append("fields", F.lit(None).cast("struct<field_name:string,json_type:string>"))
+    # Every object also yields one field without a name, which counts the topic's objects.
+    nameless = F.lit(None).cast("struct<key:string,value:string>")
+    fields = F.array_append(object_fields(utf8_text("msg_value")), nameless)
     seen = (
-        messages.withColumn("fields", once(field_types(utf8_text("msg_value"))))
-        .select("topic", "msg_timestamp", F.explode(entries).alias("entry"))
-        .groupBy("topic", "entry.field_name", "entry.json_type")
+        messages.select("topic", "msg_timestamp", F.explode(fields).alias("field"))
+        .withColumn("field", describe_field(F.col("field")))
+        .groupBy("topic", "field.field_name", "field.json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("msg_timestamp").alias("first_seen"),

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.statistics import correlation, slope
 from tapehouse.functions.times import HOUR, MINUTE, floor_time, micros, utc_day
 from tapehouse.operators.picking import first_rows
-from tapehouse.operators.prices import POLL, priced_bars, window_returns
+from tapehouse.operators.prices import POLL, priced_bars, series, window_returns
 from tapehouse.operators.sequences import highest, product, running, total
-from tapehouse.operators.windows import market_mood
+from tapehouse.operators.windows import market_mood, window_start
+from tapehouse.sources.workspace import materialize
 
 SENTIMENT_LAG_MINUTES = (-5, 0, 5, 10, 15)
 INDEX_BASE = 100
@@ -33,8 +34,16 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
 
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
-    """Each ticker's deepest fall from an earlier peak, over every poll of its history."""
-    polls = priced_bars(bars).groupBy(*POLL).agg(F.max("close").alias("price"))
+    """Each ticker's deepest fall from an earlier peak, over every poll of its history.
+
+    Only the polls of the few windows that can hold the peak or the trough have to be sorted.
+    """
+    priced = priced_bars(bars).select(*POLL, "close", window_start())
+    polls = (
+        priced.join(materialize(_decisive_windows(priced)), ["ticker", "window_start"], "left_semi")
+        .groupBy(*POLL)
+        .agg(F.max("close").alias("price"))
+    )
     # Of equal prices, the earliest is the peak.
     height = F.struct("price", (-F.unix_micros("event_time")).alias("earliness"))
     block = floor_time("event_time", HOUR)
@@ -97,11 +106,11 @@ def sentiment_lead_lag(
     min_pairs: int = 10,
 ) -> DataFrame:
     """How each ticker's returns relate to the market's sentiment some minutes earlier."""
-    later_window = F.unix_micros("window_start") + F.col("lag_minutes").cast("bigint") * micros(MINUTE)
+    lag = F.col("lag_minutes").cast("bigint") * micros(MINUTE)
     shifted = (
         market_mood(news)
         .withColumn("lag_minutes", F.explode(F.lit(list(lag_minutes))))
-        .withColumn("window_start", F.timestamp_micros(later_window))
+        .withColumn("window_start", F.timestamp_micros(F.unix_micros("window_start") + lag))
     )
     return (
         window_returns(bars)
@@ -114,3 +123,21 @@ def sentiment_lead_lag(
         )
         .where(F.col("pair_count") >= min_pairs)
     )
+
+
+def _decisive_windows(priced: DataFrame) -> DataFrame:
+    """The windows in which a ticker sets a record, or might fall as deeply as it does anywhere.
+
+    In any other window, the price has fallen from the earlier peak at least to the window's highest
+    close, and at most to its lowest.
+    """
+    low, high, peak = F.col("low"), F.col("high"), F.col("earlier_peak")
+    earlier = series().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        priced.groupBy("ticker", "window_start")
+        .agg(F.min("close").alias("low"), F.max("close").alias("high"))
+        .withColumn("earlier_peak", F.max(high).over(earlier))
+        .withColumn("certain", F.min(high / peak).over(Window.partitionBy("ticker")))
+        .where(peak.isNull() | (high > peak) | (low / peak <= F.col("certain")))
+        .select("ticker", "window_start")
+    )

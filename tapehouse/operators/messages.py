@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from tapehouse.feeds import FEEDS, NEWS, Feed
 from tapehouse.functions.columns import once
-from tapehouse.functions.payloads import encode_json, epoch_millis, parse_json, utf8_text
+from tapehouse.functions.payloads import (
+    encode_json,
+    epoch_millis,
+    epoch_seconds,
+    parse_json,
+    utf8_text,
+)
 from tapehouse.functions.text import outlet
 from tapehouse.functions.times import TimeUnit, instant
 from tapehouse.operators.responses import APPEARANCE_ORDER
 
+LOG_POSITION = ("topic", "msg_partition", "msg_offset")
 LOG_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 
 # The broker's code for a timestamp that the producer set.
@@ -28,10 +35,9 @@ def to_messages(records: DataFrame, feed: Feed) -> DataFrame:
     key = outlet() if feed is NEWS else F.col(feed.entity[0])
     fields = [name for name in records.columns if name not in APPEARANCE_ORDER]
     millis = F.unix_millis("fetched_at")
-    seconds = (millis.cast("decimal(19,0)") / 1000).cast("decimal(19,3)")
     return records.select(
         key.cast("binary").alias("msg_key"),
-        encode_json(*fields, seconds.alias("timestamp")).alias("msg_value"),
+        encode_json(*fields, epoch_seconds(millis).alias("timestamp")).alias("msg_value"),
         F.lit(feed.topic).alias("topic"),
         F.col("position").alias("msg_partition"),
         F.col("response_id").alias("msg_offset"),
@@ -60,7 +66,9 @@ def published_records(messages: DataFrame, feed: Feed, *extra_texts: str) -> Dat
     )
 
 
-def stamp_time(rows: DataFrame, name: str = "ingested_at", now: datetime | None = None) -> DataFrame:
+def stamp_time(
+    rows: DataFrame, name: str = "ingested_at", now: datetime | None = None
+) -> DataFrame:
     """Add an audit time: the clock of the query or micro-batch, unless ``now`` fixes it."""
     return rows.withColumn(name, F.current_timestamp() if now is None else instant(now))
 
@@ -74,7 +82,7 @@ def decode(messages: DataFrame, feed: Feed, unit: TimeUnit = "s") -> DataFrame:
 
     No message is dropped: an unreadable payload gives a record of nulls.
     """
-    parsed = _with_payload(route_topic(messages, feed), feed.texts, _sent_as(feed, feed.numbers))
+    parsed = with_payload(route_topic(messages, feed), feed.texts, feed.sent_as(*feed.numbers))
     return parsed.select(
         *messages.columns,
         *[_field(feed, name).alias(name) for name in feed.fields],
@@ -93,9 +101,9 @@ def examine(messages: DataFrame, unit: TimeUnit = "s") -> DataFrame:
         return F.coalesce(*[F.when(F.col("topic") == feed.topic, value) for feed, value in pairs])
 
     texts = [name for feed in FEEDS for name in feed.entity]
-    numbers = [name for feed in FEEDS for name in _sent_as(feed, [feed.measure])]
+    numbers = [name for feed in FEEDS for name in feed.sent_as(feed.measure)]
     parts = [[_field(feed, name) for name in feed.entity] for feed in FEEDS]
-    return _with_payload(messages, texts, numbers).select(
+    return with_payload(messages, texts, numbers).select(
         *messages.columns,
         F.col("payload").isNotNull().alias("is_object"),
         by_topic(F.array(*entity) for entity in parts).alias("entity"),
@@ -105,16 +113,12 @@ def examine(messages: DataFrame, unit: TimeUnit = "s") -> DataFrame:
     )
 
 
-def _with_payload(messages: DataFrame, texts: Iterable[str], numbers: Iterable[str]) -> DataFrame:
+def with_payload(messages: DataFrame, texts: Iterable[str], numbers: Iterable[str]) -> DataFrame:
+    """Add the struct ``payload`` of these fields and ``timestamp``, null unless a JSON object."""
     fields = [f"{name}:string" for name in texts] + [f"{name}:double" for name in numbers]
     schema = f"struct<{','.join(fields)},timestamp:variant>"
     return messages.withColumn("payload", once(parse_json(utf8_text("msg_value"), schema)))
 
 
-def _sent_as(feed: Feed, names: Iterable[str]) -> list[str]:
-    """The payload fields that can carry the named values, the preferred ones first."""
-    return [*names, *[feed.fallbacks[name] for name in names if name in feed.fallbacks]]
-
-
 def _field(feed: Feed, name: str) -> Column:
-    return F.coalesce(*[F.col(f"payload.{sent}") for sent in _sent_as(feed, [name])])
+    return F.coalesce(*[F.col(f"payload.{sent}") for sent in feed.sent_as(name)])

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import finite
 from tapehouse.functions.text import named_tickers, outlet, words
-from tapehouse.functions.times import HOUR, MINUTE, floor_time, iso_to_time, seconds_between, shift, utc_day
+from tapehouse.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    iso_to_time,
+    seconds_between,
+    shift,
+    utc_day,
+)
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.picking import first_rows, require_keys, top_rows
 from tapehouse.operators.prices import POLL, priced_bars
@@ -64,7 +72,8 @@ def price_impact(news: DataFrame, bars: DataFrame, horizon: timedelta = 30 * MIN
     """How a ticker's price moved within ``horizon`` of each article that named it."""
     seen = mentions(news).groupBy("id", "ticker").agg(F.min("event_time").alias("seen_at"))
     probes = seen.withColumn("event_time", F.explode(F.array("seen_at", shift("seen_at", horizon))))
-    priced = asof_join(probes, priced_bars(bars).select(*POLL, "close"), ["ticker"], horizon, name="bar")
+    closes = priced_bars(bars).select(*POLL, "close")
+    priced = asof_join(probes, closes, ["ticker"], horizon, name="bar")
     close, seen_at = F.col("bar.close"), F.col("seen_at")
     return (
         priced.groupBy(*seen.columns)
@@ -107,7 +116,8 @@ def publication_lag(news: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("lag") < 0, count).otherwise(0)).alias("future_count"),
     )
     percents = {"median_lag": 50, "p95_lag": 95}
-    quantiles = exact_percentiles(lags, ["outlet"], "lag", percents, MINUTE.total_seconds())
+    minutes = F.floor(F.col("lag") / MINUTE.total_seconds())
+    quantiles = exact_percentiles(lags, ["outlet"], "lag", percents, minutes)
     return outlets.join(quantiles, "outlet", "left")
 
 

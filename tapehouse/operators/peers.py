@@ -6,6 +6,7 @@ measured on an audit sample whose true peers are known, so the recall holds what
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ AUDIT_TICKERS = 128
 # Either side of one matrix product has about this many tickers and returns at most.
 SHARD_TICKERS = 512
 SHARD_RETURNS = 4_000_000
+# So many windows of the sparse vectors are made dense at a time.
+DENSE_AXES = 4096
 
 
 def correlated_peers(
@@ -53,35 +56,40 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``count`` nearest others of each vector, with their exact ``similarity``."""
 
-    def best(found: DataFrame, limit: int) -> DataFrame:
-        return top_rows(found, ["ticker"], [F.desc("similarity"), "peer"], limit)
-
-    def others(seekers: DataFrame, members: DataFrame) -> DataFrame:
+    def nearest_others(seekers: DataFrame, members: DataFrame) -> DataFrame:
         found = _search_cells(seekers, members, count + 1, shard_tickers)
-        return best(found.where(F.col("ticker") != F.col("peer")), count)
+        return _best(found.where(F.col("ticker") != F.col("peer")), count)
 
-    everyone = vectors.withColumn("cell", F.lit(""))
-    pivot_count = math.isqrt(vectors.count()) + 1
-    pivots = _sample(everyone, pivot_count, "pivot")
-    affinities = _search_cells(everyone, pivots, pivot_count, shard_tickers)
-    rankings = materialize(
-        best(affinities, pivot_count).select(
-            "ticker", F.col("peer").alias("cell"), F.col("position").alias("depth")
-        )
-    )
+    in_one_cell = vectors.withColumn("cell", F.lit(""))
+    rankings = materialize(_rank_cells(in_one_cell, shard_tickers))
     homes = rankings.where(F.col("depth") == 1).select("ticker", "cell")
-    true_peers = others(_sample(everyone, AUDIT_TICKERS, "audit"), everyone)
-    visits = _visits(rankings, homes, _needed_depth(true_peers, rankings, homes, recall), count)
-    peers = others(vectors.join(visits, "ticker"), vectors.join(homes, "ticker"))
+    true_peers = nearest_others(_sample(in_one_cell, AUDIT_TICKERS, "audit"), in_one_cell)
+    depth = _needed_depth(true_peers, rankings, homes, recall)
+    visits = _visits(rankings, homes, depth, count)
+    peers = nearest_others(vectors.join(visits, "ticker"), vectors.join(homes, "ticker"))
     return peers.select("ticker", "position", "peer", "similarity")
 
 
+def _best(candidates: DataFrame, limit: int) -> DataFrame:
+    return top_rows(candidates, ["ticker"], [F.desc("similarity"), "peer"], limit)
+
+
 def _sample(vectors: DataFrame, size: int, purpose: str) -> DataFrame:
     drawn = vectors.select("ticker").orderBy(F.xxhash64(F.lit(purpose), "ticker"), "ticker")
     return vectors.join(drawn.limit(size), "ticker", "left_semi")
 
 
-def _needed_depth(true_peers: DataFrame, rankings: DataFrame, homes: DataFrame, recall: float) -> int:
+def _rank_cells(vectors: DataFrame, shard_tickers: int) -> DataFrame:
+    """For each ticker, the cells by their ``depth``: 1 for that of the nearest pivot, and so on."""
+    pivot_count = math.isqrt(vectors.count()) + 1
+    pivots = _sample(vectors, pivot_count, "pivot")
+    ranked = _best(_search_cells(vectors, pivots, pivot_count, shard_tickers), pivot_count)
+    return ranked.select("ticker", F.col("peer").alias("cell"), F.col("position").alias("depth"))
+
+
+def _needed_depth(
+    true_peers: DataFrame, rankings: DataFrame, homes: DataFrame, recall: float
+) -> int:
     """How many of a ticker's nearest cells hold the share ``recall`` of the true peers."""
     located = true_peers.join(homes.withColumnRenamed("ticker", "peer"), "peer")
     depths = located.join(rankings, ["ticker", "cell"])
@@ -96,41 +104,54 @@ def _visits(rankings: DataFrame, homes: DataFrame, depth: int, count: int) -> Da
     return sized.withColumn("seen", seen).where(needed).select("ticker", "cell")
 
 
-def _search_cells(seekers: DataFrame, members: DataFrame, limit: int, shard_tickers: int) -> DataFrame:
+def _search_cells(
+    seekers: DataFrame, members: DataFrame, limit: int, shard_tickers: int
+) -> DataFrame:
     """For each seeker, candidates that include the ``limit`` best members of its cells.
 
-    A crowded cell is cut into tiles of bounded size, each of which reports only its best matches.
+    A crowded cell is cut into a grid of bounded tiles, with shards of seekers as its rows and
+    shards of members as its columns. Each tile reports only its best matches.
     """
 
-    def shard_counts(rows: DataFrame, name: str) -> DataFrame:
+    def shard_counts(vectors: DataFrame, name: str) -> DataFrame:
         load = F.greatest(F.count("*") / shard_tickers, F.sum(F.size("axes")) / SHARD_RETURNS)
-        return rows.groupBy("cell").agg(F.ceil(load).alias(name))
+        return vectors.groupBy("cell").agg(F.ceil(load).alias(name))
 
-    grid = shard_counts(seekers, "row").join(shard_counts(members, "column"), "cell")
+    grid = shard_counts(seekers, "row_count").join(shard_counts(members, "column_count"), "cell")
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(vectors: DataFrame, own: str, across: str) -> DataFrame:
         return (
-            rows.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("ticker"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("is_seeker", F.lit(own == "row"))
+            vectors.join(grid, "cell")
+            .withColumn(own, F.pmod(F.xxhash64("ticker"), f"{own}_count"))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}_count") - 1)))
         )
 
-    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        is_seeker = tile["is_seeker"].to_numpy()
+    tiles = tiled(seekers.withColumn("is_seeker", F.lit(True)), "row", "column").unionByName(
+        tiled(members.withColumn("is_seeker", F.lit(False)), "column", "row")
+    )
+    return tiles.groupBy("cell", "row", "column").applyInPandas(
+        _tile_search(limit), "ticker string, peer string, similarity double"
+    )
+
+
+def _tile_search(limit: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The search within one tile. It stands alone, so executors do not need this package."""
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        names, is_seeker = tile["ticker"].to_numpy(), tile["is_seeker"].to_numpy()
         owners = np.repeat(np.arange(len(tile)), tile["axes"].map(len))
         weights = np.concatenate(tile["weights"].to_numpy())
         axes, places = np.unique(np.concatenate(tile["axes"].to_numpy()), return_inverse=True)
+
         cosines = np.zeros((is_seeker.sum(), (~is_seeker).sum()))
-        # Only a slice of the axes is made dense at a time.
-        width = min(len(axes), 4096)
+        width = min(len(axes), DENSE_AXES)
         for first in range(0, len(axes), width):
             inside = (places >= first) & (places < first + width)
             dense = np.zeros((len(tile), width))
             dense[owners[inside], places[inside] - first] = weights[inside]
             cosines += dense[is_seeker] @ dense[~is_seeker].T
+
         chosen = np.argsort(-cosines, axis=1, kind="stable")[:, :limit]
-        names = tile["ticker"].to_numpy()
         return pd.DataFrame(
             {
                 "ticker": np.repeat(names[is_seeker], chosen.shape[1]),
@@ -139,7 +160,4 @@ def _search_cells(seekers: DataFrame, members: DataFrame, limit: int, shard_tick
             }
         )
 
-    tiles = tiled(seekers, "row", "column").unionByName(tiled(members, "column", "row"))
-    return tiles.groupBy("cell", "row", "column").applyInPandas(
-        best_in_tile, "ticker string, peer string, similarity double"
-    )
+    return search

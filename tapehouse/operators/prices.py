@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from tapehouse.feeds import STOCKS, WINDOW
 from tapehouse.functions.columns import all_of, is_nonnegative, is_positive
 from tapehouse.functions.statistics import array_median
-from tapehouse.functions.times import HOUR, MINUTE, floor_time, micros, seconds_between, shift, utc_day
+from tapehouse.functions.times import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    micros,
+    seconds_between,
+    shift,
+    utc_day,
+)
 from tapehouse.operators.picking import last_rows, require_keys, top_rows
 from tapehouse.operators.sequences import expand_marks
 from tapehouse.operators.windows import market_mood, window_start
@@ -179,7 +187,7 @@ def volume_spikes(
     lookback: timedelta = HOUR,
     min_windows: int = 6,
 ) -> DataFrame:
-    """Windows whose volume is over ``min_ratio`` times the ticker's recent median, with the mood."""
+    """Windows whose volume is over ``min_ratio`` times the ticker's recent median, and the mood."""
     recent = F.collect_list("avg_volume").over(series().rangeBetween(-micros(lookback), -1))
     spikes = (
         window_volumes(bars)

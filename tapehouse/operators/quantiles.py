@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,16 +11,15 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    bin_width: float,
+    bins: Column,
 ) -> DataFrame:
     """Per key, the values at places ``n * percent / 100``, taken upwards and counting from 1.
 
-    ``counts`` has one row per key and value, with its ``count``. A histogram finds the bin that
-    holds each place, and only those bins are sorted, so no task sees a whole group.
+    ``counts`` has one row per key and value, with its ``count``. A histogram over ``bins``, which
+    must not fall as the value rises, finds the bin that holds each place. Only those bins are
+    sorted, so no task sees a whole group.
     """
-    binned = counts.where(F.col(value).isNotNull()).withColumn(
-        "_bin", F.floor(F.col(value) / bin_width)
-    )
+    binned = counts.where(F.col(value).isNotNull()).withColumn("_bin", bins)
     group = Window.partitionBy(*keys)
     histogram = (
         binned.groupBy(*keys, "_bin")

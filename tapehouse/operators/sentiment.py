@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import clamp, let, once
@@ -11,6 +11,9 @@ from tapehouse.functions.text import article_text, words
 
 INLINE_LEXICON_LIMIT = 2048
 
+# The polarity and the subjectivity of each word of a small lexicon.
+Opinions = dict[str, tuple[float, float]]
+
 
 @dataclass(frozen=True)
 class Modifiers:
@@ -22,14 +25,13 @@ class Modifiers:
     negation: float = -0.5
 
     def usage(self, tokens: Column, index: Column) -> Column:
-        """The ``word`` at an index, and whether it is ``intensified`` and ``negated``."""
+        """Whether the word at an index is ``intensified``, and whether it is ``negated``."""
 
         def preceded_by(candidates: tuple[str, ...], distance: Column | int) -> Column:
             return F.coalesce(F.get(tokens, index - distance).isin(*candidates), F.lit(False))
 
         intensified = preceded_by(self.intensifiers, 1)
         return F.struct(
-            F.get(tokens, index).alias("word"),
             intensified.alias("intensified"),
             preceded_by(self.negators, 1 + intensified.cast("int")).alias("negated"),
         )
@@ -62,7 +64,8 @@ def score_sentiment(
     """
     entries = lexicon.take(inline_limit + 1)
     if len(entries) <= inline_limit:
-        summed = articles.withColumn("_sums", once(_inline_sums(entries, modifiers)))
+        opinions = {entry.word: (entry.polarity, entry.subjectivity) for entry in entries}
+        summed = articles.withColumn("_sums", once(_inline_sums(opinions, modifiers)))
     else:
         summed = _joined_sums(articles, lexicon, modifiers)
 
@@ -78,28 +81,30 @@ def score_sentiment(
     ).drop("_sums")
 
 
-def word_usages(text: Column, modifiers: Modifiers) -> Column:
-    """Every word of a text with the modifiers that apply to it."""
-    return let(
-        words(text),
-        lambda tokens: F.transform(tokens, lambda _, index: modifiers.usage(tokens, index)),
-    )
+def lexicon_table(spark: SparkSession, opinions: Opinions) -> DataFrame:
+    """A small lexicon in the form that ``score_sentiment`` takes."""
+    entries = spark.range(0, 1, 1, 1).select(F.explode(_as_map(opinions)).alias("word", "values"))
+    polarity, subjectivity = F.col("values")[0], F.col("values")[1]
+    return entries.select("word", polarity.alias("polarity"), subjectivity.alias("subjectivity"))
+
+
+def _as_map(opinions: Opinions) -> Column:
+    return F.from_json(F.lit(json.dumps(opinions)), "map<string,array<double>>")
 
 
-def _inline_sums(entries: list[Row], modifiers: Modifiers) -> Column:
-    values = {entry.word: [entry.polarity, entry.subjectivity] for entry in entries}
-    lookup = F.from_json(F.lit(json.dumps(values)), "map<string,array<double>>")
+def _inline_sums(opinions: Opinions, modifiers: Modifiers) -> Column:
+    """The number of an article's contributions, as ``matches``, and their two sums."""
+    lookup = _as_map(opinions)
 
     def contributions(tokens: Column) -> Column:
+        def contribution(index: Column) -> Column:
+            usage = modifiers.usage(tokens, index)
+            values = lookup[F.get(tokens, index)]
+            return let(values, lambda pair: modifiers.contribution(usage, pair[0], pair[1]))
+
         # ``isin`` probes a hash set while a map is scanned, so only the hits are looked up.
-        hits = F.transform(tokens, lambda word, index: F.when(word.isin(*values), index))
-        return F.transform(
-            F.filter(hits, lambda index: index.isNotNull()),
-            lambda index: let(
-                lookup[F.get(tokens, index)],
-                lambda pair: modifiers.contribution(modifiers.usage(tokens, index), pair[0], pair[1]),
-            ),
-        )
+        hits = F.transform(tokens, lambda word, index: F.when(word.isin(*opinions), index))
+        return F.transform(F.filter(hits, lambda index: index.isNotNull()), contribution)
 
     def sums(parts: Column) -> Column:
         return F.struct(
@@ -114,15 +119,20 @@ def _inline_sums(entries: list[Row], modifiers: Modifiers) -> Column:
 
 
 def _joined_sums(articles: DataFrame, lexicon: DataFrame, modifiers: Modifiers) -> DataFrame:
+    """Add ``_sums`` as ``_inline_sums`` gives them, scoring each distinct text once."""
     keyed = articles.withColumn("_digest", F.unhex(F.sha2(article_text(), 256)))
-    texts = keyed.select("_digest", article_text().alias("text")).distinct()
-    usages = texts.select("_digest", F.explode(word_usages(F.col("text"), modifiers)).alias("usage"))
+    usages = (
+        keyed.select("_digest", article_text().alias("text"))
+        .distinct()
+        .select("_digest", words("text").alias("tokens"))
+        .select("_digest", "tokens", F.posexplode("tokens").alias("index", "word"))
+        .select("_digest", "word", modifiers.usage(F.col("tokens"), F.col("index")).alias("usage"))
+    )
     part = modifiers.contribution(F.col("usage"), F.col("polarity"), F.col("subjectivity"))
     sums = F.struct(
         F.count("*").alias("matches"),
         F.sum(part["polarity"]).alias("polarity"),
         F.sum(part["subjectivity"]).alias("subjectivity"),
     )
-    matched = usages.join(lexicon, F.col("usage.word") == F.col("word"))
-    per_text = matched.groupBy("_digest").agg(sums.alias("_sums"))
+    per_text = usages.join(lexicon, "word").groupBy("_digest").agg(sums.alias("_sums"))
     return keyed.join(per_text, "_digest", "left").drop("_digest")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import ColumnOrName
 from tapehouse.functions.times import micros
+from tapehouse.sources.workspace import materialize
 
 _MARKS_PER_ARRAY = 4096
 
@@ -81,39 +82,31 @@ def running(
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[str],
+    values: Sequence[str],
+    min_length: int = 1,
 ) -> DataFrame:
-    """One row per stretch of a key's consecutive rows with equal ``values``, nulls included.
+    """One row per stretch of ``min_length`` or more consecutive rows with equal ``values``.
 
-    Besides the keys and values it has ``run_no`` from 1, ``run_length``, and three readings of the
-    first ``order`` column: ``run_start``, ``run_end`` and the following run's ``next_start``.
+    Nulls are equal. Besides the keys and values, the result has ``run_no`` from 1, ``run_length``,
+    and three readings of the first ``order`` column: ``run_start``, ``run_end`` and the following
+    run's ``next_start``.
     """
-    block_keys = [*keys, "_block"]
-    within_block = Window.partitionBy(*block_keys).orderBy(*order)
-    changed = ~F.col("_values").eqNullSafe(F.lag("_values").over(within_block))
-    pieces = (
-        rows.withColumns({"_block": block, "_values": F.struct(*values)})
-        .withColumn("_piece", F.count_if(changed).over(within_block))
-        .groupBy(*block_keys, "_piece")
-        .agg(
-            F.first("_values").alias("_values"),
-            F.min(order[0]).alias("run_start"),
-            F.max(order[0]).alias("run_end"),
-            F.count("*").alias("run_length"),
-        )
-    )
-    next_piece = F.lead("run_start").over(Window.partitionBy(*block_keys).orderBy("_piece"))
+    pieces = materialize(_pieces(rows.withColumn("_block", block), keys, order, values, min_length))
     return (
-        pieces.join(_stitch_blocks(pieces, keys), block_keys, "left")
-        .withColumn("next_start", F.coalesce(next_piece, "_next_block_start"))
-        .groupBy(*keys, (F.col("_runs_before") + F.col("_piece")).alias("run_no"))
+        pieces.join(_stitch_blocks(pieces, keys), [*keys, "_block"], "left")
+        .withColumn("next_start", F.coalesce("next_start", "_next_block_start"))
+        .groupBy(*keys, (F.col("_runs_before") + F.col("_piece")).alias("run_no"), "_values")
         .agg(
-            F.min_by("_values", "_block").alias("_values"),
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("run_length").alias("run_length"),
             F.max_by("next_start", "_block").alias("next_start"),
         )
+        .where(F.col("run_length") >= min_length)
         .select(*keys, "run_no", "_values.*", "run_start", "run_end", "run_length", "next_start")
     )
 
@@ -137,6 +130,31 @@ def expand_marks(
     )
 
 
+def _pieces(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    min_length: int,
+) -> DataFrame:
+    """The runs within each block that are long enough, or that touch an edge and may go on."""
+    block = Window.partitionBy("_block", *keys)
+    changed = ~F.col("_values").eqNullSafe(F.lag("_values").over(block.orderBy(*order)))
+    at_edge = (F.col("_piece") == 1) | F.col("next_start").isNull()
+    return (
+        blocked.withColumn("_values", F.struct(*values))
+        .withColumn("_piece", F.count_if(changed).over(block.orderBy(*order)))
+        .groupBy("_block", *keys, "_piece", "_values")
+        .agg(
+            F.min(order[0]).alias("run_start"),
+            F.max(order[0]).alias("run_end"),
+            F.count("*").alias("run_length"),
+        )
+        .withColumn("next_start", F.lead("run_start").over(block.orderBy("_piece")))
+        .where(at_edge | (F.col("run_length") >= min_length))
+    )
+
+
 def _stitch_blocks(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per block, the number of runs that end before it, and where the next block starts."""
     blocks = pieces.groupBy(*keys, "_block").agg(

@@ -49,7 +49,9 @@ def distinct_coverage(sketches: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lag_quantiles(records: Mapping[Feed, DataFrame], rank_error: float = 0.0005) -> DataFrame:
+def ingest_lag_quantiles(
+    records: Mapping[Feed, DataFrame], rank_error: float = 0.0005
+) -> DataFrame:
     """Per feed and day of arrival, quantiles of the seconds between polling and arrival."""
     timed = require_keys(stack_feeds(records, "event_time", "ingested_at"), "event_time")
     lag = seconds_between("event_time", "ingested_at")

@@ -26,7 +26,8 @@ def smooth(rows: DataFrame, source: str, span: int, name: str) -> DataFrame:
     decay = 1 - share
     length = int(_WEIGHT_RANGE_LOG10 / -math.log10(decay))
     place = F.col("step") % length
-    weighted = F.col(source) * F.when(F.col("step") == 0, 1.0).otherwise(share) / F.pow(decay, place)
+    weight = F.when(F.col("step") == 0, 1.0).otherwise(share)
+    weighted = F.col(source) * weight / F.pow(decay, place)
 
     within_block = Window.partitionBy("ticker", "_block").orderBy("step")
     earlier_blocks = (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import FX, STOCKS, WINDOW
-from tapehouse.functions.columns import is_finite
+from tapehouse.functions.columns import ColumnOrName, is_finite
 from tapehouse.functions.times import DAY, HOUR, floor_time, shift
 
 # Each average of the gold layer, and the silver column that it is taken over.
@@ -26,8 +26,12 @@ def window_start(size: timedelta = WINDOW) -> Column:
     return floor_time("event_time", size).alias("window_start")
 
 
-def window_end(size: timedelta = WINDOW) -> Column:
-    return shift("window_start", size).alias("window_end")
+def with_window_end(windows: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """Add ``window_end`` right after ``window_start``."""
+    columns: list[ColumnOrName] = list(windows.columns)
+    end = shift("window_start", size).alias("window_end")
+    columns.insert(columns.index("window_start") + 1, end)
+    return windows.select(columns)
 
 
 def means(averages: Mapping[str, str]) -> list[Column]:
@@ -39,8 +43,7 @@ def tumbling_windows(
 ) -> DataFrame:
     """Aggregate per key and window, with flat bounds. Records without a time are ignored."""
     timed = records.where(F.col("event_time").isNotNull())
-    windows = timed.groupBy(*keys, window_start(size)).agg(*measures)
-    return windows.select(*keys, "window_start", window_end(size), *windows.columns[len(keys) + 1 :])
+    return with_window_end(timed.groupBy(*keys, window_start(size)).agg(*measures), size)
 
 
 def stock_windows(bars: DataFrame, size: timedelta = WINDOW) -> DataFrame:
@@ -68,10 +71,13 @@ def attach_sentiment(prices: DataFrame, sentiment: DataFrame) -> DataFrame:
     Both sides are aggregated first, so the join is many-to-one and never pairs bars with articles.
     """
     averages = sentiment.select("window_start", *SENTIMENT_AVERAGES)
-    return prices.join(averages, "window_start", "left").select(*prices.columns, *SENTIMENT_AVERAGES)
+    joined = prices.join(averages, "window_start", "left")
+    return joined.select(*prices.columns, *SENTIMENT_AVERAGES)
 
 
-def price_sentiment_windows(bars: DataFrame, news: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+def price_sentiment_windows(
+    bars: DataFrame, news: DataFrame, size: timedelta = WINDOW
+) -> DataFrame:
     """The gold table, computed from the whole history."""
     return attach_sentiment(stock_windows(bars, size), sentiment_windows(news, size))
 
@@ -98,26 +104,28 @@ def means_of_totals(averages: Mapping[str, str]) -> list[Column]:
 
 def rollups(bars: DataFrame, news: DataFrame) -> DataFrame:
     """Hourly and daily averages over records. Days are added up from hours, in the same scan."""
-
-    def per_grain(records: DataFrame, keys: Sequence[str], averages: Mapping[str, str], count: str):
-        periods = [
-            F.struct(
-                F.lit(grain).alias("grain"), floor_time("window_start", span).alias("period_start")
-            )
-            for grain, span in REPORTING_GRAINS.items()
-        ]
-        hourly = tumbling_windows(records, keys, totals(averages), HOUR)
-        period_keys = ["grain", *keys, "period_start"]
-        spread = hourly.select("*", F.inline(F.array(*periods))).drop(*BOUNDS)
-        return add_totals(spread, period_keys).select(
-            *period_keys, F.col("row_count").alias(count), *means_of_totals(averages)
-        )
-
     named = bars.where(F.col("ticker").isNotNull())
-    prices = per_grain(named, STOCKS.entity, PRICE_AVERAGES, "bar_count")
-    sentiment = per_grain(news, [], SENTIMENT_AVERAGES, "article_count")
+    prices = _per_grain(named, STOCKS.entity, PRICE_AVERAGES, "bar_count")
+    sentiment = _per_grain(news, [], SENTIMENT_AVERAGES, "article_count")
     return prices.join(sentiment, ["grain", "period_start"], "left").select(
         *prices.columns,
         F.coalesce("article_count", F.lit(0)).alias("article_count"),
         *SENTIMENT_AVERAGES,
     )
+
+
+def _per_grain(
+    records: DataFrame, keys: Sequence[str], averages: Mapping[str, str], count_name: str
+) -> DataFrame:
+    periods = [
+        F.struct(
+            F.lit(grain).alias("grain"), floor_time("window_start", span).alias("period_start")
+        )
+        for grain, span in REPORTING_GRAINS.items()
+    ]
+    hourly = tumbling_windows(records, keys, totals(averages), HOUR)
+    spread = hourly.select("*", F.inline(F.array(*periods))).drop(*BOUNDS)
+    period_keys = ["grain", *keys, "period_start"]
+    return add_totals(spread, period_keys).select(
+        *period_keys, F.col("row_count").alias(count_name), *means_of_totals(averages)
+    )

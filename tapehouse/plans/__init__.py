@@ -1,7 +1,13 @@
-"""Ready-made queries. Each takes a session and the folder of a ``Dataset``, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and the folder of a ``Dataset``, and gives a DataFrame.
 
-Queries that run a job do so in a new lakehouse in the cluster's shared folder, and return what the
-job stored. Beside a query, a constant ending in ``_SQL`` states its result in DuckDB's SQL.
+A query that stores tables also takes the ``root`` of a lakehouse, and returns its rows as read back
+from there. Running it again on the same root continues from the saved progress. Without a root, it
+gets a new one in the cluster's shared folder.
+
+Unless a query says otherwise, times and days are UTC, windows are five minutes long, aligned to the
+epoch and exclude their end, text is compared exactly, and repeated rows all count.
+
+Beside a query, a constant ending in ``_SQL`` states its result in DuckDB's SQL for the tests.
 """
 
 import importlib
@@ -9,18 +15,23 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
-    modules = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
+    modules = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
     return {
-        name: function
+        name: member
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        for name, member in vars(importlib.import_module(module)).items()
+        if not name.startswith("_") and _is_query(member)
     }
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -1,44 +1,71 @@
 """Queries that audit the raw log, the decoded bars and the timeliness of the feeds."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.jobs.maintenance import quarantine_job
+from tapehouse.feeds import FEEDS, LATENESS
+from tapehouse.jobs.maintenance import quarantine_job, repair_job
 from tapehouse.operators import bar_audits, freshness, log_audits
+from tapehouse.operators.messages import LOG_POSITION, decode
+from tapehouse.operators.picking import union_all
 from tapehouse.plans import sql
 from tapehouse.plans.warehouse import REPORT_TIME, REPORT_TIME_LITERAL
 from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that silver cannot fully use, and list them with the reason."""
+def quarantine_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set aside the messages that silver cannot fully use, and list them with the reason.
+
+    Silver turns such payloads into nulls without a word. The quarantine keeps their raw bytes.
+    """
     messages = Dataset(spark, data_dir).messages().read_stream()
-    quarantined = quarantine_job(Lakehouse.scratch(spark), messages).drain()
-    size = F.length("msg_value").alias("value_bytes")
-    return quarantined.select("topic", "msg_partition", "msg_offset", "reason", size)
+    quarantined = quarantine_job(Lakehouse.at(spark, root), messages).drain()
+    return quarantined.select(*LOG_POSITION, "reason", F.length("msg_value").alias("value_bytes"))
 
 
 UNUSABLE_MESSAGES_SQL = f"""
-WITH {sql.DECODED}
-SELECT topic, msg_partition, msg_offset,
-    CASE WHEN topic NOT IN {sql.TOPICS} THEN 'unknown_topic'
-        WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
-        WHEN payload IS NULL THEN 'malformed'
-        WHEN NOT has_entity THEN 'missing_key'
-        WHEN epoch_ms IS NULL THEN 'bad_time'
-        WHEN CASE topic WHEN 'stock-prices' THEN close WHEN 'fx-rates' THEN rate
-            ELSE sentiment_polarity END IS NULL THEN 'bad_measure'
-    END AS reason,
-    octet_length(msg_value)::INT AS value_bytes
-FROM decoded WHERE reason IS NOT NULL
+WITH {sql.JUDGED}
+SELECT topic, msg_partition, msg_offset, reason, octet_length(msg_value)::INT AS value_bytes
+FROM judged WHERE reason IS NOT NULL
+"""
+
+
+def repair_quarantined_messages(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Repair what can be repaired in the quarantine, and list the records that this recovers.
+
+    Each row gives the reason for the quarantine, and what silver's own parser reads from the stored
+    repair: the ticker, article or currency pair, its close, polarity or rate, and its time.
+    """
+    lake = Lakehouse.at(spark, root)
+    quarantine_job(lake, Dataset(spark, data_dir).messages().read_stream()).run()
+    repaired = repair_job(lake).drain()
+    return union_all(
+        decode(repaired, feed).select(
+            *LOG_POSITION,
+            "reason",
+            F.concat_ws("/", *feed.entity).alias("entity"),
+            F.col(feed.measure).alias("measure"),
+            "event_time",
+        )
+        for feed in FEEDS
+    )
+
+
+RECOVERED_RECORDS_SQL = f"""
+WITH {sql.REPAIRED} SELECT * REPLACE (concat_ws('/', entity[1], entity[2]) AS entity) FROM repaired
 """
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that producers really send on each topic."""
+    """The fields and JSON types that producers really send on each topic, how often and since when.
+
+    Silver ignores a new field and nulls a retyped one, so this is where either first shows.
+    """
     return log_audits.schema_drift(Dataset(spark, data_dir).messages().read())
 
 
@@ -52,7 +79,8 @@ fields AS (
             WHEN field.type = 'DOUBLE' THEN 'float' ELSE lower(field.type) END AS json_type
     FROM payloads, json_each(payload) AS field ORDER BY field.id DESC
 )
-SELECT topic, field_name, json_type, count(*) AS message_count, count(*) / any_value(objects) AS share,
+SELECT topic, field_name, json_type, count(*) AS message_count,
+    count(*) / any_value(objects) AS share,
     min(msg_timestamp) AS first_seen, max(msg_timestamp) AS last_seen
 FROM fields JOIN (SELECT topic, count(payload) AS objects FROM payloads GROUP BY ALL) USING (topic)
 GROUP BY ALL
@@ -60,7 +88,10 @@ GROUP BY ALL
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that the raw log lacks, which point to lost messages."""
+    """The ranges of offsets that the raw log lacks, which point to lost messages.
+
+    The send times on either side of a gap say which period to ask the producer for again.
+    """
     return log_audits.offset_gaps(Dataset(spark, data_dir).messages().read())
 
 
@@ -75,7 +106,10 @@ QUALIFY missing_count > 0
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze message accounted for as unusable, duplicate or kept, per topic and day."""
+    """Every bronze message accounted for as unusable, duplicate or kept, per topic and day.
+
+    The counts add up to the messages sent, and so explain why later layers hold fewer rows.
+    """
     return log_audits.reconcile(Dataset(spark, data_dir).messages().read())
 
 
@@ -115,7 +149,10 @@ FROM (
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polls of a ticker whose copies disagree."""
+    """The polls of a ticker whose copies disagree, with the range of their closes.
+
+    Silver keeps the first copy, so each of these may be a correction that it discarded.
+    """
     return bar_audits.conflicting_duplicates(Dataset(spark, data_dir).bars())
 
 
@@ -130,7 +167,11 @@ FROM bars WHERE ticker IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL HAVIN
 
 
 def bar_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of incomplete, impossible and valid bars of each ticker."""
+    """The number of incomplete, impossible and valid bars of each ticker.
+
+    Gold averages whatever it gets. A bar is impossible if a price is not positive, if it opens or
+    closes outside its own range, or if its volume is negative.
+    """
     return bar_audits.sanity_checks(Dataset(spark, data_dir).bars())
 
 
@@ -150,9 +191,12 @@ FROM (
 """
 
 
-def stale_bar_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of three or more polls that returned the same bar."""
-    return bar_audits.stale_runs(Dataset(spark, data_dir).bars())
+def stale_bar_runs(spark: SparkSession, data_dir: str, min_polls: int = 3) -> DataFrame:
+    """The stretches in which ``min_polls`` or more polls of a ticker returned the same bar.
+
+    Records are timed by the poll, so a frozen provider passes every freshness check.
+    """
+    return bar_audits.stale_runs(Dataset(spark, data_dir).bars(), min_polls)
 
 
 STALE_RUNS_SQL = f"""
@@ -169,13 +213,19 @@ runs AS (
         - row_number() OVER (PARTITION BY ticker, bar ORDER BY event_time) AS run
     FROM polls
 )
-SELECT ticker, min(event_time) AS run_start, max(event_time) AS run_end, count(*) AS poll_count, close
+SELECT ticker, min(event_time) AS run_start, max(event_time) AS run_end,
+    count(*) AS poll_count, close
 FROM runs GROUP BY ticker, bar, run, close HAVING poll_count >= 3
 """
 
 
-def ticker_silence_gaps(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
-    """When single tickers went unpolled for longer than the freshness limits."""
+def ticker_silence_gaps(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """When single tickers went unpolled for longer than the freshness limits.
+
+    A table looks fresh while any ticker is polled. A gap that lasts until ``now`` is marked open.
+    """
     return freshness.silence_gaps(Dataset(spark, data_dir).bars(), now)
 
 
@@ -194,7 +244,10 @@ FROM polls WHERE gap_seconds > 1800
 
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The freshness check of each feed, replayed at five-minute steps."""
+    """The freshness check of each feed, replayed at five-minute steps.
+
+    Each step sees only what had arrived by then, which shows how often the limits would alert.
+    """
     return freshness.freshness_history(Dataset(spark, data_dir).all_records())
 
 
@@ -221,7 +274,10 @@ FROM checks ASOF JOIN known ON checks.feed = known.feed AND check_time >= ingest
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each feed the candidate lateness limits would drop."""
+    """How many records of each feed would be dropped by lateness limits of 30 seconds to an hour.
+
+    A longer limit loses less, but delays gold and enlarges the streams' state.
+    """
     return freshness.lateness_audit(Dataset(spark, data_dir).all_records())
 
 
@@ -243,3 +299,30 @@ SELECT *, late_count / nullif(row_count, 0) AS late_share FROM (
     ) LEFT JOIN measured USING (feed) GROUP BY ALL
 )
 """
+
+
+def gold_late_data_drift(
+    spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The windows that bars reached only after they had closed, and how far off that leaves them.
+
+    ``drift`` is the relative error of the streamed average close. It says which windows are worth
+    restating. Windows are taken to close by the stock feed alone, right after each arrival.
+    """
+    return freshness.late_data_drift(Dataset(spark, data_dir).bars(), lateness=lateness)
+
+
+LATE_DATA_DRIFT_SQL = f"""
+WITH {sql.BARS},
+measured AS (
+    SELECT *, {sql.WINDOW_START} AS window_start,
+        window_start + INTERVAL 7 MINUTE <= max(event_time) OVER (
+            ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS is_late
+    FROM bars WHERE event_time IS NOT NULL
+)
+SELECT ticker, window_start, count(*) AS bar_count, count(*) FILTER (is_late) AS late_count,
+    avg(close) FILTER (is_late IS NOT TRUE) AS streamed_close, avg(close) AS complete_close,
+    streamed_close / nullif(complete_close, 0) - 1 AS drift
+FROM measured GROUP BY ticker, window_start HAVING late_count > 0
+"""

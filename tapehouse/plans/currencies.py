@@ -1,19 +1,30 @@
 """Queries that convert between currencies."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.functions.times import HOUR
 from tapehouse.operators import currencies
 from tapehouse.plans import sql
 from tapehouse.sources.dataset import Dataset
 
 WINDOW_RATES = f"""{sql.QUOTES},
-window_rates AS (SELECT window_start, base, target, avg(rate) AS avg_rate FROM quotes GROUP BY ALL)"""
+window_rates AS (
+    SELECT window_start, base, target, avg(rate) AS avg_rate FROM quotes GROUP BY ALL
+)"""
+
 
+def prices_in_euro(
+    spark: SparkSession, data_dir: str, currency: str = "EUR", max_age: timedelta = HOUR
+) -> DataFrame:
+    """Every bar's close in euros or another ``currency``, at the rate in force when it was polled.
 
-def prices_in_euro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar's close in euros, at the rate in force when it was polled."""
+    That is the latest quote from dollars, unless it is older than ``max_age``. Bars without one
+    stay in the result, unconverted.
+    """
     data = Dataset(spark, data_dir)
-    return currencies.convert_closes(data.bars(), data.rates(), "EUR")
+    return currencies.convert_closes(data.bars(), data.rates(), currency, max_age)
 
 
 EURO_CLOSES_SQL = f"""
@@ -22,7 +33,8 @@ euro AS (
     SELECT DISTINCT ON (event_time) event_time AS quoted_at, rate AS quoted
     FROM quotes WHERE base = 'USD' AND target = 'EUR' ORDER BY ingested_at DESC, rate DESC
 )
-SELECT ticker, event_time, close, if(event_time - quoted_at <= INTERVAL 1 HOUR, quoted, NULL) AS rate,
+SELECT ticker, event_time, close,
+    if(event_time - quoted_at <= INTERVAL 1 HOUR, quoted, NULL) AS rate,
     if(rate IS NULL, NULL, quoted_at) AS rate_time, close * rate AS close_eur
 FROM bars ASOF LEFT JOIN euro ON event_time >= quoted_at
 WHERE ticker IS NOT NULL AND event_time IS NOT NULL
@@ -30,7 +42,10 @@ WHERE ticker IS NOT NULL AND event_time IS NOT NULL
 
 
 def gold_in_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute average prices in four currencies."""
+    """Each window's average close in euros, pounds, yen and francs, for reports in those.
+
+    Only the same window's quotes convert it. Without any, the converted close is null.
+    """
     data = Dataset(spark, data_dir)
     return currencies.convert_windows(data.bars(), data.rates())
 
@@ -43,12 +58,16 @@ FROM (
         avg(close) AS avg_close
     FROM priced GROUP BY ticker, window_start
 ) closes
-LEFT JOIN window_rates r ON r.window_start = closes.window_start AND base = 'USD' AND target = currency
+LEFT JOIN window_rates r
+    ON r.window_start = closes.window_start AND base = 'USD' AND target = currency
 """
 
 
 def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross rates through the dollar for every window, beside the direct quotes."""
+    """The rates between other currencies that each window's dollar quotes imply.
+
+    Where a pair is also quoted directly, a ratio far from 1 exposes a stale or faulty quote.
+    """
     return currencies.cross_rates(Dataset(spark, data_dir).rates())
 
 
@@ -64,7 +83,11 @@ LEFT JOIN window_rates d
 
 
 def fx_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An hourly dollar rate for every currency, also those reached only through others."""
+    """An hourly dollar rate for every currency, also those reached only through others.
+
+    Of the routes with the fewest conversions, the most favourable counts. A currency that no route
+    reaches in the hour has a null rate.
+    """
     return currencies.conversion_routes(Dataset(spark, data_dir).rates())
 
 
@@ -91,3 +114,20 @@ routes (hour_start, currency, hops, rate) USING KEY (hour_start, currency) AS (
 SELECT * FROM (SELECT DISTINCT hour_start, base AS currency FROM steps)
 LEFT JOIN routes USING (hour_start, currency)
 """
+
+
+def fx_outlying_quotes(spark: SparkSession, data_dir: str, max_factor: float = 1.1) -> DataFrame:
+    """The quotes that lie more than ``max_factor`` above or below their pair's hourly median.
+
+    Conversions accept any positive rate, so each of these falsifies the prices that it converts.
+    """
+    return currencies.outlying_quotes(Dataset(spark, data_dir).rates(), max_factor)
+
+
+OUTLYING_QUOTES_SQL = f"""
+WITH {sql.QUOTES}
+SELECT base, target, event_time, rate, quantile_disc(rate, 0.5) OVER pair_hour AS median_rate,
+    rate / median_rate AS rate_ratio
+FROM quotes WINDOW pair_hour AS (PARTITION BY base, target, date_trunc('hour', event_time))
+QUALIFY rate_ratio NOT BETWEEN 1 / 1.1::DOUBLE AND 1.1::DOUBLE
+"""

@@ -8,24 +8,42 @@ from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
 
 
-def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct tickers and articles per hour, per day and overall, from stored hourly sketches."""
+def approx_distinct_coverage(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Distinct tickers and articles per hour, per day and overall, to about one percent.
+
+    Distinct counts cannot be added up, but the stored hourly sketches can be merged, so any longer
+    period is answered without reading the records again.
+    """
     data = Dataset(spark, data_dir)
     hourly = sketches.hourly_entity_sketches({STOCKS: data.bars(), NEWS: data.news()})
-    stored = Lakehouse.scratch(spark).publish("marts/entity_sketches", hourly)
+    stored = Lakehouse.at(spark, root).publish("marts/entity_sketches", hourly)
     return sketches.distinct_coverage(stored.read())
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's daily median and tail delay between polling and arrival."""
+    """Each feed's daily median and tail delay between polling and arrival, in seconds.
+
+    Every quantile is a delay that really occurred, at nearly the right rank. The maximum is exact.
+    """
     return sketches.ingest_lag_quantiles(Dataset(spark, data_dir).all_records())
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message keys that hold a hundredth or more of their topic."""
-    return sketches.heavy_keys(Dataset(spark, data_dir).messages().read())
+def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """The message keys, in hexadecimal, that hold about ``share`` or more of their topic.
+
+    Such keys overload their partition. The memory needed does not grow with the number of keys.
+    """
+    return sketches.heavy_keys(Dataset(spark, data_dir).messages().read(), share)
+
 
+def approx_correlated_peers(
+    spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.95
+) -> DataFrame:
+    """For every ticker, the ``count`` others that move most like it, as hedges or benchmarks.
 
-def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every ticker, the five others that move most like it."""
-    return peers.correlated_peers(Dataset(spark, data_dir).bars())
+    Similarities are exact cosines of five-minute returns. The search aims to find the share
+    ``recall`` of the true peers, and fills up with the next best.
+    """
+    return peers.correlated_peers(Dataset(spark, data_dir).bars(), count, recall)

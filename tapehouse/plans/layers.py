@@ -1,12 +1,16 @@
 """Queries that build bronze, silver and gold, as streams or in one batch."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.feeds import FX, NEWS, STOCKS, Feed
-from tapehouse.jobs import layers
+from tapehouse.feeds import FEEDS, FX, LATENESS, NEWS, STOCKS, TOPICS, WINDOW, Feed
+from tapehouse.jobs import layers, maintenance
 from tapehouse.jobs.feeds import feed_jobs
 from tapehouse.operators import windows
 from tapehouse.operators.messages import stamp_time
+from tapehouse.operators.repairs import with_repairs
 from tapehouse.plans import sql
 from tapehouse.plans.feeds import PUBLISHED_NEWS
 from tapehouse.sources.dataset import Dataset
@@ -15,19 +19,28 @@ from tapehouse.sources.topics import FolderBroker
 from tapehouse.streaming.runner import run_together
 
 
-def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the subscribed topics into bronze, byte for byte."""
+def bronze_ingest_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, topics: Sequence[str] = TOPICS
+) -> DataFrame:
+    """Stream the subscribed topics into bronze, byte for byte, and stamp each message's arrival.
+
+    Nothing is parsed or dropped, so every later layer can be rebuilt from this one.
+    """
     broker = FolderBroker(Dataset(spark, data_dir).messages())
-    return layers.bronze_job(Lakehouse.scratch(spark), broker).drain()
+    return layers.bronze_job(Lakehouse.at(spark, root), broker, topics).drain()
 
 
 # All columns but the time of ingestion.
 SUBSCRIBED_MESSAGES_SQL = f"WITH {sql.MESSAGES} SELECT * FROM messages WHERE topic IN {sql.TOPICS}"
 
 
-def silver_stocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream stock messages into the typed, deduplicated silver table."""
-    return _silver_records(spark, data_dir, STOCKS)
+def silver_stocks_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream stock messages into silver: one typed bar per ticker and poll time.
+
+    The message that was sent first wins, so resends do not count twice in gold. A close may also
+    come under the name ``price``. Unreadable fields are null.
+    """
+    return _silver_records(Lakehouse.at(spark, root), Dataset(spark, data_dir), STOCKS)
 
 
 SILVER_STOCKS_SQL = f"""
@@ -37,9 +50,12 @@ FROM silver WHERE topic = 'stock-prices'
 """
 
 
-def silver_news_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream news messages into the typed, deduplicated silver table."""
-    return _silver_records(spark, data_dir, NEWS)
+def silver_news_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream news messages into silver: one typed article per id and poll time.
+
+    The message that was sent first wins. The same id at another time is another record.
+    """
+    return _silver_records(Lakehouse.at(spark, root), Dataset(spark, data_dir), NEWS)
 
 
 SILVER_NEWS_SQL = f"""
@@ -50,9 +66,12 @@ FROM silver WHERE topic = 'news-posts'
 """
 
 
-def silver_fx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream currency messages into the typed, deduplicated silver table."""
-    return _silver_records(spark, data_dir, FX)
+def silver_fx_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream currency messages into silver: one typed quote per directed pair and poll time.
+
+    The message that was sent first wins. Rates are kept as they came, plausible or not.
+    """
+    return _silver_records(Lakehouse.at(spark, root), Dataset(spark, data_dir), FX)
 
 
 SILVER_RATES_SQL = f"""
@@ -61,36 +80,79 @@ SELECT base, target, rate, epoch_ms, event_time FROM silver WHERE topic = 'fx-ra
 """
 
 
-def silver_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the three silver tables side by side, and report what each holds per day."""
-    lake = Lakehouse.scratch(spark)
-    run_together(layers.silver_jobs(lake, _bronze_stream(spark, data_dir)))
-    return layers.silver_summary(lake)
+def silver_fanout_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the three silver tables side by side, and report what each holds per day.
 
+    Each feed has its own progress and watermark, so a busy feed never makes a quiet one late. If
+    one stream fails, the others stop and its error is raised.
+    """
+    lake = Lakehouse.at(spark, root)
+    bronze = stamp_time(Dataset(spark, data_dir).messages().read_stream())
+    run_together(layers.silver_jobs(lake, bronze))
+    return layers.silver_summary({feed: lake.silver(feed) for feed in FEEDS})
 
-SILVER_SUMMARY_SQL = f"""
-WITH {sql.SILVER}
+
+SILVER_BY_DAY = """
 SELECT if(topic = 'stock-prices', 'stocks', replace(topic, '-', '_')) AS table_name,
     event_time::DATE AS event_day, count(*) AS row_count,
-    count(DISTINCT entity) FILTER (has_entity) AS entity_count,
+    count(DISTINCT entity) FILTER (list_count(entity) = len(entity)) AS entity_count,
     min(event_time) AS first_event_time, max(event_time) AS last_event_time
 FROM silver GROUP BY ALL
 """
+SILVER_SUMMARY_SQL = f"WITH {sql.SILVER} {SILVER_BY_DAY}"
+
+
+def silver_rebuild_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the three silver tables in batch, and report what each holds per day.
+
+    This recovers what the streams had to give up: late messages count, and quarantined ones are
+    replayed in their repaired form.
+    """
+    log, lake = Dataset(spark, data_dir).messages(), Lakehouse.at(spark, root)
+    maintenance.quarantine_job(lake, log.read_stream()).run()
+    bronze = stamp_time(with_repairs(log.read(), maintenance.repair_job(lake).drain()))
+    rebuilt = {feed: layers.rebuild_silver(lake, feed, bronze) for feed in FEEDS}
+    return layers.silver_summary(rebuilt)
+
+
+REBUILT_SILVER_SUMMARY_SQL = f"""
+WITH {sql.REPAIRED},
+silver AS (
+    SELECT topic, entity, event_time FROM repaired
+    UNION SELECT topic, entity, event_time
+    FROM judged ANTI JOIN repaired USING (topic, msg_partition, msg_offset)
+    WHERE topic IN {sql.TOPICS}
+)
+{SILVER_BY_DAY}
+"""
 
 
-def gold_price_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream bars and news into gold, which takes each window once it has closed."""
+def gold_price_sentiment_job(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    window: timedelta = WINDOW,
+    lateness: timedelta = LATENESS,
+) -> DataFrame:
+    """Stream bars and news into gold: each ticker's averages beside the market's sentiment.
+
+    A window is appended once, when both feeds have passed its end by ``lateness``. Until then it
+    waits in the stream's state, so the newest windows are not in the table yet.
+    """
     data = Dataset(spark, data_dir)
     bars, news = (data.records(feed).read_stream() for feed in (STOCKS, NEWS))
-    return layers.gold_job(Lakehouse.scratch(spark), bars, news).drain()
+    return layers.gold_job(Lakehouse.at(spark, root), bars, news, window, lateness).drain()
 
 
 CLOSED_GOLD_SQL = f"WITH {sql.GOLD_OF_ALL_RECORDS} {sql.CLOSED_GOLD}"
 
 
-def messages_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry topic messages through bronze and silver to gold."""
-    lake = Lakehouse.scratch(spark)
+def messages_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry topic messages through bronze and silver, and return the closed windows in gold.
+
+    Each stage reads what the one before has stored, and keeps its own progress under the root.
+    """
+    lake = Lakehouse.at(spark, root)
     layers.run_stages(layers.layer_stages(lake, FolderBroker(Dataset(spark, data_dir).messages())))
     return lake.gold().read()
 
@@ -103,9 +165,12 @@ counted_news AS (FROM silver WHERE topic = 'news-posts'),
 """
 
 
-def responses_to_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry landed responses through the feed jobs, the topics and all layers to gold."""
-    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+def responses_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Carry landed responses through the feed jobs, the topics and all layers to gold.
+
+    This is the whole lakehouse in one run, as needed to replay an archive of polls.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
     broker = lake.topics()
     feeds = feed_jobs(lake, data.responses().read_stream(), broker, data.lexicon())
     layers.run_stages([feeds, *layers.layer_stages(lake, broker)])
@@ -124,18 +189,24 @@ counted_news AS (SELECT *, date_trunc('millisecond', fetched_at) AS event_time F
 """
 
 
-def price_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild gold in one batch: five-minute prices and volumes beside the market's sentiment."""
+def price_sentiment_windows(
+    spark: SparkSession, data_dir: str, root: str | None = None, window: timedelta = WINDOW
+) -> DataFrame:
+    """Rebuild gold in one batch: each ticker's average close and volume beside the market's mood.
+
+    Unlike the stream, this counts late records and includes the newest windows. All tickers of a
+    window share its sentiment, which is null if it had no news.
+    """
     data = Dataset(spark, data_dir)
-    return layers.rebuild_gold(Lakehouse.scratch(spark), data.bars(), data.news()).read()
+    return layers.rebuild_gold(Lakehouse.at(spark, root), data.bars(), data.news(), window).read()
 
 
 FULL_GOLD_SQL = f"WITH {sql.GOLD_OF_ALL_RECORDS} SELECT * EXCLUDE (bar_count) FROM gold"
 
 
-def stock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average close and volume of every ticker and five-minute window."""
-    return windows.stock_windows(Dataset(spark, data_dir).bars())
+def stock_windows(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
+    """The price side of gold alone: the average close and volume per ticker and window."""
+    return windows.stock_windows(Dataset(spark, data_dir).bars(), window)
 
 
 STOCK_WINDOWS_SQL = f"""
@@ -145,9 +216,12 @@ FROM bars WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
-def sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market-wide sentiment of every five-minute window with news."""
-    return windows.sentiment_windows(Dataset(spark, data_dir).news())
+def sentiment_windows(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
+    """The number and mean scores of each window's articles.
+
+    Gold has rows only where a stock was polled, and this also covers the nights and weekends.
+    """
+    return windows.sentiment_windows(Dataset(spark, data_dir).news(), window)
 
 
 SENTIMENT_WINDOWS_SQL = f"""
@@ -158,9 +232,9 @@ FROM news WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
-def fx_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average rate of every currency pair and five-minute window, late quotes included."""
-    return windows.fx_windows(Dataset(spark, data_dir).rates())
+def fx_windows(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
+    """The average rate of every currency pair and window, late quotes included."""
+    return windows.fx_windows(Dataset(spark, data_dir).rates(), window)
 
 
 FX_WINDOWS_SQL = f"""
@@ -170,11 +244,14 @@ FROM rates WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
-def gold_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly and daily prices and sentiment, weighted by the underlying records."""
+def gold_rollups(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store hourly and daily prices and sentiment for reporting.
+
+    The means are taken over records. Averaging gold's own averages would overweigh quiet windows.
+    """
     data = Dataset(spark, data_dir)
     rollups = windows.rollups(data.bars(), data.news())
-    return Lakehouse.scratch(spark).publish("marts/gold_rollups", rollups).read()
+    return Lakehouse.at(spark, root).publish("marts/gold_rollups", rollups).read()
 
 
 GOLD_ROLLUPS_SQL = f"""
@@ -193,10 +270,6 @@ FROM (
 """
 
 
-def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stamp_time(Dataset(spark, data_dir).messages().read_stream())
-
-
-def _silver_records(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    job = layers.silver_job(Lakehouse.scratch(spark), feed, _bronze_stream(spark, data_dir))
-    return job.drain().drop("ingested_at")
+def _silver_records(lake: Lakehouse, data: Dataset, feed: Feed) -> DataFrame:
+    bronze = stamp_time(data.messages().read_stream())
+    return layers.silver_job(lake, feed, bronze).drain().drop("ingested_at")

@@ -1,8 +1,11 @@
 """Queries that run the live monitors over a stored history, as one backlog or day by day."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.feeds import FX, NEWS, STOCKS
+from tapehouse.functions.times import DAY
 from tapehouse.jobs import layers, monitors
 from tapehouse.plans import sql
 from tapehouse.sources.dataset import Dataset
@@ -23,10 +26,15 @@ IN_OPEN_WINDOW = (
 )
 
 
-def stream_late_row_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars deduplicated across daily deliveries, without those that miss the lateness limit."""
-    bars = _daily(Dataset(spark, data_dir).bars(), "ticker", "close", "volume")
-    return backfill(monitors.on_time_bars(Lakehouse.scratch(spark), bars.stream()), bars)
+def stream_late_row_drop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bars deduplicated across daily deliveries, without those that miss the lateness limit.
+
+    A bar is late if it is two minutes or more behind the newest of the earlier deliveries. Dropping
+    those lets the stream forget old keys without ever passing a copy.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    bars = _daily(lake, "on_time_bars", data.bars(), "ticker", "close", "volume")
+    return backfill(monitors.on_time_bars(lake, bars.stream()), bars)
 
 
 ON_TIME_BARS_SQL = f"""
@@ -37,10 +45,16 @@ ORDER BY ingested_at, close NULLS FIRST, volume NULLS FIRST
 """
 
 
-def stream_first_seen_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article only the first time that it arrives, across daily restarts."""
-    news = _daily(Dataset(spark, data_dir).news(), "id", "title", "sentiment_polarity")
-    return backfill(monitors.new_articles(Lakehouse.scratch(spark), news.stream()), news)
+def stream_first_seen_articles(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Each article only the first time that it arrives, across daily restarts.
+
+    Ids are remembered for good, so the state grows with the number of articles.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    news = _daily(lake, "new_articles", data.news(), "id", "title", "sentiment_polarity")
+    return backfill(monitors.new_articles(lake, news.stream()), news)
 
 
 NEW_ARTICLES_SQL = f"""
@@ -51,10 +65,16 @@ ORDER BY ingested_at, event_time NULLS FIRST, title NULLS FIRST, sentiment_polar
 """
 
 
-def stream_first_seen_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article when it is new, and again after a day without sightings."""
+def stream_first_seen_horizon(
+    spark: SparkSession, data_dir: str, root: str | None = None, horizon: timedelta = DAY
+) -> DataFrame:
+    """Each article when it is new, and again when it returns after ``horizon`` without sightings.
+
+    Ids that have gone quiet are forgotten, which bounds the state. An article that keeps returning
+    stays suppressed.
+    """
     news = Dataset(spark, data_dir).records(NEWS).read_stream()
-    return monitors.resurfacing_articles(Lakehouse.scratch(spark), news).drain()
+    return monitors.resurfacing_articles(Lakehouse.at(spark, root), news, horizon).drain()
 
 
 RESURFACING_ARTICLES_SQL = f"""
@@ -70,10 +90,14 @@ QUALIFY coalesce(
 """
 
 
-def stream_stock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's five-minute averages as daily deliveries close the windows."""
-    bars = _daily(Dataset(spark, data_dir).bars(), "ticker", "close", "volume")
-    return backfill(monitors.stock_windows(Lakehouse.scratch(spark), bars.stream()), bars)
+def stream_stock_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each ticker's five-minute averages as daily deliveries close the windows.
+
+    Unlike gold, this table does not wait for the news. Bars for a closed window are ignored.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    bars = _daily(lake, "stock_windows", data.bars(), "ticker", "close", "volume")
+    return backfill(monitors.stock_windows(lake, bars.stream()), bars)
 
 
 CLOSED_STOCK_WINDOWS_SQL = f"""
@@ -85,10 +109,10 @@ GROUP BY ALL
 """
 
 
-def stream_fx_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each currency pair's five-minute average rate as the windows close."""
+def stream_fx_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Gold for currencies: each directed pair's average rate, appended as its window closes."""
     rates = Dataset(spark, data_dir).records(FX).read_stream()
-    return monitors.fx_windows(Lakehouse.scratch(spark), rates).drain()
+    return monitors.fx_windows(Lakehouse.at(spark, root), rates).drain()
 
 
 CLOSED_FX_WINDOWS_SQL = f"""
@@ -99,12 +123,15 @@ FROM rates WHERE window_end + INTERVAL 2 MINUTE <= (SELECT max(event_time) FROM
 
 
 def stream_gold_idle_feed(
-    spark: SparkSession, data_dir: str, close_by: layers.CloseBy = "faster"
+    spark: SparkSession, data_dir: str, root: str | None = None, close_by: layers.CloseBy = "faster"
 ) -> DataFrame:
-    """Gold from daily deliveries, closed by the faster feed so that a quiet one cannot stall it."""
-    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
-    bars = _daily(data.bars(), "ticker", "close", "volume")
-    news = _daily(data.news(), *NEWS.numbers)
+    """Gold from daily deliveries, closed by the faster feed so that a quiet one cannot stall it.
+
+    The price is that whatever the slower feed sends for a closed window is ignored.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    bars = _daily(lake, "gold_bars", data.bars(), "ticker", "close", "volume")
+    news = _daily(lake, "gold_news", data.news(), *NEWS.numbers)
     job = layers.gold_job(lake, bars.stream(), news.stream(), close_by=close_by)
     return backfill(job, bars, news)
 
@@ -119,10 +146,15 @@ WHERE window_end + INTERVAL 2 MINUTE <= (SELECT max(event_time) FROM arrivals)
 """
 
 
-def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market's mood over the last half hour, every five minutes."""
+def stream_sliding_sentiment(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The market's mood over the last half hour, every five minutes.
+
+    Five minutes often hold only a few articles, and the longer window is steadier.
+    """
     news = Dataset(spark, data_dir).records(NEWS).read_stream()
-    return monitors.sliding_sentiment(Lakehouse.scratch(spark), news).drain()
+    return monitors.sliding_sentiment(Lakehouse.at(spark, root), news).drain()
 
 
 SLIDING_SENTIMENT_SQL = f"""
@@ -136,10 +168,14 @@ WHERE window_end + INTERVAL 2 MINUTE <= (SELECT max(event_time) FROM used) GROUP
 """
 
 
-def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A serving table of each currency pair's current rate, updated with every delivery."""
-    rates = _daily(Dataset(spark, data_dir).rates(), *FX.fields)
-    return backfill(monitors.latest_rates(Lakehouse.scratch(spark), rates.stream()), rates)
+def stream_latest_rates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A serving table of each currency pair's current rate, updated with every delivery.
+
+    The quote that was polled last counts, not the one that arrived last.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    rates = _daily(lake, "latest_rates", data.rates(), *FX.fields)
+    return backfill(monitors.latest_rates(lake, rates.stream()), rates)
 
 
 LATEST_RATES_SQL = f"""
@@ -149,10 +185,16 @@ FROM quotes ORDER BY event_time DESC, ingested_at DESC, rate DESC
 """
 
 
-def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert whenever a ticker moves more than two percent from its last known price."""
-    bars = _daily(Dataset(spark, data_dir).bars(), "ticker", "close")
-    return backfill(monitors.price_jumps(Lakehouse.scratch(spark), bars.stream()), bars)
+def stream_price_jump_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """An alert whenever a ticker moves more than two percent from its last known price.
+
+    That price is carried from delivery to delivery. Repeats and stragglers never alert.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    bars = _daily(lake, "price_jumps", data.bars(), "ticker", "close")
+    return backfill(monitors.price_jumps(lake, bars.stream()), bars)
 
 
 PRICE_JUMPS_SQL = f"""
@@ -170,10 +212,13 @@ QUALIFY price_ratio > 1.02 OR price_ratio < 0.98
 """
 
 
-def stream_news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished bursts of coverage, in which articles naming one ticker came close together."""
+def stream_news_bursts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Finished bursts of coverage, which suggest that something has happened to a company.
+
+    A burst is two or more sightings that name one ticker, with no pause of over 15 minutes.
+    """
     news = Dataset(spark, data_dir).records(NEWS).read_stream()
-    return monitors.news_bursts(Lakehouse.scratch(spark), news).drain()
+    return monitors.news_bursts(Lakehouse.at(spark, root), news).drain()
 
 
 NEWS_BURSTS_SQL = f"""
@@ -189,13 +234,18 @@ bursts AS (
 SELECT ticker, min(event_time) AS burst_start, max(event_time) AS burst_end,
     count(*) AS sighting_count
 FROM bursts GROUP BY ticker, burst
-HAVING sighting_count >= 2 AND burst_end + INTERVAL 17 MINUTE <= (SELECT max(event_time) FROM mentions)
+HAVING sighting_count >= 2
+    AND burst_end + INTERVAL 17 MINUTE <= (SELECT max(event_time) FROM mentions)
 """
 
 
-def stream_news_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article with a summary of the named tickers' polls in the two minutes after it."""
-    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+def stream_news_bar_join(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The market's first reaction to each article: the named ticker's closes for two minutes.
+
+    The result has one row per sighting and ticker that was polled in that time, whichever of the
+    two feeds arrived first.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
     news, bars = (data.records(feed).read_stream() for feed in (NEWS, STOCKS))
     monitors.news_reactions(lake, news, bars).run()
     return monitors.read_news_reactions(lake)
@@ -211,5 +261,5 @@ GROUP BY ALL
 """
 
 
-def _daily(records: DataFrame, *columns: str) -> DailyDeliveries:
-    return DailyDeliveries(records.select(*columns, "event_time", "ingested_at"))
+def _daily(lake: Lakehouse, name: str, records: DataFrame, *columns: str) -> DailyDeliveries:
+    return DailyDeliveries(lake, name, records.select(*columns, "event_time", "ingested_at"))

@@ -16,7 +16,11 @@ TRAINING_CUTOFF = datetime(2024, 3, 4, tzinfo=UTC)
 
 
 def score_sentiment_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article scored by an English lexicon tuned to the feed, beside the feed's scores."""
+    """Every article scored by an English lexicon tuned to the feed, beside the feed's scores.
+
+    The tuning learns its words and their values from the stored scores. It comes close to them but
+    does not equal them, which is why both are returned.
+    """
     news = Dataset(spark, data_dir).news()
     stored = {
         "feed_polarity": F.col("sentiment_polarity"),
@@ -29,41 +33,63 @@ def score_sentiment_general(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sentiment_scorer(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The polarity of recent articles, as predicted by a model of the feed's earlier scores."""
-    path = Lakehouse.scratch(spark).path("models/polarity")
+    """Learn the feed's polarity scores until ``cutoff``, and predict those of all later articles.
+
+    The saved model needs only title and description, so it can score any news on the cluster.
+    """
+    path = Lakehouse.at(spark, root).new_model_path("polarity")
     predicted = scorer.backtest_scorer(Dataset(spark, data_dir).news(), cutoff, path)
     return predicted.select("id", "event_time", "sentiment_polarity", "predicted_polarity")
 
 
 def forecast_window_volume(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Each ticker's log volume in the next five-minute window, as forecast and as it came."""
-    path = Lakehouse.scratch(spark).path("models/volume")
+    """Each ticker's log volume in the next window, as forecast and as it came, from ``cutoff`` on.
+
+    A saved regression learns how volume returns to its recent levels and follows the time of day.
+    """
+    path = Lakehouse.at(spark, root).new_model_path("volume")
     return forecasts.forecast_volume(Dataset(spark, data_dir).bars(), cutoff, path)
 
 
 def predict_price_direction(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The chance that each ticker rises in the next five-minute window, and whether it did."""
-    data, path = Dataset(spark, data_dir), Lakehouse.scratch(spark).path("models/direction")
+    """The chance that each ticker rises in the next window, and whether it did, from ``cutoff`` on.
+
+    A saved logistic regression weighs the recent news, the market's moves and the ticker's own.
+    """
+    data, path = Dataset(spark, data_dir), Lakehouse.at(spark, root).new_model_path("direction")
     return forecasts.predict_direction(data.bars(), data.news(), cutoff, path)
 
 
-def cluster_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of tickers, by how widely their prices range and how heavily they trade."""
-    return segments.cluster_tickers(Dataset(spark, data_dir).bars())
+def cluster_tickers(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Segments of tickers, by how widely their prices range and how heavily they trade.
+
+    Tickers of one segment can share alert limits and polling rates. The numbering means nothing.
+    """
+    return segments.cluster_tickers(Dataset(spark, data_dir).bars(), clusters)
 
 
-def news_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes in the news, with each one's daily volume and sentiment."""
-    return themes.theme_sentiment(themes.assign_themes(Dataset(spark, data_dir).news()))
+def news_topic_sentiment(spark: SparkSession, data_dir: str, theme_count: int = 12) -> DataFrame:
+    """The themes in the news, with each one's daily volume and sentiment.
 
+    This shows which subjects move the market-wide mood. A theme is named by its typical words.
+    """
+    news = Dataset(spark, data_dir).news()
+    return themes.theme_sentiment(themes.assign_themes(news, theme_count))
+
+
+def anomalous_market_windows(
+    spark: SparkSession, data_dir: str, distance: float = anomalies.DEFAULT_DISTANCE
+) -> DataFrame:
+    """The windows that depart from a ticker's usual mix of return, volume and news sentiment.
 
-def anomalous_market_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that depart from a ticker's usual mix of return, volume and news sentiment."""
+    A window can stand out although no value is extreme, as when a price falls on good news. Each
+    row has the Mahalanobis distance as its score, and names the factor that strays most.
+    """
     data = Dataset(spark, data_dir)
-    return anomalies.anomalous_windows(data.bars(), data.news())
+    return anomalies.anomalous_windows(data.bars(), data.news(), distance)

@@ -7,9 +7,12 @@ from tapehouse.plans import sql
 from tapehouse.sources.dataset import Dataset
 
 
-def newest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most recently published articles."""
-    return news.newest_articles(Dataset(spark, data_dir).news())
+def newest_articles(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The ``count`` most recently published articles, for a front page.
+
+    Outlets spell times in many ways, so they are compared as instants. Undated articles come last.
+    """
+    return news.newest_articles(Dataset(spark, data_dir).news(), count)
 
 
 NEWEST_ARTICLES_SQL = f"""
@@ -23,7 +26,11 @@ QUALIFY position <= 20
 
 
 def ticker_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly sentiment of the articles that name each ticker, beside its price."""
+    """Hourly sentiment of the articles that name each ticker, as in ``$ABCD``, beside its price.
+
+    Gold gives all tickers the same sentiment, and this gives each its own. An article counts once,
+    as it was first seen.
+    """
     data = Dataset(spark, data_dir)
     return news.ticker_sentiment(data.news(), data.bars())
 
@@ -47,7 +54,11 @@ SELECT * FROM (
 
 
 def news_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a ticker's price moved in the half hour after each article that named it."""
+    """How a ticker's price moved in the half hour after each article that named it.
+
+    It compares the last close of that half hour with the last one of the half hour before. If the
+    ticker was not polled in both, the impact is null.
+    """
     data = Dataset(spark, data_dir)
     return news.price_impact(data.news(), data.bars())
 
@@ -56,7 +67,8 @@ PRICE_IMPACT_SQL = f"""
 WITH {sql.MENTIONS}, {sql.PRICED_BARS},
 seen AS (SELECT id, ticker, min(event_time) AS seen_at FROM mentions GROUP BY ALL)
 SELECT *, price_after / price_before - 1 AS impact FROM (
-    SELECT seen.*, arg_max(close, (event_time, close)) FILTER (event_time <= seen_at) AS price_before,
+    SELECT seen.*,
+        arg_max(close, (event_time, close)) FILTER (event_time <= seen_at) AS price_before,
         arg_max(close, (event_time, close)) FILTER (event_time > seen_at) AS price_after
     FROM seen LEFT JOIN priced ON priced.ticker = seen.ticker
         AND event_time BETWEEN seen_at - INTERVAL 30 MINUTE AND seen_at + INTERVAL 30 MINUTE
@@ -66,7 +78,10 @@ SELECT *, price_after / price_before - 1 AS impact FROM (
 
 
 def source_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each news outlet's volume and tone."""
+    """Each news outlet's share of the articles and their tone.
+
+    The market's sentiment is a plain mean, so a prolific outlet with a slant moves it.
+    """
     return news.outlet_profiles(Dataset(spark, data_dir).news())
 
 
@@ -80,8 +95,10 @@ articles AS (
     ORDER BY event_time, ingested_at, source NULLS FIRST, sentiment_polarity NULLS FIRST,
         sentiment_subjectivity NULLS FIRST
 )
-SELECT outlet, count(*) AS article_count, count(*) / (SELECT count(*) FROM articles) AS article_share,
-    count(*) FILTER (polarity > 0) AS positive_count, count(*) FILTER (polarity < 0) AS negative_count,
+SELECT outlet, count(*) AS article_count,
+    count(*) / (SELECT count(*) FROM articles) AS article_share,
+    count(*) FILTER (polarity > 0) AS positive_count,
+    count(*) FILTER (polarity < 0) AS negative_count,
     count(*) FILTER (polarity = 0) AS neutral_count, avg(polarity) AS avg_sentiment,
     avg(subjectivity) AS avg_subjectivity
 FROM articles GROUP BY outlet
@@ -89,7 +106,10 @@ FROM articles GROUP BY outlet
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per outlet, how long after publication its articles are first seen."""
+    """Per outlet, the exact median and tail of the seconds from publication to first sighting.
+
+    Windows go by the time of the poll, so this is how far their sentiment trails the events.
+    """
     return news.publication_lag(Dataset(spark, data_dir).news())
 
 
@@ -109,9 +129,12 @@ FROM articles GROUP BY outlet
 """
 
 
-def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the twenty headline words whose use rose most."""
-    return news.trending_terms(Dataset(spark, data_dir).news())
+def trending_terms(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """Per day, the ``count`` headline words whose number of articles rose most on the day before.
+
+    Ranking by the rise keeps everyday words out without a stop list.
+    """
+    return news.trending_terms(Dataset(spark, data_dir).news(), count)
 
 
 TRENDING_TERMS_SQL = f"""
@@ -130,7 +153,8 @@ rises AS (
         u.article_count - previous_count AS rise
     FROM usage u LEFT JOIN usage b ON b.term = u.term AND b.news_day = u.news_day - 1
 )
-SELECT news_day, row_number() OVER (PARTITION BY news_day ORDER BY rise DESC, term)::INT AS position,
+SELECT news_day,
+    row_number() OVER (PARTITION BY news_day ORDER BY rise DESC, term)::INT AS position,
     term, article_count, previous_count, rise
 FROM rises WHERE rise > 0 AND news_day - 1 IN (SELECT news_day FROM headlines)
 QUALIFY position <= 20
@@ -138,7 +162,10 @@ QUALIFY position <= 20
 
 
 def comention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of tickers that shared articles connect, directly or through others."""
+    """Groups of tickers that shared articles connect, directly or through others.
+
+    They suggest sectors and supply chains. A group goes by its alphabetically first ticker.
+    """
     return comentions.comention_groups(Dataset(spark, data_dir).news())
 
 
@@ -148,16 +175,22 @@ WITH RECURSIVE named AS (
         SELECT id, unnest({sql.NAMED_TICKERS}) AS ticker FROM news_posts WHERE id <> ''
     )
 ),
-links AS MATERIALIZED (SELECT DISTINCT a.ticker, b.ticker AS other FROM named a JOIN named b USING (id)),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.ticker, b.ticker AS other FROM named a JOIN named b USING (id)
+),
 reach AS (
     FROM links
     UNION SELECT reach.ticker, links.other FROM reach JOIN links ON links.ticker = reach.other
 )
-SELECT * FROM (SELECT ticker, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL)
+SELECT *
+FROM (SELECT ticker, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL)
 JOIN (SELECT ticker, count(*) AS article_count FROM named GROUP BY ALL) USING (ticker)
 """
 
 
 def comention_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each ticker is in the network of shared news coverage."""
+    """How central each ticker is in the network of shared news coverage.
+
+    A ticker scores high if it is often named with others that do. The scores add up to 1.
+    """
     return comentions.comention_centrality(Dataset(spark, data_dir).news())

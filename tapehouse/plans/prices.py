@@ -1,4 +1,8 @@
-"""Queries on stock prices: series, daily marts, risk and market statistics."""
+"""Queries on stock prices: series, daily marts, risk and market statistics.
+
+A ticker's price in a window is its latest finite, positive close. Its return compares that with the
+window just before, so a gap in the polls gives no return.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +22,10 @@ days AS (
 
 
 def latest_bars(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:
-    """The newest bar of every ticker."""
+    """The ``count`` newest bars of every ticker, for a quote board.
+
+    Bars are ranked by their poll and not by their arrival. Of one poll, the last correction counts.
+    """
     return prices.latest_bars(Dataset(spark, data_dir).bars(), count)
 
 
@@ -31,7 +38,10 @@ ORDER BY event_time DESC, {sql.FINAL_CORRECTION_FIRST}
 
 
 def ohlcv_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute candles that count each minute's volume once."""
+    """Five-minute candles with their volume-weighted price, for charts.
+
+    Several polls can report the same minute, so only the last sound one of each minute counts.
+    """
     return prices.candles(Dataset(spark, data_dir).bars())
 
 
@@ -50,10 +60,14 @@ FROM minutes GROUP BY ticker, window_start
 """
 
 
-def daily_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily price mart, partitioned by day."""
+def daily_ticker_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the daily price mart, partitioned by day.
+
+    It has each ticker's first, last, lowest and highest close, and its return since the last day
+    on which it was polled.
+    """
     summary = prices.daily_summary(Dataset(spark, data_dir).bars())
-    return Lakehouse.scratch(spark).publish("marts/daily_prices", summary, ("trade_day",)).read()
+    return Lakehouse.at(spark, root).publish("marts/daily_prices", summary, ("trade_day",)).read()
 
 
 DAILY_SUMMARY_SQL = f"""
@@ -64,9 +78,9 @@ FROM days
 """
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and ten biggest losers."""
-    return prices.top_movers(Dataset(spark, data_dir).bars())
+def top_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Each day's ``count`` biggest gainers and losers, from the day's first close to its last."""
+    return prices.top_movers(Dataset(spark, data_dir).bars(), count)
 
 
 TOP_MOVERS_SQL = f"""
@@ -84,7 +98,10 @@ FROM moves QUALIFY position <= 10
 
 
 def returns_and_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute returns, with trailing half-hour and two-hour average prices."""
+    """Five-minute returns, with trailing half-hour and two-hour average prices.
+
+    The averages reach back by the clock, so a morning's never includes the evening before.
+    """
     return prices.moving_averages(Dataset(spark, data_dir).bars())
 
 
@@ -102,7 +119,10 @@ GROUP BY p.ticker, p.window_start, p.price
 
 
 def gap_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker on a regular five-minute grid, with prices carried for up to an hour."""
+    """Every ticker on a regular five-minute grid, for tools that cannot handle gaps.
+
+    A price is carried forward for up to an hour, and each row says how old its price is.
+    """
     return prices.fill_gaps(Dataset(spark, data_dir).bars())
 
 
@@ -123,7 +143,11 @@ FROM (
 
 
 def exponential_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages of each ticker's five-minute prices, their trend and its signal line."""
+    """Exponential averages of each ticker's prices over 12 and 26 windows, and their ratio.
+
+    That ratio is the trend, and smoothed over 9 windows it is the signal. A trend that rises above
+    its signal marks growing momentum.
+    """
     return trends.trend_signals(Dataset(spark, data_dir).bars())
 
 
@@ -138,17 +162,21 @@ smoothed (ticker, window_start, price, step, ema_12, ema_26, signal) AS (
     SELECT * REPLACE (signal + (fast / slow - signal) * 2 / 10 AS signal) FROM (
         SELECT steps.*, ema_12 + (steps.price - ema_12) * 2 / 13 AS fast,
             ema_26 + (steps.price - ema_26) * 2 / 27 AS slow, signal
-        FROM smoothed JOIN steps ON steps.ticker = smoothed.ticker AND steps.step = smoothed.step + 1
+        FROM smoothed
+        JOIN steps ON steps.ticker = smoothed.ticker AND steps.step = smoothed.step + 1
     )
 )
 SELECT ticker, window_start, price, ema_12, ema_26, ema_12 / ema_26 AS trend, signal FROM smoothed
 """
 
 
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows in which a ticker trades over three times its past hour, with the news sentiment."""
+def volume_spikes(spark: SparkSession, data_dir: str, min_ratio: float = 3.0) -> DataFrame:
+    """Windows in which a ticker trades over ``min_ratio`` times its past hour, with the news mood.
+
+    The baseline is a median, so one spike does not hide the next.
+    """
     data = Dataset(spark, data_dir)
-    return prices.volume_spikes(data.bars(), data.news())
+    return prices.volume_spikes(data.bars(), data.news(), min_ratio)
 
 
 VOLUME_SPIKES_SQL = f"""
@@ -169,7 +197,7 @@ FROM compared LEFT JOIN mood USING (window_start) WHERE baseline > 0 AND spike_r
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's daily risk, from its five-minute log returns."""
+    """Each ticker's daily risk: the root of its summed squared log returns, not annualized."""
     return market.realized_volatility(Dataset(spark, data_dir).bars())
 
 
@@ -183,7 +211,7 @@ FROM (SELECT *, ln(price / previous_price) AS log_return FROM returns) GROUP BY
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's deepest fall from an earlier peak."""
+    """Each ticker's deepest fall from an earlier peak: the most that a holder could have lost."""
     return market.max_drawdown(Dataset(spark, data_dir).bars())
 
 
@@ -201,7 +229,10 @@ FROM troughs t JOIN polls p ON p.ticker = t.ticker AND p.price = t.peak GROUP BY
 
 
 def market_breadth_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rising and falling tickers per window, and an equal-weighted market index."""
+    """Rising and falling tickers per window, and an equal-weighted market index from 100.
+
+    The counts tell a broad move from one that a few tickers carry.
+    """
     return market.breadth_index(Dataset(spark, data_dir).bars())
 
 
@@ -219,7 +250,10 @@ FROM (
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each ticker moves with the whole market."""
+    """How strongly each ticker with ten or more returns moves with the mean of all tickers.
+
+    A beta above 1 amplifies the market's moves. The correlation says how reliably it does.
+    """
     return market.market_beta(Dataset(spark, data_dir).bars())
 
 
@@ -234,7 +268,11 @@ GROUP BY ticker HAVING return_count >= 10
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the market's news sentiment leads or follows each ticker's returns."""
+    """Whether the market's news sentiment leads or follows each ticker's returns.
+
+    Returns are compared with the sentiment of 5 minutes later to 15 minutes earlier. A correlation
+    at a positive ``lag_minutes`` means that the news came first.
+    """
     data = Dataset(spark, data_dir)
     return market.sentiment_lead_lag(data.bars(), data.news())
 

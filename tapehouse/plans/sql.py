@@ -23,6 +23,16 @@ def spelled_number(document: str, field: str) -> str:
     )
 
 
+def iso_time(column: str) -> str:
+    """ISO-8601 text as a time, else null."""
+    text, date = f"trim({column})", r"\d{4}-\d\d-\d\d"
+    return rf"""make_timestamp(epoch_us(try_cast(CASE
+        WHEN regexp_full_match({text}, '{date}[T ][\d:.]+(Z|[+-][\d:]+)') THEN {text}
+        WHEN regexp_full_match({text}, '{date}[T ][\d:.]+') THEN {text} || 'Z'
+        WHEN regexp_full_match({text}, '{date}') THEN {text} || 'T00:00:00Z'
+    END AS TIMESTAMPTZ)))"""
+
+
 def freshness_status(age: str) -> str:
     return f"CASE WHEN {age} <= 1800 THEN 'pass' WHEN {age} <= 3600 THEN 'warn' ELSE 'error' END"
 
@@ -37,14 +47,7 @@ ARTICLE_TEXT = "concat_ws(' ', nullif(title, ''), nullif(description, ''))"
 FINAL_CORRECTION_FIRST = "ingested_at DESC, close DESC, volume DESC, open DESC, high DESC, low DESC"
 CALENDAR_TIME = """CASE WHEN epoch_ms BETWEEN -62135596800000 AND 253402300799999
     THEN make_timestamp(epoch_ms * 1000) END"""
-PUBLISHED_AT = r"""make_timestamp(epoch_us(try_cast(CASE
-    WHEN regexp_full_match(trim(published_at), '\d{4}-\d\d-\d\d[T ][\d:.]+(Z|[+-][\d:]+)')
-        THEN trim(published_at)
-    WHEN regexp_full_match(trim(published_at), '\d{4}-\d\d-\d\d[T ][\d:.]+')
-        THEN trim(published_at) || 'Z'
-    WHEN regexp_full_match(trim(published_at), '\d{4}-\d\d-\d\d')
-        THEN trim(published_at) || 'T00:00:00Z'
-END AS TIMESTAMPTZ)))"""
+PUBLISHED_AT = iso_time("published_at")
 
 BARS = _in_utc("bars", "stock_bars", "event_time", "ingested_at")
 NEWS = _in_utc("news", "news_posts", "event_time", "ingested_at")
@@ -136,6 +139,48 @@ decoded AS (
     FROM payloads
 )"""
 
+JUDGED = f"""{DECODED},
+judged AS (
+    SELECT *,
+        CASE WHEN topic NOT IN {TOPICS} THEN 'unknown_topic'
+            WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
+            WHEN payload IS NULL THEN 'malformed'
+            WHEN NOT has_entity THEN 'missing_key'
+            WHEN epoch_ms IS NULL THEN 'bad_time'
+            WHEN CASE topic WHEN 'stock-prices' THEN close WHEN 'fx-rates' THEN rate
+                ELSE sentiment_polarity END IS NULL THEN 'bad_measure'
+        END AS reason
+    FROM decoded
+)"""
+
+REPAIRED = f"""{JUDGED},
+attempts AS (
+    SELECT topic, msg_partition, msg_offset, reason,
+        CASE topic WHEN 'stock-prices' THEN [coalesce(ticker, spare_key)]
+            WHEN 'news-posts' THEN [coalesce(id, url)]
+            ELSE [coalesce(base, spare_key), target] END AS entity,
+        CASE topic WHEN 'news-posts' THEN {spelled_number("payload", "sentiment_polarity")}
+            WHEN 'fx-rates' THEN {spelled_number("payload", "rate")}
+            ELSE coalesce(
+                {spelled_number("payload", "close")}, {spelled_number("payload", "price")}
+            ) END AS measure,
+        coalesce(
+            event_time, if(abs(epoch(converted - msg_timestamp)) <= 30 * 86400, converted, NULL)
+        ) AS event_time
+    FROM (
+        SELECT *, try(decode(msg_key)) AS spare_key,
+            CASE WHEN seconds >= 0 AND seconds < 1e13
+                THEN make_timestamp(floor(seconds)::BIGINT * 1000)
+                ELSE date_trunc('millisecond', {iso_time("payload ->> 'timestamp'")})
+            END AS converted
+        FROM judged WHERE reason IN ('missing_key', 'bad_time', 'bad_measure')
+    )
+),
+repaired AS (
+    FROM attempts
+    WHERE list_count(entity) = len(entity) AND measure IS NOT NULL AND event_time IS NOT NULL
+)"""
+
 SILVER = f"""{DECODED},
 numbered AS (
     SELECT *, row_number() OVER (

@@ -4,10 +4,10 @@ Each ends by offering its first day again, as a retrying scheduler would, which
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapehouse.feeds import NEWS, STOCKS
+from tapehouse.feeds import NEWS
 from tapehouse.jobs.upserts import BarHistory, CorrectedBars, IncrementalGold
+from tapehouse.operators.responses import minute_bars
 from tapehouse.plans import sql
 from tapehouse.plans.feeds import BAR_NUMBERS, VALIDATED
 from tapehouse.sources.dataset import Dataset
@@ -15,10 +15,17 @@ from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.replay import DailyDeliveries, delivery_days
 
 
-def silver_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per poll of a ticker, in which later corrections have replaced earlier values."""
-    bars = DailyDeliveries(Dataset(spark, data_dir).bars().drop("epoch_ms"))
-    return _backfill(CorrectedBars(Lakehouse.scratch(spark)), bars)
+def silver_corrections_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """One row per poll of a ticker, in which later corrections have replaced earlier values.
+
+    The silver stream keeps the first copy and can never revise it. Here the latest arrival wins,
+    however late it is, and the time of the first is kept beside it.
+    """
+    lake = Lakehouse.at(spark, root)
+    bars = DailyDeliveries(lake, "corrections", Dataset(spark, data_dir).bars().drop("epoch_ms"))
+    return _backfill(CorrectedBars(lake), bars)
 
 
 CORRECTED_BARS_SQL = f"""
@@ -30,21 +37,37 @@ FROM bars WHERE ticker IS NOT NULL AND event_time IS NOT NULL ORDER BY {sql.FINA
 """
 
 
-def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold kept complete under late data, by restating what each delivery touches."""
-    data, times = Dataset(spark, data_dir), ("event_time", "ingested_at")
-    bars = DailyDeliveries(data.bars().select("ticker", "close", "volume", *times))
-    news = DailyDeliveries(data.news().select(*NEWS.numbers, *times))
-    return _backfill(IncrementalGold(Lakehouse.scratch(spark)), bars, news)
+def gold_incremental_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Gold kept complete under late data, by restating what each delivery touches.
+
+    The table equals a full rebuild, without reading earlier deliveries again. A late article
+    changes the sentiment of all tickers in its window.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    times = ("event_time", "ingested_at")
+    bars = data.bars().select("ticker", "close", "volume", *times)
+    news = data.news().select(*NEWS.numbers, *times)
+    return _backfill(
+        IncrementalGold(lake),
+        DailyDeliveries(lake, "restated_bars", bars),
+        DailyDeliveries(lake, "restated_news", news),
+    )
 
 
 RESTATED_GOLD_SQL = f"WITH {sql.GOLD_OF_ALL_RECORDS} SELECT * FROM gold"
 
 
-def bar_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute history of every ticker, from overlapping polls of which the latest wins."""
-    landed = Dataset(spark, data_dir).responses().read().where(F.col("feed") == STOCKS.topic)
-    return _backfill(BarHistory(Lakehouse.scratch(spark)), DailyDeliveries(landed, "fetched_at"))
+def bar_history_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The one-minute history of every ticker, from overlapping polls of which the latest wins.
+
+    The stock feed sends only the newest bar of a response, often unfinished, under the poll's time.
+    This uses all of its bars, each under its own minute.
+    """
+    lake = Lakehouse.at(spark, root)
+    reported = minute_bars(Dataset(spark, data_dir).responses().read())
+    return _backfill(BarHistory(lake), DailyDeliveries(lake, "minute_bars", reported, "fetched_at"))
 
 
 BAR_HISTORY_SQL = rf"""

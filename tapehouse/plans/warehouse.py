@@ -1,6 +1,7 @@
 """Queries that go through the catalog: registered tables, staging views, tests and freshness."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from tapehouse.feeds import NEWS
 from tapehouse.jobs.layers import rebuild_gold
 from tapehouse.jobs.warehouse import Warehouse
 from tapehouse.operators import checks, staging
+from tapehouse.operators.comentions import coverage
 from tapehouse.operators.freshness import FreshnessLimits
 from tapehouse.plans import sql
 from tapehouse.sources.dataset import Dataset
@@ -17,9 +19,13 @@ REPORT_TIME = datetime(2024, 3, 6, tzinfo=UTC)
 REPORT_TIME_LITERAL = f"TIMESTAMP '{REPORT_TIME:%Y-%m-%d %H:%M:%S}'"
 
 
-def register_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the silver tables where they lie, twice over, and describe the catalog's entries."""
-    warehouse, tables = Warehouse.scratch(spark), Dataset(spark, data_dir).record_tables()
+def register_tables_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give the silver tables names in the catalog for SQL users, and describe its entries.
+
+    The tables are external, so their files stay where they are. Registration is repeated, as every
+    later deployment will, which changes nothing.
+    """
+    warehouse, tables = Warehouse.at(spark, root), Dataset(spark, data_dir).record_tables()
     warehouse.register_silver(tables)
     warehouse.register_silver(tables)
     return warehouse.describe()
@@ -28,7 +34,8 @@ def register_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 REGISTERED_TABLES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, true AS is_external,
-        (SELECT string_agg(name, ',' ORDER BY cid) FROM pragma_table_info('{table}')) AS column_names,
+        (SELECT string_agg(name, ',' ORDER BY cid) FROM pragma_table_info('{table}'))
+            AS column_names,
         count(*) AS row_count, make_timestamp(epoch_us(max(event_time))) AS newest_event_time
     FROM {table}
     """
@@ -36,9 +43,14 @@ REGISTERED_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def stage_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view of stock bars, over the registered silver table."""
-    return _stage_by_name(spark, data_dir, staging.STAGED_STOCKS)
+def stage_stocks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The staging view of stock bars, over the registered silver table.
+
+    Models build on its fixed types and its key, a hash of ticker and poll time. Bars without a
+    ticker are left out.
+    """
+    data = Dataset(spark, data_dir)
+    return _stage_by_name(Warehouse.at(spark, root), data, staging.STAGED_STOCKS)
 
 
 # The SQL of each staging view has all columns but the time of the read.
@@ -49,10 +61,14 @@ FROM stock_bars WHERE ticker IS NOT NULL
 """
 
 
-def stage_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view of news, directly over the silver files."""
+def stage_news(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The staging view of news, directly over the silver files.
+
+    Its key is a hash of the id and the publication time as the outlet spelled it. That time is also
+    parsed, to null unless it is ISO-8601. Articles without an id are left out.
+    """
     silver = Dataset(spark, data_dir).records(NEWS)
-    return Warehouse.scratch(spark).stage(staging.STAGED_NEWS, by_path=silver)
+    return Warehouse.at(spark, root).stage(staging.STAGED_NEWS, by_path=silver)
 
 
 STAGED_NEWS_SQL = f"""
@@ -63,9 +79,12 @@ FROM news_posts WHERE id IS NOT NULL
 """
 
 
-def stage_fx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view of currency rates, over the registered silver table."""
-    return _stage_by_name(spark, data_dir, staging.STAGED_FX)
+def stage_fx(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The staging view of currency rates, over the registered silver table.
+
+    Its key is a hash of both currencies and the poll time. Quotes that lack a code are left out.
+    """
+    return _stage_by_name(Warehouse.at(spark, root), Dataset(spark, data_dir), staging.STAGED_FX)
 
 
 STAGED_RATES_SQL = f"""
@@ -75,9 +94,14 @@ FROM fx_rates WHERE base IS NOT NULL AND target IS NOT NULL
 """
 
 
-def staging_build_and_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all staging views, and test their keys for repeats and nulls."""
-    warehouse = Warehouse.scratch(spark)
+def staging_build_and_test_job(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Build all staging views, and test their keys for repeats and nulls.
+
+    Every test runs, whatever the others find, and is stored with its number of failures.
+    """
+    warehouse = Warehouse.at(spark, root)
     warehouse.register_silver(Dataset(spark, data_dir).record_tables())
     return warehouse.build_and_test()
 
@@ -108,14 +132,19 @@ SELECT *, if(failures = 0, 'pass', 'fail') AS status FROM (
 def source_freshness_job(
     spark: SparkSession,
     data_dir: str,
+    root: str | None = None,
     now: datetime = REPORT_TIME,
-    limits: FreshnessLimits = FreshnessLimits(),
+    warn_after: timedelta = FreshnessLimits.warn,
+    error_after: timedelta = FreshnessLimits.error,
 ) -> DataFrame:
-    """Register silver and gold, and grade each table by the age of its newest data."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    """Register silver and gold, and grade each table by the age of its newest data at ``now``.
+
+    A stream that has lost its input raises no error of its own. An empty table is graded as one.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, root)
     warehouse.register_silver(data.record_tables())
     warehouse.register_gold(rebuild_gold(warehouse.lake, data.bars(), data.news()))
-    return warehouse.freshness(now, limits)
+    return warehouse.freshness(now, FreshnessLimits(warn_after, error_after))
 
 
 SOURCE_FRESHNESS_SQL = f"""
@@ -131,10 +160,13 @@ FROM (
 """
 
 
-def union_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the three feeds into one catalog table of events."""
+def union_feed_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stack the three feeds into one catalog table, for questions that span them.
+
+    Every record becomes an event with an entity and a measure. A rebuild replaces the table.
+    """
     events = staging.feed_events(Dataset(spark, data_dir).all_records())
-    return Warehouse.scratch(spark).database.materialize_table("feed_events", events)
+    return Warehouse.at(spark, root).database.materialize_table("feed_events", events)
 
 
 FEED_EVENTS_SQL = f"""
@@ -147,9 +179,12 @@ UNION ALL SELECT 'fx-rates', base, target, rate, NULL, event_time FROM rates
 """
 
 
-def filter_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dollar-based rates, as a view over a stored model of all rates."""
-    warehouse = Warehouse.scratch(spark)
+def filter_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The dollar-based rates, as a view over a stored model of all rates.
+
+    The view refers to its parent by name, so it follows every rebuild and holds no data.
+    """
+    warehouse = Warehouse.at(spark, root)
     rates = Dataset(spark, data_dir).rates().select("base", "target", "rate", "event_time")
     warehouse.database.materialize_table("rates", rates)
     return warehouse.derive_view("dollar_rates", "rates", "base", "USD")
@@ -160,21 +195,35 @@ WITH {sql.RATES} SELECT base, target, rate, event_time FROM rates WHERE base = '
 """
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that break the news table's primary key."""
-    return checks.check_unique(Dataset(spark, data_dir).news(), "id")
+def check_unique(
+    spark: SparkSession, data_dir: str, table: str = "news_posts", column: str = "id"
+) -> DataFrame:
+    """The values that break a table's primary key, with their counts. No rows means a pass.
+
+    A repeated key would multiply rows in every join on it. Nulls are left to ``check_not_null``.
+    """
+    return checks.check_unique(Dataset(spark, data_dir).named(table), column)
 
 
 REPEATED_IDS_SQL = """
-SELECT id, count(*) AS row_count FROM news_posts WHERE id IS NOT NULL GROUP BY id HAVING row_count > 1
+SELECT id, count(*) AS row_count FROM news_posts WHERE id IS NOT NULL
+GROUP BY id HAVING row_count > 1
 """
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock rows that lack a ticker, a close or a time, once for each that they lack."""
-    required = ["ticker", "close", "event_time"]
-    bars = Dataset(spark, data_dir).bars().select(*required, "ingested_at")
-    return checks.check_not_null(bars, required)
+def check_not_null(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "stock_bars",
+    columns: Sequence[str] = ("ticker", "close", "event_time"),
+) -> DataFrame:
+    """The rows that lack a required value, once for each that they lack. No rows means a pass.
+
+    Their time of arrival leads to the delivery that brought them.
+    """
+    rows = Dataset(spark, data_dir).named(table)
+    shown = [name for name in rows.columns if name in (*columns, "ingested_at")]
+    return checks.check_not_null(rows, columns).select("column_name", *shown)
 
 
 MISSING_VALUES_SQL = f"WITH {sql.BARS} " + " UNION ALL ".join(
@@ -186,7 +235,22 @@ MISSING_VALUES_SQL = f"WITH {sql.BARS} " + " UNION ALL ".join(
 )
 
 
-def _stage_by_name(spark: SparkSession, data_dir: str, model: staging.StagingModel) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    warehouse.register_silver({model.feed: Dataset(spark, data_dir).records(model.feed)})
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that articles name but that were never polled, with their number of articles.
+
+    Reports that join news to prices have nothing to say on these, so they are worth polling.
+    """
+    data = Dataset(spark, data_dir)
+    return checks.check_relationships(coverage(data.news()), data.bars(), "ticker")
+
+
+UNPOLLED_TICKERS_SQL = f"""
+SELECT ticker, count(DISTINCT id) AS row_count
+FROM (SELECT id, unnest({sql.NAMED_TICKERS}) AS ticker FROM news_posts WHERE id <> '')
+ANTI JOIN stock_bars USING (ticker) GROUP BY ticker
+"""
+
+
+def _stage_by_name(warehouse: Warehouse, data: Dataset, model: staging.StagingModel) -> DataFrame:
+    warehouse.register_silver({model.feed: data.records(model.feed)})
     return warehouse.stage(model)

@@ -11,6 +11,7 @@ MESSAGES = (
     "msg_timestamp timestamp, timestamp_type int"
 )
 BRONZE = f"{MESSAGES}, ingested_at timestamp"
+QUARANTINED = f"{MESSAGES}, reason string"
 
 GOLD = (
     "ticker string, window_start timestamp, window_end timestamp, avg_close double, "

@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the call site of every expression slows down jobs that plan each micro-batch anew.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = RLock()

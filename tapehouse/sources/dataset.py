@@ -42,6 +42,13 @@ class Dataset:
     def all_records(self) -> dict[Feed, DataFrame]:
         return {feed: self.records(feed).read() for feed in FEEDS}
 
+    def named(self, table: str) -> DataFrame:
+        """The decoded records in ``stock_bars``, ``news_posts`` or ``fx_rates``."""
+        feeds = {name: feed for feed, name in RECORD_TABLES.items()}
+        if table not in feeds:
+            raise ValueError(f"unknown table {table!r}, expected one of {sorted(feeds)}")
+        return self.records(feeds[table]).read()
+
     def bars(self) -> DataFrame:
         return self.records(STOCKS).read()
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from tapehouse import schemas
 from tapehouse.feeds import Feed
 from tapehouse.sources import files
-from tapehouse.sources.tables import AppendTable, MergeTable, SnapshotTable, Table
+from tapehouse.sources.tables import AppendTable, MergeTable, SnapshotTable, Table, versions_in
 from tapehouse.sources.topics import FolderBroker
 from tapehouse.sources.workspace import new_folder
 
@@ -22,9 +22,9 @@ class Lakehouse:
         self.format = format
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """A new, empty lakehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark))
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Lakehouse":
+        """The lakehouse under ``root``, or else a new one in the cluster's shared folder."""
+        return cls(spark, root or new_folder(spark))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -33,14 +33,17 @@ class Lakehouse:
         """Where the stream that fills ``table`` keeps its progress and state."""
         return self.path(f"checkpoints{table.path.removeprefix(self.root)}")
 
+    def new_model_path(self, name: str) -> str:
+        """Where to save the next fit of a model. Earlier fits stay beside it."""
+        folder = self.path(f"models/{name}")
+        return f"{folder}/version-{max(versions_in(self.spark, folder), default=-1) + 1}"
+
     def topics(self) -> FolderBroker:
         """Topics inside the lakehouse, for running without a message broker."""
         return FolderBroker(self.append_table("topics", schemas.MESSAGES))
 
     def bronze(self) -> Table:
-        table = Table(self.spark, self.path("bronze"), schemas.BRONZE, self.format, ("topic",))
-        table.create()
-        return table
+        return self.table("bronze", schemas.BRONZE, ("topic",))
 
     def silver(self, feed: Feed) -> AppendTable:
         return self.append_table(f"silver/{feed.table}", feed.silver_schema)
@@ -48,6 +51,13 @@ class Lakehouse:
     def gold(self) -> AppendTable:
         return self.append_table(f"gold/{GOLD_TABLE}", schemas.GOLD)
 
+    def table(
+        self, name: str, schema: StructType | str, partition_by: tuple[str, ...] = ()
+    ) -> Table:
+        table = Table(self.spark, self.path(name), schema, self.format, partition_by)
+        table.create()
+        return table
+
     def append_table(self, name: str, schema: StructType | str) -> AppendTable:
         table = AppendTable(self.spark, self.path(name), schema, self.format)
         table.create()

@@ -2,35 +2,38 @@
 
 from collections.abc import Iterator
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tapehouse.functions.times import utc_day
 from tapehouse.sources import files
-from tapehouse.sources.tables import Table
-from tapehouse.sources.workspace import new_folder
+from tapehouse.sources.lakehouse import Lakehouse
 
 _DAY = "delivery_day"
 
 
 class DailyDeliveries:
-    """A history, split in one pass by the UTC day of its ``arrival`` column.
+    """A history of finished days, split in one pass by the UTC day of its ``arrival`` column.
 
-    Batch jobs ``read`` one day at a time. A ``stream`` follows the inbox, into which ``replay``
-    moves the days one after another.
+    Batch jobs ``read`` one day at a time. A ``stream`` follows the inbox ``name``, into which
+    ``replay`` moves the days one after another. A day that an earlier run has put there is not
+    delivered again, so an interrupted backfill can simply be repeated.
     """
 
-    def __init__(self, history: DataFrame, arrival: str = "ingested_at"):
-        self.spark = history.sparkSession
-        folder = new_folder(self.spark)
+    def __init__(
+        self, lake: Lakehouse, name: str, history: DataFrame, arrival: str = "ingested_at"
+    ):
+        self.spark = lake.spark
+        self.inbox = lake.table(f"deliveries/{name}", history.schema)
+        # Readers of the inbox skip folders whose name starts with an underscore.
+        waiting = f"{self.inbox.path}/_waiting/{uuid4().hex}"
         dated = history.withColumn(_DAY, utc_day(arrival))
-        dated.write.partitionBy(_DAY).parquet(f"{folder}/waiting")
+        dated.write.partitionBy(_DAY).save(waiting, self.inbox.format)
         self._waiting = {
-            unquote(name.removeprefix(f"{_DAY}=")): f"{folder}/waiting/{name}"
-            for name in files.children(self.spark, f"{folder}/waiting", _DAY)
+            unquote(folder.removeprefix(f"{_DAY}=")): f"{waiting}/{folder}"
+            for folder in files.children(self.spark, waiting, _DAY)
         }
-        self.inbox = Table(self.spark, f"{folder}/inbox", history.schema)
-        self.inbox.create()
 
     @property
     def days(self) -> set[str]:
@@ -39,14 +42,15 @@ class DailyDeliveries:
     def read(self, day: str) -> DataFrame:
         """The rows that arrived on a day that is still waiting. There may be none."""
         folders = [self._waiting[day]] if day in self._waiting else []
-        return self.spark.read.schema(self.inbox.schema).parquet(*folders)
+        return self.spark.read.load(folders, self.inbox.format, self.inbox.schema)
 
     def stream(self) -> DataFrame:
         return self.inbox.read_stream()
 
     def deliver(self, day: str) -> None:
-        if day in self._waiting:
-            files.rename(self.spark, self._waiting.pop(day), f"{self.inbox.path}/{day}")
+        delivered = f"{self.inbox.path}/{day}"
+        if day in self._waiting and not files.exists(self.spark, delivered):
+            files.rename(self.spark, self._waiting.pop(day), delivered)
 
 
 def delivery_days(*histories: DailyDeliveries) -> list[str]:

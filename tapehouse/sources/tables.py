@@ -17,6 +17,12 @@ from tapehouse.functions.times import utc_day
 from tapehouse.sources import files
 
 
+def versions_in(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the ``version-`` folders below a path, in ascending order."""
+    names = files.children(spark, path, "version-")
+    return sorted(int(name.removeprefix("version-")) for name in names)
+
+
 @dataclass(frozen=True)
 class _Folder:
     spark: SparkSession
@@ -74,6 +80,7 @@ class AppendTable(Table):
     """A table that grows by numbered batches, each of which is stored exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is already there."""
         folder = f"{self.path}/batch={batch_id}"
         if files.exists(self.spark, folder):
             # A replayed micro-batch must still be computed, or its state would not be saved.
@@ -81,6 +88,17 @@ class AppendTable(Table):
         else:
             files.rename(self.spark, self._stage(rows.select(self.columns)), folder)
 
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` the table does not hold yet.
+
+        A plain anti-join would shuffle the whole table for every small batch. Narrowed to the
+        batch's keys first, it is only scanned.
+        """
+        if not files.children(self.spark, self.path, "batch="):
+            return rows
+        known = self.read().select(key).join(rows.select(key).distinct(), key, "left_semi")
+        return rows.join(known, key, "left_anti")
+
 
 @dataclass(frozen=True)
 class SnapshotTable(_Folder):
@@ -89,8 +107,7 @@ class SnapshotTable(_Folder):
     partition_by: tuple[str, ...] = ()
 
     def versions(self) -> list[int]:
-        names = files.children(self.spark, self.path, "version-")
-        return sorted(int(name.removeprefix("version-")) for name in names)
+        return versions_in(self.spark, self.path)
 
     def version(self, number: int | None = None) -> Table:
         """One version as a table of its own, by default the current one."""

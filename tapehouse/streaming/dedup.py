@@ -44,7 +44,7 @@ def distinct_events(
     Rows that miss the lateness limit are dropped, and keys that old are forgotten. Rows without a
     time are never late.
     """
-    keys = [*entity, "event_time", CLOCK]
+    keys = ["event_time", *entity, CLOCK]
     return first_arrivals(watermarked(stream, lateness), keys, order).drop(CLOCK)
 
 
@@ -66,11 +66,12 @@ def first_after_silence(
         "_pair", F.window(CLOCK, interval(2 * horizon), interval(horizon))
     )
     is_later = period > F.col("_pair.start")
+    row = sortable_row(stream, keys, ["event_time", *order])
     silent_since = shift("_first.event_time", -horizon)
     return (
         pairs.groupBy(*keys, "_pair")
         .agg(
-            F.min(F.when(is_later, sortable_row(stream, keys, ["event_time", *order]))).alias("_first"),
+            F.min(F.when(is_later, row)).alias("_first"),
             F.max(F.when(~is_later, F.col("event_time"))).alias("_last_before"),
             _began_in_this_batch(is_later).alias("_is_new"),
         )

@@ -1,8 +1,9 @@
 """Starting, draining and supervising streams."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 _POLL_SECONDS = 0.2
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,6 +44,10 @@ class StreamJob:
     table: Table | SnapshotTable
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
+        """The same job with SQL settings that apply to it alone."""
+        return replace(self, settings={**self.settings, **settings})
+
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Take what has arrived and stop, or with ``every``, keep polling at that interval."""
         spark = self.table.spark
@@ -61,29 +68,35 @@ class StreamJob:
         return self.table.read()
 
 
+def file_job(lake: Lakehouse, stream: DataFrame, table: Table) -> StreamJob:
+    """A job that appends each row of a stream to ``table`` exactly once, by Spark's file sink."""
+    writer = stream.writeStream.format(table.format).option("path", table.path)
+    if table.partition_by:
+        writer = writer.partitionBy(*table.partition_by)
+    return StreamJob(writer.option("checkpointLocation", lake.checkpoint(table)), table)
+
+
+def append_job(lake: Lakehouse, stream: DataFrame, name: str) -> StreamJob:
+    """A ``file_job`` into the table ``name``, which takes the stream's schema."""
+    return file_job(lake, stream, lake.table(name, stream.schema))
+
+
 def batch_job(
     lake: Lakehouse,
     stream: DataFrame,
     table: Table | SnapshotTable,
     process: Callable[[DataFrame, int], None],
     mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """A job that hands each micro-batch and its id to ``process``, which must be repeatable."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return StreamJob(writer.option("checkpointLocation", lake.checkpoint(table)), table, settings or {})
+    return StreamJob(writer.option("checkpointLocation", lake.checkpoint(table)), table)
 
 
-def append_job(
-    lake: Lakehouse,
-    stream: DataFrame,
-    name: str,
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
-) -> StreamJob:
-    """A job that appends each row of a stream exactly once to the table ``name``."""
+def update_job(lake: Lakehouse, stream: DataFrame, name: str) -> StreamJob:
+    """Like ``append_job`` for a stream in ``update`` mode, which the file sink does not take."""
     table = lake.append_table(name, stream.schema)
-    return batch_job(lake, stream, table, table.append, mode, settings)
+    return batch_job(lake, stream, table, table.append, mode="update")
 
 
 def backfill(job: StreamJob, *histories: DailyDeliveries) -> DataFrame:
@@ -99,11 +112,22 @@ def run_together(jobs: Sequence[StreamJob], every: timedelta | None = None) -> N
         running = []
         for job in jobs:
             running.append(job.start(every))
-            cleanup.callback(running[-1].stop)
+            cleanup.callback(_stop, job, running[-1])
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
 
+def _stop(job: StreamJob, query: StreamingQuery) -> None:
+    """Stop a stream and log its recent work. Rows that were too late leave no other trace."""
+    query.stop()
+    if logger.isEnabledFor(logging.INFO):
+        batches = query.recentProgress
+        read = sum(batch.numInputRows for batch in batches)
+        operators = [operator for batch in batches for operator in batch.stateOperators]
+        late = sum(operator.numRowsDroppedByWatermark for operator in operators)
+        logger.info("%s: read %d rows, dropped %d keys as late", job.table.path, read, late)
+
+
 def _defaults(spark: SparkSession) -> dict[str, str]:
     """Settings that suit the kind of session, for whatever it has not set itself."""
     if is_local(spark):

@@ -17,11 +17,14 @@ from tapehouse.operators.windows import (
     SENTIMENT_AVERAGES,
     attach_sentiment,
     means,
-    window_end,
     window_start,
+    with_window_end,
 )
 from tapehouse.streaming.lateness import CLOCK, watermarked
 
+MOOD_SPAN = 30 * MINUTE
+BURST_PAUSE = 15 * MINUTE
+
 # A sentiment row takes about 50 bytes, so this allows a broadcast of some 10 MB.
 MAX_BROADCAST_WINDOWS = 200_000
 
@@ -35,7 +38,7 @@ def closed_windows(
     """Aggregate a ``watermarked`` stream per key and tumbling window, with flat bounds."""
     closing = F.window(CLOCK, interval(size))
     windows = clocked.groupBy(closing, *keys, window_start(size)).agg(*measures)
-    return windows.select(*keys, "window_start", window_end(size), *windows.columns[-len(measures) :])
+    return with_window_end(windows.drop("window"), size)
 
 
 def price_and_news_windows(
@@ -56,10 +59,10 @@ def price_and_news_windows(
     return closed_windows(both, ["is_news", "ticker"], measures, size)
 
 
-def gold_rows(closed: DataFrame) -> DataFrame:
+def gold_rows(closed: DataFrame, news_rows: int) -> DataFrame:
     """Join one cached micro-batch of ``price_and_news_windows`` into rows of the gold table."""
     sentiment = closed.where(F.col("is_news"))
-    if sentiment.count() <= MAX_BROADCAST_WINDOWS:
+    if news_rows <= MAX_BROADCAST_WINDOWS:
         sentiment = F.broadcast(sentiment)
     prices = closed.where(~F.col("is_news")).select("ticker", *BOUNDS, *PRICE_AVERAGES)
     return attach_sentiment(prices, sentiment)
@@ -67,7 +70,7 @@ def gold_rows(closed: DataFrame) -> DataFrame:
 
 def sliding_sentiment(
     news: DataFrame,
-    size: timedelta = 30 * MINUTE,
+    size: timedelta = MOOD_SPAN,
     slide: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
@@ -82,22 +85,24 @@ def sliding_sentiment(
             F.count_if(polarity < 0).alias("negative_count"),
             F.avg(polarity).alias("avg_sentiment"),
         )
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
+        .select("window.*", "*")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
         .drop("window")
     )
 
 
 def news_bursts(
     news: DataFrame,
-    max_pause: timedelta = 15 * MINUTE,
+    max_pause: timedelta = BURST_PAUSE,
     min_sightings: int = 2,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Finished stretches in which articles naming a ticker came at most ``max_pause`` apart."""
+    named = watermarked(mentions(news), lateness)
+    # Unlike ``distinct`` on a stream, an aggregate collapses copies before the shuffle.
+    sightings = named.groupBy(*named.columns).agg(F.count("*").alias("copies"))
     return (
-        watermarked(mentions(news), lateness)
-        .distinct()
-        .groupBy("ticker", F.session_window(CLOCK, interval(max_pause)))
+        sightings.groupBy("ticker", F.session_window(CLOCK, interval(max_pause)))
         .agg(
             F.min("event_time").alias("burst_start"),
             F.max("event_time").alias("burst_end"),

@@ -145,22 +145,26 @@ class OddMarket:
     def _post(self) -> tuple:
         url, texts = self._url(), [self._text() for _ in range(3)]
         scores = (self._score(), self._score())
-        return (url, *texts, "A", self._outlet(), url, None, self.pick(DATES), *scores, *self._times())
+        origin = ("A", self._outlet(), url, None, self.pick(DATES))
+        return (url, *texts, *origin, *scores, *self._times())
 
     def _quote(self) -> tuple:
-        return (self.pick(["USD", self.pick(CODES)]), self.pick(CODES), self._price(), *self._times())
+        base = self.pick(["USD", self.pick(CODES)])
+        return (base, self.pick(CODES), self._price(), *self._times())
 
     def _spoiled(self, fields: dict) -> dict:
         odd = [None, "", "n/a", "1.5", "NaN", 7, True, [1, {"a": 2}], {"close": 1}]
         kept = [name for name in fields if self.random.random() > 0.02]
-        return {name: self._mostly(fields[name], odd) for name in self.random.sample(kept, len(kept))}
+        shuffled = self.random.sample(kept, len(kept))
+        return {name: self._mostly(fields[name], odd) for name in shuffled}
 
     def _json(self, document: object) -> str:
         text = json.dumps(document)
         return self._mostly(text, [*BROKEN_JSON, text[:-1], text + "]", text + " x", f" {text}\n"])
 
     def _message(self, number: int) -> tuple:
-        topic = self._mostly(self.pick([STOCKS, STOCKS, NEWS, FX]).topic, ["Stock-Prices", "", "a/b"])
+        feed = self.pick([STOCKS, STOCKS, NEWS, FX])
+        topic = self._mostly(feed.topic, ["Stock-Prices", "", "a/b"])
         time, amount = self._time(), self.pick([1, 2.0, 2.5, 1e21])
         seconds = self._mostly(time.timestamp(), [0, -0.0005, 1e10, int(time.timestamp() * 1000)])
         fields = {
@@ -194,12 +198,13 @@ class OddMarket:
 
     def _item(self, feed, time: datetime) -> dict:
         if feed is FX:
-            return {"base": self.pick(CODES), "quote": self.pick(CODES), "rate": self.pick([1, 0.5])}
+            pair = {"base": self.pick(CODES), "quote": self.pick(CODES)}
+            return {**pair, "rate": self.pick([1, 0.5])}
         if feed is NEWS:
             return {
                 "source": {"name": self._outlet()},
                 "url": self._url(),
-                "title": self.pick(["very good stock market", "very good stock market", self._text()]),
+                "title": self.pick(["very good stock market"] * 2 + [self._text()]),
                 "description": self.pick([None, None, ""]),
                 "publishedAt": self.pick(DATES),
             }

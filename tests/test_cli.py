@@ -8,8 +8,9 @@ import pytest
 
 from tapehouse import cli
 from tapehouse.feeds import FEEDS, STOCKS
+from tapehouse.jobs.monitors import MONITORS
 from tapehouse.jobs.upserts import BarHistory, CorrectedBars, IncrementalGold
-from tapehouse.plans import layers
+from tapehouse.plans import all_queries, layers
 from tapehouse.sources.lakehouse import Lakehouse
 from tests.comparing import assert_matches_sql
 
@@ -19,8 +20,8 @@ def run(lake, *arguments):
 
 
 def feed_options(data_dir):
-    responses, lexicon = (f"{data_dir}/{name}.parquet" for name in ("feed_responses", "sentiment_lexicon"))
-    return ["--responses", responses, "--lexicon", lexicon]
+    responses = ["--responses", f"{data_dir}/feed_responses.parquet"]
+    return [*responses, "--lexicon", f"{data_dir}/sentiment_lexicon.parquet"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_ready_made_queries_read_a_lakehouse(spark, filled, capsys, name):
 
 def test_upkeep_commands_work_from_bronze(spark, filled, small_dir, capsys):
     assert run(filled, "compact", "--cutoff", "2000-01-01") == 0
-    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == filled.bronze().read().count()
+    compacted = spark.read.parquet(capsys.readouterr().out.strip())
+    assert compacted.count() == filled.bronze().read().count()
     assert run(filled, "rebuild-gold") == 0
     rebuilt = spark.read.parquet(capsys.readouterr().out.strip())
     assert run(filled, "quarantine") == 0
@@ -78,12 +80,38 @@ def test_upkeep_commands_work_from_bronze(spark, filled, small_dir, capsys):
     assert not BarHistory(filled).read().isEmpty()
 
 
-@pytest.mark.parametrize("name", cli.MONITORS)
+@pytest.mark.parametrize("name", MONITORS)
 def test_every_monitor_follows_silver(filled, name):
     assert run(filled, "monitor", name) == 0
 
 
+def test_a_rebuild_of_silver_recovers_repaired_messages(spark, filled, capsys):
+    for job in ("quarantine", "repair", "rebuild-silver"):
+        assert run(filled, job) == 0
+    rebuilt = spark.read.parquet(capsys.readouterr().out.splitlines()[0])
+    required = ["ticker", "close", "event_time", "ingested_at"]
+    streamed = filled.silver(STOCKS).read()
+    assert rebuilt.dropna(subset=required).count() > streamed.dropna(subset=required).count()
+
+
+def test_a_query_takes_its_parameters_by_name(spark, lake, small_dir, capsys):
+    query = ["query", "prices_in_euro", "--data", small_dir]
+    assert run(lake, *query, "--set", "currency=GBP", "max_age=600") == 0
+    converted = spark.read.parquet(capsys.readouterr().out.splitlines()[0])
+    ages = converted.selectExpr("max(double(event_time) - double(rate_time))").first()[0]
+    assert "close_gbp" in converted.columns and 0 < ages <= 600
+    with pytest.raises(SystemExit, match="no parameter 'age'"):
+        run(lake, *query, "--set", "age=600")
+
+
+def test_every_query_is_described(capsys):
+    assert cli.main(["queries"]) == 0
+    described = capsys.readouterr().out
+    assert all(f"{name}(" in described for name in all_queries())
+    assert "filter_news(terms, language)" in described
+
+
 def test_the_package_runs_as_a_program():
-    root = Path(cli.__file__).parents[1]
-    usage = subprocess.run([sys.executable, "-m", "tapehouse", "--help"], cwd=root, capture_output=True)
+    command = [sys.executable, "-m", "tapehouse", "--help"]
+    usage = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True)
     assert usage.returncode == 0 and b"responses-to-gold" in usage.stdout

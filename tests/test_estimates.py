@@ -61,7 +61,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 def test_sketches_of_many_entities_merge_without_double_counting(spark):
     number = F.col("id")
     many = spark.range(600_000).select(
-        (number % 200_000).cast("string").alias("id"), F.timestamp_seconds(number).alias("event_time")
+        (number % 200_000).cast("string").alias("id"),
+        F.timestamp_seconds(number).alias("event_time"),
     )
     coverage = sketches.distinct_coverage(sketches.hourly_entity_sketches({NEWS: many}))
     overall = rows(coverage.where(F.col("grain") == "all"), "row_count", "distinct_estimate")
@@ -79,7 +80,8 @@ def test_lag_quantiles_are_real_lags_near_their_ranks(spark, data_dir):
         data_dir,
     )
     found = rows(estimates.approx_ingest_lag_quantiles(spark, data_dir))
-    for (feed, day, count, *quantiles, greatest), (*group, lags) in zip(found, expected, strict=True):
+    for row, (*group, lags) in zip(found, expected, strict=True):
+        feed, day, count, *quantiles, greatest = row
         assert [feed, day, count, greatest] == [*group, len(lags), lags[-1]]
         for share, lag in zip((0.5, 0.95, 0.99), quantiles, strict=True):
             places = np.flatnonzero(np.array(lags) == lag) + 1
@@ -105,7 +107,7 @@ def test_heavy_keys_include_all_heavy_and_no_light_ones(spark, data_dir):
 def test_heavy_keys_stand_out_among_more_keys_than_counters(spark):
     place = F.col("id") % 1000
     key = F.when(place < 10, "a").when(place < 14, "b").otherwise(F.col("id").cast("string"))
-    log = spark.range(400_000).select(F.lit("t").alias("topic"), key.cast("binary").alias("msg_key"))
+    log = spark.range(400_000).withColumns({"topic": F.lit("t"), "msg_key": key.cast("binary")})
     assert rows(sketches.heavy_keys(log)) == [("t", "61", pytest.approx(4000, abs=2000), 400_000)]
 
 

@@ -49,7 +49,8 @@ def test_a_crash_at_any_write_loses_and_repeats_nothing(lake, landed, crash_at,
 def test_an_article_is_published_as_it_first_appeared(spark, lake, landed):
     lexicon = frame(spark, schemas.LEXICON, [("good", 0.5, 0.5)])
     job = feeds.news_feed(lake, landed.stream(), lake.topics(), lexicon)
-    for number, body in enumerate([articles(("a", "good"), ("", "x")), articles(("a", "edit"), ("b", None))]):
+    polls = [articles(("a", "good"), ("", "x")), articles(("a", "edit"), ("b", None))]
+    for number, body in enumerate(polls):
         landed.add(response(number, NEWS.topic, body))
         job.run()
     published = published_records(lake.topics().log.read(), NEWS)
@@ -78,12 +79,14 @@ def test_accepted_and_rejected_responses_are_stored_apart(spark, lake):
     landed = responses(spark, response(1, FX.topic, "[]"), response(2, "weather", "sunny"))
     stored = feeds.sort_responses(lake, landed)
     [rejected] = [path for path in stored.inputFiles() if "outcome=rejected" in path]
-    assert rows(spark.read.parquet(rejected), "body", "reject_reason") == [("sunny", "unknown_feed")]
+    kept = rows(spark.read.parquet(rejected), "body", "reject_reason")
+    assert kept == [("sunny", "unknown_feed")]
 
 
 def test_search_terms_are_taken_literally_in_the_chosen_language(spark):
     body = articles(("a", "le S&P (500) et l'OR"), ("b", "sort"), ("c", "s&p 500"))
-    landed = responses(spark, response(1, NEWS.topic, body, lang="fr"), response(2, NEWS.topic, body))
+    in_french = response(1, NEWS.topic, body, lang="fr")
+    landed = responses(spark, in_french, response(2, NEWS.topic, body))
     found = filter_news(landed, ["S&P (500)", "or", "OR"], "fr")
     assert rows(found, "response_id", "url", "matched_terms") == [(1, "a", "or,s&p (500)")]
     assert filter_news(landed, []).isEmpty()

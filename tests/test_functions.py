@@ -29,7 +29,8 @@ def test_iso_text_is_utc_unless_it_has_an_offset(spark):
         "2024-02-29T12:00:00.123456789Z": noon + timedelta(microseconds=123456),
         "2024-02-29": noon.replace(hour=0),
     }
-    unreadable = ["2023-02-29T12:00:00Z", "2024-02-29T25:00:00Z", "2024-2-9", "2024", "now", "", None]
+    impossible = ["2023-02-29T12:00:00Z", "2024-02-29T25:00:00Z"]
+    unreadable = [*impossible, "2024-2-9", "2024", "now", "", None]
     assert_maps(spark, "string", times.iso_to_time("value"), readable | dict.fromkeys(unreadable))
 
 
@@ -96,9 +97,8 @@ def test_numbers_must_be_spelled_as_in_json(spark):
 
 
 def test_field_types_follow_the_spelling_and_the_last_occurrence(spark):
-    described = F.transform(
-        payloads.field_types("value"), lambda f: F.concat_ws("=", f["field_name"], f["json_type"])
-    )
+    fields = F.transform(payloads.object_fields("value"), payloads.describe_field)
+    described = F.transform(fields, lambda f: F.concat_ws("=", f["field_name"], f["json_type"]))
     cases = {
         '{"a":5,"b":5.0,"c":5e0,"d":"5"}': ["a=integer", "b=float", "c=float", "d=string"],
         '{"a":1,"":null,"a":[1]}': ["a=array", "=null"],

@@ -59,7 +59,9 @@ def test_only_the_very_first_start_skips_to_the_latest(lake, log, backlog):
 
 
 @pytest.mark.parametrize("settings", [{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
-def test_silver_keeps_the_first_copy_drops_the_late_and_forgets_the_old(spark, lake, bronze, settings):
+def test_silver_keeps_the_first_copy_drops_the_late_and_forgets_the_old(
+    spark, lake, bronze, settings
+):
     job = layers.silver_job(lake, STOCKS, bronze.stream())
     deliveries = [
         [price(2, 0, 9.0), price(1, 0, 1.0), price(3, 600, 2.0), message(4, "{oops")],
@@ -85,6 +87,16 @@ def test_silver_replays_a_batch_that_died_after_saving_its_state(lake, bronze, c
     assert rows(job.drain(), "close") == [(1.0,), (2.0,)]
 
 
+def test_late_rows_show_in_the_log(lake, bronze, caplog):
+    job = layers.silver_job(lake, STOCKS, bronze.stream())
+    bronze.add(price(1, 600, 1.0))
+    job.run()
+    bronze.add(price(2, 0, 9.0), price(3, 601, 2.0))
+    with caplog.at_level("INFO", logger="tapehouse"):
+        job.run()
+    assert "silver/stocks: read 2 rows, dropped 1 keys as late" in caplog.text
+
+
 def test_silver_can_take_timestamps_in_milliseconds(lake, bronze):
     bronze.add(message(1, '{"ticker":"A","close":10.5,"price":1,"timestamp":1704067200000}'))
     stored = layers.silver_job(lake, STOCKS, bronze.stream(), unit="ms").drain()

@@ -6,15 +6,18 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tapehouse.feeds import NEWS
 from tapehouse.functions.times import instant
 from tapehouse.models import anomalies, forecasts, lexicon, scorer, segments, themes
 from tapehouse.operators.sentiment import score_sentiment
 from tapehouse.plans import models, sql
 from tapehouse.plans.models import TRAINING_CUTOFF
 from tapehouse.sources.dataset import Dataset
-from tests.building import at, bar, bars, post, posts, rows
+from tapehouse.streaming.runner import append_job
+from tests.building import Inbox, at, bar, bars, post, posts, rows
 from tests.comparing import assert_matches_sql, assert_same_table
 
 CUTOFF = f"TIMESTAMP '{TRAINING_CUTOFF:%Y-%m-%d}'"
@@ -34,10 +37,15 @@ def before(records, moment, column="event_time"):
     return records.where(F.col(column) < instant(moment))
 
 
-def test_the_learned_scorer_beats_the_mean_without_seeing_later_labels(spark, data, sample_dir, tmp_path):
+def test_the_learned_scorer_beats_the_mean_without_seeing_later_labels(
+    spark, data, sample_dir, tmp_path
+):
     result = models.learn_sentiment_scorer(spark, sample_dir)
-    kept = f"WITH {sql.NEWS} SELECT id, event_time, sentiment_polarity FROM news"
-    assert_matches_sql(result.drop("predicted_polarity"), f"{kept} WHERE event_time >= {CUTOFF}", sample_dir)
+    observed = f"""
+        WITH {sql.NEWS}
+        SELECT id, event_time, sentiment_polarity FROM news WHERE event_time >= {CUTOFF}
+    """
+    assert_matches_sql(result.drop("predicted_polarity"), observed, sample_dir)
     found = table(result)
     mean = table(before(data.news(), TRAINING_CUTOFF))["sentiment_polarity"].mean()
     truth, predicted = found["sentiment_polarity"], found["predicted_polarity"]
@@ -47,10 +55,13 @@ def test_the_learned_scorer_beats_the_mean_without_seeing_later_labels(spark, da
     past_label = F.when(F.col("event_time") < instant(TRAINING_CUTOFF), F.col("sentiment_polarity"))
     shouted = data.news().withColumns({"sentiment_polarity": past_label, "title": F.upper("title")})
     blind = scorer.backtest_scorer(shouted, TRAINING_CUTOFF, str(tmp_path / "model"))
-    assert_same_table(*(each.drop("sentiment_polarity").toArrow() for each in (blind, result)))
+    predictions = ("id", "event_time", "predicted_polarity")
+    assert_same_table(*(each.select(*predictions).toArrow() for each in (blind, result)))
 
 
-def test_the_volume_forecast_beats_persistence_without_looking_ahead(spark, data, sample_dir, tmp_path):
+def test_the_volume_forecast_beats_persistence_without_looking_ahead(
+    spark, data, sample_dir, tmp_path
+):
     result = models.forecast_window_volume(spark, sample_dir)
     observed = f"""
         WITH {sql.BARS}, volumes AS (
@@ -66,12 +77,15 @@ def test_the_volume_forecast_beats_persistence_without_looking_ahead(spark, data
     errors = found[["forecast", "log_volume"]].sub(found["next_log_volume"], axis=0).pow(2).mean()
     assert errors["forecast"] ** 0.5 <= 0.92 * errors["log_volume"] ** 0.5
 
-    cut = forecasts.forecast_volume(before(data.bars(), AFTERNOON), TRAINING_CUTOFF, str(tmp_path / "m"))
+    so_far = before(data.bars(), AFTERNOON)
+    cut = forecasts.forecast_volume(so_far, TRAINING_CUTOFF, str(tmp_path / "model"))
     earlier = before(result, AFTERNOON, "window_start")
     assert_same_table(*(each.drop("next_log_volume").toArrow() for each in (cut, earlier)))
 
 
-def test_direction_is_predicted_better_than_chance_without_looking_ahead(spark, data, sample_dir, tmp_path):
+def test_direction_is_predicted_better_than_chance_without_looking_ahead(
+    spark, data, sample_dir, tmp_path
+):
     result = models.predict_price_direction(spark, sample_dir)
     observed = f"""
         WITH {sql.WINDOW_PRICES}
@@ -80,7 +94,8 @@ def test_direction_is_predicted_better_than_chance_without_looking_ahead(spark,
         WHERE p.window_start >= {CUTOFF}
     """
     assert_matches_sql(result.drop("up_probability"), observed, sample_dir)
-    falls, rises = (group.to_numpy() for _, group in table(result).groupby("went_up")["up_probability"])
+    by_outcome = table(result).groupby("went_up")["up_probability"]
+    falls, rises = (chances.to_numpy() for _, chances in by_outcome)
     assert (rises[:, None] > falls).mean() >= 0.6
 
     inputs = [before(records, AFTERNOON) for records in (data.bars(), data.news())]
@@ -124,6 +139,29 @@ def test_the_tuned_lexicon_reproduces_scores_that_it_was_not_tuned_on(data):
         assert error <= 0.45 * (stored[name] - stored[name].mean()).abs().mean()
 
 
+def test_tuning_learns_new_words_and_leaves_unused_ones_alone(spark):
+    scores = {"soaring": 0.8, "sinking": -0.4, "soaring sinking": 0.2, "": 0.0}
+    articles = [
+        post("a", 0, polarity, title=f"shares {words}", sentiment_subjectivity=0.5 * bool(words))
+        for words, polarity in scores.items()
+    ]
+    tuned = dict(rows(lexicon.tune_lexicon(posts(spark, *articles * 200)), "word", "polarity"))
+    assert "shares" not in tuned and tuned["awful"] == pytest.approx(-0.9)
+    assert [tuned["soaring"], tuned["sinking"]] == pytest.approx([0.8, -0.4], abs=0.01)
+
+
+def test_a_saved_scorer_scores_a_stream_and_a_refit_keeps_it(spark, lake):
+    scored = [post("a", 0, 0.8, title="good"), post("b", 0, -0.4, title="not very good")]
+    path = lake.new_model_path("polarity")
+    scorer.train_scorer(posts(spark, *scored * 50), path)
+    assert lake.new_model_path("polarity") != path
+    inbox = Inbox(lake, "news", NEWS.silver_schema)
+    inbox.add(post("c", 0, title="A knot? Good!"), post("d", 0, title="NOT good"))
+    predicted = scorer.predict_polarity(PipelineModel.load(path), inbox.stream())
+    found = dict(rows(append_job(lake, predicted, "scored").drain(), "id", "predicted_polarity"))
+    assert found == pytest.approx({"c": 0.8, "d": -0.4}, abs=0.05)
+
+
 def test_themes_recover_the_sections_in_the_addresses(data):
     themed = themes.assign_themes(data.news())
     found = table(themed)
@@ -167,7 +205,8 @@ def test_odd_and_empty_tables_give_finite_outputs(request, spark, query, output,
 
 
 def test_without_training_rows_the_models_are_neutral(spark, tmp_path):
-    news, polls = posts(spark, post("a", 0, 1.0, title="good")), bars(spark, bar("A", 0, 1.0, volume=0))
+    news = posts(spark, post("a", 0, 1.0, title="good"))
+    polls = bars(spark, bar("A", 0, 1.0, volume=0))
     polarity = scorer.backtest_scorer(news, at(0), str(tmp_path / "polarity"))
     volume = forecasts.forecast_volume(polls, at(0), str(tmp_path / "volume"))
     direction = forecasts.predict_direction(polls, news, at(0), str(tmp_path / "direction"))

@@ -1,5 +1,6 @@
 """The live monitors over several deliveries: what they remember and what they forget."""
 
+import itertools
 from datetime import timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from tapehouse.feeds import FX, NEWS, STOCKS
 from tapehouse.jobs import monitors
 from tapehouse.plans import live
 from tapehouse.sources.dataset import Dataset
-from tapehouse.sources.replay import DailyDeliveries
+from tapehouse.sources.replay import DailyDeliveries, replay
 from tapehouse.streaming.carried import state_table
 from tapehouse.streaming.reactions import Reactions
 from tapehouse.streaming.runner import backfill
@@ -27,8 +28,9 @@ def news(lake):
     return Inbox(lake, "news", NEWS.silver_schema)
 
 
-def in_order(records):
-    return DailyDeliveries(records.where(F.col("event_time").isNotNull()), arrival="event_time")
+def in_order(lake, name, records):
+    timed = records.where(F.col("event_time").isNotNull())
+    return DailyDeliveries(lake, name, timed, arrival="event_time")
 
 
 def test_an_article_returns_only_after_more_than_the_horizon(spark, lake, news):
@@ -98,7 +100,7 @@ def test_reactions_grow_until_they_are_final_and_are_then_forgotten(lake, stocks
 
 def test_reactions_do_not_depend_on_how_an_ordered_stream_is_cut(spark, lake, odd_dir):
     data = Dataset(spark, odd_dir)
-    articles, polls = in_order(data.news()), in_order(data.bars())
+    articles, polls = in_order(lake, "news", data.news()), in_order(lake, "bars", data.bars())
     backfill(monitors.news_reactions(lake, articles.stream(), polls.stream()), articles, polls)
     assert_matches_sql(monitors.read_news_reactions(lake), live.NEWS_REACTIONS_SQL, odd_dir)
 
@@ -113,5 +115,17 @@ def test_reactions_do_not_depend_on_how_an_ordered_stream_is_cut(spark, lake, od
     ids=["resurfacing", "bursts", "sliding"],
 )
 def test_news_monitors_do_not_depend_on_the_cuts_either(spark, lake, odd_dir, monitor, statement):
-    articles = in_order(Dataset(spark, odd_dir).news())
+    articles = in_order(lake, "news", Dataset(spark, odd_dir).news())
     assert_matches_sql(backfill(monitor(lake, articles.stream()), articles), statement, odd_dir)
+
+
+def test_an_interrupted_backfill_goes_on_where_it_stopped(spark, lake, odd_dir):
+    def start():
+        polls = DailyDeliveries(lake, "bars", Dataset(spark, odd_dir).bars())
+        return polls, monitors.stock_windows(lake, polls.stream())
+
+    polls, job = start()
+    for _ in itertools.islice(replay(polls), 2):
+        job.run()
+    polls, job = start()
+    assert_matches_sql(backfill(job, polls), live.CLOSED_STOCK_WINDOWS_SQL, odd_dir)

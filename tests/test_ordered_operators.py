@@ -13,6 +13,7 @@ from tapehouse.feeds import WINDOW
 from tapehouse.operators import prices, sequences
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.log_audits import offset_gaps
+from tapehouse.operators.market import max_drawdown
 from tapehouse.operators.quantiles import exact_percentiles
 from tapehouse.operators.trends import trend_signals
 from tests.building import at, bar, bars, frame, message, messages, rows
@@ -53,17 +54,20 @@ def test_running_folds_do_not_depend_on_the_blocks(spark, block_size, inclusive)
 
 
 @pytest.mark.parametrize("block_size", BLOCK_SIZES)
-def test_runs_are_stitched_across_blocks(spark, block_size):
+@pytest.mark.parametrize("min_length", [1, 3])
+def test_runs_are_stitched_across_blocks(spark, block_size, min_length):
     series = history([1, 1, 1, 1, None, None, 2])
     block = F.floor(F.col("place") / block_size)
-    result = sequences.collapse_runs(as_frame(spark, series), ["key"], block, ["place"], ["value"])
+    result = sequences.collapse_runs(
+        as_frame(spark, series), ["key"], block, ["place"], ["value"], min_length
+    )
     expected = []
     for key, entries in series.items():
         runs = [list(run) for _, run in itertools.groupby(entries, lambda entry: entry[1])]
         next_starts = [run[0][0] for run in runs[1:]] + [None]
         for number, (run, next_start) in enumerate(zip(runs, next_starts, strict=True), start=1):
             expected.append((key, number, run[0][1], run[0][0], run[-1][0], len(run), next_start))
-    assert rows(result) == expected
+    assert rows(result) == [run for run in expected if run[5] >= min_length]
 
 
 @pytest.mark.parametrize("max_age", [0, 90, 100_000])
@@ -71,9 +75,10 @@ def test_asof_join_takes_the_latest_row_within_the_age(spark, max_age):
     draw = random.Random(4)
     left = [(draw.choice("abc"), draw.randrange(100) * 30) for _ in range(200)]
     right = [(draw.choice("ab"), draw.randrange(100) * 30, draw.randrange(9)) for _ in range(80)]
+    timed = "key string, event_time timestamp"
     joined = asof_join(
-        frame(spark, "key string, event_time timestamp", [(k, at(t)) for k, t in left]),
-        frame(spark, "key string, event_time timestamp, v int", [(k, at(t), v) for k, t, v in right]),
+        frame(spark, timed, [(k, at(t)) for k, t in left]),
+        frame(spark, f"{timed}, v int", [(k, at(t), v) for k, t, v in right]),
         ["key"],
         timedelta(seconds=max_age),
     )
@@ -96,7 +101,8 @@ def test_percentiles_are_exact_whatever_the_bins(spark, bin_width):
         ordered = sorted(value for _, value in entries if value is not None)
         places = [-(-len(ordered) * percent // 100) for percent in percents.values()]
         expected.append((key, *[ordered[place - 1] for place in places]))
-    assert rows(exact_percentiles(counts, ["key"], "value", percents, bin_width)) == expected
+    bins = F.floor(F.col("value") / bin_width)
+    assert rows(exact_percentiles(counts, ["key"], "value", percents, bins)) == expected
 
 
 @pytest.mark.parametrize("block_log2", [0, 2, 20])
@@ -129,5 +135,21 @@ def test_smoothing_stays_exact_over_many_blocks_and_wild_outliers(spark):
 
 def test_several_latest_bars_count_polls_and_not_their_copies(spark):
     corrected = bar("A", 30, 4.0, ingested_at=at(99))
-    polled = bars(spark, bar("A", 10, 1.0), bar("A", 20, 2.0), bar("A", 30, 9.0), corrected, corrected)
-    assert rows(prices.latest_bars(polled, 2), "event_time", "close") == [(at(20), 2.0), (at(30), 4.0)]
+    polls = [bar("A", 10, 1.0), bar("A", 20, 2.0), bar("A", 30, 9.0), corrected, corrected]
+    latest = prices.latest_bars(bars(spark, *polls), 2)
+    assert rows(latest, "event_time", "close") == [(at(20), 2.0), (at(30), 4.0)]
+
+
+def test_drawdown_skips_no_window_that_matters(spark):
+    draw, polls, expected = random.Random(11), [], []
+    for number in range(40):
+        ticker, trend = f"T{number:02}", number % 4 - 1
+        steps = [draw.randint(trend - 2, trend + 2) for _ in range(draw.randint(1, 150))]
+        closes = list(itertools.accumulate(steps, initial=1000.0))
+        polls += [bar(ticker, 70 * n, close) for n, close in enumerate(closes)]
+        # A lower copy of a poll is not its price, and must not hide the true trough.
+        polls.append(bar(ticker, 70 * draw.randrange(len(closes)), 1.0))
+        peaks = list(itertools.accumulate(closes, max))
+        trough = min(range(len(closes)), key=lambda n: closes[n] / peaks[n])
+        expected.append((ticker, at(70 * closes.index(peaks[trough])), at(70 * trough)))
+    assert rows(max_drawdown(bars(spark, *polls)), "ticker", "peak_time", "trough_time") == expected

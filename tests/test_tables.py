@@ -63,7 +63,8 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, lake):
 @pytest.mark.parametrize("failing_table", ["window_totals", "stock_prices_restated"])
 def test_an_interrupted_restatement_counts_its_delivery_once(spark, lake, crash_at, failing_table):
     gold = IncrementalGold(lake)
-    gold.apply("1", bars(spark, bar("A", 0, 1.0), bar("B", 0, 5.0)), posts(spark, post("x", 300, 1.0)))
+    on_time = bars(spark, bar("A", 0, 1.0), bar("B", 0, 5.0))
+    gold.apply("1", on_time, posts(spark, post("x", 300, 1.0)))
     late = bars(spark, bar("A", 1, 2.0), bar("A", 2, 6.0), bar("A", 300, 4.0))
     late_news = posts(spark, post("y", 0, 0.5))
     with crash_at(failing_table):

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_table
 
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.scratch(spark)
+    return Warehouse.at(spark)
 
 
 def test_registering_again_shows_new_rows_and_dropping_leaves_the_files(spark, warehouse):
@@ -76,7 +76,8 @@ def test_nulls_fail_not_null_but_not_unique(spark):
 
 
 @pytest.mark.parametrize(
-    "age, status", [(-1, "pass"), (1800, "pass"), (1800.001, "warn"), (3600, "warn"), (3601, "error")]
+    "age, status",
+    [(-1, "pass"), (1800, "pass"), (1800.001, "warn"), (3600, "warn"), (3601, "error")],
 )
 def test_freshness_limits_are_strict(spark, age, status):
     graded = table_freshness(bars(spark, bar("A", 0, 1.0)), "event_time", at(age))
