@@ -17,7 +17,7 @@ from tapehouse.jobs.monitors import MONITORS
 from tapehouse.jobs.warehouse import Warehouse
 from tapehouse.models.lexicon import english_lexicon
 from tapehouse.operators.freshness import FreshnessLimits
-from tapehouse.operators.messages import decode
+from tapehouse.operators.messages import decode, distinct_records
 from tapehouse.operators.repairs import with_repairs
 from tapehouse.operators.responses import minute_bars
 from tapehouse.plans import all_queries
@@ -124,8 +124,9 @@ def monitor(lake: Lakehouse, args: Namespace) -> None:
 def restate(lake: Lakehouse, args: Namespace) -> None:
     """Merge a finished day of bronze, late rows and all, into corrected bars and restated gold."""
     arrived = _on_day(lake.bronze().read(), "ingested_at", args.day)
-    bars, news = (decode(arrived, feed, args.time_unit) for feed in (STOCKS, NEWS))
-    upserts.CorrectedBars(lake).apply(args.day.isoformat(), bars)
+    upserts.CorrectedBars(lake).apply(args.day.isoformat(), decode(arrived, STOCKS, args.time_unit))
+    # Gold counts every row that it is given, so the day's resends are removed first.
+    bars, news = (distinct_records(arrived, feed, args.time_unit) for feed in (STOCKS, NEWS))
     upserts.IncrementalGold(lake).apply(args.day.isoformat(), bars, news)
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 WINDOW = timedelta(minutes=5)
 LATENESS = timedelta(minutes=2)
+STOCK_CURRENCY = "USD"
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +36,10 @@ class Feed:
         numbers = [f"{name} double" for name in self.numbers]
         return ", ".join(texts + numbers)
 
+    @property
+    def silver_columns(self) -> tuple[str, ...]:
+        return (*self.fields, "epoch_ms", "event_time", "ingested_at")
+
     @property
     def silver_schema(self) -> str:
         return f"{self.field_schema}, epoch_ms bigint, event_time timestamp, ingested_at timestamp"

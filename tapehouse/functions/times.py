@@ -40,6 +40,7 @@ def instant(moment: datetime) -> Column:
 
 
 def shift(time: ColumnOrName, span: timedelta) -> Column:
+    """A time moved by ``span``, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
@@ -56,11 +57,13 @@ def ceil_time(time: ColumnOrName, span: timedelta) -> Column:
 
 
 def utc_day(time: ColumnOrName) -> Column:
+    """The date of a time in UTC."""
     days = F.unix_seconds(floor_time(time, DAY)) / DAY.total_seconds()
     return F.date_from_unix_date(days.cast("int"))
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The elapsed seconds, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 
@@ -93,4 +96,5 @@ def iso_to_time_sql(column: str) -> str:
 
 
 def iso_to_time(column: str) -> Column:
+    """``iso_to_time_sql`` as a column."""
     return F.expr(iso_to_time_sql(column))

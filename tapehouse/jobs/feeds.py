@@ -76,8 +76,8 @@ def rejected_responses(lake: Lakehouse, feed: Feed) -> AppendTable:
 def sort_responses(lake: Lakehouse, responses: DataFrame) -> DataFrame:
     """Store each response once, in the folder ``outcome=accepted`` or ``outcome=rejected``."""
     outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-    judged = bodies.validate_responses(responses.distinct()).withColumn("outcome", outcome)
-    return lake.publish("feeds/validated", judged, ("outcome",)).read()
+    classified = bodies.validate_responses(responses.distinct()).withColumn("outcome", outcome)
+    return lake.publish("feeds/validated", classified, ("outcome",)).read()
 
 
 def _feed_job(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.feeds import FEEDS, LATENESS, NEWS, STOCKS, TOPICS, WINDOW, Feed
 from tapehouse.functions.times import TimeUnit, utc_day
-from tapehouse.operators.messages import LOG_ORDER, decode, stamp_time
-from tapehouse.operators.picking import first_rows, union_all
+from tapehouse.operators.messages import LOG_ORDER, decode, distinct_records, stamp_time
+from tapehouse.operators.picking import union_all
 from tapehouse.operators.windows import price_sentiment_windows
 from tapehouse.sources import files
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
@@ -51,7 +51,7 @@ def silver_job(
 ) -> StreamJob:
     """Parse one feed's messages, and keep the earliest per entity and event time."""
     table = lake.silver(feed)
-    records = decode(bronze, feed, unit).select(*table.columns, *LOG_ORDER)
+    records = decode(bronze, feed, unit).select(*feed.silver_columns, *LOG_ORDER)
     distinct = distinct_events(records, feed.entity, LOG_ORDER, lateness)
     return batch_job(lake, distinct, table, table.append, mode="update")
 
@@ -68,10 +68,7 @@ def rebuild_silver(lake: Lakehouse, feed: Feed, bronze: DataFrame, unit: TimeUni
 
     It keeps no state, so it also suits histories too large to stream as one backlog.
     """
-    columns = lake.silver(feed).columns
-    records = decode(bronze, feed, unit).select(*columns, *LOG_ORDER)
-    distinct = first_rows(records, ["event_time", *feed.entity], LOG_ORDER)
-    return lake.publish(f"silver/{feed.table}_rebuilt", distinct.select(columns))
+    return lake.publish(f"silver/{feed.table}_rebuilt", distinct_records(bronze, feed, unit))
 
 
 def gold_job(

@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import is_finite, once
-from tapehouse.functions.text import article_text, words
-from tapehouse.operators.sentiment import INLINE_LEXICON_LIMIT, Modifiers, Opinions, lexicon_table
+from tapehouse.functions.text import article_text
+from tapehouse.operators.sentiment import (
+    INLINE_LEXICON_LIMIT,
+    NEGATED,
+    Modifiers,
+    Opinions,
+    lexicon_table,
+)
 from tapehouse.sources.workspace import materialize
 
 ENGLISH_MODIFIERS = Modifiers(
@@ -35,6 +41,8 @@ ENGLISH_OPINIONS = {
     -0.9: "appalling awful catastrophic devastating disastrous dreadful horrible terrible worst",
 }
 STARTING_SUBJECTIVITY = 0.5
+# A starting value is taken to be five times as uncertain as a stored score.
+STARTING_WEIGHT = 1 / 5**2
 
 # A word is taken for an opinion if at most this share of its articles are neutral, and if it moves
 # their mean scores by this many standard deviations and this many standard errors.
@@ -58,23 +66,19 @@ def tune_lexicon(news: DataFrame, modifiers: Modifiers = ENGLISH_MODIFIERS) -> D
     that the news never uses keep them.
     """
     spark, known = news.sparkSession, _english_opinions()
-    articles = _plain_articles(news, modifiers)
-    found = _opinion_words(articles, limit=INLINE_LEXICON_LIMIT - len(known))
+    scored = news.where(is_finite("sentiment_polarity") & is_finite("sentiment_subjectivity"))
+    articles = scored.select(
+        F.col("sentiment_polarity").alias("polarity"),
+        F.col("sentiment_subjectivity").alias("subjectivity"),
+        modifiers.marked_words(article_text()).alias("words"),
+    )
+    found = _opinion_words(articles, modifiers, limit=INLINE_LEXICON_LIMIT - len(known))
     starting = dict.fromkeys(found, (0.0, STARTING_SUBJECTIVITY)) | known
-    vocabulary = list(starting)
-
-    opinions = articles.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
-    priors = lexicon_table(spark, starting).withColumn("words", F.array("word")).drop("word")
-    examples = materialize(opinions.unionByName(priors))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(examples)
-    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counts)
-
-    def fitted(score: str) -> list[float]:
-        model = LinearRegression(labelCol=score, fitIntercept=False, solver="normal").fit(shares)
-        return model.coefficients.toArray().clip(*_SCORE_RANGES[score]).tolist()
-
-    values = zip(fitted("polarity"), fitted("subjectivity"), strict=True)
-    return lexicon_table(spark, dict(zip(vocabulary, values, strict=True)))
+    priors = lexicon_table(spark, starting).withColumns(
+        {"words": F.array("word"), "weight": F.lit(STARTING_WEIGHT)}
+    )
+    examples = _plain_examples(articles, list(starting), modifiers).unionByName(priors.drop("word"))
+    return lexicon_table(spark, _fit_values(materialize(examples), list(starting)))
 
 
 def _english_opinions() -> Opinions:
@@ -85,18 +89,32 @@ def _english_opinions() -> Opinions:
     }
 
 
-def _plain_articles(news: DataFrame, modifiers: Modifiers) -> DataFrame:
-    """The ``words`` and both scores of the scored articles in which no word is modified."""
-    scored = news.where(is_finite("sentiment_polarity") & is_finite("sentiment_subjectivity"))
-    modifying = F.lit([*modifiers.intensifiers, *modifiers.negators])
-    return scored.select(
-        F.col("sentiment_polarity").alias("polarity"),
-        F.col("sentiment_subjectivity").alias("subjectivity"),
-        once(words(article_text())).alias("words"),
-    ).where(~F.arrays_overlap("words", modifying))
+def _plain_examples(articles: DataFrame, vocabulary: list[str], modifiers: Modifiers) -> DataFrame:
+    """The articles in which no word is modified, reduced to their opinion words."""
+    is_modified = F.exists(
+        "words", lambda word: word.startswith(NEGATED) | word.isin(*modifiers.intensifiers)
+    )
+    return (
+        articles.withColumn("words", once(F.col("words")))
+        .where(~is_modified)
+        .withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
+        .withColumn("weight", F.lit(1.0))
+    )
+
+
+def _fit_values(examples: DataFrame, vocabulary: list[str]) -> Opinions:
+    """Regress both scores on each word's share of an example's words, in one pass each."""
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(examples)
+    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counts)
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
+    polarities, subjectivities = (
+        regression.setLabelCol(score).fit(shares).coefficients.toArray().clip(*bounds).tolist()
+        for score, bounds in _SCORE_RANGES.items()
+    )
+    return dict(zip(vocabulary, zip(polarities, subjectivities, strict=True), strict=True))
 
 
-def _opinion_words(articles: DataFrame, limit: int) -> list[str]:
+def _opinion_words(articles: DataFrame, modifiers: Modifiers, limit: int) -> list[str]:
     """The most used words that hardly ever occur in a neutral article and that shift the scores.
 
     An article without an opinion word scores exactly 0, which rules most words out. The shift then
@@ -109,8 +127,10 @@ def _opinion_words(articles: DataFrame, limit: int) -> list[str]:
         (F.avg(score) - mean) / spread if spread else F.lit(0.0)
         for score, (mean, spread) in zip(_SCORE_RANGES, usual, strict=True)
     ]
+    modifying = (*modifiers.intensifiers, *modifiers.negators)
     candidates = (
         articles.withColumn("word", F.explode(F.array_distinct("words")))
+        .where(~F.col("word").startswith(NEGATED) & ~F.col("word").isin(*modifying))
         .groupBy("word")
         .agg(
             F.count("*").alias("uses"),

@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import clamp, is_finite
-from tapehouse.functions.text import article_text, words
+from tapehouse.functions.text import article_text
 from tapehouse.functions.times import instant
 from tapehouse.models.training import LABEL, fit_and_save
+from tapehouse.operators.sentiment import Modifiers
 
 WORD_SLOTS = 1 << 15
 
-# The word "not", and everything up to the word that it negates.
-_NEGATION = "not(?<![a-z']not)[^a-z']+(very[^a-z']+)?"
-
 
 def train_scorer(news: DataFrame, model_path: str) -> PipelineModel:
     """Fit polarity to hashed words. The L1 penalty leaves weights only on words that matter."""
@@ -43,5 +41,5 @@ def backtest_scorer(news: DataFrame, cutoff: datetime, model_path: str) -> DataF
 
 
 def _terms() -> Column:
-    """An article's words. Negated ones read like ``not'good``, to get weights of their own."""
-    return words(F.regexp_replace(F.lower(article_text()), _NEGATION, "not'")).alias("terms")
+    """An article's words, the negated ones marked so that they get weights of their own."""
+    return Modifiers().marked_words(article_text()).alias("terms")

@@ -25,11 +25,13 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def check_relationships(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-    """The non-null values that the ``parent`` table lacks, with their counts. None means a pass."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("row_count"))
-    orphans = counts.join(parent.select(column).distinct(), column, "left_anti")
-    return orphans.where(F.col(column).isNotNull())
+def check_relationships(
+    rows: DataFrame, column: str, parent: DataFrame, parent_column: str
+) -> DataFrame:
+    """Each non-null ``value`` that the parent table lacks, with its count. None means a pass."""
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("row_count"))
+    known = parent.select(F.col(parent_column).alias("value")).distinct()
+    return counts.join(known, "value", "left_anti").where(F.col("value").isNotNull())
 
 
 def key_report(rows: DataFrame, column: str) -> DataFrame:

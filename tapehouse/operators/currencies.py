@@ -6,13 +6,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.feeds import STOCK_CURRENCY
 from tapehouse.functions.columns import is_positive
 from tapehouse.functions.times import HOUR, floor_time
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.picking import require_keys, union_all
 from tapehouse.operators.prices import POLL, priced_bars
 from tapehouse.operators.quantiles import exact_percentiles
-from tapehouse.operators.responses import STOCK_CURRENCY
 from tapehouse.operators.windows import fx_windows, stock_windows
 from tapehouse.sources.workspace import materialize
 

@@ -28,8 +28,8 @@ def unusable_messages(messages: DataFrame, unit: TimeUnit = "s") -> DataFrame:
         .when(F.col("epoch_ms").isNull(), "bad_time")
         .when(~F.col("has_measure"), "bad_measure")
     )
-    judged = examine(messages, unit).select(*messages.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    classified = examine(messages, unit).select(*messages.columns, reason.alias("reason"))
+    return classified.where(F.col("reason").isNotNull())
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
@@ -126,11 +126,11 @@ def reconcile(messages: DataFrame, unit: TimeUnit = "s") -> DataFrame:
         "keyless": ~F.col("has_entity"),
     }
     fault = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()])
-    judged = examine(messages.where(F.col("topic").isin(*TOPICS)), unit).select(
+    classified = examine(messages.where(F.col("topic").isin(*TOPICS)), unit).select(
         "topic", fault.alias("fault"), utc_day("msg_timestamp").alias("day"), "entity", "epoch_ms"
     )
-    groups = judged.groupingSets(
-        [["topic", "fault", "day"], ["topic", "fault", "entity", "epoch_ms"]], *judged.columns
+    groups = classified.groupingSets(
+        [["topic", "fault", "day"], ["topic", "fault", "entity", "epoch_ms"]], *classified.columns
     ).agg(
         (F.grouping("day") == 0).alias("is_tally"),
         F.min("day").alias("send_day"),

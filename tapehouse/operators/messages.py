@@ -1,4 +1,4 @@
-"""Between records and keyed JSON messages. Everything here works on streams as well."""
+"""Between records and keyed JSON messages. Encoding and decoding work on streams as well."""
 
 from collections.abc import Iterable
 from datetime import datetime
@@ -17,6 +17,7 @@ from tapehouse.functions.payloads import (
 )
 from tapehouse.functions.text import outlet
 from tapehouse.functions.times import TimeUnit, instant
+from tapehouse.operators.picking import first_rows
 from tapehouse.operators.responses import APPEARANCE_ORDER
 
 LOG_POSITION = ("topic", "msg_partition", "msg_offset")
@@ -74,6 +75,7 @@ def stamp_time(
 
 
 def route_topic(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The messages of one feed. On bronze, this reads only the topic's own folder."""
     return messages.where(F.col("topic") == feed.topic)
 
 
@@ -90,6 +92,12 @@ def decode(messages: DataFrame, feed: Feed, unit: TimeUnit = "s") -> DataFrame:
     ).withColumn("event_time", F.timestamp_millis("epoch_ms"))
 
 
+def distinct_records(messages: DataFrame, feed: Feed, unit: TimeUnit = "s") -> DataFrame:
+    """Silver in one batch: per entity and event time, the record of the earliest message."""
+    records = decode(messages, feed, unit).select(*feed.silver_columns, *LOG_ORDER)
+    return first_rows(records, ["event_time", *feed.entity], LOG_ORDER).drop(*LOG_ORDER)
+
+
 def examine(messages: DataFrame, unit: TimeUnit = "s") -> DataFrame:
     """Messages of any topic, parsed once, with what decides whether silver can use them.
 

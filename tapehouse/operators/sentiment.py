@@ -1,6 +1,7 @@
 """Lexicon-based sentiment scores, after Taboada et al., Computational Linguistics 37(2), 2011."""
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tapehouse.functions.columns import clamp, let, once
 from tapehouse.functions.text import article_text, words
 
 INLINE_LEXICON_LIMIT = 2048
+NEGATED = "not'"
 
 # The polarity and the subjectivity of each word of a small lexicon.
 Opinions = dict[str, tuple[float, float]]
@@ -24,6 +26,13 @@ class Modifiers:
     negators: tuple[str, ...] = ("not",)
     negation: float = -0.5
 
+    def marked_words(self, text: Column) -> Column:
+        """A text's words. A negated one loses its modifiers, and starts with ``NEGATED``."""
+        negator = "|".join(map(re.escape, self.negators))
+        intensifier = "|".join(map(re.escape, self.intensifiers))
+        negation = f"(?<![a-z'])(?:{negator})[^a-z']+(?:(?:{intensifier})[^a-z']+)?"
+        return words(F.regexp_replace(F.lower(text), negation, NEGATED) if negator else text)
+
     def usage(self, tokens: Column, index: Column) -> Column:
         """Whether the word at an index is ``intensified``, and whether it is ``negated``."""
 

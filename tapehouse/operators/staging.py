@@ -28,9 +28,11 @@ class StagingModel:
         return (self.key, *self.natural_keys)
 
     def apply(self, silver: DataFrame) -> DataFrame:
+        """The model over a DataFrame of silver records."""
         return require_keys(silver, *self.feed.entity).selectExpr(*self._expressions())
 
     def sql(self, relation: str) -> str:
+        """The model as a query on a table's name or path."""
         selected = ", ".join(self._expressions())
         has_keys = " AND ".join(f"{name} IS NOT NULL" for name in self.feed.entity)
         return f"SELECT {selected} FROM {relation} WHERE {has_keys}"

@@ -23,6 +23,7 @@ REPORTING_GRAINS = {"hour": HOUR, "day": DAY}
 
 
 def window_start(size: timedelta = WINDOW) -> Column:
+    """The start of the window that holds a record's ``event_time``."""
     return floor_time("event_time", size).alias("window_start")
 
 
@@ -35,6 +36,7 @@ def with_window_end(windows: DataFrame, size: timedelta = WINDOW) -> DataFrame:
 
 
 def means(averages: Mapping[str, str]) -> list[Column]:
+    """Aggregates that give, under each name, the mean of its source column."""
     return [F.avg(source).alias(name) for name, source in averages.items()]
 
 
@@ -47,15 +49,18 @@ def tumbling_windows(
 
 
 def stock_windows(bars: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """The mean close and volume per ticker and window. Null is a ticker of its own."""
     return tumbling_windows(bars, STOCKS.entity, means(PRICE_AVERAGES), size)
 
 
 def sentiment_windows(news: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """The number of articles and their mean scores per window, for the market as a whole."""
     measures = [F.count("*").alias("article_count"), *means(SENTIMENT_AVERAGES)]
     return tumbling_windows(news, [], measures, size)
 
 
 def fx_windows(rates: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """The mean rate per directed currency pair and window."""
     return tumbling_windows(rates, FX.entity, means(RATE_AVERAGES), size)
 
 
@@ -91,11 +96,13 @@ def totals(averages: Mapping[str, str]) -> list[Column]:
 
 
 def add_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up ``totals`` per key."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*sums)
 
 
 def means_of_totals(averages: Mapping[str, str]) -> list[Column]:
+    """The averages that ``totals`` stand for, null where nothing was counted."""
     return [
         F.try_divide(f"{source}_sum", f"{source}_count").alias(name)
         for name, source in averages.items()

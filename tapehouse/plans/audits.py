@@ -27,9 +27,9 @@ def quarantine_messages(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 UNUSABLE_MESSAGES_SQL = f"""
-WITH {sql.JUDGED}
+WITH {sql.CLASSIFIED}
 SELECT topic, msg_partition, msg_offset, reason, octet_length(msg_value)::INT AS value_bytes
-FROM judged WHERE reason IS NOT NULL
+FROM classified WHERE reason IS NOT NULL
 """
 
 

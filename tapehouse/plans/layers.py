@@ -120,7 +120,7 @@ WITH {sql.REPAIRED},
 silver AS (
     SELECT topic, entity, event_time FROM repaired
     UNION SELECT topic, entity, event_time
-    FROM judged ANTI JOIN repaired USING (topic, msg_partition, msg_offset)
+    FROM classified ANTI JOIN repaired USING (topic, msg_partition, msg_offset)
     WHERE topic IN {sql.TOPICS}
 )
 {SILVER_BY_DAY}

@@ -139,8 +139,8 @@ decoded AS (
     FROM payloads
 )"""
 
-JUDGED = f"""{DECODED},
-judged AS (
+CLASSIFIED = f"""{DECODED},
+classified AS (
     SELECT *,
         CASE WHEN topic NOT IN {TOPICS} THEN 'unknown_topic'
             WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
@@ -153,7 +153,7 @@ judged AS (
     FROM decoded
 )"""
 
-REPAIRED = f"""{JUDGED},
+REPAIRED = f"""{CLASSIFIED},
 attempts AS (
     SELECT topic, msg_partition, msg_offset, reason,
         CASE topic WHEN 'stock-prices' THEN [coalesce(ticker, spare_key)]
@@ -173,7 +173,7 @@ attempts AS (
                 THEN make_timestamp(floor(seconds)::BIGINT * 1000)
                 ELSE date_trunc('millisecond', {iso_time("payload ->> 'timestamp'")})
             END AS converted
-        FROM judged WHERE reason IN ('missing_key', 'bad_time', 'bad_measure')
+        FROM classified WHERE reason IN ('missing_key', 'bad_time', 'bad_measure')
     )
 ),
 repaired AS (

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapehouse.feeds import NEWS
+from tapehouse.feeds import NEWS, STOCK_CURRENCY
 from tapehouse.jobs.layers import rebuild_gold
 from tapehouse.jobs.warehouse import Warehouse
 from tapehouse.operators import checks, staging
 from tapehouse.operators.comentions import coverage
 from tapehouse.operators.freshness import FreshnessLimits
+from tapehouse.operators.picking import union_all
 from tapehouse.plans import sql
 from tapehouse.sources.dataset import Dataset
 
@@ -236,18 +238,30 @@ MISSING_VALUES_SQL = f"WITH {sql.BARS} " + " UNION ALL ".join(
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers that articles name but that were never polled, with their number of articles.
+    """The values that joins between the feeds cannot match. No rows means a pass.
 
-    Reports that join news to prices have nothing to say on these, so they are worth polling.
+    These are tickers that articles name but that were never polled, with their number of articles,
+    and base currencies to which the dollar was never quoted, with their number of quotes.
     """
     data = Dataset(spark, data_dir)
-    return checks.check_relationships(coverage(data.news()), data.bars(), "ticker")
-
-
-UNPOLLED_TICKERS_SQL = f"""
-SELECT ticker, count(DISTINCT id) AS row_count
+    rates, is_dollar = data.rates(), F.col("base") == STOCK_CURRENCY
+    relationships = {
+        "ticker_is_polled": (coverage(data.news()), "ticker", data.bars(), "ticker"),
+        "base_has_dollar_rate": (rates.where(~is_dollar), "base", rates.where(is_dollar), "target"),
+    }
+    return union_all(
+        checks.check_relationships(*sides).select(F.lit(name).alias("relationship"), "*")
+        for name, sides in relationships.items()
+    )
+
+
+UNMATCHED_VALUES_SQL = f"""
+SELECT 'ticker_is_polled' AS relationship, ticker AS value, count(DISTINCT id) AS row_count
 FROM (SELECT id, unnest({sql.NAMED_TICKERS}) AS ticker FROM news_posts WHERE id <> '')
 ANTI JOIN stock_bars USING (ticker) GROUP BY ticker
+UNION ALL SELECT 'base_has_dollar_rate', r.base, count(*)
+FROM fx_rates r ANTI JOIN fx_rates d ON d.base = 'USD' AND d.target = r.base
+WHERE r.base <> 'USD' GROUP BY r.base
 """
 
 

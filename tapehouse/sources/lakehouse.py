@@ -43,22 +43,27 @@ class Lakehouse:
         return FolderBroker(self.append_table("topics", schemas.MESSAGES))
 
     def bronze(self) -> Table:
+        """The raw messages, partitioned by topic."""
         return self.table("bronze", schemas.BRONZE, ("topic",))
 
     def silver(self, feed: Feed) -> AppendTable:
+        """One feed's typed and deduplicated records."""
         return self.append_table(f"silver/{feed.table}", feed.silver_schema)
 
     def gold(self) -> AppendTable:
+        """The closed windows of prices and sentiment."""
         return self.append_table(f"gold/{GOLD_TABLE}", schemas.GOLD)
 
     def table(
         self, name: str, schema: StructType | str, partition_by: tuple[str, ...] = ()
     ) -> Table:
+        """A table for Spark's file sink to fill."""
         table = Table(self.spark, self.path(name), schema, self.format, partition_by)
         table.create()
         return table
 
     def append_table(self, name: str, schema: StructType | str) -> AppendTable:
+        """A table that grows by whole batches."""
         table = AppendTable(self.spark, self.path(name), schema, self.format)
         table.create()
         return table
@@ -66,9 +71,11 @@ class Lakehouse:
     def snapshot_table(
         self, name: str, schema: StructType | str, partition_by: tuple[str, ...] = ()
     ) -> SnapshotTable:
+        """A table that is replaced as a whole."""
         return SnapshotTable(self.spark, self.path(name), schema, self.format, partition_by)
 
     def merge_table(self, name: str, schema: StructType | str, time_column: str) -> MergeTable:
+        """A keyed table that takes corrections."""
         return MergeTable(self.spark, self.path(name), schema, self.format, time_column=time_column)
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:

@@ -54,6 +54,7 @@ class DailyDeliveries:
 
 
 def delivery_days(*histories: DailyDeliveries) -> list[str]:
+    """The days on which any of the histories has rows, in order."""
     return sorted(set().union(*(history.days for history in histories)))
 
 

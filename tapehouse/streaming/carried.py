@@ -31,6 +31,7 @@ class Step(Protocol):
 
 
 def state_table(lake: Lakehouse, name: str, step: Step) -> SnapshotTable:
+    """The state of the job that fills the table ``name``, with one version per micro-batch."""
     return lake.snapshot_table(f"state/{name}", step.state_schema)
 
 

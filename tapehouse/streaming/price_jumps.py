@@ -35,6 +35,7 @@ class PriceJumps:
         return first_rows(both, POLL, ["ingested_at", "close"])
 
     def output(self, working: DataFrame) -> DataFrame:
+        """The polls newer than all earlier arrivals whose price is too far from the known one."""
         arrival_block = F.unix_seconds(floor_time("ingested_at", 10 * MINUTE))
         compared = running(
             working,
@@ -56,4 +57,5 @@ class PriceJumps:
         )
 
     def next_state(self, working: DataFrame) -> DataFrame:
+        """Each ticker's newest poll."""
         return last_rows(working, ["ticker"], ["event_time"])

@@ -49,14 +49,17 @@ class Reactions:
     )
 
     def absorb(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        """The remembered and the punctual new rows, with copies combined."""
         on_time = batch.where(~self._behind(state, self.lateness))
         return state.unionByName(on_time).groupBy(*POLL, "id").agg(*_combined())
 
     def output(self, working: DataFrame) -> DataFrame:
+        """The summaries of the sightings that no further bar can reach."""
         is_final = self._behind(working, self.lateness + self.reach)
         return self.summarize(working.where(F.col("id").isNull() | is_final))
 
     def next_state(self, working: DataFrame) -> DataFrame:
+        """The sightings that are still open, and the bars that could still match one."""
         return working.where(~self._behind(working, self.lateness + self.reach))
 
     def summarize(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tapehouse.jobs.monitors import MONITORS
 from tapehouse.jobs.upserts import BarHistory, CorrectedBars, IncrementalGold
 from tapehouse.plans import all_queries, layers
 from tapehouse.sources.lakehouse import Lakehouse
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_table
 
 
 def run(lake, *arguments):
@@ -73,7 +73,7 @@ def test_upkeep_commands_work_from_bronze(spark, filled, small_dir, capsys):
     assert run(filled, "restate", "--day", f"{arrival:%Y-%m-%d}") == 0
     polls = filled.silver(STOCKS).read().dropna(subset=["ticker", "event_time"])
     assert CorrectedBars(filled).read().count() == polls.count()
-    assert IncrementalGold(filled).read().count() == rebuilt.count()
+    assert_same_table(IncrementalGold(filled).read().drop("bar_count").toArrow(), rebuilt.toArrow())
 
     responses = f"{small_dir}/feed_responses.parquet"
     assert run(filled, "bar-history", "--responses", responses, "--day", "2024-02-28") == 0

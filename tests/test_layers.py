@@ -3,6 +3,7 @@
 import json
 import time
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from tapehouse import schemas
 from tapehouse.feeds import NEWS, STOCKS
 from tapehouse.jobs import layers
 from tapehouse.session import scoped_settings
-from tapehouse.sources.topics import FolderBroker
+from tapehouse.sources.topics import FolderBroker, KafkaBroker
 from tapehouse.streaming.runner import CLUSTER_DEFAULTS, append_job, run_together
+from tapehouse.streaming.windows import gold_rows
 from tests.building import START, Inbox, at, bar, message, post, rows
 
 GOLD = ("ticker", "window_start", "avg_close", "avg_sentiment")
@@ -58,6 +60,22 @@ def test_only_the_very_first_start_skips_to_the_latest(lake, log, backlog):
     assert rows(start(), "msg_offset", "msg_value") == [(1, b"\xff")]
 
 
+def test_kafka_is_asked_to_seek_and_its_columns_reach_bronze(lake):
+    # A made-up source with the columns of Spark's Kafka connector stands in for a broker.
+    columns = (
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int"
+    )
+    records = Inbox(lake, "kafka", columns)
+    records.add((b"A", b"{}", STOCKS.topic, 3, 70, START, 0))
+    session = Mock()
+    reader = session.readStream.format.return_value.option.return_value
+    reader.options.return_value.load.return_value = records.stream()
+    job = layers.bronze_job(lake, KafkaBroker(session, "host:9092"), ["a", "b"], "latest")
+    reader.options.assert_called_once_with(subscribe="a,b", startingOffsets="latest")
+    assert rows(job.drain().drop("ingested_at")) == [(b"A", b"{}", STOCKS.topic, 3, 70, START, 0)]
+
+
 @pytest.mark.parametrize("settings", [{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
 def test_silver_keeps_the_first_copy_drops_the_late_and_forgets_the_old(
     spark, lake, bronze, settings
@@ -117,6 +135,26 @@ def test_gold_finishes_open_windows_after_a_restart(lake, stocks, news, crash_at
     assert rows(job.drain(), *GOLD) == [*closed, ("a", at(300), 35.0, None)]
 
 
+@pytest.mark.parametrize("settings", [{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
+def test_gold_survives_the_loss_of_all_cached_rows_in_mid_batch(
+    spark, lake, stocks, news, monkeypatch, settings
+):
+    def after_losing_the_cache(*arguments):
+        context = spark.sparkContext._jsc
+        assert context.getPersistentRDDs()
+        for number in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(number, True)
+        return gold_rows(*arguments)
+
+    monkeypatch.setattr(layers, "gold_rows", after_losing_the_cache)
+    job = layers.gold_job(lake, stocks.stream(), news.stream()).with_settings(settings)
+    for first, second in [(0, 600), (601, 9000)]:
+        stocks.add(bar("a", first, 1.0), bar("a", second, 2.0))
+        news.add(post("x", first, 0.5), post("y", second, 0.0))
+        job.run()
+    assert rows(job.table.read(), *GOLD) == [("a", at(0), 1.0, 0.5), ("a", at(600), 1.5, 0.25)]
+
+
 @pytest.mark.parametrize("close_by, windows", [("slower", 0), ("faster", 1)])
 def test_a_silent_feed_holds_gold_back_only_if_asked_to(lake, stocks, news, close_by, windows):
     stocks.add(bar("a", 0, 1.0), bar("a", 9000, 2.0))
