@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins and aggregates. No node's edges are gathered in one task."""
+"""Iterative graph algorithms as joins and aggregates over tables of edges."""
 
 import itertools
 import math

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import clamp, let, once
 from tapehouse.functions.text import article_text, words
+from tapehouse.sources.workspace import materialize
 
 INLINE_LEXICON_LIMIT = 2048
 NEGATED = "not'"
@@ -144,4 +145,5 @@ def _joined_sums(articles: DataFrame, lexicon: DataFrame, modifiers: Modifiers)
         F.sum(part["subjectivity"]).alias("subjectivity"),
     )
     per_text = usages.join(lexicon, "word").groupBy("_digest").agg(sums.alias("_sums"))
-    return keyed.join(per_text, "_digest", "left").drop("_digest")
+    # Adaptive execution splits a much-copied text only if the join does not sit on an aggregate.
+    return keyed.join(materialize(per_text), "_digest", "left").drop("_digest")

@@ -9,6 +9,8 @@ from tapehouse.operators.prices import series, window_prices
 
 # Within a block, the weights of the first and the last row differ by at most this power of ten.
 _WEIGHT_RANGE_LOG10 = 60
+# After this many blocks, even the greatest double has decayed to less than the least.
+_BLOCKS_TO_VANISH = 11
 
 
 def smooth(rows: DataFrame, source: str, span: int, name: str) -> DataFrame:
@@ -31,7 +33,7 @@ def smooth(rows: DataFrame, source: str, span: int, name: str) -> DataFrame:
 
     within_block = Window.partitionBy("ticker", "_block").orderBy("step")
     earlier_blocks = (
-        Window.partitionBy("ticker").orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("ticker").orderBy("_block").rangeBetween(-_BLOCKS_TO_VANISH, -1)
     )
     block_ends = F.collect_list(F.when(place == length - 1, F.col("_local"))).over(earlier_blocks)
     carried = F.aggregate("_ends", F.lit(0.0), lambda level, end: level * decay**length + end)

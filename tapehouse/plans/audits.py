@@ -126,7 +126,10 @@ FROM numbered GROUP BY ALL
 
 
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traffic per topic partition, and its dominant key."""
+    """Hourly traffic per topic partition, and its dominant key.
+
+    One task reads each partition, so the busiest one sets the pace of ingestion.
+    """
     return log_audits.partition_load(Dataset(spark, data_dir).messages().read())
 
 

@@ -1,6 +1,6 @@
 """Queries that backfill a keyed table day by day.
 
-Each ends by offering its first day again, as a retrying scheduler would, which changes nothing.
+Each ends by offering its first delivery again, as a retry would, which changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tapehouse.plans import sql
 from tapehouse.plans.feeds import BAR_NUMBERS, VALIDATED
 from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.replay import DailyDeliveries, delivery_days
+from tapehouse.sources.replay import DailyDeliveries, replay
 
 
 def silver_corrections_upsert(
@@ -91,7 +91,11 @@ ORDER BY fetched_at DESC, response_id DESC, position
 def _backfill(
     table: CorrectedBars | IncrementalGold | BarHistory, *histories: DailyDeliveries
 ) -> DataFrame:
-    days = delivery_days(*histories)
-    for day in days + days[:1]:
-        table.apply(day, *[history.read(day) for history in histories])
+    def apply(delivery: str) -> None:
+        table.apply(delivery, *[history.read(delivery) for history in histories])
+
+    for delivery in replay(*histories):
+        apply(delivery)
+    for delivery in histories[0].delivered()[:1]:
+        apply(delivery)
     return table.read()

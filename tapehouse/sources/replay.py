@@ -5,20 +5,22 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapehouse.functions.times import utc_day
 from tapehouse.sources import files
 from tapehouse.sources.lakehouse import Lakehouse
 
-_DAY = "delivery_day"
+_DAY = "arrival_day"
+_DELIVERY = "delivery-"
 
 
 class DailyDeliveries:
-    """A history of finished days, split in one pass by the UTC day of its ``arrival`` column.
+    """A history, split in one pass by the UTC day of its ``arrival`` column.
 
-    Batch jobs ``read`` one day at a time. A ``stream`` follows the inbox ``name``, into which
-    ``replay`` moves the days one after another. A day that an earlier run has put there is not
-    delivered again, so an interrupted backfill can simply be repeated.
+    ``replay`` moves the days one after another into the inbox ``name``. A ``stream`` follows that
+    inbox, and batch jobs ``read`` one delivery at a time. If the inbox already holds rows, only
+    later arrivals are delivered, so a backfill can be repeated as its history grows.
     """
 
     def __init__(
@@ -26,41 +28,46 @@ class DailyDeliveries:
     ):
         self.spark = lake.spark
         self.inbox = lake.table(f"deliveries/{name}", history.schema)
+        if self.delivered():
+            history = history.where(F.col(arrival) > self.inbox.read().agg(F.max(arrival)).scalar())
         # Readers of the inbox skip folders whose name starts with an underscore.
-        waiting = f"{self.inbox.path}/_waiting/{uuid4().hex}"
+        split = f"{self.inbox.path}/_waiting/{uuid4().hex}"
         dated = history.withColumn(_DAY, utc_day(arrival))
-        dated.write.partitionBy(_DAY).save(waiting, self.inbox.format)
-        self._waiting = {
-            unquote(folder.removeprefix(f"{_DAY}=")): f"{waiting}/{folder}"
-            for folder in files.children(self.spark, waiting, _DAY)
+        dated.write.partitionBy(_DAY).save(split, self.inbox.format)
+        self.waiting = {
+            unquote(folder.removeprefix(f"{_DAY}=")): f"{split}/{folder}"
+            for folder in files.children(self.spark, split, _DAY)
         }
 
-    @property
-    def days(self) -> set[str]:
-        return set(self._waiting)
+    def delivered(self) -> list[str]:
+        """The names of the deliveries in the inbox, oldest first."""
+        return files.children(self.spark, self.inbox.path, _DELIVERY)
 
-    def read(self, day: str) -> DataFrame:
-        """The rows that arrived on a day that is still waiting. There may be none."""
-        folders = [self._waiting[day]] if day in self._waiting else []
+    def deliver(self, day: str, delivery: str) -> None:
+        """Move a day's rows, if there are any, into the inbox under the name ``delivery``."""
+        if day in self.waiting:
+            files.rename(self.spark, self.waiting.pop(day), f"{self.inbox.path}/{delivery}")
+
+    def read(self, delivery: str) -> DataFrame:
+        """This history's part of a delivery, which may be empty."""
+        folder = f"{self.inbox.path}/{delivery}"
+        folders = [folder] if files.exists(self.spark, folder) else []
         return self.spark.read.load(folders, self.inbox.format, self.inbox.schema)
 
     def stream(self) -> DataFrame:
         return self.inbox.read_stream()
 
-    def deliver(self, day: str) -> None:
-        delivered = f"{self.inbox.path}/{day}"
-        if day in self._waiting and not files.exists(self.spark, delivered):
-            files.rename(self.spark, self._waiting.pop(day), delivered)
-
-
-def delivery_days(*histories: DailyDeliveries) -> list[str]:
-    """The days on which any of the histories has rows, in order."""
-    return sorted(set().union(*(history.days for history in histories)))
-
 
 def replay(*histories: DailyDeliveries) -> Iterator[str]:
-    """Put each day of all histories into their inboxes, and yield it before the next follows."""
-    for day in delivery_days(*histories):
+    """Deliver each day of all histories, and yield the delivery's name before the next follows.
+
+    The last delivery of an earlier run comes first, as that run may not have finished with it.
+    """
+    delivered = sorted({name for history in histories for name in history.delivered()})
+    yield from delivered[-1:]
+    days = sorted({day for history in histories for day in history.waiting})
+    for number, day in enumerate(days, start=len(delivered)):
+        delivery = f"{_DELIVERY}{number:06d}-{day}"
         for history in histories:
-            history.deliver(day)
-        yield day
+            history.deliver(day, delivery)
+        yield delivery

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tapehouse.feeds import NEWS, STOCKS
 from tapehouse.jobs.maintenance import compact, compaction_report
 from tapehouse.jobs.upserts import CorrectedBars, IncrementalGold
+from tapehouse.plans.upserts import gold_incremental_upsert
 from tapehouse.session import scoped_settings
 from tapehouse.sources import workspace
 from tapehouse.sources.lakehouse import Lakehouse
@@ -77,6 +79,18 @@ def test_an_interrupted_restatement_counts_its_delivery_once(spark, lake, crash_
     ]
 
 
+def test_a_backfill_run_in_mid_day_takes_the_rest_of_that_day_later(spark, lake):
+    deliveries = [
+        [bar("A", 0, 1.0), bar("A", 10, 2.0)],
+        [bar("A", 20, 6.0), bar("A", 30, 7.0, ingested_at=at(DAY))],
+    ]
+    lake.silver(NEWS).append(posts(spark, post("x", 5, 0.5)), 0)
+    for batch_id, arrived in enumerate(deliveries):
+        lake.silver(STOCKS).append(bars(spark, *arrived), batch_id)
+        gold = gold_incremental_upsert(spark, lake.root, lake.path("restated"))
+    assert rows(gold, "bar_count", "avg_close", "avg_sentiment") == [(4, 4.0, 0.5)]
+
+
 def test_compaction_keeps_recent_messages_byte_for_byte(spark, lake):
     payloads = [b"old", None, b"", b"\xff\xfe", b"{}"]
     log = messages(spark, *[message(n, value, "007") for n, value in enumerate(payloads)])
