@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import STOCK_CURRENCY
-from tapehouse.functions.columns import is_positive
+from tapehouse.functions.columns import is_finite, is_positive
 from tapehouse.functions.times import HOUR, floor_time
 from tapehouse.operators.asof import asof_join
 from tapehouse.operators.picking import require_keys, union_all
@@ -26,10 +26,17 @@ def usable_quotes(rates: DataFrame) -> DataFrame:
 
 
 def outlying_quotes(rates: DataFrame, max_factor: float = 1.1) -> DataFrame:
-    """The quotes that are more than ``max_factor`` above or below their pair's hourly median."""
+    """The quotes that are more than ``max_factor`` above or below their pair's hourly median.
+
+    The median is taken over positive rates, so a rate of zero or less always stands out.
+    """
     group = ["base", "target", "hour_start"]
-    quotes = usable_quotes(rates).withColumn("hour_start", floor_time("event_time", HOUR))
-    counts = materialize(quotes.groupBy(*group, "rate").count())
+    quotes = (
+        require_keys(rates, "base", "target", "event_time")
+        .where(is_finite("rate"))
+        .withColumn("hour_start", floor_time("event_time", HOUR))
+    )
+    counts = materialize(usable_quotes(quotes).groupBy(*group, "rate").count())
     basis_points = F.floor(F.log("rate") / BASIS_POINT)
     medians = exact_percentiles(counts, group, "rate", {"median_rate": 50}, basis_points)
     return (

@@ -119,15 +119,18 @@ LEFT JOIN routes USING (hour_start, currency)
 def fx_outlying_quotes(spark: SparkSession, data_dir: str, max_factor: float = 1.1) -> DataFrame:
     """The quotes that lie more than ``max_factor`` above or below their pair's hourly median.
 
-    Conversions accept any positive rate, so each of these falsifies the prices that it converts.
+    Each of them distorts its window's average rate. Calm pairs can do with a much tighter factor.
     """
     return currencies.outlying_quotes(Dataset(spark, data_dir).rates(), max_factor)
 
 
 OUTLYING_QUOTES_SQL = f"""
-WITH {sql.QUOTES}
-SELECT base, target, event_time, rate, quantile_disc(rate, 0.5) OVER pair_hour AS median_rate,
+WITH {sql.RATES}
+SELECT base, target, event_time, rate,
+    quantile_disc(rate, 0.5) FILTER (rate > 0) OVER pair_hour AS median_rate,
     rate / median_rate AS rate_ratio
-FROM quotes WINDOW pair_hour AS (PARTITION BY base, target, date_trunc('hour', event_time))
+FROM rates
+WHERE base IS NOT NULL AND target IS NOT NULL AND event_time IS NOT NULL AND isfinite(rate)
+WINDOW pair_hour AS (PARTITION BY base, target, date_trunc('hour', event_time))
 QUALIFY rate_ratio NOT BETWEEN 1 / 1.1::DOUBLE AND 1.1::DOUBLE
 """
