@@ -30,6 +30,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that is still free."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``. A missing folder has none."""
     system, location = _resolve(spark, path)

@@ -1,15 +1,22 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.session import is_local
+from tapehouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LIBRARY_ARCHIVE = "tapehouse-library.zip"
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +51,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count stored, narrow rows and mark them for broadcast if they are few.
+
+    Beyond ``max_rows`` they are returned as they are, and a join with them shuffles.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, also where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    is_shipped = any(path.endswith(LIBRARY_ARCHIVE) for path in context.listFiles)
+    # A package that is no folder was itself loaded from an archive given to spark-submit.
+    if is_shipped or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark)}/{LIBRARY_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.qualify(spark, path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
