@@ -11,10 +11,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.session import is_local
+from tapehouse.session import is_local, scoped_settings
 from tapehouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LIBRARY_ARCHIVE = "tapehouse-library.zip"
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -44,10 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared folder.
 
     This cuts their lineage in a way that survives lost executors, and gives the optimizer their
-    true size.
+    true size. The shuffles that led to them are of no more use, so Spark may free their space.
     """
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    with scoped_settings(rows.sparkSession, {FREE_SHUFFLES_SETTING: "true"}):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
