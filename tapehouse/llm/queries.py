@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.bpe import BytePairCodec, encode_and_verify
 from tapehouse.llm.decontamination import find_leaks
+from tapehouse.llm.embeddings import deduplicate_vectors
+from tapehouse.llm.jaccard import find_near_duplicates
+from tapehouse.llm.languages import fit_languages, identify_languages
 from tapehouse.llm.license_templates import template_table
 from tapehouse.llm.licenses import scan_licenses
+from tapehouse.llm.quality import fit_quality, score_quality
 from tapehouse.llm.sharding import write_shards
 from tapehouse.llm.token_counts import UnigramCounter, count_tokens
+from tapehouse.llm.toxicity import fit_toxicity, score_toxicity
+from tapehouse.llm.training import fold
 from tapehouse.llm.vocabularies import BYTE_RANKS, SCORED_PIECES, vocabulary_path
 from tapehouse.sources.workspace import new_folder
 
@@ -40,6 +46,30 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(docs, template_table(spark)).drop("text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of the ``held_out`` fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold(5) == 0
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the ``held_out`` fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_char", "rejected"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` third."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold(3) == 1
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_shards(
     spark: SparkSession, data_dir: str, n_shards: int = 64, path: str | None = None
 ) -> DataFrame:
@@ -50,6 +80,11 @@ def document_shards(
     return written.select("doc_id", "shard", n_bytes.alias("n_bytes"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its component, and whether it is the one kept."""
+    return deduplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -57,3 +92,9 @@ def bpe_round_trip(
     codec = BytePairCodec.from_file(vocabulary_path(BYTE_RANKS, tokenizer_dir))
     verified = encode_and_verify(read_table(spark, data_dir, "documents"), codec)
     return verified.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and links at a similarity of 0.9 in three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, shingle_words=3, threshold=0.9)

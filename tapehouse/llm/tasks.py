@@ -40,7 +40,7 @@ def with_fields(
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in _slices(batch):
+            for values in slices(batch):
                 results = shared.value(values)
                 columns = [pa.array(results[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
@@ -77,7 +77,8 @@ class Memo(dict):
         return value
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
+def slices(values: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of texts or lists of up to ``SLICE_SIZE``. A longer value stands alone."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
