@@ -2,6 +2,8 @@
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
+
+Beside a query, a constant ending in ``_SQL`` states its result in DuckDB's SQL for the tests.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,32 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(docs, template_table(spark)).drop("text")
 
 
+# All columns but the labels and the score that notices add.
+BASE_PHRASE_PLACES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+runs AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+    ) AS run
+    FROM words
+),
+phrases (phrase, label) AS (
+    VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'),
+        ('cc by nc ', 'cc-by-nc')
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN (FROM runs JOIN phrases ON starts_with(run, phrase)) USING (doc_id) GROUP BY ALL
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the ``held_out`` fifth."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -98,3 +126,35 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component and links at a similarity of 0.9 in three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return find_near_duplicates(docs, shingle_words=3, threshold=0.9)
+
+
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
+    ) AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM texts)
+    QUALIFY place <= greatest(n - 3, 0)
+),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+links AS (
+    SELECT one, other FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 90 * (a.n + b.n - shared)
+),
+reached (doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT other, origin FROM reached JOIN links ON one = doc_id
+)
+SELECT doc_id, n AS n_shingles, min(origin) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
+"""
