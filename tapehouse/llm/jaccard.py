@@ -14,7 +14,7 @@ from tapehouse.llm.neighbourhoods import neighbourhoods
 from tapehouse.llm.shingles import Shingling
 from tapehouse.llm.tasks import text_of, with_fields
 from tapehouse.llm.voronoi import REGION_LOAD, link_sets
-from tapehouse.sources.workspace import broadcast_if_small, materialize
+from tapehouse.sources.workspace import broadcast_if_small, freeing_shuffles, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -46,8 +46,9 @@ def find_near_duplicates(
         .groupBy("digest", "cuts")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
-    sets = neighbourhoods(texts.where(F.col("node").isNotNull()), nodes, shingling)
-    linked = describe_nodes(nodes, link_sets(sets, shingling.threshold, region_load))
+    with freeing_shuffles(docs.sparkSession):
+        sets = neighbourhoods(texts.where(F.col("node").isNotNull()), nodes, shingling)
+        linked = describe_nodes(nodes, link_sets(sets, shingling.threshold, region_load))
     return summaries.join(linked, "digest", "left").select(
         F.col("node").alias("doc_id"),
         "n_shingles",
