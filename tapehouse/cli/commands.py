@@ -3,7 +3,8 @@
 import inspect
 import textwrap
 from argparse import Namespace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +12,13 @@ from pyspark.sql import functions as F
 from tapehouse import schemas
 from tapehouse.cli.options import read_settings, settable
 from tapehouse.feeds import FEEDS, NEWS, STOCKS
-from tapehouse.functions.times import DAY, instant
-from tapehouse.jobs import feeds, layers, maintenance, upserts
+from tapehouse.jobs import feeds, layers, maintenance, migration, retraction, upserts
 from tapehouse.jobs.monitors import MONITORS
 from tapehouse.jobs.warehouse import Warehouse
-from tapehouse.models.lexicon import english_lexicon
+from tapehouse.models.lexicon import ENGLISH_MODIFIERS, load_lexicon
 from tapehouse.operators.freshness import FreshnessLimits
-from tapehouse.operators.messages import decode, distinct_records
 from tapehouse.operators.repairs import with_repairs
-from tapehouse.operators.responses import minute_bars
+from tapehouse.operators.sentiment import Modifiers
 from tapehouse.plans import all_queries
 from tapehouse.sources.catalog import list_databases
 from tapehouse.sources.lakehouse import Lakehouse
@@ -41,7 +40,7 @@ def bronze(lake: Lakehouse, args: Namespace) -> None:
 
 def silver(lake: Lakehouse, args: Namespace) -> None:
     """Parse and deduplicate bronze into the three silver tables."""
-    jobs = layers.silver_jobs(lake, lake.bronze().read_stream(), args.lateness, args.time_unit)
+    jobs = layers.silver_jobs(lake, lake.bronze(), args.lateness, args.time_unit)
     run_together(jobs, args.every)
 
 
@@ -62,7 +61,7 @@ def responses_to_gold(lake: Lakehouse, args: Namespace) -> None:
     """Run the feed jobs, bronze, silver and gold."""
     broker = _broker(lake, args)
     stages = layers.layer_stages(lake, broker, args.window, args.lateness)
-    layers.run_stages([_feed_jobs(lake, args, broker), *stages], args.every)
+    layers.run_stages(chain([_feed_jobs(lake, args, broker)], stages), args.every)
 
 
 def rebuild_silver(lake: Lakehouse, args: Namespace) -> None:
@@ -109,9 +108,23 @@ def repair(lake: Lakehouse, args: Namespace) -> None:
 
 
 def compact(lake: Lakehouse, args: Namespace) -> None:
-    """Rewrite recent bronze messages into large files."""
-    compacted = maintenance.compact(lake, lake.bronze().read(), args.cutoff, args.file_bytes)
-    print(compacted.path)
+    """Rewrite the bronze messages sent since the cutoff into large files, and expire the rest."""
+    print(maintenance.compact(lake.bronze(), args.cutoff, args.file_bytes).path)
+
+
+def tune_sentiment(lake: Lakehouse, args: Namespace) -> None:
+    """Tune the news feed's analyser on silver before the cutoff, and show its later errors."""
+    feeds.tune_analyser(lake, lake.silver(NEWS).read(), args.cutoff).show()
+
+
+def retract(lake: Lakehouse, args: Namespace) -> None:
+    """Erase the articles of some outlets from silver, and restate gold without them."""
+    retraction.retract_outlets(lake, args.outlets, args.window).show()
+
+
+def migrate(lake: Lakehouse, args: Namespace) -> None:
+    """Bring silver and gold to a lakehouse of another format. A rerun adds what is new."""
+    migration.migrate(lake, Lakehouse(lake.spark, args.to_root, args.to_format)).show()
 
 
 def monitor(lake: Lakehouse, args: Namespace) -> None:
@@ -122,18 +135,13 @@ def monitor(lake: Lakehouse, args: Namespace) -> None:
 
 
 def restate(lake: Lakehouse, args: Namespace) -> None:
-    """Merge a finished day of bronze, late rows and all, into corrected bars and restated gold."""
-    arrived = _on_day(lake.bronze().read(), "ingested_at", args.day)
-    upserts.CorrectedBars(lake).apply(args.day.isoformat(), decode(arrived, STOCKS, args.time_unit))
-    # Gold counts every row that it is given, so the day's resends are removed first.
-    bars, news = (distinct_records(arrived, feed, args.time_unit) for feed in (STOCKS, NEWS))
-    upserts.IncrementalGold(lake).apply(args.day.isoformat(), bars, news)
+    """Merge what is new in bronze, late rows and all, into corrected bars and restated gold."""
+    upserts.restate(lake, lake.bronze().read_stream(), args.time_unit)
 
 
 def bar_history(lake: Lakehouse, args: Namespace) -> None:
-    """Merge a finished day of stock responses into the one-minute bar history."""
-    responses = _on_day(_responses(lake, args).read(), "fetched_at", args.day)
-    upserts.BarHistory(lake).apply(args.day.isoformat(), minute_bars(responses))
+    """Merge the newly landed stock responses into the one-minute bar history."""
+    upserts.extend_bar_history(lake, _responses(lake, args).read_stream())
 
 
 def query(lake: Lakehouse, args: Namespace) -> None:
@@ -157,7 +165,7 @@ def describe_queries() -> str:
     )
 
 
-_BROKER = ["--messages", "--kafka"]
+_BROKER = ["--messages", "--kafka", "--kafka-options"]
 _FEEDS = ["--responses", "--lexicon", "--topics"]
 _WINDOWS = ["--window", "--lateness"]
 
@@ -177,16 +185,20 @@ COMMANDS = {
     quarantine: ["--time-unit", "--every"],
     repair: ["--every"],
     compact: ["--cutoff", "--file-bytes"],
+    tune_sentiment: ["--cutoff"],
+    retract: ["--outlets", "--window"],
+    migrate: ["--to-root", "--to-format"],
     monitor: ["monitor", "--set", "--every"],
-    restate: ["--day", "--time-unit"],
-    bar_history: ["--responses", "--day"],
+    restate: ["--time-unit"],
+    bar_history: ["--responses"],
     query: ["query", "--data", "--set"],
 }
 
 
 def _broker(lake: Lakehouse, args: Namespace) -> Broker:
     if args.kafka:
-        return KafkaBroker(lake.spark, args.kafka)
+        options = dict(option.split("=", 1) for option in args.kafka_options)
+        return KafkaBroker(lake.spark, args.kafka, options)
     return FolderBroker.at(lake.spark, args.messages) if args.messages else lake.topics()
 
 
@@ -196,10 +208,11 @@ def _responses(lake: Lakehouse, args: Namespace) -> Table:
 
 def _feed_jobs(lake: Lakehouse, args: Namespace, broker: Broker) -> list[StreamJob]:
     if args.lexicon:
-        lexicon = Table(lake.spark, args.lexicon, schemas.LEXICON).read()
+        lexicon, modifiers = Table(lake.spark, args.lexicon, schemas.LEXICON).read(), Modifiers()
     else:
-        lexicon = english_lexicon(lake.spark)
-    return feeds.feed_jobs(lake, _responses(lake, args).read_stream(), broker, lexicon, args.topics)
+        lexicon, modifiers = load_lexicon(lake), ENGLISH_MODIFIERS
+    responses = _responses(lake, args).read_stream()
+    return feeds.feed_jobs(lake, responses, broker, lexicon, args.topics, modifiers)
 
 
 def _warehouse(lake: Lakehouse, args: Namespace) -> Warehouse:
@@ -209,11 +222,6 @@ def _warehouse(lake: Lakehouse, args: Namespace) -> Warehouse:
     return warehouse
 
 
-def _on_day(rows: DataFrame, column: str, day: date) -> DataFrame:
-    start = datetime.combine(day, time.min, UTC)
-    return rows.where((F.col(column) >= instant(start)) & (F.col(column) < instant(start + DAY)))
-
-
 def _report(outcomes: DataFrame, bad_status: str) -> int:
     outcomes.show(truncate=False)
     return 0 if outcomes.where(F.col("status") == bad_status).isEmpty() else 1

@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from typing import get_args
 
 from tapehouse.feeds import LATENESS, TOPICS, WINDOW
@@ -23,12 +23,13 @@ OPTIONS = {
     "monitor": dict(choices=list(MONITORS)),
     "query": dict(choices=sorted(all_queries()), metavar="QUERY", help="see the job 'queries'"),
     "--root": dict(required=True, help="storage root of the lakehouse"),
-    "--format": dict(choices=["parquet", "orc"], default="parquet", help="format of its tables"),
+    "--format": dict(default="parquet", help="format of its tables: any that the session knows"),
     "--every": dict(type=seconds, help="keep running, and poll at this many seconds"),
     "--responses": dict(required=True, help="Parquet file or folder of landed responses"),
-    "--lexicon": dict(help="Parquet lexicon to score with (default: a small English one)"),
+    "--lexicon": dict(help="Parquet lexicon to score with (default: the general analyser)"),
     "--messages": dict(help="folder that holds the topics (default: topics/ under the root)"),
     "--kafka": dict(help="Kafka bootstrap servers, in place of a folder"),
+    "--kafka-options": dict(nargs="+", default=[], metavar="NAME=VALUE", help="for the connector"),
     "--topics": dict(nargs="+", default=TOPICS, help="topics to handle (default: all three)"),
     "--starting": dict(choices=get_args(Starting), default="earliest", help="for a first start"),
     "--window": dict(type=seconds, default=WINDOW, help="window size in seconds"),
@@ -39,9 +40,11 @@ OPTIONS = {
     "--now": dict(type=datetime.fromisoformat, help="the clock (default: the current time)"),
     "--warn-after": dict(type=seconds, default=FreshnessLimits.warn, help="age in seconds"),
     "--error-after": dict(type=seconds, default=FreshnessLimits.error, help="age in seconds"),
-    "--cutoff": dict(type=datetime.fromisoformat, required=True, help="earliest send time to keep"),
+    "--cutoff": dict(type=datetime.fromisoformat, required=True, help="an ISO-8601 time"),
     "--file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="target file size"),
-    "--day": dict(type=date.fromisoformat, required=True, help="UTC day to merge"),
+    "--outlets": dict(nargs="+", required=True, help="exact names of the outlets"),
+    "--to-root": dict(required=True, help="storage root of the new lakehouse"),
+    "--to-format": dict(required=True, help="format of its tables"),
     "--data": dict(help="folder of Parquet tables to read (default: the lakehouse itself)"),
     "--set": dict(
         nargs="+",

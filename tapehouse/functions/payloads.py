@@ -1,5 +1,7 @@
 """Strict reading and writing of JSON payloads. No input makes these expressions fail."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARKER = "s"
+_FRAME_END = f"end_{secrets.token_hex(16)}"
 
 
 def utf8_text(payload: ColumnOrName) -> Column:
@@ -27,11 +30,16 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
     A field of the wrong type is null while its neighbours survive. On its own, ``from_json``
     ignores whatever follows the value and answers broken text with a struct of nulls. Inside a
-    frame whose last field must be reached, both cases can be told from a valid payload.
+    frame whose last field must be reached, both cases can be told from a valid payload. No payload
+    can foresee that field's name, and one that adds any other field to the frame is refused.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(framed, f"value {schema}, complete boolean", _STRICT)
-    return let(parsed, lambda frame: F.when(frame["complete"], frame["value"]))
+
+    def unframed(framed: Column) -> Column:
+        frame = F.from_json(framed, f"value {schema}, {_FRAME_END} boolean", _STRICT)
+        value = let(frame, lambda fields: F.when(fields[_FRAME_END], fields["value"]))
+        return F.when(F.array_size(F.json_object_keys(framed)) == 2, value)
+
+    return let(F.concat(F.lit('{"value":'), text, F.lit(f',"{_FRAME_END}":true}}')), unframed)
 
 
 def parse_elements(elements: Column, schema: str) -> Column:

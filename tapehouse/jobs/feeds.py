@@ -1,6 +1,7 @@
 """The feed jobs: from landed responses to keyed messages on the topics."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,48 +9,55 @@ from pyspark.sql import functions as F
 
 from tapehouse import schemas
 from tapehouse.feeds import FX, NEWS, STOCKS, TOPICS, Feed
+from tapehouse.functions.times import instant
+from tapehouse.models import lexicon as analyser
 from tapehouse.operators import responses as bodies
 from tapehouse.operators.messages import to_messages
-from tapehouse.operators.sentiment import score_sentiment
+from tapehouse.operators.sentiment import Modifiers, score_sentiment
+from tapehouse.sources.keyed import MergeTable, by_day, by_hash
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import AppendTable
 from tapehouse.sources.topics import Broker
 from tapehouse.sources.workspace import cached
 from tapehouse.streaming.runner import StreamJob, batch_job
 
-# What a feed job remembers of each thing that it has published.
-_RESPONSE_LEDGER = "response_id bigint"
-_ARTICLE_LEDGER = "id string"
-
 
 def stock_feed(lake: Lakehouse, responses: DataFrame, broker: Broker) -> StreamJob:
     """Publish the newest bar of each stock response."""
 
-    def records(inspected: DataFrame) -> DataFrame:
+    def records(inspected: DataFrame, delivery: str) -> DataFrame:
         return bodies.normalize_stock_bars(inspected).distinct()
 
-    return _feed_job(lake, STOCKS, responses, broker, records, _RESPONSE_LEDGER)
+    return _feed_job(lake, STOCKS, responses, broker, records)
 
 
 def fx_feed(lake: Lakehouse, responses: DataFrame, broker: Broker) -> StreamJob:
     """Publish each quote of each currency response."""
 
-    def records(inspected: DataFrame) -> DataFrame:
+    def records(inspected: DataFrame, delivery: str) -> DataFrame:
         return bodies.normalize_fx_rates(inspected).distinct()
 
-    return _feed_job(lake, FX, responses, broker, records, _RESPONSE_LEDGER)
+    return _feed_job(lake, FX, responses, broker, records)
 
 
 def news_feed(
-    lake: Lakehouse, responses: DataFrame, broker: Broker, lexicon: DataFrame
+    lake: Lakehouse,
+    responses: DataFrame,
+    broker: Broker,
+    lexicon: DataFrame,
+    modifiers: Modifiers = Modifiers(),
 ) -> StreamJob:
-    """Publish each article once, as it first appeared, with its sentiment."""
+    """Publish each article once, as it first appeared, with its sentiment.
+
+    Only new articles are scored, one micro-batch at a time, so the lexicon may have any size.
+    """
+    ledger = lake.merge_table(f"feeds/{NEWS.topic}/articles", "id string", ["id"], by_hash("id"))
 
-    def records(inspected: DataFrame) -> DataFrame:
-        articles = bodies.first_seen_articles(bodies.normalize_news(inspected))
-        return score_sentiment(articles, lexicon).drop("matched_words")
+    def records(inspected: DataFrame, delivery: str) -> DataFrame:
+        new = bodies.first_seen_articles(ledger.claim(delivery, bodies.normalize_news(inspected)))
+        return score_sentiment(new, lexicon, modifiers).drop("matched_words")
 
-    return _feed_job(lake, NEWS, responses, broker, records, _ARTICLE_LEDGER)
+    return _feed_job(lake, NEWS, responses, broker, records)
 
 
 def feed_jobs(
@@ -58,21 +66,39 @@ def feed_jobs(
     broker: Broker,
     lexicon: DataFrame,
     topics: Sequence[str] = TOPICS,
+    modifiers: Modifiers = Modifiers(),
 ) -> list[StreamJob]:
     """The jobs of the given topics, over one stream of landed responses."""
     builders = {
         STOCKS.topic: stock_feed,
-        NEWS.topic: partial(news_feed, lexicon=lexicon),
+        NEWS.topic: partial(news_feed, lexicon=lexicon, modifiers=modifiers),
         FX.topic: fx_feed,
     }
     return [builders[topic](lake, responses, broker) for topic in topics]
 
 
+def tune_analyser(lake: Lakehouse, news: DataFrame, cutoff: datetime) -> DataFrame:
+    """Tune the general lexicon on the news before ``cutoff``, and store it for the news feed.
+
+    Returns its errors on the news from the cutoff on, which are stored as well.
+    """
+    is_past = F.col("event_time") < instant(cutoff)
+    analyser.tuned_lexicons(lake).replace(analyser.tune_lexicon(news.where(is_past)))
+    unseen = analyser.score_beside_feed(news.where(~is_past), analyser.load_lexicon(lake))
+    return lake.publish("audits/sentiment_errors", analyser.scoring_errors(unseen)).read()
+
+
 def rejected_responses(lake: Lakehouse, feed: Feed) -> AppendTable:
     """The responses that a feed job set aside, with their raw body and the reason."""
     return lake.append_table(f"feeds/{feed.topic}/rejected", schemas.REJECTED_RESPONSES)
 
 
+def response_ledger(lake: Lakehouse, feed: Feed) -> MergeTable:
+    """The responses that a feed job has taken. Copies share their poll time, and so their day."""
+    schema, key = "response_id bigint, fetched_at timestamp", ["response_id", "fetched_at"]
+    return lake.merge_table(f"feeds/{feed.topic}/published", schema, key, by_day("fetched_at"))
+
+
 def sort_responses(lake: Lakehouse, responses: DataFrame) -> DataFrame:
     """Store each response once, in the folder ``outcome=accepted`` or ``outcome=rejected``."""
     outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
@@ -85,26 +111,21 @@ def _feed_job(
     feed: Feed,
     responses: DataFrame,
     broker: Broker,
-    records: Callable[[DataFrame], DataFrame],
-    ledger_schema: str,
+    records: Callable[[DataFrame, str], DataFrame],
 ) -> StreamJob:
     """Stream a feed's responses to its topic and to its table of rejects.
 
-    Repeats can come days later, so a ledger keeps the key of all that was published. It is written
-    last: a batch that is interrupted before then finds the same records again.
+    Repeats can come days later, so each batch first claims its new responses in a ledger. A batch
+    that is interrupted finds the same claims again.
     """
-    rejected = rejected_responses(lake, feed)
-    ledger = lake.append_table(f"feeds/{feed.topic}/published", ledger_schema)
-    [key] = ledger.columns
+    rejected, ledger = rejected_responses(lake, feed), response_ledger(lake, feed)
     is_rejected = F.col("reject_reason").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rejects = batch.where(is_rejected).select(rejected.columns).distinct()
-            rejected.append(rejected.unseen(rejects, "response_id"), batch_id)
-            with cached(ledger.unseen(records(batch), key)) as new:
-                broker.publish(feed.topic, to_messages(new, feed), batch_id)
-                ledger.append(new.select(key).distinct(), batch_id)
+            new = ledger.claim(str(batch_id), batch)
+            rejected.append(new.where(is_rejected).select(rejected.columns).distinct(), batch_id)
+            broker.publish(feed.topic, to_messages(records(new, str(batch_id)), feed), batch_id)
 
     inspected = bodies.inspect_responses(responses, feed)
     # Only rejects need their raw body from here on.

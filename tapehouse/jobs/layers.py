@@ -1,6 +1,6 @@
 """The three layers: raw messages (bronze), clean records (silver) and window averages (gold)."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
 
@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import FEEDS, LATENESS, NEWS, STOCKS, TOPICS, WINDOW, Feed
-from tapehouse.functions.times import TimeUnit, utc_day
-from tapehouse.operators.messages import LOG_ORDER, decode, distinct_records, stamp_time
+from tapehouse.functions.times import TimeUnit, shift, utc_day
+from tapehouse.operators.messages import (
+    LOG_ORDER,
+    decode,
+    distinct_records,
+    route_topic,
+    stamp_time,
+)
 from tapehouse.operators.picking import union_all
 from tapehouse.operators.windows import price_sentiment_windows
 from tapehouse.sources import files
@@ -24,6 +30,11 @@ from tapehouse.streaming.windows import gold_rows, price_and_news_windows
 CloseBy = Literal["slower", "faster"]
 WATERMARK_POLICIES = {"slower": "min", "faster": "max"}
 
+# From this size on, a first backlog is not worth putting through the state store.
+LONG_HISTORY_BYTES = 256 * 1024 * 1024
+HISTORY_BATCH = -1
+RECENT_MESSAGES = 100
+
 
 def bronze_job(
     lake: Lakehouse, broker: Broker, topics: Sequence[str] = TOPICS, starting: Starting = "earliest"
@@ -49,25 +60,67 @@ def silver_job(
     lateness: timedelta = LATENESS,
     unit: TimeUnit = "s",
 ) -> StreamJob:
-    """Parse one feed's messages, and keep the earliest per entity and event time."""
+    """Parse one feed's messages, and keep the earliest per entity and event time.
+
+    What ``load_history`` has stored is left out before it reaches the state.
+    """
     table = lake.silver(feed)
     records = decode(bronze, feed, unit).select(*feed.silver_columns, *LOG_ORDER)
+    if (loaded := _end_of_history(lake, feed)) is not None:
+        records = records.where(F.coalesce(F.col("epoch_ms") > loaded, F.lit(True)))
     distinct = distinct_events(records, feed.entity, LOG_ORDER, lateness)
     return batch_job(lake, distinct, table, table.append, mode="update")
 
 
+def load_history(
+    lake: Lakehouse,
+    feed: Feed,
+    bronze: DataFrame,
+    lateness: timedelta = LATENESS,
+    unit: TimeUnit = "s",
+) -> None:
+    """Before silver's first start, fill it in one stateless batch up to the lateness limit.
+
+    The stream then starts with only the keys that it must remember, and the table ends up as if it
+    had taken everything. The limit is reckoned from the last messages sent, which can only set it
+    too early, and that merely leaves more to the stream. Once either has begun, this does nothing.
+    """
+    table = lake.silver(feed)
+    if files.exists(lake.spark, lake.checkpoint(table)) or table.batches():
+        return
+    recent = route_topic(bronze, feed).orderBy(F.desc("msg_timestamp")).limit(RECENT_MESSAGES)
+    horizon = F.unix_millis(shift(F.max("event_time"), -lateness))
+    if (limit := decode(recent, feed, unit).agg(horizon).first()[0]) is not None:
+        is_settled = F.col("event_time") <= F.timestamp_millis(F.lit(limit))
+        table.append(distinct_records(bronze, feed, unit).where(is_settled), HISTORY_BATCH)
+
+
 def silver_jobs(
-    lake: Lakehouse, bronze: DataFrame, lateness: timedelta = LATENESS, unit: TimeUnit = "s"
+    lake: Lakehouse,
+    bronze: Table,
+    lateness: timedelta = LATENESS,
+    unit: TimeUnit = "s",
+    feeds: Sequence[Feed] = FEEDS,
+    long_history: int = LONG_HISTORY_BYTES,
 ) -> list[StreamJob]:
-    """One job per feed, each with its own progress and watermark."""
-    return [silver_job(lake, feed, bronze, lateness, unit) for feed in FEEDS]
+    """One job per feed, each with its own progress and watermark.
 
+    A bronze table of ``long_history`` bytes or more first goes through ``load_history``. Messages
+    that carry no time of arrival are stamped as they are read.
+    """
 
-def rebuild_silver(lake: Lakehouse, feed: Feed, bronze: DataFrame, unit: TimeUnit = "s") -> Table:
-    """Replace the batch edition of a silver table, which includes late records.
+    def stamped(messages: DataFrame) -> DataFrame:
+        return messages if "ingested_at" in messages.columns else stamp_time(messages)
 
-    It keeps no state, so it also suits histories too large to stream as one backlog.
-    """
+    if files.total_bytes(lake.spark, bronze.path) >= long_history:
+        for feed in feeds:
+            load_history(lake, feed, stamped(bronze.read()), lateness, unit)
+    stream = stamped(bronze.read_stream())
+    return [silver_job(lake, feed, stream, lateness, unit) for feed in feeds]
+
+
+def rebuild_silver(lake: Lakehouse, feed: Feed, bronze: DataFrame, unit: TimeUnit = "s") -> Table:
+    """Replace the batch edition of a silver table, which includes late records."""
     return lake.publish(f"silver/{feed.table}_rebuilt", distinct_records(bronze, feed, unit))
 
 
@@ -108,17 +161,15 @@ def rebuild_gold(
 
 def layer_stages(
     lake: Lakehouse, broker: Broker, size: timedelta = WINDOW, lateness: timedelta = LATENESS
-) -> list[list[StreamJob]]:
-    """Bronze, silver and gold, each reading what the stage before has stored."""
+) -> Iterator[list[StreamJob]]:
+    """Bronze, silver and gold. Each is planned when its turn comes, on what is stored by then."""
+    yield [bronze_job(lake, broker)]
+    yield silver_jobs(lake, lake.bronze(), lateness)
     bars, news = (lake.silver(feed).read_stream() for feed in (STOCKS, NEWS))
-    return [
-        [bronze_job(lake, broker)],
-        silver_jobs(lake, lake.bronze().read_stream(), lateness),
-        [gold_job(lake, bars, news, size, lateness)],
-    ]
+    yield [gold_job(lake, bars, news, size, lateness)]
 
 
-def run_stages(stages: Sequence[Sequence[StreamJob]], every: timedelta | None = None) -> None:
+def run_stages(stages: Iterable[Sequence[StreamJob]], every: timedelta | None = None) -> None:
     """Carry a backlog through the stages in order, or with ``every``, keep them all running."""
     if every is None:
         for stage in stages:
@@ -140,3 +191,15 @@ def silver_summary(tables: Mapping[Feed, Table]) -> DataFrame:
         )
         for feed, table in tables.items()
     )
+
+
+def _end_of_history(lake: Lakehouse, feed: Feed) -> int | None:
+    """The newest ``epoch_ms`` that was loaded in batch. It is noted before the stream adds to it."""
+    table, prefix = lake.silver(feed), "history-until="
+    if not files.exists(lake.spark, table.batch_path(HISTORY_BATCH)):
+        return None
+    checkpoint = lake.checkpoint(table)
+    if not files.children(lake.spark, checkpoint, prefix):
+        newest = table.read().agg(F.coalesce(F.max("epoch_ms"), F.lit(-1))).first()[0]
+        files.make_folder(lake.spark, f"{checkpoint}/{prefix}{newest}")
+    return int(files.children(lake.spark, checkpoint, prefix)[0].removeprefix(prefix))

@@ -11,11 +11,11 @@ from tapehouse.operators.log_audits import total_bytes, unusable_messages
 from tapehouse.operators.repairs import repair_messages
 from tapehouse.session import scoped_settings
 from tapehouse.sources.lakehouse import Lakehouse
+from tapehouse.sources.message_log import COMPACTED_LAYOUT, COVERED_FILES, MessageLog
 from tapehouse.sources.tables import Table
 from tapehouse.streaming.runner import StreamJob, file_job
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-COMPACTED_LAYOUT = ("topic", "send_day")
 
 
 def quarantined_messages(lake: Lakehouse) -> Table:
@@ -40,18 +40,16 @@ def repair_job(lake: Lakehouse) -> StreamJob:
     return file_job(lake, repaired, repaired_messages(lake))
 
 
-def compact(
-    lake: Lakehouse, messages: DataFrame, cutoff: datetime, file_bytes: int = TARGET_FILE_BYTES
-) -> Table:
+def compact(log: MessageLog, cutoff: datetime, file_bytes: int = TARGET_FILE_BYTES) -> Table:
     """Rewrite the messages sent since ``cutoff`` into large files, by topic and day.
 
     Adaptive execution sizes the tasks to about ``file_bytes`` of compressed rows, splitting busy
-    days and merging quiet ones. The new table takes over only after its rows were counted, and the
-    source is left as it is.
+    days and merging quiet ones. Once its rows were counted, the new table takes over: the log is
+    then read from it and from the files appended later, also while this job ran.
     """
-    kept = messages.where(F.col("msg_timestamp") >= instant(cutoff))
+    appended = log.appended_files()
+    kept = log.read_up_to(appended).where(F.col("msg_timestamp") >= instant(cutoff))
     laid_out = kept.withColumn("send_day", utc_day("msg_timestamp"))
-    table = lake.snapshot_table("bronze_compacted", laid_out.schema, COMPACTED_LAYOUT)
 
     def verify(written: DataFrame) -> None:
         expected, found = kept.count(), written.count()
@@ -63,8 +61,9 @@ def compact(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
-    with scoped_settings(lake.spark, sizing):
-        return table.replace(laid_out.hint("rebalance", *COMPACTED_LAYOUT), verify=verify)
+    balanced, notes = laid_out.hint("rebalance", *COMPACTED_LAYOUT), "\n".join(appended)
+    with scoped_settings(log.spark, sizing):
+        return log.compacted.replace(balanced, verify=verify, notes={COVERED_FILES: notes})
 
 
 def compaction_report(compacted: Table) -> DataFrame:

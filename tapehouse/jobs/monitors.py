@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tapehouse.feeds import FX, LATENESS, NEWS, STOCKS, WINDOW
 from tapehouse.functions.times import DAY
+from tapehouse.models.lexicon import load_lexicon, score_beside_feed
 from tapehouse.operators.currencies import usable_quotes
 from tapehouse.operators.picking import last_rows, require_keys
 from tapehouse.operators.windows import PRICE_AVERAGES, RATE_AVERAGES, means
+from tapehouse.sources.keyed import by_day
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.streaming import dedup, windows
-from tapehouse.streaming.carried import carried_job, state_table
+from tapehouse.sources.tables import discard
+from tapehouse.streaming import dedup, reactions, windows
+from tapehouse.streaming.carried import carried_job
 from tapehouse.streaming.lateness import watermarked
 from tapehouse.streaming.price_jumps import PriceJumps
-from tapehouse.streaming.reactions import Reactions, sightings_and_bars
 from tapehouse.streaming.runner import StreamJob, append_job, batch_job, update_job
 
-_REACTIONS = "live/news_reactions"
-
 
 def on_time_bars(lake: Lakehouse, bars: DataFrame, lateness: timedelta = LATENESS) -> StreamJob:
     """The first arrival of each poll, unless it misses the lateness limit."""
@@ -48,6 +48,18 @@ def resurfacing_articles(lake: Lakehouse, news: DataFrame, horizon: timedelta =
     return update_job(lake, first.drop("ingested_at"), "live/resurfacing_articles")
 
 
+def rescored_news(lake: Lakehouse, news: DataFrame) -> StreamJob:
+    """Every article with the scores of the lakehouse's general analyser beside the feed's."""
+    general = "general_polarity double, general_subjectivity double"
+    table = lake.append_table("live/rescored_news", f"{NEWS.silver_schema}, {general}")
+    lexicon = load_lexicon(lake)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        table.append(score_beside_feed(batch, lexicon), batch_id)
+
+    return batch_job(lake, news, table, score)
+
+
 def stock_windows(
     lake: Lakehouse, bars: DataFrame, size: timedelta = WINDOW, lateness: timedelta = LATENESS
 ) -> StreamJob:
@@ -116,18 +128,25 @@ def news_reactions(
     lake: Lakehouse,
     news: DataFrame,
     bars: DataFrame,
-    reach: timedelta = Reactions.reach,
+    reach: timedelta = reactions.REACH,
     lateness: timedelta = LATENESS,
 ) -> StreamJob:
-    """Per article and named ticker, a summary of the polls within ``reach`` after it."""
-    return carried_job(lake, sightings_and_bars(news, bars), _REACTIONS, Reactions(reach, lateness))
+    """Per article and named ticker, a summary of the polls within ``reach`` after it.
+
+    Each batch's matches are added to the stored summaries, so the newest articles are in the table
+    too, with the polls that they have so far.
+    """
+    matches = reactions.matched_bars(news, bars, reach, lateness)
+    table = lake.merge_table(
+        "live/news_reactions", matches.schema, reactions.SIGHTING, by_day("news_time")
+    )
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in table.applied():
+            discard(batch)
+        table.merge(str(batch_id), reactions.combine_summaries(batch), reactions.combine_summaries)
 
-def read_news_reactions(lake: Lakehouse, reach: timedelta = Reactions.reach) -> DataFrame:
-    """The final summaries, and those so far of the newest articles, which can still gain polls."""
-    step = Reactions(reach)
-    final = lake.append_table(_REACTIONS, step.output_schema).read()
-    return final.unionByName(step.summarize(state_table(lake, _REACTIONS, step).read()))
+    return batch_job(lake, matches, table, add)
 
 
 # Each monitor's job, and the silver tables that it follows.
@@ -135,6 +154,7 @@ MONITORS = {
     "on-time-bars": (on_time_bars, [STOCKS]),
     "new-articles": (new_articles, [NEWS]),
     "resurfacing-articles": (resurfacing_articles, [NEWS]),
+    "rescored-news": (rescored_news, [NEWS]),
     "stock-windows": (stock_windows, [STOCKS]),
     "fx-windows": (fx_windows, [FX]),
     "sliding-sentiment": (sliding_sentiment, [NEWS]),

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse import schemas
-from tapehouse.feeds import STOCKS, WINDOW
+from tapehouse.feeds import NEWS, STOCKS, WINDOW, Feed
+from tapehouse.functions.times import TimeUnit
+from tapehouse.operators.messages import LOG_ORDER, decode
 from tapehouse.operators.picking import first_rows, require_keys, union_all
 from tapehouse.operators.prices import CORRECTION_ORDER, POLL
+from tapehouse.operators.responses import minute_bars
 from tapehouse.operators.windows import (
     BOUNDS,
     PRICE_AVERAGES,
@@ -22,7 +25,9 @@ from tapehouse.operators.windows import (
     totals,
     tumbling_windows,
 )
+from tapehouse.sources.keyed import by_day
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
+from tapehouse.streaming.replay import DailyDeliveries, replay
 
 _NUMBERS = ", ".join(f"{name} double" for name in STOCKS.numbers)
 
@@ -35,7 +40,7 @@ class CorrectedBars:
             f"ticker string, event_time timestamp, {_NUMBERS}, ingested_at timestamp, "
             "first_ingested_at timestamp"
         )
-        self.table = lake.merge_table("silver/stocks_corrected", schema, "event_time")
+        self.table = lake.merge_table("silver/stocks_corrected", schema, POLL, by_day("event_time"))
 
     def apply(self, delivery: str, bars: DataFrame) -> None:
         """Insert the delivery's new polls and correct the known ones."""
@@ -57,8 +62,7 @@ class CorrectedBars:
 class BarHistory:
     """One row per ticker and minute of trading, from the latest poll that reported that minute.
 
-    Copies of a response share their poll time. Deliveries must be cut by that time, so that all
-    copies come together and the response is counted once.
+    A ledger notes the responses that were counted, so a copy changes nothing whenever it lands.
     """
 
     _KEY = ("ticker", "bar_time")
@@ -68,11 +72,18 @@ class BarHistory:
             f"ticker string, bar_time timestamp, {_NUMBERS}, last_fetched_at timestamp, "
             "poll_count bigint, response_id bigint"
         )
-        self.table = lake.merge_table("silver/bar_history", schema, "bar_time")
+        self.table = lake.merge_table("silver/bar_history", schema, self._KEY, by_day("bar_time"))
+        self.counted = lake.merge_table(
+            "silver/bar_history_responses",
+            "response_id bigint, fetched_at timestamp",
+            ["response_id", "fetched_at"],
+            by_day("fetched_at"),
+        )
 
     def apply(self, delivery: str, reported: DataFrame) -> None:
         """Merge the ``minute_bars`` of a delivery's responses."""
-        reports = first_rows(reported, [*self._KEY, "response_id"], ["position"])
+        new = self.counted.claim(delivery, reported)
+        reports = first_rows(new, [*self._KEY, "response_id"], ["position"])
         changes = reports.withColumns(
             {"last_fetched_at": F.col("fetched_at"), "poll_count": F.lit(1)}
         )
@@ -90,7 +101,7 @@ class BarHistory:
 
 
 class IncrementalGold:
-    """Gold that equals a full rebuild, though each delivery restates only the days it touches.
+    """Gold that equals a full rebuild, though each delivery restates only the rows it touches.
 
     Averages cannot be updated, so a second table keeps the sums and counts behind them. It also
     holds the news of windows whose first bar is still to come.
@@ -106,13 +117,14 @@ class IncrementalGold:
             "is_news boolean, ticker string, window_start timestamp, window_end timestamp, "
             f"row_count bigint, {', '.join(sums)}"
         )
-        self.totals = lake.merge_table("gold/window_totals", schema, "window_start")
+        day, restated = by_day("window_start"), f"{schemas.GOLD}, bar_count bigint"
+        self.totals = lake.merge_table("gold/window_totals", schema, self._KEY, day)
         self.table = lake.merge_table(
-            f"gold/{GOLD_TABLE}_restated", f"{schemas.GOLD}, bar_count bigint", "window_start"
+            f"gold/{GOLD_TABLE}_restated", restated, ["ticker", "window_start"], day
         )
 
     def apply(self, delivery: str, bars: DataFrame, news: DataFrame) -> None:
-        """Add the delivery to the totals, then derive gold anew for the days that it touched."""
+        """Add the delivery to the totals. A bar restates its row, and an article its window."""
         if delivery in self.table.applied():
             return
         records = union_all(
@@ -121,16 +133,56 @@ class IncrementalGold:
         sums = totals(self._AVERAGES)
         changes = tumbling_windows(records, ["is_news", "ticker"], sums, self.size)
         self.totals.merge(delivery, changes, lambda rows: add_totals(rows, self._KEY))
-        self.table.restate(delivery, self._gold(self.totals.read(self.totals.days_in(delivery))))
+        self.table.upsert(delivery, self._restated(self.totals.written_by(delivery)))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    @staticmethod
-    def _gold(sums: DataFrame) -> DataFrame:
-        bar_count = F.col("row_count").alias("bar_count")
-        prices = sums.where(~F.col("is_news")).select(
-            "ticker", *BOUNDS, bar_count, *means_of_totals(PRICE_AVERAGES)
+    def _restated(self, changed: DataFrame) -> DataFrame:
+        is_news, sums = F.col("is_news"), self.totals.read(self.totals.parts_of(changed))
+        with_new_mood = changed.where(is_news).select("window_start")
+        touched = (
+            sums.where(~is_news)
+            .join(with_new_mood, "window_start", "left_semi")
+            .unionByName(changed.where(~is_news).join(with_new_mood, "window_start", "left_anti"))
         )
-        sentiment = sums.where("is_news").select(*BOUNDS, *means_of_totals(SENTIMENT_AVERAGES))
+        bar_count = F.col("row_count").alias("bar_count")
+        prices = touched.select("ticker", *BOUNDS, bar_count, *means_of_totals(PRICE_AVERAGES))
+        sentiment = sums.where(is_news).select(*BOUNDS, *means_of_totals(SENTIMENT_AVERAGES))
         return attach_sentiment(prices, sentiment)
+
+
+def extend_bar_history(lake: Lakehouse, responses: DataFrame) -> None:
+    """Merge whatever the stream of landed responses has brought since the last run."""
+    reported = DailyDeliveries(lake, "minute_bars", minute_bars(responses), "fetched_at")
+    history = BarHistory(lake)
+    for delivery in replay(reported):
+        history.apply(delivery, reported.read(delivery))
+
+
+def restate(lake: Lakehouse, bronze: DataFrame, unit: TimeUnit = "s") -> None:
+    """Merge what the stream of bronze has brought, late rows and all, into corrected bars and gold.
+
+    It can run at any time of day. Gold counts every row that it is given, so resends are removed
+    first, also those of a record that an earlier delivery brought.
+    """
+
+    def deliveries(feed: Feed) -> DailyDeliveries:
+        columns = (*feed.entity, *feed.numbers, "event_time", "ingested_at", *LOG_ORDER)
+        return DailyDeliveries(lake, feed.table, decode(bronze, feed, unit).select(*columns))
+
+    def first_copies(feed: Feed, delivery: str, records: DataFrame) -> DataFrame:
+        key = [*feed.entity, "event_time"]
+        name, schema = f"gold/counted_{feed.table}", records.select(key).schema
+        ledger = lake.merge_table(name, schema, key, by_day("event_time"))
+        return first_rows(ledger.claim(delivery, records), key, LOG_ORDER)
+
+    bars, news = deliveries(STOCKS), deliveries(NEWS)
+    corrected, gold = CorrectedBars(lake), IncrementalGold(lake)
+    for delivery in replay(bars, news):
+        corrected.apply(delivery, bars.read(delivery))
+        gold.apply(
+            delivery,
+            first_copies(STOCKS, delivery, bars.read(delivery)),
+            first_copies(NEWS, delivery, news.read(delivery)),
+        )

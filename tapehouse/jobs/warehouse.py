@@ -8,6 +8,7 @@ from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Table as CatalogEntry
 
 from tapehouse.feeds import FEEDS, Feed
 from tapehouse.functions.text import sql_name, sql_string
@@ -65,12 +66,34 @@ class Warehouse:
         logger.info("databases in the catalog: %s", ", ".join(list_databases(self.lake.spark)))
         return union_all(summary(entry.name, entry.tableType) for entry in self.database.entries())
 
+    def dictionary(self) -> DataFrame:
+        """Every column of every table as the catalog describes it, and how often it is null."""
+
+        def described(table: CatalogEntry) -> DataFrame:
+            columns = [
+                F.struct(
+                    F.lit(table.name).alias("table_name"),
+                    F.lit(column.name).alias("column_name"),
+                    F.lit(column.dataType).alias("data_type"),
+                    F.lit(table.description).cast("string").alias("table_description"),
+                    F.lit(column.description).cast("string").alias("column_description"),
+                    F.count("*").alias("row_count"),
+                    F.count_if(F.isnull(sql_name(column.name))).alias("null_count"),
+                )
+                for column in self.lake.spark.catalog.listColumns(self.database.qualified(table.name))
+            ]
+            counted = self.database.read(table.name).agg(F.array(*columns).alias("columns"))
+            return counted.select(F.inline("columns"))
+
+        return union_all(map(described, self.database.entries()))
+
     def stage(self, model: StagingModel, by_path: Table | None = None) -> DataFrame:
         """Keep a model as a view over its registered source, or over the files ``by_path``."""
-        if by_path is None:
-            relation = self.database.qualified(model.feed.table)
-        else:
-            relation = sql_name(by_path.format, by_path.path)
+        relation = self.database.qualified(model.feed.table)
+        if by_path is not None:
+            # A bare path in a view would have its schema inferred, which an empty folder defeats.
+            self.staging.repoint(f"{model.name}_files", by_path)
+            relation = self.staging.qualified(f"{model.name}_files")
         return self.staging.materialize_view(model.name, model.sql(relation))
 
     def derive_view(self, name: str, parent: str, column: str, value: str) -> DataFrame:

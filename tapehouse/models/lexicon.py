@@ -4,21 +4,27 @@ The feed's analyser cannot run on the cluster, but its past scores are stored wi
 They reveal further words that it reacts to, and the values that it gives to all of them.
 """
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tapehouse.functions.columns import is_finite, once
+from tapehouse import schemas
+from tapehouse.functions.columns import finite, is_finite
 from tapehouse.functions.text import article_text
 from tapehouse.operators.sentiment import (
-    INLINE_LEXICON_LIMIT,
     NEGATED,
     Modifiers,
-    Opinions,
     lexicon_table,
+    score_sentiment,
+    text_digest,
+    word_usages,
 )
-from tapehouse.sources.workspace import materialize
+from tapehouse.sources.lakehouse import Lakehouse
+from tapehouse.sources.tables import SnapshotTable
+from tapehouse.sources.workspace import cached, materialize
 
 ENGLISH_MODIFIERS = Modifiers(
     intensifiers=("very", "extremely", "highly", "really"), negators=("not", "never", "no")
@@ -50,72 +56,127 @@ MAX_NEUTRAL_SHARE = 0.02
 MIN_EFFECT = 0.2
 MIN_SIGNIFICANCE = 10**0.5
 
+# The bound on the coefficients of a fit. Any further words share one, and none is left out.
+MAX_COEFFICIENTS = 1 << 22
+_NUMBERING_TASKS = 16
+
 _SCORE_RANGES = {"polarity": (-1.0, 1.0), "subjectivity": (0.0, 1.0)}
 
 
 def english_lexicon(spark: SparkSession) -> DataFrame:
     """The untuned lexicon, for a lakehouse that has no scored history yet."""
-    return lexicon_table(spark, _english_opinions())
+    opinions = {
+        word: (polarity, STARTING_SUBJECTIVITY)
+        for polarity, listed in ENGLISH_OPINIONS.items()
+        for word in listed.split()
+    }
+    return lexicon_table(spark, opinions)
+
+
+def tuned_lexicons(lake: Lakehouse) -> SnapshotTable:
+    """The lakehouse's lexicons, with one version for each tuning."""
+    return lake.snapshot_table("models/sentiment_lexicon", schemas.LEXICON)
+
+
+def load_lexicon(lake: Lakehouse) -> DataFrame:
+    """The latest tuned lexicon, or the untuned one if there is none."""
+    stored = tuned_lexicons(lake)
+    return stored.read() if stored.versions() else english_lexicon(lake.spark)
 
 
 def tune_lexicon(news: DataFrame, modifiers: Modifiers = ENGLISH_MODIFIERS) -> DataFrame:
     """The English lexicon, extended and fitted to the stored scores by least squares.
 
-    Without modifiers, an article's score is the mean value of its opinion words, which is linear in
-    those values. Each word also enters as a one-word article with its starting values, so words
-    that the news never uses keep them.
+    An article's score is the mean of its opinion words' values, each times the factor of its
+    modifiers, which is linear in those values. Each word also enters as a one-word article with its
+    starting values, so words that the news never uses keep them. The words stay in a table.
     """
-    spark, known = news.sparkSession, _english_opinions()
-    scored = news.where(is_finite("sentiment_polarity") & is_finite("sentiment_subjectivity"))
-    articles = scored.select(
-        F.col("sentiment_polarity").alias("polarity"),
-        F.col("sentiment_subjectivity").alias("subjectivity"),
-        modifiers.marked_words(article_text()).alias("words"),
+    spark = news.sparkSession
+    scores = {score: F.col(f"sentiment_{score}") for score in _SCORE_RANGES}
+    articles = news.withColumns(scores).where(is_finite("polarity") & is_finite("subjectivity"))
+    starting = (
+        _opinion_words(articles, modifiers)
+        .join(english_lexicon(spark), "word", "full")
+        .fillna({"polarity": 0.0, "subjectivity": STARTING_SUBJECTIVITY})
     )
-    found = _opinion_words(articles, modifiers, limit=INLINE_LEXICON_LIMIT - len(known))
-    starting = dict.fromkeys(found, (0.0, STARTING_SUBJECTIVITY)) | known
-    priors = lexicon_table(spark, starting).withColumns(
-        {"words": F.array("word"), "weight": F.lit(STARTING_WEIGHT)}
+    task = F.pmod(F.hash("word"), F.lit(_NUMBERING_TASKS))
+    rank = F.row_number().over(Window.partitionBy(task).orderBy("word")) - 1
+    starting = materialize(starting.withColumn("slot", (rank * _NUMBERING_TASKS + task) % MAX_COEFFICIENTS))
+    size = starting.agg(F.max("slot")).first()[0] + 1
+    examples = materialize(_examples(articles, starting, modifiers))
+    values = {score: _fit_values(examples, score, size) for score in _SCORE_RANGES}
+    fitted = spark.createDataFrame(pa.table({"slot": range(size), **values}))
+    return starting.select("word", "slot").join(fitted, "slot").drop("slot")
+
+
+def score_beside_feed(news: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``general_polarity`` and ``general_subjectivity``, and keep the feed's own scores."""
+    stored = {f"sentiment_{score}": f"_stored_{score}" for score in _SCORE_RANGES}
+    scored = score_sentiment(news.withColumnsRenamed(stored), lexicon, ENGLISH_MODIFIERS)
+    return scored.select(
+        *[F.col(stored.get(name, name)).alias(name) for name in news.columns],
+        *[F.col(f"sentiment_{score}").alias(f"general_{score}") for score in _SCORE_RANGES],
     )
-    examples = _plain_examples(articles, list(starting), modifiers).unionByName(priors.drop("word"))
-    return lexicon_table(spark, _fit_values(materialize(examples), list(starting)))
 
 
-def _english_opinions() -> Opinions:
-    return {
-        word: (polarity, STARTING_SUBJECTIVITY)
-        for polarity, listed in ENGLISH_OPINIONS.items()
-        for word in listed.split()
-    }
+def scoring_errors(scored: DataFrame) -> DataFrame:
+    """The mean absolute error of each general score against the feed's finite ones."""
+    errors = [
+        F.avg(F.abs(F.col(f"general_{score}") - finite(f"sentiment_{score}"))).alias(f"{score}_error")
+        for score in _SCORE_RANGES
+    ]
+    return scored.agg(F.count("*").alias("article_count"), *errors)
 
 
-def _plain_examples(articles: DataFrame, vocabulary: list[str], modifiers: Modifiers) -> DataFrame:
-    """The articles in which no word is modified, reduced to their opinion words."""
-    is_modified = F.exists(
-        "words", lambda word: word.startswith(NEGATED) | word.isin(*modifiers.intensifiers)
+def _examples(articles: DataFrame, starting: DataFrame, modifiers: Modifiers) -> DataFrame:
+    """Both scores, a ``weight`` and the ``terms``: by slot, the factors of its values in each."""
+    factors = {
+        "subjectivity": F.when(F.col("usage.intensified"), modifiers.intensity).otherwise(1.0)
+    }
+    sign = F.when(F.col("usage.negated"), modifiers.negation).otherwise(1.0)
+    factors["polarity"] = sign * factors["subjectivity"]
+    terms = (
+        word_usages(articles, modifiers)
+        .join(starting.select("word", "slot"), "word")
+        .groupBy("_digest", "slot")
+        .agg(F.count("*").alias("uses"), *[F.sum(factors[s]).alias(s) for s in _SCORE_RANGES])
+        .groupBy("_digest")
+        .agg(
+            F.sum("uses").alias("uses"),
+            F.sort_array(F.collect_list(F.struct("slot", *_SCORE_RANGES))).alias("terms"),
+        )
     )
-    return (
-        articles.withColumn("words", once(F.col("words")))
-        .where(~is_modified)
-        .withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
-        .withColumn("weight", F.lit(1.0))
+    texts = articles.groupBy(text_digest()).agg(
+        F.count("*").cast("double").alias("weight"), *[F.avg(s).alias(s) for s in _SCORE_RANGES]
+    )
+    priors = starting.select(
+        *_SCORE_RANGES,
+        F.lit(STARTING_WEIGHT).alias("weight"),
+        F.lit(1).alias("uses"),
+        F.array(F.struct("slot", *[F.lit(1.0).alias(s) for s in _SCORE_RANGES])).alias("terms"),
     )
+    return texts.join(terms, "_digest").drop("_digest").unionByName(priors)
 
 
-def _fit_values(examples: DataFrame, vocabulary: list[str]) -> Opinions:
-    """Regress both scores on each word's share of an example's words, in one pass each."""
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(examples)
-    shares = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counts)
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    polarities, subjectivities = (
-        regression.setLabelCol(score).fit(shares).coefficients.toArray().clip(*bounds).tolist()
-        for score, bounds in _SCORE_RANGES.items()
+def _fit_values(examples: DataFrame, score: str, size: int) -> list[float]:
+    shares = F.transform(f"terms.{score}", lambda factor: factor / F.col("uses"))
+    features = _sparse_vector(size, F.col("terms.slot"), shares).alias("features")
+    regression = LinearRegression(
+        labelCol=score, weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-9
     )
-    return dict(zip(vocabulary, zip(polarities, subjectivities, strict=True), strict=True))
+    with cached(examples.select(features, score, "weight")) as points:
+        return regression.fit(points).coefficients.toArray().clip(*_SCORE_RANGES[score]).tolist()
+
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
 
-def _opinion_words(articles: DataFrame, modifiers: Modifiers, limit: int) -> list[str]:
-    """The most used words that hardly ever occur in a neutral article and that shift the scores.
+
+def _opinion_words(articles: DataFrame, modifiers: Modifiers) -> DataFrame:
+    """All words that hardly ever occur in a neutral article and that shift the scores.
 
     An article without an opinion word scores exactly 0, which rules most words out. The shift then
     rules out the filler that merely tends to accompany opinions.
@@ -128,8 +189,8 @@ def _opinion_words(articles: DataFrame, modifiers: Modifiers, limit: int) -> lis
         for score, (mean, spread) in zip(_SCORE_RANGES, usual, strict=True)
     ]
     modifying = (*modifiers.intensifiers, *modifiers.negators)
-    candidates = (
-        articles.withColumn("word", F.explode(F.array_distinct("words")))
+    return (
+        articles.withColumn("word", F.explode(F.array_distinct(modifiers.marked_words(article_text()))))
         .where(~F.col("word").startswith(NEGATED) & ~F.col("word").isin(*modifying))
         .groupBy("word")
         .agg(
@@ -139,5 +200,5 @@ def _opinion_words(articles: DataFrame, modifiers: Modifiers, limit: int) -> lis
         )
         .where(F.col("neutral_share") <= MAX_NEUTRAL_SHARE)
         .where(F.col("effect") >= F.greatest(F.lit(MIN_EFFECT), MIN_SIGNIFICANCE / F.sqrt("uses")))
+        .select("word")
     )
-    return [row.word for row in candidates.orderBy(F.desc("uses"), "word").take(limit)]

@@ -1,7 +1,7 @@
 """Themes in the news, found by clustering articles on their distinctive words."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +9,36 @@ from tapehouse.functions.columns import finite
 from tapehouse.functions.text import article_text, words
 from tapehouse.functions.times import utc_day
 from tapehouse.operators.news import first_sightings
+from tapehouse.operators.picking import top_rows
 from tapehouse.sources.workspace import cached, materialize
 
-VOCABULARY_SIZE = 4096
+TERM_SLOTS = 1 << 16
 LABEL_TERMS = 6
 
 
 def assign_themes(news: DataFrame, themes: int = 12, max_share: float = 0.1) -> DataFrame:
-    """Each article's first sighting with its ``theme`` number and the theme's ``top_terms``."""
+    """Each article's first sighting with its ``theme`` number and the theme's ``top_terms``.
+
+    Every telling word counts. Words are hashed for the clustering, and a theme is labelled by those
+    that most of its articles use.
+    """
     text = F.concat_ws(" ", article_text(), "content")
     with_terms = news.withColumn("terms", F.array_distinct(words(text, r"\p{L}{3,}")))
     articles = materialize(first_sightings(with_terms, "sentiment_polarity", "terms"))
-    vocabulary = _vocabulary(articles, max_share)
-    if not vocabulary:
-        return articles.withColumns({"theme": F.lit(0), "top_terms": F.lit("")}).drop("terms")
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(articles)
+    usage = materialize(_telling_terms(articles, max_share))
+    articles = articles.drop("terms")
+    if usage.isEmpty():
+        return articles.withColumns({"theme": F.lit(0), "top_terms": F.lit("")})
+    listed = articles.join(usage.groupBy("id").agg(F.collect_list("term").alias("terms")), "id", "left")
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_SLOTS)
+    counts = hasher.transform(listed.withColumn("terms", F.coalesce("terms", F.array())))
     points = Normalizer(inputCol="counts", outputCol="features").transform(counts)
+    points = materialize(points.drop("terms", "counts"))
     with cached(points.select("features")) as features:
         model = KMeans(predictionCol="theme", k=themes, seed=0, tol=0.01).fit(features)
-    labels = [
-        ",".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:LABEL_TERMS])
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(points).withColumn("top_terms", F.lit(labels)[F.col("theme")])
-    return themed.drop("terms", "counts", "features")
+    themed = materialize(model.transform(points).drop("features"))
+    labels = _labels(usage.join(themed.select("id", "theme"), "id"))
+    return themed.join(labels, "theme", "left").fillna({"top_terms": ""})
 
 
 def theme_sentiment(themed: DataFrame) -> DataFrame:
@@ -43,11 +49,17 @@ def theme_sentiment(themed: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(articles: DataFrame, max_share: float) -> list[str]:
-    """The most frequent words that are neither stop words nor too common to mark a theme."""
-    usage = articles.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = usage.where(
-        F.col("count").between(2, max_share * articles.count())
-        & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+def _telling_terms(articles: DataFrame, max_share: float) -> DataFrame:
+    """Each article's words that recur, and are neither stop words nor too common to mark a theme."""
+    usage = articles.select("id", F.explode("terms").alias("term"))
+    usage = usage.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    counts = usage.groupBy("term").count()
+    telling = counts.where(F.col("count").between(2, max_share * articles.count()))
+    return usage.join(materialize(telling), "term", "left_semi")
+
+
+def _labels(usage: DataFrame) -> DataFrame:
+    counts = usage.groupBy("theme", "term").count()
+    leading = top_rows(counts, ["theme"], [F.desc("count"), "term"], LABEL_TERMS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return materialize(leading.groupBy("theme").agg(F.array_join(in_order, ",").alias("top_terms")))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tapehouse.functions.times import MINUTE, floor_time, shift
 from tapehouse.operators.picking import sortable_row, union_all
 
+BLOCK = 5 * MINUTE
+
 
 def asof_join(
     left: DataFrame,
@@ -23,18 +25,16 @@ def asof_join(
     The match is null if it would be older than ``max_age``. Among right rows of one time, the
     greatest in the order of their columns wins.
 
-    No pairs are formed. The distinct times of both sides are merged in blocks of ``max_age``, each
-    seeded with the last row of the block before, and the answers are joined back by equality. So
-    the work spreads over time even with one key or none.
+    No pairs are formed. The distinct times of both sides are merged in narrow blocks, each seeded
+    with the last row before it, and the answers are joined back by equality. So the work spreads
+    over time even with one key or none, whatever ``max_age`` is.
     """
-    width = max(max_age, MINUTE)
-    block = floor_time(time, width)
-    asked = left.select(*keys, time).distinct().withColumn("_asked", F.lit(True))
-    offered = right.groupBy(*keys, time).agg(F.max(sortable_row(right, keys, [time])).alias(name))
-    seeds = offered.groupBy(*keys, shift(block, width).alias("_block")).agg(
-        F.max(time).alias(time), F.max(name).alias(name)
-    )
-    merged = union_all([union_all([asked, offered]).withColumn("_block", block), seeds])
+    block = floor_time(time, BLOCK).alias("_block")
+    asked = left.select(*keys, time).distinct().select("*", block, F.lit(True).alias("_asked"))
+    latest = F.max(sortable_row(right, keys, [time])).alias(name)
+    offered = right.groupBy(*keys, time).agg(latest).select("*", block)
+    both = union_all([asked, offered])
+    merged = union_all([both, _seeds(both, keys, name, max_age)])
     so_far = Window.partitionBy(*keys, "_block").orderBy(time)
     answers = (
         merged.withColumn(name, F.max(name).over(so_far))
@@ -42,3 +42,21 @@ def asof_join(
         .select(*keys, time, name)
     )
     return left.join(answers, [*keys, time], "left").select(*left.columns, name)
+
+
+def _seeds(rows: DataFrame, keys: Sequence[str], name: str, max_age: timedelta) -> DataFrame:
+    """For each block, the latest row of the blocks before it, found from one row per block.
+
+    These are sorted in spans that are longer than ``max_age``, each together with the span before.
+    """
+    width = (max_age // BLOCK + 1) * BLOCK
+    own_span = floor_time("_block", width)
+    earlier = Window.partitionBy(*keys, "_span").orderBy("_block")
+    return (
+        rows.groupBy(*keys, "_block")
+        .agg(F.max(name).alias(name))
+        .withColumn("_span", F.explode(F.array(own_span, shift(own_span, width))))
+        .withColumn(name, F.max(name).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("_span") == own_span)
+        .drop("_span")
+    )

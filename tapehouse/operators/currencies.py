@@ -18,6 +18,7 @@ from tapehouse.sources.workspace import materialize
 
 REPORTING_CURRENCIES = ("EUR", "GBP", "JPY", "CHF")
 BASIS_POINT = 1e-4
+MAX_SPREADS, MIN_DEVIATION = 5.0, 0.005
 
 
 def usable_quotes(rates: DataFrame) -> DataFrame:
@@ -25,10 +26,13 @@ def usable_quotes(rates: DataFrame) -> DataFrame:
     return require_keys(rates, "base", "target", "event_time").where(is_positive("rate"))
 
 
-def outlying_quotes(rates: DataFrame, max_factor: float = 1.1) -> DataFrame:
-    """The quotes that are more than ``max_factor`` above or below their pair's hourly median.
+def outlying_quotes(
+    rates: DataFrame, max_spreads: float = MAX_SPREADS, min_deviation: float = MIN_DEVIATION
+) -> DataFrame:
+    """The quotes of zero or less, and those far from their pair's hourly median of positive rates.
 
-    The median is taken over positive rates, so a rate of zero or less always stands out.
+    Far means more than ``max_spreads`` times the range between the quartiles of that hour, so the
+    limit is tight for calm pairs. It is never below the share ``min_deviation`` of the median.
     """
     group = ["base", "target", "hour_start"]
     quotes = (
@@ -38,12 +42,14 @@ def outlying_quotes(rates: DataFrame, max_factor: float = 1.1) -> DataFrame:
     )
     counts = materialize(usable_quotes(quotes).groupBy(*group, "rate").count())
     basis_points = F.floor(F.log("rate") / BASIS_POINT)
-    medians = exact_percentiles(counts, group, "rate", {"median_rate": 50}, basis_points)
+    percents = {"low": 25, "median_rate": 50, "high": 75}
+    quartiles = exact_percentiles(counts, group, "rate", percents, basis_points)
+    rate, median = F.col("rate"), F.col("median_rate")
+    limit = F.greatest(max_spreads * (F.col("high") - F.col("low")), min_deviation * median)
     return (
-        quotes.join(materialize(medians), group)
-        .select("base", "target", "event_time", "rate", "median_rate")
-        .withColumn("rate_ratio", F.col("rate") / F.col("median_rate"))
-        .where(~F.col("rate_ratio").between(1 / max_factor, max_factor))
+        quotes.join(materialize(quartiles), group, "left")
+        .where((rate <= 0) | (F.abs(rate - median) > limit))
+        .select("base", "target", "event_time", rate, median, (rate / median).alias("rate_ratio"))
     )
 
 

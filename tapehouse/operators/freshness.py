@@ -12,6 +12,7 @@ from tapehouse.functions.times import HOUR, ceil_time, floor_time, instant, seco
 from tapehouse.operators.picking import require_keys, stack_feeds, union_all
 from tapehouse.operators.sequences import expand_marks, highest, running
 from tapehouse.operators.windows import window_start
+from tapehouse.sources.workspace import materialize
 
 CANDIDATE_DELAY_SECONDS = (30, 120, 600, 3600)
 
@@ -109,7 +110,7 @@ def with_front(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     arrivals = records.groupBy(*keys, "ingested_at").agg(F.max("event_time").alias("newest"))
     block = floor_time("ingested_at", HOUR)
     fronts = running(
-        arrivals, keys, block, ["ingested_at"], inclusive=False, front=highest("newest")
+        materialize(arrivals), keys, block, ["ingested_at"], inclusive=False, front=highest("newest")
     )
     return records.join(fronts.drop("newest"), [*keys, "ingested_at"], "left")
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.feeds import WINDOW
 from tapehouse.functions.statistics import correlation, slope
-from tapehouse.functions.times import HOUR, MINUTE, floor_time, micros, utc_day
+from tapehouse.functions.times import HOUR, MINUTE, floor_time, micros, shift, utc_day
 from tapehouse.operators.picking import first_rows
 from tapehouse.operators.prices import POLL, priced_bars, series, window_returns
 from tapehouse.operators.sequences import highest, product, running, total
@@ -85,7 +86,7 @@ def breadth_index(bars: DataFrame) -> DataFrame:
 
 def market_beta(bars: DataFrame, min_returns: int = 10) -> DataFrame:
     """Each ticker's regression on the equal-weighted return of all tickers."""
-    returns = window_returns(bars)
+    returns = materialize(window_returns(bars).select("ticker", "window_start", "window_return"))
     market = returns.groupBy("window_start").agg(F.avg("window_return").alias("market_return"))
     return (
         returns.join(market, "window_start")
@@ -125,6 +126,31 @@ def sentiment_lead_lag(
     )
 
 
+def sentiment_backtest(bars: DataFrame, news: DataFrame) -> DataFrame:
+    """Per ticker and day, the growth from trading on the last window's mood, and from being long.
+
+    The position is the sign of the mean polarity of the articles that had arrived by that window's
+    end, so no decision uses news that it could not have had.
+    """
+    in_time = news.where(F.col("ingested_at") < shift(floor_time("event_time", WINDOW), WINDOW))
+    positions = market_mood(in_time).select(
+        shift("window_start", WINDOW).alias("window_start"), F.signum("avg_sentiment").alias("position")
+    )
+    position, change = F.coalesce("position", F.lit(0.0)), F.col("window_return")
+    return (
+        window_returns(bars)
+        .join(positions, "window_start", "left")
+        .groupBy("ticker", utc_day("window_start").alias("trade_day"))
+        .agg(
+            F.count("*").alias("window_count"),
+            F.count_if(position != 0).alias("traded_count"),
+            F.count_if(position * change > 0).alias("hit_count"),
+            F.product(1 + position * change).alias("strategy_growth"),
+            F.product(1 + change).alias("long_growth"),
+        )
+    )
+
+
 def _decisive_windows(priced: DataFrame) -> DataFrame:
     """The windows in which a ticker sets a record, or might fall as deeply as it does anywhere.
 

@@ -30,8 +30,8 @@ CREATE_TIME = 0
 def to_messages(records: DataFrame, feed: Feed) -> DataFrame:
     """One JSON message per record, with the poll time as ``timestamp`` in epoch seconds.
 
-    Kafka numbers messages itself. For topics kept in folders, the response's id is the offset and
-    the record's position the partition: unique, equal on every replay, and known without a sort.
+    The broker assigns partitions and offsets. The response's id and the record's position go along,
+    for a broker that can keep them.
     """
     key = outlet() if feed is NEWS else F.col(feed.entity[0])
     fields = [name for name in records.columns if name not in APPEARANCE_ORDER]
@@ -40,10 +40,10 @@ def to_messages(records: DataFrame, feed: Feed) -> DataFrame:
         key.cast("binary").alias("msg_key"),
         encode_json(*fields, epoch_seconds(millis).alias("timestamp")).alias("msg_value"),
         F.lit(feed.topic).alias("topic"),
-        F.col("position").alias("msg_partition"),
-        F.col("response_id").alias("msg_offset"),
         F.timestamp_millis(millis).alias("msg_timestamp"),
         F.lit(CREATE_TIME).alias("timestamp_type"),
+        "response_id",
+        "position",
     )
 
 
@@ -56,8 +56,8 @@ def published_records(messages: DataFrame, feed: Feed, *extra_texts: str) -> Dat
         route_topic(messages, feed)
         .withColumn("payload", once(payload))
         .select(
-            F.col("msg_offset").alias("response_id"),
-            F.col("msg_partition").alias("position"),
+            "response_id",
+            "position",
             "topic",
             F.col("msg_key").cast("string").alias("msg_key"),
             *[f"payload.{name}" for name in feed.fields],

@@ -42,6 +42,16 @@ def top_rows(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among the others, with nulls equal."""
+    return _by_key(rows, others, key, "left_semi")
+
+
+def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur among the others, with nulls equal."""
+    return _by_key(rows, others, key, "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack rows by column name, keeping repeats. Absent columns become typed nulls."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
@@ -59,3 +69,8 @@ def _pick(
 ) -> DataFrame:
     picked = rows.groupBy(*keys).agg(best(sortable_row(rows, keys, order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(rows.columns)
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select([F.col(name).alias(f"_other_{name}") for name in key])
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)

@@ -69,9 +69,12 @@ def score_sentiment(
     """Score title and description by the mean contribution of their lexicon words, else 0.
 
     Sets ``matched_words``, ``sentiment_polarity`` and ``sentiment_subjectivity``. A lexicon of up
-    to ``inline_limit`` words becomes part of the expression, which needs no shuffle and works on
-    streams. A larger one is joined.
+    to ``inline_limit`` words becomes part of the expression, which needs no shuffle. A larger one is
+    joined, with the same scores. Streams are scored by the micro-batch, whatever the lexicon's size,
+    as the news feed and the monitor ``rescored_news`` do.
     """
+    if articles.isStreaming:
+        raise ValueError("score a stream one micro-batch at a time")
     entries = lexicon.take(inline_limit + 1)
     if len(entries) <= inline_limit:
         opinions = {entry.word: (entry.polarity, entry.subjectivity) for entry in entries}
@@ -98,6 +101,22 @@ def lexicon_table(spark: SparkSession, opinions: Opinions) -> DataFrame:
     return entries.select("word", polarity.alias("polarity"), subjectivity.alias("subjectivity"))
 
 
+def text_digest() -> Column:
+    """What identifies an article's text."""
+    return F.unhex(F.sha2(article_text(), 256)).alias("_digest")
+
+
+def word_usages(articles: DataFrame, modifiers: Modifiers) -> DataFrame:
+    """Every ``word`` of each distinct text, with the text's ``_digest`` and the word's ``usage``."""
+    return (
+        articles.select(text_digest(), article_text().alias("text"))
+        .distinct()
+        .select("_digest", words("text").alias("tokens"))
+        .select("_digest", "tokens", F.posexplode("tokens").alias("index", "word"))
+        .select("_digest", "word", modifiers.usage(F.col("tokens"), F.col("index")).alias("usage"))
+    )
+
+
 def _as_map(opinions: Opinions) -> Column:
     return F.from_json(F.lit(json.dumps(opinions)), "map<string,array<double>>")
 
@@ -130,14 +149,7 @@ def _inline_sums(opinions: Opinions, modifiers: Modifiers) -> Column:
 
 def _joined_sums(articles: DataFrame, lexicon: DataFrame, modifiers: Modifiers) -> DataFrame:
     """Add ``_sums`` as ``_inline_sums`` gives them, scoring each distinct text once."""
-    keyed = articles.withColumn("_digest", F.unhex(F.sha2(article_text(), 256)))
-    usages = (
-        keyed.select("_digest", article_text().alias("text"))
-        .distinct()
-        .select("_digest", words("text").alias("tokens"))
-        .select("_digest", "tokens", F.posexplode("tokens").alias("index", "word"))
-        .select("_digest", "word", modifiers.usage(F.col("tokens"), F.col("index")).alias("usage"))
-    )
+    keyed, usages = articles.withColumn("_digest", text_digest()), word_usages(articles, modifiers)
     part = modifiers.contribution(F.col("usage"), F.col("polarity"), F.col("subjectivity"))
     sums = F.struct(
         F.count("*").alias("matches"),

@@ -116,14 +116,16 @@ def expand_marks(
 ) -> DataFrame:
     """Repeat each row for every mark from ``first`` until ``before``, or once if that is null.
 
-    A long gap is expanded in two steps, so that it never becomes one huge array.
+    A long gap is first cut into chunks, which are dealt to different tasks.
     """
-    width = micros(step)
+    # Chunks are small until they are expanded, so adaptive execution must not merge their tasks.
+    width, tasks = micros(step), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.coalesce(F.unix_micros(before) - width, F.unix_micros(first))
     chunks = F.sequence(F.unix_micros(first), last, F.lit(width * _MARKS_PER_ARRAY))
     chunk_end = F.least(last, F.col("_chunk") + width * (_MARKS_PER_ARRAY - 1))
     return (
         rows.withColumn("_chunk", F.explode(chunks))
+        .repartition(tasks, "_chunk", *rows.columns)
         .withColumn("_mark", F.explode(F.sequence("_chunk", chunk_end, F.lit(width))))
         .withColumn(name, F.timestamp_micros("_mark"))
         .drop("_chunk", "_mark")

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.feeds import FEEDS, LATENESS
+from tapehouse.feeds import FEEDS, LATENESS, STOCKS
 from tapehouse.jobs.maintenance import quarantine_job, repair_job
 from tapehouse.operators import bar_audits, freshness, log_audits
 from tapehouse.operators.messages import LOG_POSITION, decode
@@ -156,7 +156,7 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Silver keeps the first copy, so each of these may be a correction that it discarded.
     """
-    return bar_audits.conflicting_duplicates(Dataset(spark, data_dir).bars())
+    return bar_audits.conflicting_duplicates(Dataset(spark, data_dir).arrivals(STOCKS))
 
 
 CONFLICTING_DUPLICATES_SQL = f"""
@@ -281,7 +281,8 @@ def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A longer limit loses less, but delays gold and enlarges the streams' state.
     """
-    return freshness.lateness_audit(Dataset(spark, data_dir).all_records())
+    data = Dataset(spark, data_dir)
+    return freshness.lateness_audit({feed: data.arrivals(feed) for feed in FEEDS})
 
 
 LATE_RECORDS_SQL = f"""
@@ -312,7 +313,7 @@ def gold_late_data_drift(
     ``drift`` is the relative error of the streamed average close. It says which windows are worth
     restating. Windows are taken to close by the stock feed alone, right after each arrival.
     """
-    return freshness.late_data_drift(Dataset(spark, data_dir).bars(), lateness=lateness)
+    return freshness.late_data_drift(Dataset(spark, data_dir).arrivals(STOCKS), lateness=lateness)
 
 
 LATE_DATA_DRIFT_SQL = f"""

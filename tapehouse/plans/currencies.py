@@ -116,12 +116,14 @@ LEFT JOIN routes USING (hour_start, currency)
 """
 
 
-def fx_outlying_quotes(spark: SparkSession, data_dir: str, max_factor: float = 1.1) -> DataFrame:
-    """The quotes that lie more than ``max_factor`` above or below their pair's hourly median.
+def fx_outlying_quotes(
+    spark: SparkSession, data_dir: str, max_spreads: float = currencies.MAX_SPREADS
+) -> DataFrame:
+    """The quotes that are not positive, or far from their pair's hourly median for its spread.
 
-    Each of them distorts its window's average rate. Calm pairs can do with a much tighter factor.
+    Each of them distorts its window's average rate. An hour without a positive rate has no median.
     """
-    return currencies.outlying_quotes(Dataset(spark, data_dir).rates(), max_factor)
+    return currencies.outlying_quotes(Dataset(spark, data_dir).rates(), max_spreads)
 
 
 OUTLYING_QUOTES_SQL = f"""
@@ -132,5 +134,8 @@ SELECT base, target, event_time, rate,
 FROM rates
 WHERE base IS NOT NULL AND target IS NOT NULL AND event_time IS NOT NULL AND isfinite(rate)
 WINDOW pair_hour AS (PARTITION BY base, target, date_trunc('hour', event_time))
-QUALIFY rate_ratio NOT BETWEEN 1 / 1.1::DOUBLE AND 1.1::DOUBLE
+QUALIFY rate <= 0 OR abs(rate - median_rate) > greatest(0.005::DOUBLE * median_rate, 5 * (
+    quantile_disc(rate, 0.75) FILTER (rate > 0) OVER pair_hour
+    - quantile_disc(rate, 0.25) FILTER (rate > 0) OVER pair_hour
+))
 """

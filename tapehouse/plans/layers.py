@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +35,15 @@ def bronze_ingest_job(
 SUBSCRIBED_MESSAGES_SQL = f"WITH {sql.MESSAGES} SELECT * FROM messages WHERE topic IN {sql.TOPICS}"
 
 
-def silver_stocks_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_stocks_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Stream stock messages into silver: one typed bar per ticker and poll time.
 
     The message that was sent first wins, so resends do not count twice in gold. A close may also
     come under the name ``price``. Unreadable fields are null.
     """
-    return _silver_records(Lakehouse.at(spark, root), Dataset(spark, data_dir), STOCKS)
+    return _silver_records(Lakehouse.at(spark, root, table_format), Dataset(spark, data_dir), STOCKS)
 
 
 SILVER_STOCKS_SQL = f"""
@@ -50,12 +53,14 @@ FROM silver WHERE topic = 'stock-prices'
 """
 
 
-def silver_news_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_news_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Stream news messages into silver: one typed article per id and poll time.
 
     The message that was sent first wins. The same id at another time is another record.
     """
-    return _silver_records(Lakehouse.at(spark, root), Dataset(spark, data_dir), NEWS)
+    return _silver_records(Lakehouse.at(spark, root, table_format), Dataset(spark, data_dir), NEWS)
 
 
 SILVER_NEWS_SQL = f"""
@@ -66,12 +71,14 @@ FROM silver WHERE topic = 'news-posts'
 """
 
 
-def silver_fx_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_fx_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Stream currency messages into silver: one typed quote per directed pair and poll time.
 
     The message that was sent first wins. Rates are kept as they came, plausible or not.
     """
-    return _silver_records(Lakehouse.at(spark, root), Dataset(spark, data_dir), FX)
+    return _silver_records(Lakehouse.at(spark, root, table_format), Dataset(spark, data_dir), FX)
 
 
 SILVER_RATES_SQL = f"""
@@ -80,15 +87,16 @@ SELECT base, target, rate, epoch_ms, event_time FROM silver WHERE topic = 'fx-ra
 """
 
 
-def silver_fanout_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_fanout_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Fill the three silver tables side by side, and report what each holds per day.
 
     Each feed has its own progress and watermark, so a busy feed never makes a quiet one late. If
     one stream fails, the others stop and its error is raised.
     """
-    lake = Lakehouse.at(spark, root)
-    bronze = stamp_time(Dataset(spark, data_dir).messages().read_stream())
-    run_together(layers.silver_jobs(lake, bronze))
+    lake = Lakehouse.at(spark, root, table_format)
+    run_together(layers.silver_jobs(lake, Dataset(spark, data_dir).messages()))
     return layers.silver_summary({feed: lake.silver(feed) for feed in FEEDS})
 
 
@@ -133,26 +141,29 @@ def gold_price_sentiment_job(
     root: str | None = None,
     window: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Stream bars and news into gold: each ticker's averages beside the market's sentiment.
 
     A window is appended once, when both feeds have passed its end by ``lateness``. Until then it
     waits in the stream's state, so the newest windows are not in the table yet.
     """
-    data = Dataset(spark, data_dir)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root, table_format)
     bars, news = (data.records(feed).read_stream() for feed in (STOCKS, NEWS))
-    return layers.gold_job(Lakehouse.at(spark, root), bars, news, window, lateness).drain()
+    return layers.gold_job(lake, bars, news, window, lateness).drain()
 
 
 CLOSED_GOLD_SQL = f"WITH {sql.GOLD_OF_ALL_RECORDS} {sql.CLOSED_GOLD}"
 
 
-def messages_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def messages_to_gold_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Carry topic messages through bronze and silver, and return the closed windows in gold.
 
     Each stage reads what the one before has stored, and keeps its own progress under the root.
     """
-    lake = Lakehouse.at(spark, root)
+    lake = Lakehouse.at(spark, root, table_format)
     layers.run_stages(layers.layer_stages(lake, FolderBroker(Dataset(spark, data_dir).messages())))
     return lake.gold().read()
 
@@ -165,15 +176,17 @@ counted_news AS (FROM silver WHERE topic = 'news-posts'),
 """
 
 
-def responses_to_gold_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def responses_to_gold_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Carry landed responses through the feed jobs, the topics and all layers to gold.
 
     This is the whole lakehouse in one run, as needed to replay an archive of polls.
     """
-    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root, table_format)
     broker = lake.topics()
     feeds = feed_jobs(lake, data.responses().read_stream(), broker, data.lexicon())
-    layers.run_stages([feeds, *layers.layer_stages(lake, broker)])
+    layers.run_stages(chain([feeds], layers.layer_stages(lake, broker)))
     return lake.gold().read()
 
 
@@ -271,5 +284,5 @@ FROM (
 
 
 def _silver_records(lake: Lakehouse, data: Dataset, feed: Feed) -> DataFrame:
-    bronze = stamp_time(data.messages().read_stream())
-    return layers.silver_job(lake, feed, bronze).drain().drop("ingested_at")
+    [job] = layers.silver_jobs(lake, data.messages(), feeds=[feed])
+    return job.drain().drop("ingested_at")

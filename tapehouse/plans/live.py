@@ -10,8 +10,9 @@ from tapehouse.jobs import layers, monitors
 from tapehouse.plans import sql
 from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.replay import DailyDeliveries
-from tapehouse.streaming.runner import backfill
+from tapehouse.sources.tables import Table
+from tapehouse.streaming.reactions import with_average
+from tapehouse.streaming.replay import DailyDeliveries, backfill
 
 # Per day of arrival, the newest event time of all earlier days in the table ``arrivals``.
 FRONTS = """
@@ -33,7 +34,7 @@ def stream_late_row_drop(spark: SparkSession, data_dir: str, root: str | None =
     those lets the stream forget old keys without ever passing a copy.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
-    bars = _daily(lake, "on_time_bars", data.bars(), "ticker", "close", "volume")
+    bars = _daily(lake, "on_time_bars", data.records(STOCKS), "ticker", "close", "volume")
     return backfill(monitors.on_time_bars(lake, bars.stream()), bars)
 
 
@@ -53,7 +54,7 @@ def stream_first_seen_articles(
     Ids are remembered for good, so the state grows with the number of articles.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
-    news = _daily(lake, "new_articles", data.news(), "id", "title", "sentiment_polarity")
+    news = _daily(lake, "new_articles", data.records(NEWS), "id", "title", "sentiment_polarity")
     return backfill(monitors.new_articles(lake, news.stream()), news)
 
 
@@ -96,7 +97,7 @@ def stream_stock_windows(spark: SparkSession, data_dir: str, root: str | None =
     Unlike gold, this table does not wait for the news. Bars for a closed window are ignored.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
-    bars = _daily(lake, "stock_windows", data.bars(), "ticker", "close", "volume")
+    bars = _daily(lake, "stock_windows", data.records(STOCKS), "ticker", "close", "volume")
     return backfill(monitors.stock_windows(lake, bars.stream()), bars)
 
 
@@ -130,8 +131,8 @@ def stream_gold_idle_feed(
     The price is that whatever the slower feed sends for a closed window is ignored.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
-    bars = _daily(lake, "gold_bars", data.bars(), "ticker", "close", "volume")
-    news = _daily(lake, "gold_news", data.news(), *NEWS.numbers)
+    bars = _daily(lake, "gold_bars", data.records(STOCKS), "ticker", "close", "volume")
+    news = _daily(lake, "gold_news", data.records(NEWS), *NEWS.numbers)
     job = layers.gold_job(lake, bars.stream(), news.stream(), close_by=close_by)
     return backfill(job, bars, news)
 
@@ -174,7 +175,7 @@ def stream_latest_rates(spark: SparkSession, data_dir: str, root: str | None = N
     The quote that was polled last counts, not the one that arrived last.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
-    rates = _daily(lake, "latest_rates", data.rates(), *FX.fields)
+    rates = _daily(lake, "latest_rates", data.records(FX), *FX.fields)
     return backfill(monitors.latest_rates(lake, rates.stream()), rates)
 
 
@@ -193,7 +194,7 @@ def stream_price_jump_alerts(
     That price is carried from delivery to delivery. Repeats and stragglers never alert.
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
-    bars = _daily(lake, "price_jumps", data.bars(), "ticker", "close")
+    bars = _daily(lake, "price_jumps", data.records(STOCKS), "ticker", "close")
     return backfill(monitors.price_jumps(lake, bars.stream()), bars)
 
 
@@ -247,8 +248,7 @@ def stream_news_bar_join(spark: SparkSession, data_dir: str, root: str | None =
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
     news, bars = (data.records(feed).read_stream() for feed in (NEWS, STOCKS))
-    monitors.news_reactions(lake, news, bars).run()
-    return monitors.read_news_reactions(lake)
+    return with_average(monitors.news_reactions(lake, news, bars).drain())
 
 
 NEWS_REACTIONS_SQL = f"""
@@ -261,5 +261,6 @@ GROUP BY ALL
 """
 
 
-def _daily(lake: Lakehouse, name: str, records: DataFrame, *columns: str) -> DailyDeliveries:
-    return DailyDeliveries(lake, name, records.select(*columns, "event_time", "ingested_at"))
+def _daily(lake: Lakehouse, name: str, records: Table, *columns: str) -> DailyDeliveries:
+    history = records.read_stream().select(*columns, "event_time", "ingested_at")
+    return DailyDeliveries(lake, name, history)

@@ -3,11 +3,9 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapehouse.feeds import NEWS
+from tapehouse.jobs.feeds import tune_analyser
 from tapehouse.models import anomalies, forecasts, lexicon, scorer, segments, themes
-from tapehouse.operators import sentiment
 from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
 
@@ -15,21 +13,24 @@ from tapehouse.sources.lakehouse import Lakehouse
 TRAINING_CUTOFF = datetime(2024, 3, 4, tzinfo=UTC)
 
 
-def score_sentiment_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article scored by an English lexicon tuned to the feed, beside the feed's scores.
+def score_sentiment_general(
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Every article scored by a general English analyser, beside the feed's own scores.
 
-    The tuning learns its words and their values from the stored scores. It comes close to them but
-    does not equal them, which is why both are returned.
+    The analyser is tuned on the stored scores before ``cutoff`` and saved, so that the live news feed
+    can use it. Its errors on the later articles are kept in ``audits/sentiment_errors``.
     """
-    news = Dataset(spark, data_dir).news()
-    stored = {
-        "feed_polarity": F.col("sentiment_polarity"),
-        "feed_subjectivity": F.col("sentiment_subjectivity"),
-    }
-    scored = sentiment.score_sentiment(
-        news.withColumns(stored), lexicon.tune_lexicon(news), lexicon.ENGLISH_MODIFIERS
+    news, lake = Dataset(spark, data_dir).news(), Lakehouse.at(spark, root)
+    tune_analyser(lake, news, cutoff)
+    return lexicon.score_beside_feed(news, lexicon.load_lexicon(lake)).select(
+        "id",
+        "event_time",
+        "sentiment_polarity",
+        "sentiment_subjectivity",
+        "general_polarity",
+        "general_subjectivity",
     )
-    return scored.select("id", "epoch_ms", "matched_words", *NEWS.numbers, *stored)
 
 
 def learn_sentiment_scorer(

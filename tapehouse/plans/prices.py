@@ -289,3 +289,29 @@ SELECT ticker, lag_minutes, count(*) AS pair_count,
     if(min(x) < max(x), regr_slope(y, x), NULL) AS slope
 FROM pairs GROUP BY ticker, lag_minutes HAVING pair_count >= 10
 """
+
+
+def sentiment_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each ticker on the market's news sentiment would have earned per day.
+
+    The strategy is long after a window of good news, short after bad news and out without any. It
+    is set against always being long, and pays no costs.
+    """
+    data = Dataset(spark, data_dir)
+    return market.sentiment_backtest(data.bars(), data.news())
+
+
+SENTIMENT_BACKTEST_SQL = f"""
+WITH {sql.WINDOW_RETURNS}, {sql.NEWS},
+positions AS (
+    SELECT {sql.WINDOW_START} + INTERVAL 5 MINUTE AS window_start,
+        sign(avg(sentiment_polarity)) AS side
+    FROM news WHERE isfinite(sentiment_polarity) AND ingested_at < window_start GROUP BY ALL
+)
+SELECT ticker, window_start::DATE AS trade_day, count(*) AS window_count,
+    count(*) FILTER (side <> 0) AS traded_count,
+    count(*) FILTER (side * window_return > 0) AS hit_count,
+    product(1 + coalesce(side, 0) * window_return) AS strategy_growth,
+    product(1 + window_return) AS long_growth
+FROM returns LEFT JOIN positions USING (window_start) GROUP BY ALL
+"""

@@ -1,18 +1,22 @@
-"""Queries that backfill a keyed table day by day.
+"""Queries that backfill a keyed table day by day, and one that finds what is still to be fetched.
 
-Each ends by offering its first delivery again, as a retry would, which changes nothing.
+A backfill ends by offering its first delivery again, as a retry would, which changes nothing.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.feeds import NEWS
+from tapehouse.feeds import NEWS, STOCKS
 from tapehouse.jobs.upserts import BarHistory, CorrectedBars, IncrementalGold
 from tapehouse.operators.responses import minute_bars
+from tapehouse.operators.sessions import missing_minutes
 from tapehouse.plans import sql
 from tapehouse.plans.feeds import BAR_NUMBERS, VALIDATED
+from tapehouse.plans.warehouse import REPORT_TIME, REPORT_TIME_LITERAL
 from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.replay import DailyDeliveries, replay
+from tapehouse.streaming.replay import DailyDeliveries, replay
 
 
 def silver_corrections_upsert(
@@ -24,8 +28,8 @@ def silver_corrections_upsert(
     however late it is, and the time of the first is kept beside it.
     """
     lake = Lakehouse.at(spark, root)
-    bars = DailyDeliveries(lake, "corrections", Dataset(spark, data_dir).bars().drop("epoch_ms"))
-    return _backfill(CorrectedBars(lake), bars)
+    bars = Dataset(spark, data_dir).records(STOCKS).read_stream().drop("epoch_ms")
+    return _backfill(CorrectedBars(lake), DailyDeliveries(lake, "corrections", bars))
 
 
 CORRECTED_BARS_SQL = f"""
@@ -47,8 +51,8 @@ def gold_incremental_upsert(
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
     times = ("event_time", "ingested_at")
-    bars = data.bars().select("ticker", "close", "volume", *times)
-    news = data.news().select(*NEWS.numbers, *times)
+    bars = data.records(STOCKS).read_stream().select("ticker", "close", "volume", *times)
+    news = data.records(NEWS).read_stream().select(*NEWS.numbers, *times)
     return _backfill(
         IncrementalGold(lake),
         DailyDeliveries(lake, "restated_bars", bars),
@@ -66,7 +70,7 @@ def bar_history_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     This uses all of its bars, each under its own minute.
     """
     lake = Lakehouse.at(spark, root)
-    reported = minute_bars(Dataset(spark, data_dir).responses().read())
+    reported = minute_bars(Dataset(spark, data_dir).responses().read_stream())
     return _backfill(BarHistory(lake), DailyDeliveries(lake, "minute_bars", reported, "fetched_at"))
 
 
@@ -88,6 +92,43 @@ ORDER BY fetched_at DESC, response_id DESC, position
 """
 
 
+def missing_session_minutes(
+    spark: SparkSession, data_dir: str, root: str | None = None, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Store the trading minutes that each listed ticker's bar history lacks, as ranges to request.
+
+    The exchange's calendar and listings tell an outage from a closed market or a delisted ticker.
+    A ticker that is listed but was never polled lacks whole sessions.
+    """
+    data = Dataset(spark, data_dir)
+    gaps = missing_minutes(minute_bars(data.responses().read()), data.calendar(), data.listings(), now)
+    return Lakehouse.at(spark, root).publish("feeds/backfill_requests", gaps).read()
+
+
+MISSING_MINUTES_SQL = f"""
+WITH minutes AS (
+    SELECT * FROM (
+        SELECT *, trade_day + to_minutes(unnest(range(1440))) AS minute FROM exchange_calendar
+    )
+    WHERE epoch_us(minute) >= epoch_us(opens_at) AND epoch_us(minute) < epoch_us(closes_at)
+        AND minute < {REPORT_TIME_LITERAL}
+),
+absent AS (
+    SELECT ticker, minute FROM ticker_listings JOIN minutes
+        ON trade_day >= coalesce(listed_on, '-infinity')
+        AND trade_day < coalesce(delisted_on, 'infinity')
+    WHERE ticker IS NOT NULL
+    EXCEPT SELECT ticker, date_trunc('minute', bar_time) FROM ({BAR_HISTORY_SQL})
+)
+SELECT ticker, minute::DATE AS trade_day, min(minute) AS gap_start,
+    max(minute) + INTERVAL 1 MINUTE AS gap_end, count(*)::INT AS missing_minutes
+FROM (
+    SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY ticker ORDER BY minute)) AS run
+    FROM absent
+) GROUP BY ticker, trade_day, run
+"""
+
+
 def _backfill(
     table: CorrectedBars | IncrementalGold | BarHistory, *histories: DailyDeliveries
 ) -> DataFrame:

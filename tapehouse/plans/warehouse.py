@@ -45,6 +45,19 @@ REGISTERED_TABLES_SQL = " UNION ALL ".join(
 )
 
 
+def document_tables_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Describe silver, gold and the staged news in the catalog, and store a data dictionary.
+
+    The dictionary has each silver and gold column's type, its descriptions as read from the catalog,
+    and its number of nulls, so that a user can judge a column before building on it.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, root)
+    warehouse.register_silver(data.record_tables())
+    warehouse.register_gold(rebuild_gold(warehouse.lake, data.bars(), data.news()))
+    warehouse.stage(staging.STAGED_NEWS)
+    return warehouse.lake.publish("audits/data_dictionary", warehouse.dictionary()).read()
+
+
 def stage_stocks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The staging view of stock bars, over the registered silver table.
 
@@ -142,10 +155,11 @@ def source_freshness_job(
     """Register silver and gold, and grade each table by the age of its newest data at ``now``.
 
     A stream that has lost its input raises no error of its own. An empty table is graded as one.
+    Gold is built first only if the folder has none of its own.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, root)
     warehouse.register_silver(data.record_tables())
-    warehouse.register_gold(rebuild_gold(warehouse.lake, data.bars(), data.news()))
+    warehouse.register_gold(data.gold() or rebuild_gold(warehouse.lake, data.bars(), data.news()))
     return warehouse.freshness(now, FreshnessLimits(warn_after, error_after))
 
 

@@ -10,6 +10,7 @@ MESSAGES = (
     "msg_key binary, msg_value binary, topic string, msg_partition int, msg_offset bigint, "
     "msg_timestamp timestamp, timestamp_type int"
 )
+PUBLISHED = f"{MESSAGES}, response_id bigint, position int"
 BRONZE = f"{MESSAGES}, ingested_at timestamp"
 QUARANTINED = f"{MESSAGES}, reason string"
 
@@ -19,3 +20,5 @@ GOLD = (
 )
 
 LEXICON = "word string, polarity double, subjectivity double"
+CALENDAR = "trade_day date, opens_at timestamp, closes_at timestamp"
+LISTINGS = "listing_id bigint, ticker string, listed_on date, delisted_on date"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table as CatalogEntry
 
+from tapehouse.descriptions import DESCRIPTIONS, Description
 from tapehouse.functions.text import sql_name, sql_string
 from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import Table
@@ -13,7 +14,10 @@ def list_databases(spark: SparkSession) -> list[str]:
 
 
 class Database:
-    """A catalog database, created if it is missing. All of its tables are external."""
+    """A catalog database, created if it is missing. All of its tables are external.
+
+    A table or view gets the description that is declared for its name whenever it is created.
+    """
 
     def __init__(self, lake: Lakehouse, name: str):
         self.lake = lake
@@ -39,7 +43,7 @@ class Database:
         if self.spark.catalog.tableExists(qualified):
             self.spark.catalog.refreshTable(qualified)
         else:
-            self._create(qualified, table)
+            self._create(name, table)
         if table.partition_by:
             self.spark.catalog.recoverPartitions(qualified)
 
@@ -59,16 +63,32 @@ class Database:
 
     def materialize_view(self, name: str, query: str) -> DataFrame:
         """Keep a model as a view, and return the rows read through it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        described = ""
+        if about := DESCRIPTIONS.get(name):
+            columns = self.spark.sql(query).columns
+            listed = ", ".join(sql_name(c) + _comment(about.columns.get(c)) for c in columns)
+            described = f"({listed}){_comment(about.text)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {described} AS {query}")
         return self.read(name)
 
-    def _create(self, qualified: str, table: Table) -> None:
-        columns = table.schema if isinstance(table.schema, str) else table.schema.toDDL()
+    def _create(self, name: str, table: Table) -> None:
+        about = DESCRIPTIONS.get(name, Description())
+        columns = ", ".join(
+            f"{sql_name(field.name)} {field.dataType.simpleString()}"
+            + _comment(about.columns.get(field.name))
+            for field in table.struct
+        )
+        clauses = [f"USING {table.format}", f"LOCATION {sql_string(table.path)}"]
         if table.partition_by:
-            layout = f"PARTITIONED BY ({', '.join(map(sql_name, table.partition_by))})"
-        else:
-            layout = "OPTIONS (recursiveFileLookup 'true')"
+            clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, table.partition_by))})")
+        if table.options:
+            options = ", ".join(f"{key} {sql_string(value)}" for key, value in table.options.items())
+            clauses.append(f"OPTIONS ({options})")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING {table.format} "
-            f"{layout} LOCATION {sql_string(table.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) "
+            f"{' '.join(clauses)}{_comment(about.text)}"
         )
+
+
+def _comment(text: str | None) -> str:
+    return f" COMMENT {sql_string(text)}" if text else ""

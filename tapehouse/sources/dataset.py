@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse import schemas
 from tapehouse.feeds import FEEDS, FX, NEWS, STOCKS, Feed
+from tapehouse.operators.messages import decode
 from tapehouse.sources import files
+from tapehouse.sources.lakehouse import GOLD_TABLE
+from tapehouse.sources.message_log import MessageLog
 from tapehouse.sources.tables import Table
 
 RECORD_TABLES = {STOCKS: "stock_bars", NEWS: "news_posts", FX: "fx_rates"}
@@ -27,7 +30,7 @@ class Dataset:
     def messages(self) -> Table:
         bronze = f"{self.folder}/bronze"
         if files.exists(self.spark, bronze):
-            return Table(self.spark, bronze, schemas.MESSAGES, partition_by=("topic",))
+            return MessageLog(self.spark, bronze, schemas.MESSAGES)
         return self._table("topic_messages", schemas.MESSAGES)
 
     def records(self, feed: Feed) -> Table:
@@ -36,6 +39,14 @@ class Dataset:
             return Table(self.spark, silver, feed.silver_schema)
         return self._table(RECORD_TABLES[feed], feed.silver_schema)
 
+    def arrivals(self, feed: Feed) -> DataFrame:
+        """The records as they came, with the copies and late rows that silver leaves out."""
+        bronze = f"{self.folder}/bronze"
+        if not files.exists(self.spark, bronze):
+            return self.records(feed).read()
+        messages = MessageLog(self.spark, bronze, schemas.BRONZE).read()
+        return decode(messages, feed).select(*feed.silver_columns)
+
     def record_tables(self) -> dict[Feed, Table]:
         return {feed: self.records(feed) for feed in FEEDS}
 
@@ -58,8 +69,19 @@ class Dataset:
     def rates(self) -> DataFrame:
         return self.records(FX).read()
 
+    def gold(self) -> Table | None:
+        """The stored gold table, which only a lakehouse has."""
+        path = f"{self.folder}/gold/{GOLD_TABLE}"
+        return Table(self.spark, path, schemas.GOLD) if files.exists(self.spark, path) else None
+
     def lexicon(self) -> DataFrame:
         return self._table("sentiment_lexicon", schemas.LEXICON).read()
 
+    def calendar(self) -> DataFrame:
+        return self._table("exchange_calendar", schemas.CALENDAR).read()
+
+    def listings(self) -> DataFrame:
+        return self._table("ticker_listings", schemas.LISTINGS).read()
+
     def _table(self, name: str, schema: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}.parquet", schema)

@@ -1,5 +1,7 @@
 """Folder operations on whichever Hadoop file system a path belongs to. Nothing is deleted."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,14 +32,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under a name that is still free."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
 def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:

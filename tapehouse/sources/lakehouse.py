@@ -1,12 +1,23 @@
 """The layout of all tables, saved progress and models below one storage root."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapehouse import schemas
 from tapehouse.feeds import Feed
 from tapehouse.sources import files
-from tapehouse.sources.tables import AppendTable, MergeTable, SnapshotTable, Table, versions_in
+from tapehouse.sources.keyed import MergeTable
+from tapehouse.sources.message_log import MessageLog
+from tapehouse.sources.tables import (
+    FILE_FORMATS,
+    AppendTable,
+    ManagedTable,
+    SnapshotTable,
+    Table,
+    versions_in,
+)
 from tapehouse.sources.topics import FolderBroker
 from tapehouse.sources.workspace import new_folder
 
@@ -14,22 +25,27 @@ GOLD_TABLE = "stock_prices"
 
 
 class Lakehouse:
-    """Gives every job the same paths, so that what one writes is what the next reads."""
+    """Gives every job the same paths, so that what one writes is what the next reads.
+
+    ``format`` is any that the session can write and read. If it is not one of plain files, it holds
+    silver and gold, which its own writer then commits, and the other tables are Parquet.
+    """
 
     def __init__(self, spark: SparkSession, root: str, format: str = "parquet"):
         self.spark = spark
         self.root = files.qualify(spark, root)
-        self.format = format
+        self.layer_format = format.lower()
+        self.format = self.layer_format if self.layer_format in FILE_FORMATS else "parquet"
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None) -> "Lakehouse":
+    def at(cls, spark: SparkSession, root: str | None = None, format: str = "parquet") -> "Lakehouse":
         """The lakehouse under ``root``, or else a new one in the cluster's shared folder."""
-        return cls(spark, root or new_folder(spark))
+        return cls(spark, root or new_folder(spark), format)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def checkpoint(self, table: Table | SnapshotTable) -> str:
+    def checkpoint(self, table: Table | SnapshotTable | MergeTable) -> str:
         """Where the stream that fills ``table`` keeps its progress and state."""
         return self.path(f"checkpoints{table.path.removeprefix(self.root)}")
 
@@ -40,19 +56,21 @@ class Lakehouse:
 
     def topics(self) -> FolderBroker:
         """Topics inside the lakehouse, for running without a message broker."""
-        return FolderBroker(self.append_table("topics", schemas.MESSAGES))
+        return FolderBroker(self.append_table("topics", schemas.PUBLISHED))
 
-    def bronze(self) -> Table:
+    def bronze(self) -> MessageLog:
         """The raw messages, partitioned by topic."""
-        return self.table("bronze", schemas.BRONZE, ("topic",))
+        log = MessageLog(self.spark, self.path("bronze"), schemas.BRONZE, self.format)
+        log.create()
+        return log
 
     def silver(self, feed: Feed) -> AppendTable:
         """One feed's typed and deduplicated records."""
-        return self.append_table(f"silver/{feed.table}", feed.silver_schema)
+        return self.append_table(f"silver/{feed.table}", feed.silver_schema, self.layer_format)
 
     def gold(self) -> AppendTable:
         """The closed windows of prices and sentiment."""
-        return self.append_table(f"gold/{GOLD_TABLE}", schemas.GOLD)
+        return self.append_table(f"gold/{GOLD_TABLE}", schemas.GOLD, self.layer_format)
 
     def table(
         self, name: str, schema: StructType | str, partition_by: tuple[str, ...] = ()
@@ -62,9 +80,13 @@ class Lakehouse:
         table.create()
         return table
 
-    def append_table(self, name: str, schema: StructType | str) -> AppendTable:
+    def append_table(
+        self, name: str, schema: StructType | str, format: str | None = None
+    ) -> AppendTable:
         """A table that grows by whole batches."""
-        table = AppendTable(self.spark, self.path(name), schema, self.format)
+        format = format or self.format
+        kind = AppendTable if format in FILE_FORMATS else ManagedTable
+        table = kind(self.spark, self.path(name), schema, format)
         table.create()
         return table
 
@@ -74,9 +96,12 @@ class Lakehouse:
         """A table that is replaced as a whole."""
         return SnapshotTable(self.spark, self.path(name), schema, self.format, partition_by)
 
-    def merge_table(self, name: str, schema: StructType | str, time_column: str) -> MergeTable:
-        """A keyed table that takes corrections."""
-        return MergeTable(self.spark, self.path(name), schema, self.format, time_column=time_column)
+    def merge_table(
+        self, name: str, schema: StructType | str, key: Sequence[str], part: Column
+    ) -> MergeTable:
+        """A keyed table that takes corrections, or a ledger of keys."""
+        path = self.path(name)
+        return MergeTable(self.spark, path, schema, self.format, key=tuple(key), part=part)
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:
         """Replace the table ``name`` with ``rows`` and return its new version."""

@@ -5,17 +5,38 @@ never see half a write, an interrupted job can be run again, and no file is ever
 table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapehouse.functions.times import utc_day
+from tapehouse.session import scoped_settings
 from tapehouse.sources import files
 
+# By default, text formats would cut times to milliseconds and confuse empty text with null.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_EXACT_CELLS = {
+    "nullValue": r"\N",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# The formats that are plain files, each with the options for writing and reading it.
+FILE_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "avro": {},
+    "json": _EXACT_TIMES,
+    "csv": _EXACT_TIMES | _EXACT_CELLS,
+}
+# By default, a stream would skip a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "100000d"
+
+Check = Callable[[DataFrame], None]
+
 
 def versions_in(spark: SparkSession, path: str) -> list[int]:
     """The numbers of the ``version-`` folders below a path, in ascending order."""
@@ -23,8 +44,15 @@ def versions_in(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name.removeprefix("version-")) for name in names)
 
 
+def discard(batch: DataFrame) -> None:
+    """Compute a replayed micro-batch and store nothing. Otherwise its state would not be saved."""
+    batch.write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
-class _Folder:
+class Folder:
+    """Data files of one schema and format below a path."""
+
     spark: SparkSession
     path: str
     schema: StructType | str
@@ -32,30 +60,40 @@ class _Folder:
 
     @property
     def columns(self) -> list[str]:
-        return self._struct().fieldNames()
+        return self.struct.fieldNames()
+
+    @property
+    def format_options(self) -> dict[str, str]:
+        return FILE_FORMATS.get(self.format, {})
 
-    def _struct(self) -> StructType:
+    @property
+    def struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _load(self, folders: Sequence[str], **options: str) -> DataFrame:
-        reader = self.spark.read.format(self.format).schema(self.schema).options(**options)
-        return reader.load(list(folders)).select(self.columns)
-
-    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        pending = f"{self.path}/_pending/{uuid4().hex}"
-        rows.write.save(pending, self.format, partitionBy=list(partition_by) or None)
+        reader = self.spark.read.format(self.format).schema(self.schema)
+        return reader.options(**self.format_options | options).load(list(folders)).select(self.columns)
+
+    def _stage(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Check | None = None
+    ) -> str:
+        """Write to a hidden folder. ``verify`` sees the rows as written, and may raise."""
+        pending, layout = f"{self.path}/_pending/{uuid4().hex}", list(partition_by) or None
+        rows.write.save(pending, self.format, partitionBy=layout, **self.format_options)
+        if verify:
+            verify(self._load([pending]))
         return pending
 
 
 @dataclass(frozen=True)
-class Table(_Folder):
+class Table(Folder):
     """A file, or all files below a folder, read with a declared schema."""
 
     partition_by: tuple[str, ...] = ()
 
     @property
     def options(self) -> dict[str, str]:
-        return {} if self.partition_by else {"recursiveFileLookup": "true"}
+        return self.format_options | ({} if self.partition_by else {"recursiveFileLookup": "true"})
 
     def create(self) -> None:
         """Make the folder, so that readers can start before the first write."""
@@ -70,38 +108,111 @@ class Table(_Folder):
         folder, _, name = self.path.rpartition("/")
         path = f"{folder}/{{{name}}}" if files.is_file(self.spark, self.path) else self.path
         # Partition columns arrive last, also when the first partition appears after the start.
-        fields = sorted(self._struct(), key=lambda field: field.name in self.partition_by)
+        fields = sorted(self.struct, key=lambda field: field.name in self.partition_by)
         reader = self.spark.readStream.format(self.format).schema(StructType(fields))
-        return reader.options(**self.options).load(path).select(self.columns)
+        return reader.options(maxFileAge=ANY_FILE_AGE, **self.options).load(path).select(self.columns)
 
 
 @dataclass(frozen=True)
 class AppendTable(Table):
     """A table that grows by numbered batches, each of which is stored exactly once."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is already there."""
-        folder = f"{self.path}/batch={batch_id}"
-        if files.exists(self.spark, folder):
-            # A replayed micro-batch must still be computed, or its state would not be saved.
-            rows.write.format("noop").mode("append").save()
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def batches(self) -> list[int]:
+        """The ids of the stored batches, in ascending order."""
+        folder = self.batch_path(0).rpartition("/")[0]
+        return sorted(int(name.partition("=")[2]) for name in files.children(self.spark, folder, "batch="))
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        return self._load([self.batch_path(number) for number in batch_ids], **self.options)
+
+    def append(self, rows: DataFrame, batch_id: int, verify: Check | None = None) -> None:
+        """Store a batch, unless it is already there. ``verify`` can stop that by raising."""
+        if files.exists(self.spark, self.batch_path(batch_id)):
+            discard(rows)
         else:
-            files.rename(self.spark, self._stage(rows.select(self.columns)), folder)
+            self._commit(rows.select(self.columns), batch_id, verify)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` the table does not hold yet.
+    def rewrite(
+        self,
+        name: str,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Pass the files that hold ``affected`` rows through ``change``, once for each ``name``.
 
-        A plain anti-join would shuffle the whole table for every small batch. Narrowed to the
-        batch's keys first, it is only scanned.
+        A new file takes the path of the old one, so streams that have read that do not read it
+        again. The old one is set aside below ``_rewrites``. An interrupted rewrite can be resumed.
         """
-        if not files.children(self.spark, self.path, "batch="):
-            return rows
-        known = self.read().select(key).join(rows.select(key).distinct(), key, "left_semi")
-        return rows.join(known, key, "left_anti")
+        staged = f"{self.path}/_rewrites/{name}"
+        origin = F.hex(F.substring_index("_metadata.file_path", "/", -2))
+
+        def original(code: str) -> str:
+            return f"{self.path}/{bytes.fromhex(code).decode()}"
+
+        if not files.exists(self.spark, staged):
+            found = affected(self.read().withColumn("origin", origin)).select("origin").distinct()
+            codes = [code for (code,) in found.collect()]
+            rows = self._load(list(map(original, codes)), **self.options).withColumn("origin", origin)
+            rows = change(rows).select(*self.columns, "origin").repartition("origin")
+            pending = self._stage(rows, ["origin"])
+            for code in codes:
+                files.make_folder(self.spark, f"{pending}/origin={code}")
+            files.make_folder(self.spark, f"{self.path}/_rewrites")
+            files.rename(self.spark, pending, staged)
+        for part in files.children(self.spark, staged, "origin="):
+            folder, target = f"{staged}/{part}", original(part.removeprefix("origin="))
+            if not files.exists(self.spark, f"{folder}/replaced"):
+                files.rename(self.spark, target, f"{folder}/replaced")
+            for written in files.children(self.spark, folder, "part-"):
+                files.rename(self.spark, f"{folder}/{written}", target)
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _commit(self, rows: DataFrame, batch_id: int, verify: Check | None) -> None:
+        pending = self._stage(rows, self.partition_by, verify)
+        files.rename(self.spark, pending, self.batch_path(batch_id))
+
+
+@dataclass(frozen=True)
+class ManagedTable(AppendTable):
+    """An append table in a format that commits by itself, such as Delta. No data file is renamed.
+
+    A batch is marked once the format's writer has taken it. The transaction options let the format
+    ignore a batch that is sent again because the job died in between.
+    """
+
+    @property
+    def options(self) -> dict[str, str]:
+        return {}
+
+    def create(self) -> None:
+        if not files.exists(self.spark, self.path):
+            self.spark.createDataFrame([], self.schema).write.save(self.path, self.format)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self.path, self.format).select(self.columns)
+
+    def read_stream(self) -> DataFrame:
+        with scoped_settings(self.spark, {"spark.sql.streaming.schemaInference": "true"}):
+            return self.spark.readStream.load(self.path, self.format).select(self.columns)
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/_batches/batch={batch_id}"
+
+    def rewrite(self, name: str, affected: Callable, change: Callable) -> None:
+        raise TypeError(f"change a {self.format} table with the format's own DELETE and MERGE")
+
+    def _commit(self, rows: DataFrame, batch_id: int, verify: Check | None) -> None:
+        if verify:
+            verify(self.spark.read.load(self._stage(rows), self.format))
+        rows.write.save(self.path, self.format, "append", txnAppId=self.path, txnVersion=batch_id)
+        files.make_folder(self.spark, self.batch_path(batch_id))
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_Folder):
+class SnapshotTable(Folder):
     """A table that is replaced as a whole. Its newest version is the current one."""
 
     partition_by: tuple[str, ...] = ()
@@ -125,82 +236,22 @@ class SnapshotTable(_Folder):
         self,
         rows: DataFrame,
         number: int | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        verify: Check | None = None,
+        notes: Mapping[str, str] | None = None,
     ) -> Table:
         """Store the next version, or version ``number`` unless that exists, and return it.
 
         ``verify`` sees the rows as written, and can stop them from taking over by raising.
+        ``notes`` are small text files by name, which take over together with the rows.
         """
         version = self.version(max(self.versions(), default=-1) + 1 if number is None else number)
         if not files.exists(self.spark, version.path):
-            pending = self._stage(rows.select(self.columns), self.partition_by)
-            if verify:
-                verify(self._load([pending]))
+            pending = self._stage(rows.select(self.columns), self.partition_by, verify)
+            for name, text in (notes or {}).items():
+                files.write_bytes(self.spark, f"{pending}/{name}", text.encode())
             files.rename(self.spark, pending, version.path)
         return version
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the storage's own expiry to remove."""
         return [self.version(number).path for number in self.versions()[:-1]]
-
-
-@dataclass(frozen=True, kw_only=True)
-class MergeTable(_Folder):
-    """A keyed table, split by the UTC day of ``time_column``, that takes named deliveries.
-
-    A merge rewrites just the days that its delivery touches, into a folder named after the
-    delivery. One rename thus both publishes the rows and records that they were applied.
-    """
-
-    time_column: str
-
-    def applied(self) -> list[str]:
-        """The names of the merged deliveries, oldest first."""
-        return [unquote(name.split("-", 2)[2]) for name in self._merges()]
-
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all days or just of the given ones."""
-        current = dict(self._day_folders())
-        wanted = current.keys() if days is None else current.keys() & set(days)
-        return self._load([current[day] for day in sorted(wanted)], recursiveFileLookup="true")
-
-    def days_in(self, delivery: str) -> list[str]:
-        """The days that an applied delivery touched."""
-        return list(self._days_written(self._merges()[self.applied().index(delivery)]))
-
-    def merge(
-        self, delivery: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Fold ``changes`` into the table, unless the delivery was applied before.
-
-        ``combine`` reduces the stored and the new rows together to one row per key.
-        """
-        if delivery not in self.applied():
-            touched = changes.select(utc_day(self.time_column).alias("day")).distinct()
-            stored = self.read(day for (day,) in touched.selectExpr("string(day)").collect())
-            self.restate(delivery, combine(stored.unionByName(changes)))
-
-    def restate(self, delivery: str, rows: DataFrame) -> None:
-        """Replace the days that ``rows`` fall in, unless the delivery was applied before."""
-        applied = self.applied()
-        if delivery not in applied:
-            dated = rows.select(*self.columns, utc_day(self.time_column).alias("day"))
-            folder = f"{self.path}/merge-{len(applied):08d}-{quote(delivery, safe='')}"
-            files.rename(self.spark, self._stage(dated, ["day"]), folder)
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for the storage's own expiry to remove."""
-        written = self._day_folders()
-        current = dict(written)
-        return [folder for day, folder in written if current[day] != folder]
-
-    def _merges(self) -> list[str]:
-        return files.children(self.spark, self.path, "merge-")
-
-    def _days_written(self, merge: str) -> dict[str, str]:
-        folder = f"{self.path}/{merge}"
-        names = files.children(self.spark, folder, "day=")
-        return {unquote(name.removeprefix("day=")): f"{folder}/{name}" for name in names}
-
-    def _day_folders(self) -> list[tuple[str, str]]:
-        return [entry for merge in self._merges() for entry in self._days_written(merge).items()]

@@ -1,17 +1,19 @@
 """Message topics, on a Kafka cluster or in a folder of message files."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar, Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse import schemas
-from tapehouse.sources.tables import AppendTable, Table
+from tapehouse.sources.tables import AppendTable, SnapshotTable, Table
 
 Starting = Literal["earliest", "latest"]
 
+FOLDER_PARTITIONS = 256
+
 # The columns of Spark's Kafka source, and their names in our tables.
 KAFKA_COLUMNS = {
     "key": "msg_key",
@@ -39,9 +41,14 @@ class Broker(Protocol):
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Topics kept as files. Publishing a batch again has no effect."""
+    """Topics kept as files. Publishing a batch again has no effect.
+
+    Messages are dealt to ``partitions`` by key and time, which spreads a hot key, and each partition
+    numbers them without gaps in the order of their responses.
+    """
 
     log: Table
+    partitions: int = FOLDER_PARTITIONS
     can_seek: ClassVar[bool] = False
 
     @classmethod
@@ -49,30 +56,54 @@ class FolderBroker:
         return cls(Table(spark, path, schemas.MESSAGES, format))
 
     def subscribe(self, topics: Sequence[str], starting: Starting = "earliest") -> DataFrame:
-        return self.log.read_stream().where(F.col("topic").isin(*topics))
+        messages = self.log.read_stream().select(*KAFKA_COLUMNS.values())
+        return messages.where(F.col("topic").isin(*topics))
 
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
         log = self.log
-        table = AppendTable(log.spark, f"{log.path}/{topic}", log.schema, log.format)
-        table.append(messages, batch_id)
+        table = AppendTable(log.spark, f"{log.path}/{topic}", schemas.PUBLISHED, log.format)
+        partition = F.pmod(F.hash("msg_key", "msg_timestamp"), F.lit(self.partitions))
+        in_order = Window.partitionBy("msg_partition").orderBy("response_id", "position")
+        first = F.lit(0).cast("bigint")
+        if starts := self._next_offsets(table, batch_id):
+            listed = ",".join(str(starts.get(number, 0)) for number in range(self.partitions))
+            first = F.split(F.lit(listed), ",").cast("array<bigint>")[F.col("msg_partition")]
+        offset = first + F.row_number().over(in_order) - 1
+        numbered = messages.withColumn("msg_partition", partition).withColumn("msg_offset", offset)
+        table.append(numbered, batch_id)
+
+    @staticmethod
+    def _next_offsets(table: AppendTable, batch_id: int) -> dict[int, int]:
+        """Where each partition stood before a batch. It is stored, so each batch is read once."""
+        schema = "msg_partition int, msg_offset bigint"
+        ends = SnapshotTable(table.spark, f"{table.path}/_offsets", schema)
+        version = max((number for number in ends.versions() if number <= batch_id), default=-1)
+        unread = [number for number in table.batches() if version <= number < batch_id]
+        if version < 0 and not unread:
+            return {}
+        offsets = ends.read(version).unionByName(table.read_batches(unread).select(ends.columns))
+        greatest = offsets.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset"))
+        return {number: last + 1 for number, last in ends.replace(greatest, batch_id).read().collect()}
 
 
 @dataclass(frozen=True)
 class KafkaBroker:
     """Topics on Kafka, which needs Spark's ``spark-sql-kafka`` package.
 
-    A replayed batch is sent again, and silver then removes the copies.
+    A replayed batch is sent again, and silver then removes the copies. ``options`` go to Spark's
+    connector: ``minPartitions``, for one, lets several tasks read a hot ticker's partition.
     """
 
     spark: SparkSession
     servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
     can_seek: ClassVar[bool] = True
 
     def subscribe(self, topics: Sequence[str], starting: Starting = "earliest") -> DataFrame:
         return (
             self.spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
-            .options(subscribe=",".join(topics), startingOffsets=starting)
+            .options(subscribe=",".join(topics), startingOffsets=starting, **self.options)
             .load()
             .select([F.col(theirs).alias(ours) for theirs, ours in KAFKA_COLUMNS.items()])
         )
@@ -80,4 +111,4 @@ class KafkaBroker:
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        writer.option("topic", topic).mode("append").save()
+        writer.options(topic=topic, **self.options).mode("append").save()

@@ -4,7 +4,7 @@ import io
 import tempfile
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -45,14 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared folder.
 
     This cuts their lineage in a way that survives lost executors, and gives the optimizer their
-    true size. The shuffles that led to them are of no more use, so Spark may free their space.
+    true size.
     """
     folder = new_folder(rows.sparkSession)
-    with scoped_settings(rows.sparkSession, {FREE_SHUFFLES_SETTING: "true"}):
-        rows.write.parquet(folder)
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees the space of a query's shuffles as soon as the query ends.
+
+    It suits a chain of materialized steps, whose disk use is then that of its largest step.
+    """
+    return scoped_settings(spark, {FREE_SHUFFLES_SETTING: "true"})
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count stored, narrow rows and mark them for broadcast if they are few.
 

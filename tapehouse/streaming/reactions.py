@@ -1,115 +1,75 @@
-"""The polls of a ticker that follow each article naming it."""
+"""The polls of a ticker that follow each article naming it, by a join of the two streams."""
 
-from dataclasses import dataclass
 from datetime import timedelta
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import LATENESS
 from tapehouse.functions.times import MINUTE, floor_time, shift
 from tapehouse.operators.news import mentions
-from tapehouse.operators.picking import require_keys, union_all
 from tapehouse.operators.prices import POLL, priced_bars
+from tapehouse.streaming.lateness import CLOCK, watermarked
 
+REACH = 2 * MINUTE
+SALTS = 4
+
+SIGHTING = ("id", "news_time", "ticker")
 # What is kept of a set of bars, and how two such summaries combine.
 _SUMMARY = {"bar_count": F.sum, "close_sum": F.sum, "min_close": F.min, "max_close": F.max}
 
 
-def sightings_and_bars(news: DataFrame, bars: DataFrame) -> DataFrame:
-    """Both feeds as one stream. Sightings have an ``id``, and bars a summary of themselves."""
-    close = F.col("close")
-    summaries = priced_bars(bars).select(
-        *POLL,
-        F.lit(1).cast("bigint").alias("bar_count"),
-        *[close.alias(name) for name in ("close_sum", "min_close", "max_close")],
-    )
-    return union_all([mentions(news), summaries])
-
-
-@dataclass(frozen=True)
-class Reactions:
-    """Summarizes, per sighting, the ticker's bars from its time until ``reach`` later.
+def matched_bars(
+    news: DataFrame,
+    bars: DataFrame,
+    reach: timedelta = REACH,
+    lateness: timedelta = LATENESS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Each sighting with a summary of every bar from its time until ``reach`` later.
 
-    The watermark trails the slower feed by ``lateness``. Rows behind it are dropped. A sighting is
-    final, and a bar forgotten, once the watermark is ``reach`` past it.
+    A match is emitted as soon as both sides are there. Spark drops the rows that are ``lateness``
+    behind the slower feed, and forgets those that can no longer match. The state of a busy ticker is
+    spread over blocks of time and over ``salts``, so a sighting only meets bars near its own time.
     """
-
-    reach: timedelta = 2 * MINUTE
-    lateness: timedelta = LATENESS
-
-    state_schema: ClassVar[str] = (
-        "ticker string, event_time timestamp, id string, bar_count bigint, close_sum double, "
-        "min_close double, max_close double"
+    sightings = (
+        watermarked(mentions(news), lateness)
+        .distinct()
+        .withColumnsRenamed({"event_time": "news_time", CLOCK: "news_clock"})
     )
-    output_schema: ClassVar[str] = (
-        "id string, news_time timestamp, ticker string, bar_count bigint, avg_close double, "
-        "min_close double, max_close double"
+    first_block = floor_time("news_time", reach)
+    spread = sightings.withColumn(
+        "block", F.explode(F.array(first_block, shift(first_block, reach)))
+    ).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    polls = watermarked(priced_bars(bars).select(*POLL, "close"), lateness).withColumns(
+        {
+            "block": floor_time("event_time", reach),
+            "salt": F.pmod(F.hash("event_time", "close"), F.lit(salts)),
+        }
     )
-
-    def absorb(self, state: DataFrame, batch: DataFrame) -> DataFrame:
-        """The remembered and the punctual new rows, with copies combined."""
-        on_time = batch.where(~self._behind(state, self.lateness))
-        return state.unionByName(on_time).groupBy(*POLL, "id").agg(*_combined())
-
-    def output(self, working: DataFrame) -> DataFrame:
-        """The summaries of the sightings that no further bar can reach."""
-        is_final = self._behind(working, self.lateness + self.reach)
-        return self.summarize(working.where(F.col("id").isNull() | is_final))
-
-    def next_state(self, working: DataFrame) -> DataFrame:
-        """The sightings that are still open, and the bars that could still match one."""
-        return working.where(~self._behind(working, self.lateness + self.reach))
-
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        """The summary of every sighting among ``rows`` that has a bar within reach."""
-        sightings = require_keys(rows, "id").select("id", *POLL)
-        ranges = self._ranges(sightings.select(*POLL).distinct(), rows.where(F.col("id").isNull()))
-        return sightings.join(ranges, list(POLL)).select(
-            "id",
-            F.col("event_time").alias("news_time"),
-            "ticker",
-            "bar_count",
-            (F.col("close_sum") / F.col("bar_count")).alias("avg_close"),
-            "min_close",
-            "max_close",
+    # Spark reads from the bounds on the clocks when a row can be forgotten.
+    within_reach = [
+        (F.col(time) >= F.col(start)) & (F.col(time) < F.col(start) + F.lit(reach))
+        for time, start in [("event_time", "news_time"), (CLOCK, "news_clock")]
+    ]
+    return (
+        spread.join(polls, ["ticker", "block", "salt"])
+        .where(within_reach[0] & within_reach[1])
+        .select(
+            *SIGHTING,
+            F.lit(1).cast("bigint").alias("bar_count"),
+            *[F.col("close").alias(name) for name in ("close_sum", "min_close", "max_close")],
         )
+    )
 
-    def _ranges(self, starts: DataFrame, bars: DataFrame) -> DataFrame:
-        """Summarize the bars within reach of each start, without pairing starts with bars.
-
-        With time cut into blocks of ``reach``, every range is the tail of one block and the head
-        of the next, and running aggregates give all tails and heads in two sorted passes.
-        """
-        ends = F.array(
-            F.struct(F.col("event_time").alias("at"), F.lit(True).alias("is_tail")),
-            F.struct(shift("event_time", self.reach).alias("at"), F.lit(False).alias("is_tail")),
-        )
-        merged = union_all(
-            [starts.select("*", F.inline(ends)), bars.withColumn("at", F.col("event_time"))]
-        ).withColumns({"block": floor_time("at", self.reach), "is_bar": F.col("is_tail").isNull()})
-        # A bar sorts after an end at the same time, which puts it in the tail but not in the head.
-        block = Window.partitionBy("ticker", "block").rowsBetween(Window.unboundedPreceding, 0)
-        head, tail = block.orderBy("at", "is_bar"), block.orderBy(F.desc("at"), F.desc("is_bar"))
-        parts = [
-            F.when(F.col("is_tail"), combine(name).over(tail))
-            .otherwise(combine(name).over(head))
-            .alias(name)
-            for name, combine in _SUMMARY.items()
-        ]
-        halves = merged.select(*POLL, "is_bar", *parts).where(~F.col("is_bar"))
-        return require_keys(halves, "bar_count").groupBy(*POLL).agg(*_combined())
 
-    @staticmethod
-    def _behind(rows: DataFrame, span: timedelta) -> Column:
-        """Whether ``event_time`` is ``span`` or more behind the slower of the feeds in ``rows``."""
-        feeds = rows.groupBy(F.col("id").isNull()).agg(F.max(F.unix_micros("event_time")))
-        newest = [time for _, time in feeds.collect()]
-        if len(newest) < 2:
-            return F.lit(False)
-        return F.col("event_time") <= shift(F.timestamp_micros(F.lit(min(newest))), -span)
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per sighting."""
+    combined = [combine(name).alias(name) for name, combine in _SUMMARY.items()]
+    return summaries.groupBy(*SIGHTING).agg(*combined)
 
 
-def _combined() -> list[Column]:
-    return [combine(name).alias(name) for name, combine in _SUMMARY.items()]
+def with_average(summaries: DataFrame) -> DataFrame:
+    """Summaries as they are reported, with the mean close in place of the sum."""
+    average = (F.col("close_sum") / F.col("bar_count")).alias("avg_close")
+    return summaries.select(*SIGHTING, "bar_count", average, "min_close", "max_close")

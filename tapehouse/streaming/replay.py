@@ -1,52 +1,52 @@
 """Backfills: hand a stored history to a job day by day, in the order in which it arrived."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapehouse.functions.times import utc_day
 from tapehouse.sources import files
 from tapehouse.sources.lakehouse import Lakehouse
+from tapehouse.sources.tables import AppendTable, Table
+from tapehouse.streaming.runner import StreamJob, batch_job
 
 _DAY = "arrival_day"
 _DELIVERY = "delivery-"
 
 
 class DailyDeliveries:
-    """A history, split in one pass by the UTC day of its ``arrival`` column.
+    """The stream of a history, split in one pass by the UTC day of its ``arrival`` column.
 
     ``replay`` moves the days one after another into the inbox ``name``. A ``stream`` follows that
-    inbox, and batch jobs ``read`` one delivery at a time. If the inbox already holds rows, only
-    later arrivals are delivered, so a backfill can be repeated as its history grows.
+    inbox, and batch jobs ``read`` one delivery at a time. The stream's checkpoint records which files
+    were taken, so a repeated backfill delivers exactly the rows of new files, whatever their times.
     """
 
     def __init__(
         self, lake: Lakehouse, name: str, history: DataFrame, arrival: str = "ingested_at"
     ):
         self.spark = lake.spark
-        self.inbox = lake.table(f"deliveries/{name}", history.schema)
-        if self.delivered():
-            history = history.where(F.col(arrival) > self.inbox.read().agg(F.max(arrival)).scalar())
-        # Readers of the inbox skip folders whose name starts with an underscore.
-        split = f"{self.inbox.path}/_waiting/{uuid4().hex}"
+        self.inbox = Table(self.spark, lake.path(f"deliveries/{name}"), history.schema)
+        self.inbox.create()
         dated = history.withColumn(_DAY, utc_day(arrival))
-        dated.write.partitionBy(_DAY).save(split, self.inbox.format)
-        self.waiting = {
-            unquote(folder.removeprefix(f"{_DAY}=")): f"{split}/{folder}"
-            for folder in files.children(self.spark, split, _DAY)
-        }
+        split = AppendTable(self.spark, lake.path(f"waiting/{name}"), dated.schema, partition_by=(_DAY,))
+        batch_job(lake, dated, split, split.append).run()
+        self.waiting = defaultdict(list)
+        for batch in map(split.batch_path, split.batches()):
+            for folder in files.children(self.spark, batch, _DAY):
+                self.waiting[unquote(folder).removeprefix(f"{_DAY}=")].append(f"{batch}/{folder}")
 
     def delivered(self) -> list[str]:
         """The names of the deliveries in the inbox, oldest first."""
         return files.children(self.spark, self.inbox.path, _DELIVERY)
 
     def deliver(self, day: str, delivery: str) -> None:
-        """Move a day's rows, if there are any, into the inbox under the name ``delivery``."""
-        if day in self.waiting:
-            files.rename(self.spark, self.waiting.pop(day), f"{self.inbox.path}/{delivery}")
+        """Move a day's oldest waiting rows, if there are any, into the inbox as ``delivery``."""
+        if self.waiting[day]:
+            files.rename(self.spark, self.waiting[day].pop(0), f"{self.inbox.path}/{delivery}")
 
     def read(self, delivery: str) -> DataFrame:
         """This history's part of a delivery, which may be empty."""
@@ -65,9 +65,18 @@ def replay(*histories: DailyDeliveries) -> Iterator[str]:
     """
     delivered = sorted({name for history in histories for name in history.delivered()})
     yield from delivered[-1:]
-    days = sorted({day for history in histories for day in history.waiting})
-    for number, day in enumerate(days, start=len(delivered)):
-        delivery = f"{_DELIVERY}{number:06d}-{day}"
+    for number in count(len(delivered)):
+        days = [day for history in histories for day, left in history.waiting.items() if left]
+        if not days:
+            return
+        delivery = f"{_DELIVERY}{number:06d}-{min(days)}"
         for history in histories:
-            history.deliver(day, delivery)
+            history.deliver(min(days), delivery)
         yield delivery
+
+
+def backfill(job: StreamJob, *histories: DailyDeliveries) -> DataFrame:
+    """Run a job that follows the histories' inboxes once per day, and return its table."""
+    for _ in replay(*histories):
+        job.run()
+    return job.table.read()

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapehouse.functions.times import interval
 from tapehouse.session import is_local, scoped_settings
+from tapehouse.sources.keyed import MergeTable
 from tapehouse.sources.lakehouse import Lakehouse
-from tapehouse.sources.replay import DailyDeliveries, replay
 from tapehouse.sources.tables import SnapshotTable, Table
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -41,7 +41,7 @@ class StreamJob:
     """A stream that fills ``table``. Every start continues from the saved progress."""
 
     writer: DataStreamWriter
-    table: Table | SnapshotTable
+    table: Table | SnapshotTable | MergeTable
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
@@ -70,7 +70,7 @@ class StreamJob:
 
 def file_job(lake: Lakehouse, stream: DataFrame, table: Table) -> StreamJob:
     """A job that appends each row of a stream to ``table`` exactly once, by Spark's file sink."""
-    writer = stream.writeStream.format(table.format).option("path", table.path)
+    writer = stream.writeStream.format(table.format).options(path=table.path, **table.format_options)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
     return StreamJob(writer.option("checkpointLocation", lake.checkpoint(table)), table)
@@ -84,7 +84,7 @@ def append_job(lake: Lakehouse, stream: DataFrame, name: str) -> StreamJob:
 def batch_job(
     lake: Lakehouse,
     stream: DataFrame,
-    table: Table | SnapshotTable,
+    table: Table | SnapshotTable | MergeTable,
     process: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> StreamJob:
@@ -99,13 +99,6 @@ def update_job(lake: Lakehouse, stream: DataFrame, name: str) -> StreamJob:
     return batch_job(lake, stream, table, table.append, mode="update")
 
 
-def backfill(job: StreamJob, *histories: DailyDeliveries) -> DataFrame:
-    """Run a job that follows the histories' inboxes once per day, and return its table."""
-    for _ in replay(*histories):
-        job.run()
-    return job.table.read()
-
-
 def run_together(jobs: Sequence[StreamJob], every: timedelta | None = None) -> None:
     """Run jobs side by side until all are done. The first failure stops the rest and is raised."""
     with ExitStack() as cleanup:

@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +19,8 @@ SCHEMAS = {
     "news_posts": NEWS.silver_schema,
     "fx_rates": FX.silver_schema,
     "sentiment_lexicon": schemas.LEXICON,
+    "exchange_calendar": schemas.CALENDAR,
+    "ticker_listings": schemas.LISTINGS,
 }
 ARROW_TYPES = {
     "string": pa.string(),
@@ -26,6 +28,7 @@ ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -63,6 +66,23 @@ LEXICON = [
     ("fine", 0.875, 0.0),
     ("very", 0.25, 0.25),
 ]
+CALENDAR = [
+    *[
+        (start.date(), start + timedelta(seconds=30), start + timedelta(minutes=70))
+        for start in SESSIONS
+    ],
+    (date(2024, 3, 2), None, None),
+    (date(2024, 3, 4), datetime(2024, 3, 4, tzinfo=UTC), None),
+    (date(2024, 3, 6), datetime(2024, 3, 6, tzinfo=UTC), datetime(2024, 3, 6, 9, tzinfo=UTC)),
+]
+LISTINGS = [
+    (1, "HOT", None, None),
+    (2, "AA", date(2024, 2, 29), date(2024, 3, 3)),
+    (3, "AA", date(2024, 3, 1), None),
+    (4, "BB", date(2024, 3, 3), date(2024, 2, 1)),
+    (5, "NEVER", date(1990, 1, 1), date(2024, 3, 1)),
+    (6, None, None, None),
+]
 
 
 def arrow_table(ddl: str, rows: list[dict] | list[tuple]) -> pa.Table:
@@ -96,6 +116,8 @@ class OddMarket:
             "news_posts": self._with_copies([self._post() for _ in range(500)]),
             "fx_rates": self._with_copies([self._quote() for _ in range(400)]),
             "sentiment_lexicon": LEXICON,
+            "exchange_calendar": CALENDAR,
+            "ticker_listings": LISTINGS,
         }
 
     def _with_copies(self, rows: list[tuple]) -> list[tuple]:

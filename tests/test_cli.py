@@ -5,11 +5,13 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse import cli
-from tapehouse.feeds import FEEDS, STOCKS
+from tapehouse.feeds import FEEDS, NEWS, STOCKS
 from tapehouse.jobs.monitors import MONITORS
 from tapehouse.jobs.upserts import BarHistory, CorrectedBars, IncrementalGold
+from tapehouse.models.lexicon import tuned_lexicons
 from tapehouse.plans import all_queries, layers
 from tapehouse.sources.lakehouse import Lakehouse
 from tests.comparing import assert_matches_sql, assert_same_table
@@ -54,7 +56,7 @@ def test_checks_report_through_their_exit_codes(filled, capsys):
     assert status == int("|fail " in capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("name", ["latest_bars", "layer_reconciliation"])
+@pytest.mark.parametrize("name", ["latest_bars", "layer_reconciliation", "conflicting_duplicates"])
 def test_ready_made_queries_read_a_lakehouse(spark, filled, capsys, name):
     assert run(filled, "query", name) == 0
     assert not spark.read.parquet(capsys.readouterr().out.splitlines()[0]).isEmpty()
@@ -69,17 +71,27 @@ def test_upkeep_commands_work_from_bronze(spark, filled, small_dir, capsys):
     assert run(filled, "quarantine") == 0
     assert not spark.read.parquet(filled.path("audits/quarantine")).isEmpty()
 
-    arrival = filled.bronze().read().select("ingested_at").limit(1).toArrow()[0][0].as_py()
-    assert run(filled, "restate", "--day", f"{arrival:%Y-%m-%d}") == 0
+    assert run(filled, "restate") == 0
     polls = filled.silver(STOCKS).read().dropna(subset=["ticker", "event_time"])
     assert CorrectedBars(filled).read().count() == polls.count()
     assert_same_table(IncrementalGold(filled).read().drop("bar_count").toArrow(), rebuilt.toArrow())
 
     responses = f"{small_dir}/feed_responses.parquet"
-    assert run(filled, "bar-history", "--responses", responses, "--day", "2024-02-28") == 0
+    assert run(filled, "bar-history", "--responses", responses) == 0
     assert not BarHistory(filled).read().isEmpty()
 
 
+def test_the_analyser_is_tuned_and_the_tables_are_migrated_and_retracted(spark, filled, tmp_path):
+    assert run(filled, "tune-sentiment", "--cutoff", "2024-03-04") == 0
+    assert tuned_lexicons(filled).versions() == [0]
+    moved = Lakehouse(spark, str(tmp_path / "moved"), "orc")
+    assert run(filled, "migrate", "--to-root", moved.root, "--to-format", "orc") == 0
+    outlet = moved.silver(NEWS).read().dropna(subset="source").first().source
+    assert run(moved, "retract", "--format", "orc", "--outlets", outlet) == 0
+    others = filled.silver(NEWS).read().where(~F.col("source").eqNullSafe(outlet))
+    assert_same_table(moved.silver(NEWS).read().toArrow(), others.toArrow())
+
+
 @pytest.mark.parametrize("name", MONITORS)
 def test_every_monitor_follows_silver(filled, name):
     assert run(filled, "monitor", name) == 0

@@ -7,8 +7,10 @@ import pytest
 from tapehouse import schemas
 from tapehouse.feeds import FX, NEWS, STOCKS
 from tapehouse.jobs import feeds
+from tapehouse.operators.log_audits import log_positions, offset_gaps
 from tapehouse.operators.messages import decode, published_records
 from tapehouse.operators.responses import filter_news
+from tapehouse.sources.topics import FolderBroker
 from tests.building import Inbox, at, frame, response, responses, rows
 
 BAR = json.dumps({"values": [dict.fromkeys(STOCKS.numbers, "1.5"), "broken"]})
@@ -30,7 +32,7 @@ def test_a_response_that_lands_again_is_neither_published_nor_rejected_again(lak
     for delivery in ([good, bad, bad], [good, bad, response(3, STOCKS.topic, BAR)]):
         landed.add(*delivery)
         job.run()
-    assert rows(lake.topics().log.read(), "msg_offset") == [(1,), (3,)]
+    assert rows(lake.topics().log.read(), "response_id") == [(1,), (3,)]
     rejected = feeds.rejected_responses(lake, STOCKS).read()
     assert rows(rejected, "response_id", "body", "reject_reason") == [(2, "<html>", "bad_body")]
 
@@ -42,12 +44,27 @@ def test_a_crash_at_any_write_loses_and_repeats_nothing(lake, landed, crash_at,
     with crash_at(failing_table):
         job.run()
     job.run()
-    assert rows(lake.topics().log.read(), "msg_offset") == [(1,)]
+    assert rows(lake.topics().log.read(), "response_id") == [(1,)]
     assert rows(feeds.rejected_responses(lake, STOCKS).read(), "reject_reason") == [("no_bar",)]
 
 
-def test_an_article_is_published_as_it_first_appeared(spark, lake, landed):
-    lexicon = frame(spark, schemas.LEXICON, [("good", 0.5, 0.5)])
+def test_published_messages_are_numbered_without_gaps_across_runs(lake, landed, crash_at):
+    broker = FolderBroker(lake.topics().log, partitions=2)
+    job = feeds.stock_feed(lake, landed.stream(), broker)
+    for numbers in ([10, 70, 300], [], [5, 900], range(1000, 1100, 10)):
+        landed.add(response(1, FX.topic, "[]"), *[response(n, STOCKS.topic, BAR) for n in numbers])
+        with crash_at("topics"):
+            job.run()
+        job.run()
+    found = rows(log_positions(broker.log.read()), "message_count", "first_offset", "last_offset")
+    assert offset_gaps(broker.log.read()).isEmpty() and sum(row[0] for row in found) == 15
+    assert [(first, last + 1 - count) for count, first, last in found] == [(0, 0)] * 2
+
+
+@pytest.mark.parametrize("other_words", [0, 5000])
+def test_an_article_is_published_as_it_first_appeared(spark, lake, landed, other_words):
+    others = [(f"word{n}", -1.0, 1.0) for n in range(other_words)]
+    lexicon = frame(spark, schemas.LEXICON, [*others, ("good", 0.5, 0.5)])
     job = feeds.news_feed(lake, landed.stream(), lake.topics(), lexicon)
     polls = [articles(("a", "good"), ("", "x")), articles(("a", "edit"), ("b", None))]
     for number, body in enumerate(polls):
@@ -65,7 +82,7 @@ def test_messages_keep_null_fields_and_decode_to_their_records(lake, landed):
     landed.add(response(1, FX.topic, body, fetched_at=at(7.179999)))
     feeds.fx_feed(lake, landed.stream(), lake.topics()).run()
     log = lake.topics().log.read()
-    assert [json.loads(value) for _, value in rows(log, "msg_partition", "msg_value")] == [
+    assert [json.loads(value) for _, value in rows(log, "position", "msg_value")] == [
         {"base": "USD", "target": "円", "rate": 0.1, "timestamp": 1704067207.179},
         {"base": None, "target": None, "rate": None, "timestamp": 1704067207.179},
     ]

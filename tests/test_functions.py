@@ -79,6 +79,7 @@ def test_payload_times_are_floored_exactly_and_never_guessed(spark, unit, cases)
 def test_only_one_complete_json_value_is_read(spark):
     # Corrupted on purpose.
     broken = ['{"a":1} x', '{"a":1}}', '{"a":1', "{'a':1}", '{"a":NaN}', '[{"a":1}]', "null", ""]
+    broken += ['{"a":1},"x":1', '{"a":1},"complete":true} junk', '1,"value":{"a":1}']
     sound = {
         ' {"a":1,"b":"x"}\n': {"a": 1.0, "b": "x"},
         '{"a":"1","b":{"c": [1.5, true]}}': {"a": None, "b": '{"c":[1.5,true]}'},
@@ -87,6 +88,8 @@ def test_only_one_complete_json_value_is_read(spark):
     }
     parsed = payloads.parse_json("value", "struct<a:double,b:string>")
     assert_maps(spark, "string", parsed, sound | dict.fromkeys(broken))
+    listed = payloads.parse_json("value", "array<int>")
+    assert_maps(spark, "string", listed, {"[1]": [1], '[1],"x":1': None, '[1]],"x":[[1]': None})
 
 
 def test_numbers_must_be_spelled_as_in_json(spark):

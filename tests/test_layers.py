@@ -1,6 +1,7 @@
 """Bronze, silver and gold across micro-batches, restarts and failures."""
 
 import json
+import os
 import time
 from datetime import timedelta
 from unittest.mock import Mock
@@ -13,6 +14,7 @@ from tapehouse import schemas
 from tapehouse.feeds import NEWS, STOCKS
 from tapehouse.jobs import layers
 from tapehouse.session import scoped_settings
+from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.topics import FolderBroker, KafkaBroker
 from tapehouse.streaming.runner import CLUSTER_DEFAULTS, append_job, run_together
 from tapehouse.streaming.windows import gold_rows
@@ -71,8 +73,10 @@ def test_kafka_is_asked_to_seek_and_its_columns_reach_bronze(lake):
     session = Mock()
     reader = session.readStream.format.return_value.option.return_value
     reader.options.return_value.load.return_value = records.stream()
-    job = layers.bronze_job(lake, KafkaBroker(session, "host:9092"), ["a", "b"], "latest")
-    reader.options.assert_called_once_with(subscribe="a,b", startingOffsets="latest")
+    splitting = {"minPartitions": "64"}
+    broker = KafkaBroker(session, "host:9092", splitting)
+    job = layers.bronze_job(lake, broker, ["a", "b"], "latest")
+    reader.options.assert_called_once_with(subscribe="a,b", startingOffsets="latest", **splitting)
     assert rows(job.drain().drop("ingested_at")) == [(b"A", b"{}", STOCKS.topic, 3, 70, START, 0)]
 
 
@@ -105,6 +109,48 @@ def test_silver_replays_a_batch_that_died_after_saving_its_state(lake, bronze, c
     assert rows(job.drain(), "close") == [(1.0,), (2.0,)]
 
 
+@pytest.mark.parametrize("long_history", [0, 10**9], ids=["loaded in batch", "streamed"])
+def test_a_history_loaded_in_batch_gives_the_same_silver_and_gold(lake, bronze, news, long_history):
+    def start():
+        [job] = layers.silver_jobs(lake, bronze.table, feeds=[STOCKS], long_history=long_history)
+        return job.drain()
+
+    old = [price(1, 0, 1.0), price(2, 0, 9.0), price(3, 480, 2.0), message(4, None)]
+    bronze.add(*old, price(5, 480.001, 3.0), price(6, 600, 4.0))
+    start()
+    bronze.add(*[price(7 + n, t, 9.0) for n, t in enumerate([0, 1, 480, 480.001, 600])])
+    bronze.add(message(20, None), price(21, 481, 5.0), price(22, 9000, 6.0))
+    assert rows(start(), "close") == [(None,), (1.0,), (2.0,), (3.0,), (4.0,), (5.0,), (6.0,)]
+    silver = lake.silver(STOCKS)
+    assert silver.read_batches([0]).count() == (5 if long_history else 3)
+    news.add(post("x", 9000, 0.0))
+    gold = layers.gold_job(lake, silver.read_stream(), news.stream()).drain()
+    assert rows(gold, "window_start", "avg_close") == [(at(0), 1), (at(300), 10 / 3), (at(600), 4)]
+
+
+def test_a_file_that_lands_with_an_old_timestamp_reaches_bronze(lake, log, tmp_path):
+    job = layers.bronze_job(lake, FolderBroker(log.table))
+    log.add(message(1, "new"))
+    job.run()
+    log.add(message(2, "archived"))
+    for path in tmp_path.glob("lake/inbox/log/batch=1/*.parquet"):
+        os.utime(path, (86_400, 86_400))
+    assert rows(job.drain(), "msg_offset") == [(1,), (2,)]
+
+
+# The last is Parquet under its long name, which takes the route of formats that commit by themselves.
+@pytest.mark.parametrize("format", ["json", "csv", "org.apache.spark.sql.parquet"])
+def test_silver_and_gold_work_in_any_format(spark, tmp_path, bronze, format):
+    lake = Lakehouse(spark, str(tmp_path / "other"), format)
+    article = json.dumps({"id": "", "sentiment_polarity": 1, "timestamp": at(900).timestamp()})
+    bronze.add(price(1, 0.001, 1.0, " A"), price(2, 900, 2.0), message(3, article, NEWS.topic))
+    for _ in range(2):
+        run_together(layers.silver_jobs(lake, bronze.table))
+        streams = [lake.silver(feed).read_stream() for feed in (STOCKS, NEWS)]
+        assert rows(layers.gold_job(lake, *streams).drain(), *GOLD) == [(" A", at(0), 1.0, None)]
+    assert rows(lake.silver(NEWS).read(), "id", "title") == [("", None)]
+
+
 def test_late_rows_show_in_the_log(lake, bronze, caplog):
     job = layers.silver_job(lake, STOCKS, bronze.stream())
     bronze.add(price(1, 600, 1.0))
@@ -174,7 +220,7 @@ def test_a_backlog_from_before_1970_is_not_late(lake, stocks, news):
 def test_one_failing_stream_stops_the_others(spark, lake, bronze):
     bronze.add(price(1, 0, 1.0))
     failing = bronze.stream().select(F.raise_error("out of order").cast("string").alias("value"))
-    jobs = [*layers.silver_jobs(lake, bronze.stream()), append_job(lake, failing, "failing")]
+    jobs = [*layers.silver_jobs(lake, bronze.table), append_job(lake, failing, "failing")]
     with pytest.raises(StreamingQueryException, match="out of order"):
         run_together(jobs, every=OFTEN)
     assert spark.streams.active == []

@@ -33,6 +33,11 @@ def table(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def spelled(number):
+    """A made-up word for each number."""
+    return "zz" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
 def before(records, moment, column="event_time"):
     return records.where(F.col(column) < instant(moment))
 
@@ -150,6 +155,36 @@ def test_tuning_learns_new_words_and_leaves_unused_ones_alone(spark):
     assert [tuned["soaring"], tuned["sinking"]] == pytest.approx([0.8, -0.4], abs=0.01)
 
 
+def test_the_stored_analyser_reports_its_error_and_never_saw_later_scores(spark, data, lake, sample_dir):
+    scored = models.score_sentiment_general(spark, sample_dir, lake.root)
+    [(count, *errors)] = rows(spark.read.parquet(lake.path("audits/sentiment_errors/version-0")))
+    assert 0 < count < scored.count() == data.news().count() and max(errors) <= 0.12
+    blind = table(lexicon.tune_lexicon(before(data.news(), TRAINING_CUTOFF)).orderBy("word"))
+    stored = table(lexicon.load_lexicon(lake).orderBy("word"))
+    pd.testing.assert_frame_equal(stored, blind, atol=1e-3)
+
+
+def test_tuning_learns_thousands_of_words_also_from_negated_uses(spark):
+    values = {spelled(n): 0.6 if n % 2 else -0.6 for n in range(3000)}
+    articles = [
+        post("a", 0, -0.5 * value, title=f"not {word}", sentiment_subjectivity=0.5)
+        for word, value in values.items()
+    ] + [post("a", 0, v, title=w, sentiment_subjectivity=0.5) for w, v in values.items()] * 12
+    tuned = dict(rows(lexicon.tune_lexicon(posts(spark, *articles)), "word", "polarity"))
+    assert {word: tuned[word] for word in values} == pytest.approx(values, abs=0.01)
+
+
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark):
+    def group(first_word, size):
+        text = " ".join(spelled(first_word + n) for n in range(500))
+        return [post(f"{first_word}/{n}", 0, content=text) for n in range(size)]
+
+    common = [article for number in range(10) for article in group(500 * number, 6)]
+    found = table(themes.assign_themes(posts(spark, *common, *group(9000, 3)), themes=11))
+    [label] = set(found[found["id"].str.startswith("9000/")]["top_terms"])
+    assert set(label.split(",")) <= {spelled(9000 + n) for n in range(500)}
+
+
 def test_a_saved_scorer_scores_a_stream_and_a_refit_keeps_it(spark, lake):
     scored = [post("a", 0, 0.8, title="good"), post("b", 0, -0.4, title="not very good")]
     path = lake.new_model_path("polarity")
@@ -191,7 +226,7 @@ def test_planted_anomalies_are_flagged_and_explained(spark):
 @pytest.mark.parametrize(
     "query, output",
     [
-        (models.score_sentiment_general, "sentiment_polarity"),
+        (models.score_sentiment_general, "general_polarity"),
         (models.learn_sentiment_scorer, "predicted_polarity"),
         (models.forecast_window_volume, "forecast"),
         (models.predict_price_direction, "up_probability"),

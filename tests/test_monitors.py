@@ -10,10 +10,8 @@ from tapehouse.feeds import FX, NEWS, STOCKS
 from tapehouse.jobs import monitors
 from tapehouse.plans import live
 from tapehouse.sources.dataset import Dataset
-from tapehouse.sources.replay import DailyDeliveries, replay
-from tapehouse.streaming.carried import state_table
-from tapehouse.streaming.reactions import Reactions
-from tapehouse.streaming.runner import backfill
+from tapehouse.streaming.reactions import with_average
+from tapehouse.streaming.replay import DailyDeliveries, backfill, replay
 from tests.building import Inbox, at, bar, post, quote, rows
 from tests.comparing import assert_matches_sql
 
@@ -29,7 +27,7 @@ def news(lake):
 
 
 def in_order(lake, name, records):
-    timed = records.where(F.col("event_time").isNotNull())
+    timed = records.read_stream().where(F.col("event_time").isNotNull())
     return DailyDeliveries(lake, name, timed, arrival="event_time")
 
 
@@ -77,12 +75,11 @@ def test_a_jump_alerts_once_even_if_saving_the_state_fails(lake, stocks, crash_a
     assert rows(job.drain()) == [("A", at(30), 51.0, at(20), 102.0, 0.5)]
 
 
-def test_reactions_grow_until_they_are_final_and_are_then_forgotten(lake, stocks, news):
+def test_reactions_grow_until_they_are_final_and_are_then_forgotten(spark, lake, stocks, news, crash_at):
     job = monitors.news_reactions(lake, news.stream(), stocks.stream())
 
     def summaries():
-        job.run()
-        return rows(monitors.read_news_reactions(lake), "id", "bar_count", "avg_close")
+        return rows(with_average(job.drain()), "id", "bar_count", "avg_close")
 
     stocks.add(bar("A", 99, 7.0), bar("A", 100, 1.0))
     assert summaries() == []
@@ -90,19 +87,23 @@ def test_reactions_grow_until_they_are_final_and_are_then_forgotten(lake, stocks
     assert summaries() == [("x", 1, 1.0)]
     stocks.add(bar("A", 219.999, 3.0), bar("A", 220, 7.0), bar("A", 5000, 7.0))
     news.add(post("x", 100, title="$A"), post("y", 5000, title="$B"))
+    with crash_at("news_reactions"):
+        job.run()
     assert summaries() == [("x", 2, 2.0)]
     stocks.add(bar("A", 101, 7.0))
     news.add(post("x", 100, title="$A"))
     assert summaries() == [("x", 2, 2.0)]
-    remembered = state_table(lake, "live/news_reactions", Reactions()).read()
-    assert rows(remembered, "event_time") == [(at(5000),)] * 2
+    for side, time in [("left", "value.news_time"), ("right", "value.event_time")]:
+        state = spark.read.load(lake.checkpoint(job.table), "statestore", joinSide=side)
+        assert set(rows(state, time)) == {(at(5000),)}
 
 
 def test_reactions_do_not_depend_on_how_an_ordered_stream_is_cut(spark, lake, odd_dir):
     data = Dataset(spark, odd_dir)
-    articles, polls = in_order(lake, "news", data.news()), in_order(lake, "bars", data.bars())
-    backfill(monitors.news_reactions(lake, articles.stream(), polls.stream()), articles, polls)
-    assert_matches_sql(monitors.read_news_reactions(lake), live.NEWS_REACTIONS_SQL, odd_dir)
+    articles, polls = in_order(lake, "news", data.records(NEWS)), in_order(lake, "bars", data.records(STOCKS))
+    job = monitors.news_reactions(lake, articles.stream(), polls.stream())
+    summaries = with_average(backfill(job, articles, polls))
+    assert_matches_sql(summaries, live.NEWS_REACTIONS_SQL, odd_dir)
 
 
 @pytest.mark.parametrize(
@@ -115,13 +116,13 @@ def test_reactions_do_not_depend_on_how_an_ordered_stream_is_cut(spark, lake, od
     ids=["resurfacing", "bursts", "sliding"],
 )
 def test_news_monitors_do_not_depend_on_the_cuts_either(spark, lake, odd_dir, monitor, statement):
-    articles = in_order(lake, "news", Dataset(spark, odd_dir).news())
+    articles = in_order(lake, "news", Dataset(spark, odd_dir).records(NEWS))
     assert_matches_sql(backfill(monitor(lake, articles.stream()), articles), statement, odd_dir)
 
 
 def test_an_interrupted_backfill_goes_on_where_it_stopped(spark, lake, odd_dir):
     def start():
-        polls = DailyDeliveries(lake, "bars", Dataset(spark, odd_dir).bars())
+        polls = DailyDeliveries(lake, "bars", Dataset(spark, odd_dir).records(STOCKS).read_stream())
         return polls, monitors.stock_windows(lake, polls.stream())
 
     polls, job = start()

@@ -7,13 +7,16 @@ import re
 import pytest
 
 from tapehouse.feeds import STOCKS
+from tapehouse.jobs.feeds import response_ledger
 from tapehouse.jobs.layers import bronze_job
 from tapehouse.operators import windows
 from tapehouse.operators.messages import decode
 from tapehouse.plans import audits, currencies, feeds, news, prices
 from tapehouse.session import scoped_settings
 from tapehouse.sources.dataset import Dataset
+from tapehouse.sources.keyed import by_hash
 from tapehouse.sources.topics import FolderBroker
+from tests.building import response, responses
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -47,14 +50,22 @@ def test_scoring_with_a_small_lexicon_needs_no_shuffle(spark, small_dir):
 
 
 def test_a_small_batch_does_not_shuffle_a_large_ledger(spark, lake):
-    ledger = lake.append_table("ledger", "id bigint")
-    ledger.append(spark.range(100_000), 0)
+    ledger = lake.merge_table("ledger", "id bigint", ["id"], by_hash("id"))
+    ledger.claim("first", spark.range(100_000))
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        new = ledger.unseen(spark.range(99_998, 100_001), "id")
+        new = ledger.unseen(spark.range(99_998, 100_001))
         assert "BroadcastHashJoin LeftSemi" in plan_of(new)
         assert new.collect() == [(100_000,)]
 
 
+def test_a_batch_of_responses_reads_only_its_own_days_of_the_ledger(spark, lake):
+    ledger, polls = response_ledger(lake, STOCKS), [response(n * 86_400, "", "") for n in range(5)]
+    ledger.claim("history", responses(spark, *polls))
+    new = ledger.unseen(responses(spark, polls[2], response(2 * 86_400 + 1, "", "")))
+    assert {path.split("/")[-2] for path in new.inputFiles()} == {"part=2024-01-03"}
+    assert new.count() == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -4,9 +4,10 @@ import pytest
 
 from tapehouse import schemas
 from tapehouse.feeds import NEWS
+from tapehouse.jobs.monitors import rescored_news
+from tapehouse.models.lexicon import tuned_lexicons
 from tapehouse.operators.sentiment import score_sentiment
 from tapehouse.sources.dataset import Dataset
-from tapehouse.streaming.runner import append_job
 from tests.building import Inbox, frame, post, posts, rows
 from tests.comparing import assert_same_table
 
@@ -47,8 +48,12 @@ def test_an_empty_lexicon_makes_everything_neutral(spark, lexicon):
     assert rows(scored, *SCORES) == [(0, 0.0, 0.0)]
 
 
-def test_a_small_lexicon_scores_a_stream(lake, lexicon):
+@pytest.mark.parametrize("other_words", [0, 5000])
+def test_a_lexicon_of_any_size_scores_a_stream(spark, lake, lexicon, other_words):
+    others = frame(spark, schemas.LEXICON, [(f"word{n}", -1.0, 1.0) for n in range(other_words)])
+    tuned_lexicons(lake).replace(others.union(lexicon))
     inbox = Inbox(lake, "news", NEWS.silver_schema)
-    inbox.add(post("a", 0, title="not bad"))
-    scored = append_job(lake, score_sentiment(inbox.stream(), lexicon), "scored").drain()
-    assert rows(scored, *SCORES) == [(1, 0.375, 0.75)]
+    inbox.add(post("a", 0, 0.9, title="not bad"))
+    scored = rescored_news(lake, inbox.stream()).drain()
+    found = rows(scored, "sentiment_polarity", "general_polarity", "general_subjectivity")
+    assert found == [(0.9, 0.375, 0.75)]

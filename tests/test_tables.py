@@ -1,18 +1,33 @@
 """Stored tables under reruns and interruptions."""
 
-from pathlib import Path
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from tapehouse import schemas
 from tapehouse.feeds import NEWS, STOCKS
+from tapehouse.jobs.layers import bronze_job, silver_job
 from tapehouse.jobs.maintenance import compact, compaction_report
-from tapehouse.jobs.upserts import CorrectedBars, IncrementalGold
+from tapehouse.jobs.migration import migrate
+from tapehouse.jobs.retraction import retract_outlets
+from tapehouse.jobs.upserts import (
+    BarHistory,
+    CorrectedBars,
+    IncrementalGold,
+    extend_bar_history,
+    restate,
+)
+from tapehouse.operators.windows import price_sentiment_windows
 from tapehouse.plans.upserts import gold_incremental_upsert
 from tapehouse.session import scoped_settings
-from tapehouse.sources import workspace
+from tapehouse.sources import keyed, workspace
+from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.lakehouse import Lakehouse
-from tests.building import at, bar, bars, message, messages, post, posts, rows
+from tapehouse.sources.tables import FILE_FORMATS
+from tapehouse.sources.topics import FolderBroker
+from tapehouse.streaming.runner import append_job
+from tests.building import Inbox, at, bar, bars, frame, message, messages, post, posts, response, rows
 
 DAY = 86_400
 
@@ -50,7 +65,7 @@ def test_a_snapshot_is_replaced_only_by_one_that_passes_its_check(spark, lake):
     assert first.read().count() == 3
 
 
-def test_a_merge_rewrites_only_the_days_that_it_touches(spark, lake):
+def test_a_merge_writes_only_the_rows_that_it_changes(spark, lake):
     corrected = CorrectedBars(lake)
     corrected.apply("first/try", bars(spark, bar("A", 0, 1.0), bar("A", DAY, 2.0)))
     corrected.apply("nothing", bars(spark))
@@ -58,8 +73,30 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(spark, lake):
     corrected.apply("first/try", bars(spark, bar("A", 0, 7.0, ingested_at=at(3 * DAY))))
     assert rows(corrected.read(), "close", "first_ingested_at") == [(None, at(0)), (2.0, at(DAY))]
     assert corrected.table.applied() == ["first/try", "nothing", "fix"]
-    assert corrected.table.days_in("fix") == ["2024-01-01"]
-    assert [Path(folder).name for folder in corrected.table.superseded()] == ["day=2024-01-01"]
+    assert rows(corrected.table.written_by("fix"), "event_time") == [(at(0),)]
+
+
+def test_layers_are_folded_as_they_pile_up(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed, "LAYERS_PER_FOLD", 2)
+    table, expected = lake.merge_table("t", "key int, value int", ["key"], keyed.by_hash("key", 2)), {}
+    for number in range(9):
+        changes = {number % 4: number, None: -number}
+        table.upsert(str(number), frame(spark, table.schema, list(changes.items())))
+        expected |= changes
+        assert dict(rows(table.read())) == expected and table.read().count() == len(expected)
+    read = {path.rsplit("/", 3)[1] + path.rsplit("/", 3)[2] for path in table.read().inputFiles()}
+    replaced = {"".join(folder.split("/")[-2:]) for folder in table.superseded()}
+    assert len(read) <= 6 and replaced and not read & replaced
+
+
+def test_a_late_bar_restates_its_row_and_a_late_article_its_window(spark, lake):
+    gold = IncrementalGold(lake)
+    gold.apply("1", bars(spark, *[bar(t, s, 1.0) for t in ("A", None) for s in (0, 300)]), posts(spark))
+    gold.apply("2", bars(spark, bar(None, 1, 3.0)), posts(spark))
+    gold.apply("3", bars(spark), posts(spark, post("x", 301, 0.5)))
+    restated = [rows(gold.table.written_by(name), "ticker", "window_start") for name in "23"]
+    assert restated == [[(None, at(0))], [(None, at(300)), ("A", at(300))]]
+    assert gold.read().count() == 4
 
 
 @pytest.mark.parametrize("failing_table", ["window_totals", "stock_prices_restated"])
@@ -79,36 +116,114 @@ def test_an_interrupted_restatement_counts_its_delivery_once(spark, lake, crash_
     ]
 
 
-def test_a_backfill_run_in_mid_day_takes_the_rest_of_that_day_later(spark, lake):
+def test_a_resumed_backfill_takes_new_files_whatever_their_arrival_times(spark, lake):
     deliveries = [
         [bar("A", 0, 1.0), bar("A", 10, 2.0)],
         [bar("A", 20, 6.0), bar("A", 30, 7.0, ingested_at=at(DAY))],
+        [bar("A", 40, 8.0, ingested_at=at(DAY)), bar("A", 50, 0.0)],
     ]
     lake.silver(NEWS).append(posts(spark, post("x", 5, 0.5)), 0)
     for batch_id, arrived in enumerate(deliveries):
         lake.silver(STOCKS).append(bars(spark, *arrived), batch_id)
         gold = gold_incremental_upsert(spark, lake.root, lake.path("restated"))
-    assert rows(gold, "bar_count", "avg_close", "avg_sentiment") == [(4, 4.0, 0.5)]
+    assert rows(gold, "bar_count", "avg_close", "avg_sentiment") == [(6, 4.0, 0.5)]
+
+
+def test_a_resumed_bar_history_takes_late_responses_and_counts_copies_once(lake):
+    def poll(number, close):
+        values = [{"datetime": "2024-01-01 00:00:00", **dict.fromkeys(STOCKS.numbers, close)}]
+        return response(number, STOCKS.topic, json.dumps({"values": values}))
+
+    landed = Inbox(lake, "responses", schemas.RESPONSES)
+    for polls in ([poll(50, 2), poll(50, 2)], [poll(10, 1), poll(50, 2)], [poll(10, 1)]):
+        landed.add(*polls)
+        extend_bar_history(lake, landed.stream())
+    assert rows(BarHistory(lake).read(), "close", "poll_count") == [(2.0, 2)]
+
+
+def test_restating_takes_the_rest_of_a_day_and_counts_a_later_resend_once(lake):
+    def sent(offset, second, close, arrival):
+        payload = {"ticker": "A", "close": close, "timestamp": at(second).timestamp()}
+        return message(offset, json.dumps(payload), ingested_at=at(arrival))
+
+    bronze = Inbox(lake, "bronze", schemas.BRONZE)
+    for arrived in ([sent(1, 0, 1.0, 5)], [sent(2, 10, 3.0, 5), sent(3, 0, 1.0, DAY)]):
+        bronze.add(*arrived)
+        restate(lake, bronze.stream())
+    assert rows(IncrementalGold(lake).read(), "bar_count", "avg_close") == [(2, 2.0)]
 
 
 def test_compaction_keeps_recent_messages_byte_for_byte(spark, lake):
     payloads = [b"old", None, b"", b"\xff\xfe", b"{}"]
     log = messages(spark, *[message(n, value, "007") for n, value in enumerate(payloads)])
+    log.repartition(5).write.parquet(lake.bronze().path, "append", "topic")
     for _ in range(2):
-        compacted = compact(lake, log.repartition(5), at(1))
+        compacted = compact(lake.bronze(), at(1))
         assert rows(compacted.read(), "msg_offset", "msg_value") == list(enumerate(payloads))[1:]
     assert rows(compaction_report(compacted), "topic", "file_count") == [("007", 1)]
 
 
+def test_readers_see_the_compaction_and_later_appends_and_silver_repeats_nothing(spark, lake):
+    log = Inbox(lake, "log", schemas.MESSAGES)
+    for offsets, cutoff in [((1, 2), 2), ((3,), None), ((4,), 3), ((5,), None)]:
+        log.add(*[message(n, json.dumps({"close": n, "timestamp": n})) for n in offsets])
+        bronze_job(lake, FolderBroker(log.table)).run()
+        if cutoff:
+            compact(lake.bronze(), at(cutoff))
+        silver = silver_job(lake, STOCKS, lake.bronze().read_stream()).drain()
+    current = Dataset(spark, lake.root).messages().read()
+    assert rows(current, "msg_offset", "topic") == [(n, STOCKS.topic) for n in (3, 4, 5)]
+    assert sorted("compacted" in path.split("/lake/")[1] for path in current.inputFiles()) == [False, True]
+    assert len(lake.bronze().superseded()) > 3
+    assert rows(silver, "close") == [(1.0,), (2.0,), (3.0,), (4.0,), (5.0,)]
+
+
 def test_compaction_splits_a_day_that_exceeds_the_file_size(spark, lake):
     log = messages(spark, *[message(n, None) for n in range(4000)]).repartition(8)
     filled = log.withColumn("msg_value", F.unhex(F.sha2(F.col("msg_offset").cast("string"), 512)))
+    filled.write.parquet(lake.bronze().path, "append", "topic")
     [(count, file_count)] = rows(
-        compaction_report(compact(lake, filled, at(0), 64_000)), "message_count", "file_count"
+        compaction_report(compact(lake.bronze(), at(0), 64_000)), "message_count", "file_count"
     )
     assert count == 4000 and file_count >= 4
 
 
+@pytest.mark.parametrize("failing_table", ["news_posts/batch=0", "stock_prices/batch=0", "report"])
+def test_a_resumed_retraction_erases_and_restates_once(spark, lake, crash_at, failing_table):
+    erased = [post("a", 0, 1.0, source="X"), post("b", 300, 1.0, source="X"), post("c", None, source="X")]
+    kept = [post("d", 1, 0.5), post("e", 600, -1.0, source="x")]
+    news, polls = posts(spark, *erased, *kept), bars(spark, *[bar("A", s, 2.0) for s in (0, 300, 600)])
+    lake.silver(NEWS).append(posts(spark, *erased[1:], *kept).coalesce(1), 0)
+    lake.silver(NEWS).append(posts(spark, erased[0]), 1)
+    lake.gold().append(price_sentiment_windows(polls, news), 0)
+    follower = append_job(lake, lake.silver(NEWS).read_stream(), "follower")
+    follower.run()
+    with crash_at(failing_table):
+        retract_outlets(lake, ["X"])
+    for _ in range(2):
+        assert rows(retract_outlets(lake, ["X"]).drop("old_subjectivity", "new_subjectivity")) == [
+            (None, 1, 0, None, None, 0),
+            (at(0), 1, 1, 0.75, 0.5, 1),
+            (at(300), 1, 0, 1.0, None, 1),
+        ]
+    assert rows(lake.silver(NEWS).read()) == rows(posts(spark, *kept))
+    assert rows(lake.gold().read()) == rows(price_sentiment_windows(polls, posts(spark, *kept)))
+    assert follower.drain().count() == 5
+
+
+def test_a_conversion_that_loses_precision_does_not_take_over(spark, lake, tmp_path, monkeypatch):
+    polls, target = bars(spark, bar("", 0.000001, float("inf"))), Lakehouse(spark, str(tmp_path / "new"), "json")
+    lake.silver(STOCKS).append(polls, 0)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="does not keep the rows"):
+        patch.setitem(FILE_FORMATS, "json", {})
+        migrate(lake, target)
+    assert target.silver(STOCKS).read().isEmpty()
+    for _ in range(2):
+        report = rows(migrate(lake, target), "table_name", "row_count", "measure_sum")
+    assert report == [("stock_prices", 1, 0.0), ("stocks", 1, 0.0)]
+    assert rows(target.silver(STOCKS).read()) == rows(polls)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     [stored] = workspace.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in stored

@@ -2,11 +2,13 @@
 
 import pytest
 
-from tapehouse.feeds import NEWS, STOCKS
+from tapehouse.descriptions import DESCRIPTIONS
+from tapehouse.feeds import FX, NEWS, STOCKS
 from tapehouse.jobs.warehouse import Warehouse
 from tapehouse.operators.checks import key_report
 from tapehouse.operators.freshness import table_freshness
 from tapehouse.operators.staging import STAGED_NEWS, STAGING_MODELS
+from tapehouse.plans.warehouse import document_tables_job
 from tapehouse.sources.catalog import list_databases
 from tapehouse.sources.dataset import Dataset
 from tests.building import at, bar, bars, frame, post, posts, quote, quotes, rows
@@ -63,10 +65,27 @@ def test_a_model_gives_the_same_rows_as_a_view_and_as_a_dataframe(spark, warehou
 
 def test_a_streamed_table_can_be_staged_by_its_path(spark, warehouse):
     silver = warehouse.lake.silver(NEWS)
+    assert warehouse.stage(STAGED_NEWS, by_path=silver).isEmpty()
     silver.append(posts(spark, post("a", 0), post(None, 0)), 0)
     assert rows(warehouse.stage(STAGED_NEWS, by_path=silver), "id") == [("a",)]
 
 
+def test_descriptions_reach_the_catalog_and_survive_a_rebuild(spark, lake):
+    lake.silver(STOCKS).append(bars(spark, bar("A", 0, 1.0), bar(None, 0, 2.0), bar("A", 1, 3.0)), 0)
+    lake.silver(NEWS).create()
+    lake.silver(FX).create()
+    for _ in range(2):
+        found = {row[:2]: row[2:] for row in rows(document_tables_job(spark, lake.root, lake.root))}
+    gold, silver = (DESCRIPTIONS[name].text for name in ("stock_prices", "stocks"))
+    assert len(found) == 9 + 14 + 6 + 7
+    assert found["stock_prices", "ticker"] == ("string", gold, "Stock ticker symbol", 2, 1)
+    assert found["stocks", "epoch_ms"] == ("bigint", silver, None, 3, 3)
+    assert found["fx_rates", "rate"][3:] == (0, 0)
+    view = Warehouse.at(spark, lake.root).staging.qualified(STAGED_NEWS.name)
+    assert spark.catalog.getTable(view).description
+    assert [c.name for c in spark.catalog.listColumns(view) if c.description] == ["id"]
+
+
 def test_nulls_fail_not_null_but_not_unique(spark):
     ids = frame(spark, "id int", [(1,), (None,), (None,)])
     assert rows(key_report(ids, "id")) == [
