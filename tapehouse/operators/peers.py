@@ -1,73 +1,111 @@
 """Tickers that move alike, found without comparing every ticker with every other.
 
-About the square root of the tickers serve as pivots, and every ticker belongs to the cell of its
-nearest pivot. A ticker's peers are sought only in its nearest cells. How many cells that takes is
-measured on an audit sample whose true peers are known, so the recall holds whatever the data.
+Each ticker's returns are projected onto a fixed number of axes, however long its history. These
+sketches are clustered into cells, about the square root of their number, and a ticker's candidates
+are sought only in its nearest cells. How many cells that takes is measured on an audit sample, so
+the recall holds whatever the data. Exact cosines are computed for the candidates alone.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.feeds import WINDOW
+from tapehouse.functions.times import micros
 from tapehouse.operators.picking import top_rows
 from tapehouse.operators.prices import window_returns
 from tapehouse.sources.workspace import materialize
 
+RECALL = 0.9
 AUDIT_TICKERS = 128
+SKETCH_AXES = 2048
+CANDIDATES_PER_PEER = 2
 
-# Either side of one matrix product has about this many tickers and returns at most.
+# Either side of one matrix product has about this many tickers at most.
 SHARD_TICKERS = 512
-SHARD_RETURNS = 4_000_000
-# So many windows of the sparse vectors are made dense at a time.
-DENSE_AXES = 4096
 
 
 def correlated_peers(
-    bars: DataFrame, count: int = 5, recall: float = 0.95, min_returns: int = 10
+    bars: DataFrame, count: int = 5, recall: float = RECALL, min_returns: int = 10
 ) -> DataFrame:
     """Each ticker's ``count`` most similar others, by the cosine of their window returns."""
-    return nearest_neighbours(materialize(return_vectors(bars, min_returns)), count, recall)
-
-
-def return_vectors(bars: DataFrame, min_returns: int) -> DataFrame:
-    """Per ticker, its non-zero returns as a sparse unit vector. The calendar bounds its length."""
-    change = F.col("window_return")
-    entry = F.struct(F.unix_seconds("window_start").alias("axis"), change.alias("value"))
-    return (
-        window_returns(bars)
-        .where(change != 0)
-        .groupBy("ticker")
-        .agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(change * change)).alias("norm"))
-        .where(F.size("entries") >= min_returns)
-        .select(
-            "ticker",
-            F.col("entries.axis").alias("axes"),
-            F.transform("entries.value", lambda value: value / F.col("norm")).alias("weights"),
-        )
-    )
+    axis = F.floor(F.unix_micros("window_start") / micros(WINDOW)).alias("axis")
+    returns = window_returns(bars).select("ticker", axis, F.col("window_return").alias("weight"))
+    entries = _normalized(materialize(returns.where(F.col("weight") != 0)), min_returns)
+    return nearest_neighbours(materialize(entries), count, recall)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, recall: float, shard_tickers: int = SHARD_TICKERS
+    entries: DataFrame, count: int, recall: float, shard_tickers: int = SHARD_TICKERS
 ) -> DataFrame:
-    """The ``count`` nearest others of each vector, with their exact ``similarity``."""
+    """The ``count`` nearest others of each unit vector, with their exact ``similarity``.
 
-    def nearest_others(seekers: DataFrame, members: DataFrame) -> DataFrame:
-        found = _search_cells(seekers, members, count + 1, shard_tickers)
+    The vectors are given as one row for each ``ticker``, ``axis`` and non-zero ``weight``.
+    """
+    search = CellSearch.plan(materialize(sketches(entries)), count, recall, shard_tickers)
+    pairs = materialize(search.nearest(count * CANDIDATES_PER_PEER).select("ticker", "peer"))
+    theirs = entries.withColumnsRenamed({"ticker": "peer", "weight": "peer_weight"})
+    cosine = F.coalesce(F.sum(F.col("weight") * F.col("peer_weight")), F.lit(0.0))
+    exact = (
+        pairs.join(entries, "ticker")
+        .join(theirs, ["peer", "axis"], "left")
+        .groupBy("ticker", "peer")
+        .agg(cosine.alias("similarity"))
+    )
+    return _best(exact, count).select("ticker", "position", "peer", "similarity")
+
+
+def sketches(entries: DataFrame) -> DataFrame:
+    """Fold the axes onto ``SKETCH_AXES`` with random signs, which keeps cosines on average."""
+    sign = 1 - 2 * F.pmod(F.hash("axis"), F.lit(2))
+    folded = entries.groupBy("ticker", F.pmod("axis", F.lit(SKETCH_AXES)).alias("axis"))
+    return _as_vectors(folded.agg(F.sum(sign * F.col("weight")).alias("weight")))
+
+
+@dataclass(frozen=True)
+class CellSearch:
+    """The ``vectors``, the one cell of each in ``homes``, and the cells that each one ``visits``."""
+
+    vectors: DataFrame
+    homes: DataFrame
+    visits: DataFrame
+    shard_tickers: int
+
+    @classmethod
+    def plan(
+        cls, vectors: DataFrame, count: int, recall: float, shard_tickers: int = SHARD_TICKERS
+    ) -> "CellSearch":
+        """The narrowest search that finds the share ``recall`` of the audit sample's neighbours."""
+        rankings = materialize(_rank_cells(vectors, shard_tickers))
+        homes = rankings.where(F.col("depth") == 1).select("ticker", "cell")
+        everyone = vectors.select("ticker", F.lit("").alias("cell"))
+        audit = cls(vectors, everyone, _sample(everyone, AUDIT_TICKERS, "audit"), shard_tickers)
+        depth = _needed_depth(audit.nearest(count), rankings, homes, recall)
+        return cls(vectors, homes, _visits(rankings, homes, depth, count), shard_tickers)
+
+    def nearest(self, count: int) -> DataFrame:
+        seekers, members = (self.vectors.join(side, "ticker") for side in (self.visits, self.homes))
+        found = _search_cells(seekers, members, count + 1, self.shard_tickers)
         return _best(found.where(F.col("ticker") != F.col("peer")), count)
 
-    in_one_cell = vectors.withColumn("cell", F.lit(""))
-    rankings = materialize(_rank_cells(in_one_cell, shard_tickers))
-    homes = rankings.where(F.col("depth") == 1).select("ticker", "cell")
-    true_peers = nearest_others(_sample(in_one_cell, AUDIT_TICKERS, "audit"), in_one_cell)
-    depth = _needed_depth(true_peers, rankings, homes, recall)
-    visits = _visits(rankings, homes, depth, count)
-    peers = nearest_others(vectors.join(visits, "ticker"), vectors.join(homes, "ticker"))
-    return peers.select("ticker", "position", "peer", "similarity")
+
+def _normalized(entries: DataFrame, min_entries: int = 1) -> DataFrame:
+    norms = entries.groupBy("ticker").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("size")
+    )
+    return entries.join(norms.where(F.col("size") >= min_entries), "ticker").select(
+        "ticker", "axis", F.coalesce(F.try_divide("weight", "norm"), F.lit(0.0)).alias("weight")
+    )
+
+
+def _as_vectors(entries: DataFrame) -> DataFrame:
+    listed = entries.groupBy("ticker").agg(F.collect_list(F.struct("axis", "weight")).alias("all"))
+    return listed.select("ticker", "all.axis", "all.weight").toDF("ticker", "axes", "weights")
 
 
 def _best(candidates: DataFrame, limit: int) -> DataFrame:
@@ -80,10 +118,23 @@ def _sample(vectors: DataFrame, size: int, purpose: str) -> DataFrame:
 
 
 def _rank_cells(vectors: DataFrame, shard_tickers: int) -> DataFrame:
-    """For each ticker, the cells by their ``depth``: 1 for that of the nearest pivot, and so on."""
-    pivot_count = math.isqrt(vectors.count()) + 1
-    pivots = _sample(vectors, pivot_count, "pivot")
-    ranked = _best(_search_cells(vectors, pivots, pivot_count, shard_tickers), pivot_count)
+    """For each ticker, the cells by their ``depth``: 1 for that of the nearest centre, and so on.
+
+    Centres start as random tickers and move to the mean of their cells, which evens these out.
+    """
+    cell_count = math.isqrt(vectors.count()) + 1
+
+    def nearest_centres(centres: DataFrame, limit: int) -> DataFrame:
+        sides = (each.withColumn("cell", F.lit("")) for each in (vectors, materialize(centres)))
+        return _best(_search_cells(*sides, limit, shard_tickers), limit)
+
+    sums = (
+        vectors.join(nearest_centres(_sample(vectors, cell_count, "centre"), 1), "ticker")
+        .select("peer", F.inline(F.arrays_zip("axes", "weights")))
+        .groupBy(F.col("peer").alias("ticker"), F.col("axes").alias("axis"))
+        .agg(F.sum("weights").alias("weight"))
+    )
+    ranked = nearest_centres(_as_vectors(_normalized(materialize(sums))), cell_count)
     return ranked.select("ticker", F.col("peer").alias("cell"), F.col("position").alias("depth"))
 
 
@@ -114,8 +165,7 @@ def _search_cells(
     """
 
     def shard_counts(vectors: DataFrame, name: str) -> DataFrame:
-        load = F.greatest(F.count("*") / shard_tickers, F.sum(F.size("axes")) / SHARD_RETURNS)
-        return vectors.groupBy("cell").agg(F.ceil(load).alias(name))
+        return vectors.groupBy("cell").agg(F.ceil(F.count("*") / shard_tickers).alias(name))
 
     grid = shard_counts(seekers, "row_count").join(shard_counts(members, "column_count"), "cell")
 
@@ -140,17 +190,10 @@ def _tile_search(limit: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def search(tile: pd.DataFrame) -> pd.DataFrame:
         names, is_seeker = tile["ticker"].to_numpy(), tile["is_seeker"].to_numpy()
         owners = np.repeat(np.arange(len(tile)), tile["axes"].map(len))
-        weights = np.concatenate(tile["weights"].to_numpy())
-        axes, places = np.unique(np.concatenate(tile["axes"].to_numpy()), return_inverse=True)
-
-        cosines = np.zeros((is_seeker.sum(), (~is_seeker).sum()))
-        width = min(len(axes), DENSE_AXES)
-        for first in range(0, len(axes), width):
-            inside = (places >= first) & (places < first + width)
-            dense = np.zeros((len(tile), width))
-            dense[owners[inside], places[inside] - first] = weights[inside]
-            cosines += dense[is_seeker] @ dense[~is_seeker].T
-
+        axes, weights = (np.concatenate(tile[name].to_numpy()) for name in ("axes", "weights"))
+        dense = np.zeros((len(tile), axes.max() + 1))
+        dense[owners, axes] = weights
+        cosines = dense[is_seeker] @ dense[~is_seeker].T
         chosen = np.argsort(-cosines, axis=1, kind="stable")[:, :limit]
         return pd.DataFrame(
             {

@@ -39,7 +39,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 def approx_correlated_peers(
-    spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.95
+    spark: SparkSession, data_dir: str, count: int = 5, recall: float = peers.RECALL
 ) -> DataFrame:
     """For every ticker, the ``count`` others that move most like it, as hedges or benchmarks.
 

@@ -1,12 +1,14 @@
 """Approximate queries stay within their stated error of the exact answers."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import NEWS
 from tapehouse.operators import peers, sketches
 from tapehouse.plans import estimates, sql
+from tapehouse.sources.workspace import materialize
 from tests.building import rows
 from tests.comparing import run_sql
 
@@ -20,6 +22,16 @@ def exact(statement, data_dir):
     return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
 
 
+def as_entries(spark, vectors, spacing=1):
+    names = [f"T{number:04}" for number in range(len(vectors))]
+    columns = {
+        "ticker": np.repeat(names, vectors.shape[1]),
+        "axis": np.tile(np.arange(vectors.shape[1]) * spacing, len(names)),
+        "weight": (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).ravel(),
+    }
+    return names, materialize(spark.createDataFrame(pa.table(columns)))
+
+
 def assert_finds_peers(result, names, vectors, count=5):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = unit @ unit.T
@@ -123,10 +135,19 @@ def test_peers_are_nearly_always_among_the_true_five(spark, data_dir):
 def test_peer_search_widens_on_unstructured_data_and_splits_crowded_cells(spark, copies):
     vectors = np.random.default_rng(8).normal(size=(400, 40))
     vectors[:copies] = vectors[0]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    names = [f"T{number:03}" for number in range(len(vectors))]
-    stored = spark.createDataFrame(
-        [(name, list(range(40)), row.tolist()) for name, row in zip(names, vectors, strict=True)],
-        "ticker string, axes array<bigint>, weights array<double>",
-    )
+    names, stored = as_entries(spark, vectors)
     assert_finds_peers(peers.nearest_neighbours(stored, 5, 0.95, shard_tickers=64), names, vectors)
+
+
+def test_the_compared_share_of_pairs_falls_as_the_market_grows(spark):
+    shares = []
+    for size in (1000, 4000):
+        draw = np.random.default_rng(size)
+        vectors = draw.normal(size=(size // 25, 60)).repeat(25, axis=0)
+        vectors += 0.6 * draw.normal(size=vectors.shape)
+        # The windows are years apart, so the sketches have to fold them.
+        names, stored = as_entries(spark, vectors, spacing=7919)
+        search = peers.CellSearch.plan(materialize(peers.sketches(stored)), 5, peers.RECALL)
+        shares.append(search.visits.join(search.homes, "cell").count() / size**2)
+    assert shares[1] < shares[0] < 0.05
+    assert_finds_peers(peers.nearest_neighbours(stored, 5, peers.RECALL), names, vectors)
