@@ -83,7 +83,9 @@ class BytePairCodec:
 
     def encoded(self, texts: pa.Array) -> Fields:
         lookup, split = self._packed_ids.__getitem__, self._pattern.findall
-        packed = [b"".join(map(lookup, split(text, concurrent=False))) for text in texts.to_pylist()]
+        packed = [
+            b"".join(map(lookup, split(text, concurrent=False))) for text in texts.to_pylist()
+        ]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return {"token_ids": to_lists(ids, [len(each) // ids.itemsize for each in packed])}
 

@@ -1,7 +1,7 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-A model predicts the letters of each word and the word's end, in lower case. N-grams are counted over
-all given documents and smoothed in Spark. Only the finished probabilities are collected.
+A model predicts the letters of each word and the word's end, in lower case. N-grams are counted
+over all given documents and smoothed in Spark. Only the finished probabilities are collected.
 """
 
 import math
@@ -45,7 +45,8 @@ class Grams:
         letters = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", " ")
         letters = pc.ascii_trim(letters, " ").cast("string")
         padded = pc.binary_join_element_wise(" " * (ORDER - 1), letters, " ", "")
-        points, lengths = characters(pc.if_else(pc.match_substring_regex(letters, r"\pL"), padded, ""))
+        has_letter = pc.match_substring_regex(letters, r"\pL")
+        points, lengths = characters(pc.if_else(has_letter, padded, ""))
         ends = np.flatnonzero(run_places(lengths) >= ORDER - 1)
         *_, hashes = ngram_hashes(points, ORDER)
         encoded = pa.array(hashes[ends]).dictionary_encode()
@@ -110,7 +111,7 @@ class CharacterModel:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """The number ``n`` of each ``gram`` in each ``corpus``, from rows of a corpus and a ``text``."""
+    """The number ``n`` of each ``gram`` in each ``corpus``, from rows of corpus and ``text``."""
     ship_library(texts.sparkSession)
     counts = texts.mapInArrow(_count_batches, "corpus string, gram string, n long")
     return counts.groupBy("corpus", "gram").agg(F.sum("n").alias("n"))

@@ -51,7 +51,7 @@ def find_leaks(
         F.struct("*").alias("row"), F.array().alias("leaks")
     )
     for number, block in enumerate(_blocks(items, block_chars)):
-        earlier = (materialize(searched) if number else searched).withColumnRenamed("leaks", "known")
+        earlier = (materialize(searched) if number else searched).toDF("row", "known")
         matcher = ItemMatcher(block, error_rate)
         found = with_fields(earlier, text_of("row.text"), matcher.leaks, LEAK_FIELDS)
         searched = found.select("row", F.concat("known", "leaks").alias("leaks"))
@@ -67,7 +67,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, with their columns unchanged."""
-    return where_text(docs, lambda rows: find_leaks(rows, items, error_rate), ~F.col("contaminated"))
+    is_clean = ~F.col("contaminated")
+    return where_text(docs, lambda rows: find_leaks(rows, items, error_rate), is_clean)
 
 
 def normalize(text: str) -> str:
@@ -118,7 +119,9 @@ class ItemMatcher:
         leaks = [[] for _ in normalized]
         for (row, item), starts in self._candidates(normalized).items():
             (item_id, pattern), budget = self._items[item], self._budgets[item]
-            spans = _merged((max(at - budget, 0), at + len(pattern) + budget) for at in sorted(starts))
+            spans = _merged(
+                (max(at - budget, 0), at + len(pattern) + budget) for at in sorted(starts)
+            )
             closest = (closest_passage(pattern, normalized[row][low:high]) for low, high in spans)
             distance, passage = min(closest, key=lambda found: found[0])
             if distance <= budget:

@@ -69,8 +69,8 @@ def deduplicate_vectors(
 
     ``n_links`` counts the other rows linked directly, repeated rows included. A component is named
     by its least key, and that row is kept. Vectors of different lengths are never linked. One that
-    is null, empty or zero, or has a null or non-finite component, links with nothing. Nor does a row
-    without a key, which has no component and is kept.
+    is null, empty or zero, or has a null or non-finite component, links with nothing. Nor does a
+    row without a key, which has no component and is kept.
     """
     vector, row_id = F.col(column), F.col(key).cast("long")
     is_usable = (
@@ -88,7 +88,9 @@ def deduplicate_vectors(
 
     index = PivotIndex.sample(nodes, search)
     fields = "pivots array<int>, core long"
-    indexed = materialize(with_fields(nodes.drop("digest"), F.col("vector"), index.describe, fields))
+    indexed = materialize(
+        with_fields(nodes.drop("digest"), F.col("vector"), index.describe, fields)
+    )
     entries = indexed.select(
         "*", F.explode(F.slice("pivots", 1, search.listed)).alias("group"), F.lit(1).alias("load")
     )

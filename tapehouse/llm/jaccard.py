@@ -30,8 +30,8 @@ def find_near_duplicates(
 
     Two rows link if their similarity is at least the threshold, exactly at it too. ``n_links``
     counts the other rows linked directly, repeated rows included. A component is named by its least
-    id. A text without words links with nothing, and nor does a row without an id, whose component is
-    null. ``region_load`` sizes the tasks and has no bearing on the result.
+    id. A text without words links with nothing, and nor does a row without an id, whose component
+    is null. ``region_load`` sizes the tasks and has no bearing on the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")

@@ -18,8 +18,16 @@ BASE_PHRASES = (
 NOTICES = (
     ("mit", "mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("apache", "apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "bsd", "Redistribution and use in source and binary forms, with or without modification"),
-    ("isc", "isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
+    (
+        "bsd",
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification",
+    ),
+    (
+        "isc",
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose",
+    ),
     ("gnu", "gpl-2", "GNU General Public License, version 2"),
     ("gnu", "gpl-3", "GNU General Public License, version 3"),
     ("gnu", "lgpl-2.1", "GNU Lesser General Public License, version 2.1"),

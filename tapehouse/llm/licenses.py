@@ -111,7 +111,9 @@ def _matches(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"].alias("tokens"))
     )
     candidates = (
-        ordered.select(*block, F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
+        ordered.select(
+            *block, F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token")
+        )
         .join(broadcast_if_small(prefixes), "token")
         .where(F.col("size") >= F.col("needed"))
         .groupBy(*block, "template", "needed")
@@ -122,7 +124,9 @@ def _matches(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFra
         candidates.join(templates, ["template", "needed"])
         .withColumn("n_shared", F.size(F.array_intersect("words", "template_words")))
         .where(F.col("n_shared") >= F.col("needed"))
-        .withColumns({"containment": F.col("n_shared") / F.col("n_tokens"), "stride": F.lit(stride)})
+        .withColumns(
+            {"containment": F.col("n_shared") / F.col("n_tokens"), "stride": F.lit(stride)}
+        )
     )
 
 

@@ -1,9 +1,9 @@
 """From groups of rows that may be alike to each row's number of links and its component.
 
-Exact copies are first folded into one ``node``, the least of their ids, which stands for a number of
-``copies``. Links are never listed. A task reports, for each node that it linked, the ``n_links`` that
-it counted and one ``parent`` that the node is connected to. That is linear in the rows, and keeps
-both the counts and the components exact.
+Exact copies are first folded into one ``node``, the least of their ids, which stands for a number
+of ``copies``. Links are never listed. A task reports, for each node that it linked, the ``n_links``
+that it counted and one ``parent`` that the node is connected to. That is linear in the rows, and
+keeps both the counts and the components exact.
 """
 
 from collections.abc import Callable, Iterator
@@ -120,7 +120,8 @@ def _link_tile(tile: pa.Table, find_links: LinkFinder) -> pa.Table:
     )
     cores, has_core = tile["core"].fill_null(0).to_numpy(), tile["core"].is_valid().to_numpy()
     share_core = (cores[:, None] == cores) & has_core[:, None] & has_core
-    left, right = np.nonzero(find_links(tile, np.triu((partners[:, None] == blocks) & ~share_core, 1)))
+    due = np.triu((partners[:, None] == blocks) & ~share_core, 1)
+    left, right = np.nonzero(find_links(tile, due))
     size = len(nodes)
     n_links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
     parents = nodes[least_reachable(size, left, right)]

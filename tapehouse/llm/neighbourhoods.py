@@ -4,8 +4,8 @@ Unrelated texts are all at a Jaccard distance of nearly 1 from any pivot, so piv
 apart. They can within a neighbourhood, where distances vary.
 
 Linked sets that are cut into parts by hash have a known number of equal parts (Deng et al., "An
-Efficient Partition Based Method for Exact Set Similarity Joins", 2015). A set with too few parts that
-occur anywhere else therefore has no link, which settles most documents without moving their
+Efficient Partition Based Method for Exact Set Similarity Joins", 2015). A set with too few parts
+that occur anywhere else therefore has no link, which settles most documents without moving their
 shingles. Two linked sets also share one of their rarest parts, and only those tie a neighbourhood
 together, so boilerplate does not.
 """
@@ -70,7 +70,7 @@ def _hopeful(nodes: DataFrame, tally: DataFrame) -> DataFrame:
 
 
 def _ties(sets: DataFrame, tally: DataFrame, shingling: Shingling) -> DataFrame:
-    """Edges to the holders of a node's shared parts, but for the commonest that it can do without."""
+    """Edges to the holders of a node's shared parts, but for the commonest that it can spare."""
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "signature", "holder")))
     shared = (
         _parts(sets, "shingles", shingling)

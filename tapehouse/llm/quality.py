@@ -2,8 +2,8 @@
 
 Labels are given to documents, but junk is often only part of one. So a document is a bag of
 passages. Each is encoded, gated attention weighs them, and the weighted mean of the encodings is
-scored (Ilse et al., "Attention-based Deep Multiple Instance Learning", 2018). Encoder, attention and
-score are learned together from the documents' labels alone.
+scored (Ilse et al., "Attention-based Deep Multiple Instance Learning", 2018). Encoder, attention
+and score are learned together from the documents' labels alone.
 """
 
 import string

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, with up to a tenth of their characters changed."""
+    """Whether each document holds benchmark items, with up to a tenth of them changed."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(docs.select("doc_id", "text"), items).drop("text")
 
@@ -69,8 +69,10 @@ phrases (phrase, label) AS (
         ('cc by nc ', 'cc-by-nc')
 )
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM texts LEFT JOIN (FROM runs JOIN phrases ON starts_with(run, phrase)) USING (doc_id) GROUP BY ALL
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN (FROM runs JOIN phrases ON starts_with(run, phrase)) USING (doc_id)
+GROUP BY ALL
 """
 
 
@@ -140,10 +142,14 @@ shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
     ) AS shingle
-    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM texts)
+    FROM (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM texts
+    )
     QUALIFY place <= greatest(n - 3, 0)
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+),
 links AS (
     SELECT one, other FROM (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
@@ -152,7 +158,8 @@ links AS (
     WHERE 100 * shared >= 90 * (a.n + b.n - shared)
 ),
 reached (doc_id, origin) AS (
-    SELECT doc_id, doc_id FROM texts UNION SELECT other, origin FROM reached JOIN links ON one = doc_id
+    SELECT doc_id, doc_id FROM texts
+    UNION SELECT other, origin FROM reached JOIN links ON one = doc_id
 )
 SELECT doc_id, n AS n_shingles, min(origin) AS component_id,
     (SELECT count(*) FROM links WHERE one = doc_id) AS n_links

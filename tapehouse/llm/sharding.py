@@ -1,8 +1,8 @@
 """Dealing rows to shards evenly, so that few of them move when shards come or go.
 
 Each shard has its own order of preference over the slots of a table of prime size, and the shards
-take turns claiming their best free slot (Eisenbud et al., "Maglev", NSDI 2016). A row then needs one
-hash and one lookup. Its place depends on its key and the set of shards, and on no other row.
+take turns claiming their best free slot (Eisenbud et al., "Maglev", NSDI 2016). A row then needs
+one hash and one lookup. Its place depends on its key and the set of shards, and on no other row.
 """
 
 import math
@@ -45,7 +45,9 @@ def assign_shards(
     all rows whose key is null.
     """
     owners = pa.array(lookup_table(shards, table_size), pa.int32())
-    table = rows.sparkSession.createDataFrame(pa.table({"slot": range(table_size), "shard": owners}))
+    table = rows.sparkSession.createDataFrame(
+        pa.table({"slot": range(table_size), "shard": owners})
+    )
     slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(table_size))
     slotted = rows.drop("shard").select(F.struct("*").alias("row"), slot.alias("slot"))
     return slotted.join(F.broadcast(table), "slot").select("row.*", "shard")

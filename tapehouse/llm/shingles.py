@@ -51,7 +51,7 @@ class Shingling:
         return sets
 
     def cuts(self, size: int) -> list[tuple[int, int]]:
-        """Into how many ``parts`` a set is cut by hash, and how many equal ones a link has ``needed``.
+        """Into how many ``parts`` a set is cut by hash, and how many equal ones are ``needed``.
 
         Each shingle that only one of two sets has spoils one part. Two sets are compared in the
         number of parts that suits the smaller, so some sets are cut in more than one way.

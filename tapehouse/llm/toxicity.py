@@ -36,7 +36,7 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
 DIMENSIONS = 8
 STEPS, LEARNING_RATE, WEIGHT_DECAY = 300, 0.05, 1e-3
-# A subword is trained if its G statistic for the labels reaches this, as one in 10,000 does by chance.
+# A subword is trained if its G statistic reaches this, as one in 10,000 does by chance.
 EVIDENCE = 15.1
 FEWEST_TRAINED = 200
 

@@ -1,11 +1,11 @@
 """An exact similarity join of sets in the metric space of the Jaccard distance.
 
 Pivots divide a group of sets into Voronoi regions, and each set is at home in that of its nearest
-pivot. If two sets are within a distance r, the triangle inequality puts each at most 2r farther from
-the other's pivot than from its own. Sets in that window are copied to the other region as guests,
-so no link is lost at a border. Regions are then divided in the same way, by Spark while they are too
-large for a task and within the task after that (Jacox and Samet, "Metric Space Similarity Joins",
-2008; Das Sarma et al., "ClusterJoin", 2014).
+pivot. If two sets are within a distance r, the triangle inequality puts each at most 2r farther
+from the other's pivot than from its own. Sets in that window are copied to the other region as
+guests, so no link is lost at a border. Regions are then divided in the same way, by Spark while
+they are too large for a task and within the task after that (Jacox and Samet, "Metric Space
+Similarity Joins", 2008; Das Sarma et al., "ClusterJoin", 2014).
 
 Guests only go to regions of a higher number, and two guests are never compared, so every pair is
 met exactly once.
@@ -31,16 +31,18 @@ LOAD_PER_SET = 2_000
 
 N_PIVOTS = 8
 LEAF_SETS = 8
-# One more region, as of a pivot at this distance from everything, takes the sets far from all pivots.
+# Sets far from all pivots form one more region, as of a pivot at this distance from everything.
 REMOTE_DISTANCE = 0.7
-# A division is kept if it leaves less than this share of the pairs. Dense regions cannot be divided.
+# A division is kept if it leaves less than this share of the pairs, unlike in dense regions.
 PAIRS_LEFT = 0.8
 # A set's ``guest`` has one bit for each level at which it came as a guest.
 MAX_LEVELS = 63
 SHINGLES_AT_ONCE = 4_096
 ROUNDING = 1e-9
 
-REGION_FIELDS = "group long, node long, copies long, shingles array<long>, load long, guest long, core long"
+REGION_FIELDS = (
+    "group long, node long, copies long, shingles array<long>, load long, guest long, core long"
+)
 
 
 def link_sets(sets: DataFrame, threshold: Fraction, capacity: int = REGION_LOAD) -> DataFrame:
@@ -79,7 +81,9 @@ class Regions:
     present: np.ndarray
 
     @classmethod
-    def of(cls, sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: float) -> "Regions":
+    def of(
+        cls, sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: float
+    ) -> "Regions":
         """A pivot close to an earlier one is skipped, as their windows would cover each other."""
         spaced = [pivots[0]]
         for pivot in pivots[1:]:
@@ -110,7 +114,9 @@ def similar_pairs(sets: Sequence[np.ndarray], due: np.ndarray, threshold: Fracti
     return due & (shared * threshold.denominator >= unions * threshold.numerator)
 
 
-def _divide(rows: DataFrame, radius: float, level: int, capacity: int) -> tuple[DataFrame, DataFrame]:
+def _divide(
+    rows: DataFrame, radius: float, level: int, capacity: int
+) -> tuple[DataFrame, DataFrame]:
     """The rows in their new regions, and those of the groups that are too dense to be divided.
 
     Sets within half the radius of one pivot are all linked, and are marked as its core.

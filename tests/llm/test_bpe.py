@@ -22,11 +22,30 @@ from tapehouse.llm.bpe import (
 from tapehouse.llm.vocabularies import BYTE_RANKS, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-FRAGMENTS = ["the", "ing", "a", "aa", "'s", "'", " ", "  ", "\n", "\x1c", "0", "00", "é", "日", "😀", "="]
+FRAGMENTS = [
+    "the",
+    "ing",
+    "a",
+    "aa",
+    "'s",
+    "'",
+    " ",
+    "  ",
+    "\n",
+    "\x1c",
+    "0",
+    "00",
+    "é",
+    "日",
+    "😀",
+    "=",
+]
 
 
 def library(codec, pattern=SPLIT_PATTERN):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=codec.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=pattern, mergeable_ranks=codec.ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

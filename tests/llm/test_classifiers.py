@@ -85,11 +85,15 @@ def test_gradients_match_the_slope_of_the_loss():
 
     for name, gradient in model.gradients(bags, labels).items():
         step = draws.normal(size=gradient.shape) * 1e-6
-        ahead, behind = (loss(model.weights | {name: model.weights[name] + s}) for s in (step, -step))
+        ahead, behind = (
+            loss(model.weights | {name: model.weights[name] + s}) for s in (step, -step)
+        )
         assert (ahead - behind) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
-@pytest.mark.parametrize(("name", "score"), [("quality", score_quality), ("toxicity", score_toxicity)])
+@pytest.mark.parametrize(
+    ("name", "score"), [("quality", score_quality), ("toxicity", score_toxicity)]
+)
 def test_a_score_depends_on_its_own_text_alone(request, spark, name, score):
     model, rng = request.getfixturevalue(name), random.Random(5)
     texts = [*ODD_TEXTS, insulting(rng), with_junk(rng)] * 2

@@ -56,11 +56,15 @@ def test_exactly_the_items_within_their_budget_are_found(error_rate, monkeypatch
     texts = []
     for pattern in patterns * 12:
         leak = edited(rng, pattern, rng.randint(0, int(1.8 * error_rate * len(pattern)) + 1))
-        texts.append(" ".join([prose(rng, rng.choice([0, 9])), leak, prose(rng, rng.choice([0, 9]))]))
+        texts.append(
+            " ".join([prose(rng, rng.choice([0, 9])), leak, prose(rng, rng.choice([0, 9]))])
+        )
     found = ItemMatcher(list(enumerate(patterns)), error_rate).leaks(pa.array(texts))["leaks"]
     for text, leaks in zip(texts, found):
         distances = [least_distance(pattern, normalize(text)) for pattern in patterns]
-        within = [(n, d) for n, d in enumerate(distances) if d <= error_rate * len(patterns[n]) + 1e-9]
+        within = [
+            (n, d) for n, d in enumerate(distances) if d <= error_rate * len(patterns[n]) + 1e-9
+        ]
         assert sorted(leak[:2] for leak in leaks) == within
     assert 0 < sum(map(bool, found)) < len(texts)
 

@@ -57,7 +57,11 @@ def test_links_and_components_are_exact(spark, size, threshold):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *drifting(rng, 20)]
     for length in (2, 4, 9, 20, 45, 100, 110, 215, 430, 3000):
         original = prose(rng, length)
-        texts += [original, original.upper().replace(" ", "\n"), f"{original} {prose(rng, length // 10)}"]
+        texts += [
+            original,
+            original.upper().replace(" ", "\n"),
+            f"{original} {prose(rng, length // 10)}",
+        ]
         texts += [reworded(rng, original, rng.randint(0, length // 25 + 1)) for _ in range(6)]
     texts += [f"{boilerplate} {prose(rng, rng.randint(1, 40))}" for _ in range(40)]
     rng.shuffle(texts)
@@ -89,7 +93,9 @@ def test_recursion_within_a_task_meets_every_pair(seed):
     assert list(zip(*np.nonzero(linked))) == all_pairs([shingle_set(t, 3) for t in texts], 0.8)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1), Fraction(9, 10), Fraction(4, 5), Fraction(1, 4)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1), Fraction(9, 10), Fraction(4, 5), Fraction(1, 4)]
+)
 def test_any_two_linked_sizes_share_a_cut_that_they_pass(threshold):
     shingling = Shingling(3, threshold)
     for small in range(1, 200):
@@ -102,7 +108,9 @@ def test_any_two_linked_sizes_share_a_cut_that_they_pass(threshold):
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"w{n}" for n in range(count)) for count in (12, 11, 10)]
     found = by_id(find_near_duplicates(documents(spark, texts), 3, 0.9))
-    assert [(found[n].n_shingles, found[n].component_id) for n in range(3)] == [(10, 0), (9, 0), (8, 2)]
+    assert [
+        (found[n].n_shingles, found[n].component_id) for n in range(3)
+    ] == [(10, 0), (9, 0), (8, 2)]
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
@@ -120,4 +128,7 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     found = find_near_duplicates(documents(spark, []))
-    assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id", "n_links"], 0)
+    assert (found.columns, found.count()) == (
+        ["doc_id", "n_shingles", "component_id", "n_links"],
+        0,
+    )

@@ -30,7 +30,9 @@ def samples(seed, per_language):
 @pytest.fixture(scope="module")
 def identifier(spark):
     texts, names = samples(0, 60)
-    return fit_languages(documents(spark, [*texts, None, "zzz", "123"], lang=[*names, "aa", None, "dd"]))
+    return fit_languages(
+        documents(spark, [*texts, None, "zzz", "123"], lang=[*names, "aa", None, "dd"])
+    )
 
 
 def model_of(spark, text, max_ngrams):

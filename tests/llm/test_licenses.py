@@ -43,7 +43,14 @@ def test_the_filters_lose_no_block(spark, threshold):
 
 def test_phrases_count_where_they_stand_and_notices_add_labels(spark):
     cases = {
-        "Released UNDER the\nMIT-License. CC BY-NC, cc by nc": (11, 3, 1, 8, *["cc-by-nc,mit"] * 2, 1.0),
+        "Released UNDER the\nMIT-License. CC BY-NC, cc by nc": (
+            11,
+            3,
+            1,
+            8,
+            *["cc-by-nc,mit"] * 2,
+            1.0,
+        ),
         "Apache License, Version 2.0": (5, 1, 0, 0, "apache-2", "apache-2", 1.0),
         "the license: under MIT": (4, 0, None, None, "", "mit", 1.0),
         "under the MİT license, under the mit licenseé": (8, 0, None, None, "", "mit", 1.0),
@@ -68,7 +75,9 @@ def test_odd_and_repeated_rows(spark):
     found = scan(spark, texts, [None] * len(texts), score=texts, words=texts, row=texts)
     assert found.pop("cc by nc") == (3, 1, 0, 0, "cc-by-nc", "cc-by-nc", 1.0)
     assert found.pop("under the mit license") == (4, 1, 0, 0, "mit", "mit", 1.0)
-    counts = {text: len(re.findall(rb"[0-9A-Za-z\x80-\xff]+", (text or "").encode())) for text in found}
+    counts = {
+        text: len(re.findall(rb"[0-9A-Za-z\x80-\xff]+", (text or "").encode())) for text in found
+    }
     assert found == {text: (n, 0, None, None, "", "", 0.0) for text, n in counts.items()}
 
 

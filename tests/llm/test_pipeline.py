@@ -30,9 +30,13 @@ def folder(spark, tmp_path_factory):
 
 def test_each_filter_removes_its_own_cases_and_nothing_else(spark, folder):
     docs = read_table(spark, folder, "documents")
-    for (_, stage), planted in zip(corpus_pipeline.STAGES, [TOXIC, UNKNOWN_LANGUAGE, COPIES, LEAKS]):
+    for (_, stage), planted in zip(
+        corpus_pipeline.STAGES, [TOXIC, UNKNOWN_LANGUAGE, COPIES, LEAKS]
+    ):
         kept = materialize(stage(spark, docs, folder))
-        assert sorted(kept.collect()) == sorted(r for r in docs.collect() if r.doc_id not in planted)
+        assert sorted(kept.collect()) == sorted(
+            r for r in docs.collect() if r.doc_id not in planted
+        )
         docs = kept
 
 

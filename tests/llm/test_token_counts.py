@@ -23,7 +23,10 @@ def score_field(score):
 def model_of(scores):
     """A model with made-up pieces and scores, as a protocol buffer."""
     content = b""
-    for text, score, kind in [("<unk>", 0, UNKNOWN), *[(*entry, NORMAL) for entry in scores.items()]]:
+    for text, score, kind in [
+        ("<unk>", 0, UNKNOWN),
+        *[(*entry, NORMAL) for entry in scores.items()],
+    ]:
         piece = bytes([10, len(text.encode()), *text.encode(), *score_field(score), 24, kind])
         content += bytes([10, len(piece), *piece])
     return content + AS_UNIGRAM
@@ -36,7 +39,7 @@ def library_counts(model, texts):
 
 @pytest.fixture(scope="module")
 def public_model():
-    """Its spaces score -1e9, beside which the library's running sums would lose all other scores."""
+    """Its spaces score -1e9, beside which the library's running sums would lose other scores."""
     content = vocabulary_path(SCORED_PIECES).read_bytes()
     return content.replace(score_field(-1e9), score_field(-32_000)) + AS_UNIGRAM
 
