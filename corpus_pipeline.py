@@ -1,9 +1,9 @@
 """From raw documents to the token ids of a clean training corpus, in five stages.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-Models are learned from that folder's ``documents`` and ``labels``, and the items to guard against are
-its ``benchmark``. The four filters return the rows that they keep with all their columns unchanged.
-An empty table stays empty.
+A stage takes the session, the documents that the stage before it kept, and the folder of the
+tables. Models are learned from that folder's ``documents`` and ``labels``, and the items to guard
+against are its ``benchmark``. The four filters return the rows that they keep with all their
+columns unchanged. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
