@@ -194,7 +194,7 @@ def silver_summary(tables: Mapping[Feed, Table]) -> DataFrame:
 
 
 def _end_of_history(lake: Lakehouse, feed: Feed) -> int | None:
-    """The newest ``epoch_ms`` that was loaded in batch. It is noted before the stream adds to it."""
+    """The newest ``epoch_ms`` that was loaded in batch, noted before the stream adds to it."""
     table, prefix = lake.silver(feed), "history-until="
     if not files.exists(lake.spark, table.batch_path(HISTORY_BATCH)):
         return None

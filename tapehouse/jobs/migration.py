@@ -1,6 +1,6 @@
 """Moving silver and gold to a lakehouse of another table format."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import FEEDS, NEWS, STOCKS, Feed
@@ -21,7 +21,8 @@ def migrate(source: Lakehouse, target: Lakehouse) -> DataFrame:
     run_together([copy_job(target, source.silver(feed), target.silver(feed)) for feed in FEEDS])
     gold = rebuild_gold(target, target.silver(STOCKS).read(), target.silver(NEWS).read()).read()
     gold_days = gold.groupBy(*_day_of(GOLD_TABLE, "window_start")).agg(*_totals("avg_close"))
-    days = union_all([*(_silver_days(feed, target.silver(feed).read()) for feed in FEEDS), gold_days])
+    silver_days = [_silver_days(feed, target.silver(feed).read()) for feed in FEEDS]
+    days = union_all([*silver_days, gold_days])
     return days.select(F.lit(target.layer_format).alias("table_format"), "*")
 
 
@@ -53,10 +54,10 @@ def _silver_days(feed: Feed, records: DataFrame) -> DataFrame:
     )
 
 
-def _day_of(table: str, time: str) -> list:
+def _day_of(table: str, time: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), utc_day(time).alias("event_day")]
 
 
-def _totals(measure: str) -> list:
+def _totals(measure: str) -> list[Column]:
     total = F.coalesce(F.sum(finite(measure)), F.lit(0.0))
     return [F.count("*").alias("row_count"), total.alias("measure_sum")]

@@ -20,26 +20,34 @@ _WINDOW = ["window_start"]
 def retract_outlets(lake: Lakehouse, outlets: Sequence[str], size: timedelta = WINDOW) -> DataFrame:
     """Erase the outlets' rows from silver, restate gold, and report on every window that lost one.
 
-    Only the files that hold such rows or windows are rewritten. Each step is recorded, so a repeated
-    or resumed run ends with the same tables and report, while a run after silver has grown is a new
-    retraction. A window that the gold stream still holds open is restated by a run after it closed.
+    Only the files that hold such rows or windows are rewritten. Each step is recorded, so a
+    repeated or resumed run ends with the same tables and report, while a run after silver has grown
+    is a new retraction. A window that the gold stream still holds open is restated by a run after
+    it closed.
     """
     silver, gold = lake.silver(NEWS), lake.gold()
     name = uuid5(NAMESPACE_URL, json.dumps([sorted(set(outlets)), len(silver.batches())])).hex
     is_retracted = F.coalesce(F.col("source").isin(*outlets), F.lit(False))
 
     def recorded(step: str, rows: DataFrame) -> DataFrame:
-        return lake.snapshot_table(f"retractions/{name}/{step}", rows.schema).replace(rows, 0).read()
+        table = lake.snapshot_table(f"retractions/{name}/{step}", rows.schema)
+        return table.replace(rows, 0).read()
 
     def per_window(prefix: str, count: Column) -> DataFrame:
-        means = [F.avg(score).alias(_renamed(mean, prefix)) for mean, score in SENTIMENT_AVERAGES.items()]
+        means = [
+            F.avg(score).alias(_renamed(mean, prefix)) for mean, score in SENTIMENT_AVERAGES.items()
+        ]
         return silver.read().groupBy(window_start(size)).agg(count, *means)
 
     losses = per_window("old", F.count_if(is_retracted).alias("erased_articles"))
     before = recorded("before", losses.where(F.col("erased_articles") > 0))
-    silver.rewrite(name, lambda rows: rows.where(is_retracted), lambda rows: rows.where(~is_retracted))
+    silver.rewrite(
+        name, lambda rows: rows.where(is_retracted), lambda rows: rows.where(~is_retracted)
+    )
     windows = before.select(*_WINDOW, F.lit(True).alias("is_restated"))
-    after = materialize(with_key_in(per_window("new", F.count("*").alias("kept")), windows, _WINDOW))
+    after = materialize(
+        with_key_in(per_window("new", F.count("*").alias("kept")), windows, _WINDOW)
+    )
 
     def restated(rows: DataFrame) -> DataFrame:
         scores = {

@@ -68,6 +68,7 @@ class Warehouse:
 
     def dictionary(self) -> DataFrame:
         """Every column of every table as the catalog describes it, and how often it is null."""
+        catalog = self.lake.spark.catalog
 
         def described(table: CatalogEntry) -> DataFrame:
             columns = [
@@ -80,7 +81,7 @@ class Warehouse:
                     F.count("*").alias("row_count"),
                     F.count_if(F.isnull(sql_name(column.name))).alias("null_count"),
                 )
-                for column in self.lake.spark.catalog.listColumns(self.database.qualified(table.name))
+                for column in catalog.listColumns(self.database.qualified(table.name))
             ]
             counted = self.database.read(table.name).agg(F.array(*columns).alias("columns"))
             return counted.select(F.inline("columns"))

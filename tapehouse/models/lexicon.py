@@ -101,7 +101,8 @@ def tune_lexicon(news: DataFrame, modifiers: Modifiers = ENGLISH_MODIFIERS) -> D
     )
     task = F.pmod(F.hash("word"), F.lit(_NUMBERING_TASKS))
     rank = F.row_number().over(Window.partitionBy(task).orderBy("word")) - 1
-    starting = materialize(starting.withColumn("slot", (rank * _NUMBERING_TASKS + task) % MAX_COEFFICIENTS))
+    slot = (rank * _NUMBERING_TASKS + task) % MAX_COEFFICIENTS
+    starting = materialize(starting.withColumn("slot", slot))
     size = starting.agg(F.max("slot")).first()[0] + 1
     examples = materialize(_examples(articles, starting, modifiers))
     values = {score: _fit_values(examples, score, size) for score in _SCORE_RANGES}
@@ -121,10 +122,8 @@ def score_beside_feed(news: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def scoring_errors(scored: DataFrame) -> DataFrame:
     """The mean absolute error of each general score against the feed's finite ones."""
-    errors = [
-        F.avg(F.abs(F.col(f"general_{score}") - finite(f"sentiment_{score}"))).alias(f"{score}_error")
-        for score in _SCORE_RANGES
-    ]
+    gaps = {s: F.col(f"general_{s}") - finite(f"sentiment_{s}") for s in _SCORE_RANGES}
+    errors = [F.avg(F.abs(gap)).alias(f"{score}_error") for score, gap in gaps.items()]
     return scored.agg(F.count("*").alias("article_count"), *errors)
 
 
@@ -172,7 +171,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but it reads one from JSON."""
     parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 def _opinion_words(articles: DataFrame, modifiers: Modifiers) -> DataFrame:
@@ -189,8 +189,9 @@ def _opinion_words(articles: DataFrame, modifiers: Modifiers) -> DataFrame:
         for score, (mean, spread) in zip(_SCORE_RANGES, usual, strict=True)
     ]
     modifying = (*modifiers.intensifiers, *modifiers.negators)
+    used = F.array_distinct(modifiers.marked_words(article_text()))
     return (
-        articles.withColumn("word", F.explode(F.array_distinct(modifiers.marked_words(article_text()))))
+        articles.withColumn("word", F.explode(used))
         .where(~F.col("word").startswith(NEGATED) & ~F.col("word").isin(*modifying))
         .groupBy("word")
         .agg(

@@ -29,7 +29,8 @@ def assign_themes(news: DataFrame, themes: int = 12, max_share: float = 0.1) ->
     articles = articles.drop("terms")
     if usage.isEmpty():
         return articles.withColumns({"theme": F.lit(0), "top_terms": F.lit("")})
-    listed = articles.join(usage.groupBy("id").agg(F.collect_list("term").alias("terms")), "id", "left")
+    terms = usage.groupBy("id").agg(F.collect_list("term").alias("terms"))
+    listed = articles.join(terms, "id", "left")
     hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_SLOTS)
     counts = hasher.transform(listed.withColumn("terms", F.coalesce("terms", F.array())))
     points = Normalizer(inputCol="counts", outputCol="features").transform(counts)
@@ -50,7 +51,7 @@ def theme_sentiment(themed: DataFrame) -> DataFrame:
 
 
 def _telling_terms(articles: DataFrame, max_share: float) -> DataFrame:
-    """Each article's words that recur, and are neither stop words nor too common to mark a theme."""
+    """Each article's recurring words, but for stop words and those too common to mark a theme."""
     usage = articles.select("id", F.explode("terms").alias("term"))
     usage = usage.where(~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
     counts = usage.groupBy("term").count()

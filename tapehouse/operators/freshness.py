@@ -107,10 +107,11 @@ def with_front(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     A stream's watermark trails this front, so it tells afterwards what a stream would have dropped.
     """
-    arrivals = records.groupBy(*keys, "ingested_at").agg(F.max("event_time").alias("newest"))
+    newest = F.max("event_time").alias("newest")
+    arrivals = materialize(records.groupBy(*keys, "ingested_at").agg(newest))
     block = floor_time("ingested_at", HOUR)
     fronts = running(
-        materialize(arrivals), keys, block, ["ingested_at"], inclusive=False, front=highest("newest")
+        arrivals, keys, block, ["ingested_at"], inclusive=False, front=highest("newest")
     )
     return records.join(fronts.drop("newest"), [*keys, "ingested_at"], "left")
 

@@ -134,7 +134,8 @@ def sentiment_backtest(bars: DataFrame, news: DataFrame) -> DataFrame:
     """
     in_time = news.where(F.col("ingested_at") < shift(floor_time("event_time", WINDOW), WINDOW))
     positions = market_mood(in_time).select(
-        shift("window_start", WINDOW).alias("window_start"), F.signum("avg_sentiment").alias("position")
+        shift("window_start", WINDOW).alias("window_start"),
+        F.signum("avg_sentiment").alias("position"),
     )
     position, change = F.coalesce("position", F.lit(0.0)), F.col("window_return")
     return (

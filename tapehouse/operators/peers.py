@@ -69,7 +69,7 @@ def sketches(entries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CellSearch:
-    """The ``vectors``, the one cell of each in ``homes``, and the cells that each one ``visits``."""
+    """The ``vectors``, the one cell of each in ``homes``, and the cells that each ``visits``."""
 
     vectors: DataFrame
     homes: DataFrame

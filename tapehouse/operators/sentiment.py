@@ -69,9 +69,9 @@ def score_sentiment(
     """Score title and description by the mean contribution of their lexicon words, else 0.
 
     Sets ``matched_words``, ``sentiment_polarity`` and ``sentiment_subjectivity``. A lexicon of up
-    to ``inline_limit`` words becomes part of the expression, which needs no shuffle. A larger one is
-    joined, with the same scores. Streams are scored by the micro-batch, whatever the lexicon's size,
-    as the news feed and the monitor ``rescored_news`` do.
+    to ``inline_limit`` words becomes part of the expression, which needs no shuffle. A larger one
+    is joined, with the same scores. Streams are scored by the micro-batch, whatever the lexicon's
+    size, as the news feed and the monitor ``rescored_news`` do.
     """
     if articles.isStreaming:
         raise ValueError("score a stream one micro-batch at a time")
@@ -107,7 +107,7 @@ def text_digest() -> Column:
 
 
 def word_usages(articles: DataFrame, modifiers: Modifiers) -> DataFrame:
-    """Every ``word`` of each distinct text, with the text's ``_digest`` and the word's ``usage``."""
+    """Every ``word`` of each distinct text, with its ``usage`` and the text's ``_digest``."""
     return (
         articles.select(text_digest(), article_text().alias("text"))
         .distinct()

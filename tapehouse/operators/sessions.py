@@ -5,7 +5,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.times import DAY, MINUTE, ceil_time, floor_time, instant, micros, shift, utc_day
+from tapehouse.functions.times import (
+    DAY,
+    MINUTE,
+    ceil_time,
+    floor_time,
+    instant,
+    micros,
+    shift,
+    utc_day,
+)
 from tapehouse.operators.picking import require_keys
 
 
@@ -22,7 +31,9 @@ def missing_minutes(
         F.collect_set(floor_time("bar_time", MINUTE)).alias("held")
     )
     first, end = F.col("first_minute"), F.col("end")
-    inside = F.filter(F.coalesce("held", F.array()), lambda minute: (minute >= first) & (minute < end))
+    inside = F.filter(
+        F.coalesce("held", F.array()), lambda minute: (minute >= first) & (minute < end)
+    )
     starts = F.array_prepend(F.transform("held", lambda minute: shift(minute, MINUTE)), first)
     bounds = F.arrays_zip(starts.alias("gap_start"), F.array_append("held", end).alias("gap_end"))
     length = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / micros(MINUTE)
@@ -38,7 +49,7 @@ def missing_minutes(
 
 
 def _sessions(calendar: DataFrame, now: datetime) -> DataFrame:
-    """Each day's trading minutes that start before ``now``, as the first and the end of the last."""
+    """Each day's trading minutes that start before ``now``, from the first to their end."""
     midnight = F.timestamp_micros(F.unix_date("trade_day").cast("bigint") * micros(DAY))
     sessions = require_keys(calendar, "opens_at", "closes_at").select(
         "trade_day",
@@ -49,7 +60,7 @@ def _sessions(calendar: DataFrame, now: datetime) -> DataFrame:
 
 
 def _listed_days(listings: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The days within the span of the sessions on which a ticker is listed in any of its periods."""
+    """The days within the span of the sessions on which any period lists a ticker."""
 
     def bound(aggregate: Column) -> Column:
         return sessions.agg(aggregate).scalar()

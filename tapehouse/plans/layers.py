@@ -43,7 +43,9 @@ def silver_stocks_job(
     The message that was sent first wins, so resends do not count twice in gold. A close may also
     come under the name ``price``. Unreadable fields are null.
     """
-    return _silver_records(Lakehouse.at(spark, root, table_format), Dataset(spark, data_dir), STOCKS)
+    return _silver_records(
+        Lakehouse.at(spark, root, table_format), Dataset(spark, data_dir), STOCKS
+    )
 
 
 SILVER_STOCKS_SQL = f"""

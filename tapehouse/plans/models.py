@@ -18,8 +18,8 @@ def score_sentiment_general(
 ) -> DataFrame:
     """Every article scored by a general English analyser, beside the feed's own scores.
 
-    The analyser is tuned on the stored scores before ``cutoff`` and saved, so that the live news feed
-    can use it. Its errors on the later articles are kept in ``audits/sentiment_errors``.
+    The analyser is tuned on the stored scores before ``cutoff`` and saved, so that the live news
+    feed can use it. Its errors on the later articles are kept in ``audits/sentiment_errors``.
     """
     news, lake = Dataset(spark, data_dir).news(), Lakehouse.at(spark, root)
     tune_analyser(lake, news, cutoff)

@@ -101,7 +101,9 @@ def missing_session_minutes(
     A ticker that is listed but was never polled lacks whole sessions.
     """
     data = Dataset(spark, data_dir)
-    gaps = missing_minutes(minute_bars(data.responses().read()), data.calendar(), data.listings(), now)
+    gaps = missing_minutes(
+        minute_bars(data.responses().read()), data.calendar(), data.listings(), now
+    )
     return Lakehouse.at(spark, root).publish("feeds/backfill_requests", gaps).read()
 
 

@@ -82,7 +82,9 @@ class Database:
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, table.partition_by))})")
         if table.options:
-            options = ", ".join(f"{key} {sql_string(value)}" for key, value in table.options.items())
+            options = ", ".join(
+                f"{key} {sql_string(value)}" for key, value in table.options.items()
+            )
             clauses.append(f"OPTIONS ({options})")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) "

@@ -44,8 +44,8 @@ class MergeTable(Folder):
 
     A delivery writes just the rows that it changes, as a layer named after it, so one rename both
     publishes them and records that they were applied. A key's row is that of the newest layer. Only
-    the parts that a delivery touches are read, and their layers are folded as they pile up, so a row
-    is rewritten a logarithmic number of times.
+    the parts that a delivery touches are read, and their layers are folded as they pile up, so a
+    row is rewritten a logarithmic number of times.
     """
 
     key: tuple[str, ...]
@@ -91,7 +91,7 @@ class MergeTable(Folder):
                 self.upsert(delivery, combine(stored.unionByName(changes)))
 
     def claim(self, delivery: str, rows: DataFrame) -> DataFrame:
-        """As a ledger of keys: give the rows whose key no earlier delivery had, and note these keys.
+        """As a ledger of keys: give the rows whose key no earlier delivery had, and note them.
 
         A delivery that is repeated gets the same rows again.
         """

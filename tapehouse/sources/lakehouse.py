@@ -38,7 +38,9 @@ class Lakehouse:
         self.format = self.layer_format if self.layer_format in FILE_FORMATS else "parquet"
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None = None, format: str = "parquet") -> "Lakehouse":
+    def at(
+        cls, spark: SparkSession, root: str | None = None, format: str = "parquet"
+    ) -> "Lakehouse":
         """The lakehouse under ``root``, or else a new one in the cluster's shared folder."""
         return cls(spark, root or new_folder(spark), format)
 

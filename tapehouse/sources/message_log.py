@@ -17,7 +17,8 @@ COVERED_FILES = "_covered"
 class MessageLog(Table):
     """Raw messages that a stream appends in small files, partitioned by topic.
 
-    Streams go on following the appended files, so a compaction never makes them see a message twice.
+    Streams go on following the appended files, so a compaction never makes them see a message
+    twice.
     """
 
     partition_by: tuple[str, ...] = ("topic",)
@@ -28,7 +29,9 @@ class MessageLog(Table):
         return SnapshotTable(self.spark, path, schema, self.format, COMPACTED_LAYOUT)
 
     def read(self) -> DataFrame:
-        return self.read_up_to(self.appended_files()) if self.compacted.versions() else super().read()
+        if not self.compacted.versions():
+            return super().read()
+        return self.read_up_to(self.appended_files())
 
     def appended_files(self) -> list[str]:
         """Every file that was appended so far, by its path within the table."""
@@ -43,7 +46,8 @@ class MessageLog(Table):
 
     def superseded(self) -> list[str]:
         """What batch readers no longer need. Let it expire once all streams have read it."""
-        return [f"{self.path}/{name}" for name in sorted(self._covered())] + self.compacted.superseded()
+        appended = [f"{self.path}/{name}" for name in sorted(self._covered())]
+        return appended + self.compacted.superseded()
 
     def _covered(self) -> set[str]:
         if not self.compacted.versions():

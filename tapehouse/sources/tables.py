@@ -72,7 +72,8 @@ class Folder:
 
     def _load(self, folders: Sequence[str], **options: str) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.options(**self.format_options | options).load(list(folders)).select(self.columns)
+        reader = reader.options(**self.format_options | options)
+        return reader.load(list(folders)).select(self.columns)
 
     def _stage(
         self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Check | None = None
@@ -110,7 +111,8 @@ class Table(Folder):
         # Partition columns arrive last, also when the first partition appears after the start.
         fields = sorted(self.struct, key=lambda field: field.name in self.partition_by)
         reader = self.spark.readStream.format(self.format).schema(StructType(fields))
-        return reader.options(maxFileAge=ANY_FILE_AGE, **self.options).load(path).select(self.columns)
+        reader = reader.options(maxFileAge=ANY_FILE_AGE, **self.options)
+        return reader.load(path).select(self.columns)
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,8 @@ class AppendTable(Table):
 
     def batches(self) -> list[int]:
         """The ids of the stored batches, in ascending order."""
-        folder = self.batch_path(0).rpartition("/")[0]
-        return sorted(int(name.partition("=")[2]) for name in files.children(self.spark, folder, "batch="))
+        names = files.children(self.spark, self.batch_path(0).rpartition("/")[0], "batch=")
+        return sorted(int(name.removeprefix("batch=")) for name in names)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         return self._load([self.batch_path(number) for number in batch_ids], **self.options)
@@ -155,7 +157,7 @@ class AppendTable(Table):
         if not files.exists(self.spark, staged):
             found = affected(self.read().withColumn("origin", origin)).select("origin").distinct()
             codes = [code for (code,) in found.collect()]
-            rows = self._load(list(map(original, codes)), **self.options).withColumn("origin", origin)
+            rows = self._load(list(map(original, codes))).withColumn("origin", origin)
             rows = change(rows).select(*self.columns, "origin").repartition("origin")
             pending = self._stage(rows, ["origin"])
             for code in codes:

@@ -43,8 +43,8 @@ class Broker(Protocol):
 class FolderBroker:
     """Topics kept as files. Publishing a batch again has no effect.
 
-    Messages are dealt to ``partitions`` by key and time, which spreads a hot key, and each partition
-    numbers them without gaps in the order of their responses.
+    Messages are dealt to ``partitions`` by key and time, which spreads a hot key, and each
+    partition numbers them without gaps in the order of their responses.
     """
 
     log: Table
@@ -83,7 +83,9 @@ class FolderBroker:
             return {}
         offsets = ends.read(version).unionByName(table.read_batches(unread).select(ends.columns))
         greatest = offsets.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset"))
-        return {number: last + 1 for number, last in ends.replace(greatest, batch_id).read().collect()}
+        return {
+            number: last + 1 for number, last in ends.replace(greatest, batch_id).read().collect()
+        }
 
 
 @dataclass(frozen=True)

@@ -29,8 +29,9 @@ def matched_bars(
     """Each sighting with a summary of every bar from its time until ``reach`` later.
 
     A match is emitted as soon as both sides are there. Spark drops the rows that are ``lateness``
-    behind the slower feed, and forgets those that can no longer match. The state of a busy ticker is
-    spread over blocks of time and over ``salts``, so a sighting only meets bars near its own time.
+    behind the slower feed, and forgets those that can no longer match. The state of a busy ticker
+    is spread over blocks of time and over ``salts``, so a sighting only meets bars near its own
+    time.
     """
     sightings = (
         watermarked(mentions(news), lateness)

@@ -21,8 +21,9 @@ class DailyDeliveries:
     """The stream of a history, split in one pass by the UTC day of its ``arrival`` column.
 
     ``replay`` moves the days one after another into the inbox ``name``. A ``stream`` follows that
-    inbox, and batch jobs ``read`` one delivery at a time. The stream's checkpoint records which files
-    were taken, so a repeated backfill delivers exactly the rows of new files, whatever their times.
+    inbox, and batch jobs ``read`` one delivery at a time. The stream's checkpoint records which
+    files were taken, so a repeated backfill delivers exactly the rows of new files, whatever their
+    times.
     """
 
     def __init__(
@@ -32,7 +33,9 @@ class DailyDeliveries:
         self.inbox = Table(self.spark, lake.path(f"deliveries/{name}"), history.schema)
         self.inbox.create()
         dated = history.withColumn(_DAY, utc_day(arrival))
-        split = AppendTable(self.spark, lake.path(f"waiting/{name}"), dated.schema, partition_by=(_DAY,))
+        split = AppendTable(
+            self.spark, lake.path(f"waiting/{name}"), dated.schema, partition_by=(_DAY,)
+        )
         batch_job(lake, dated, split, split.append).run()
         self.waiting = defaultdict(list)
         for batch in map(split.batch_path, split.batches()):

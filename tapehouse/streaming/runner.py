@@ -70,7 +70,8 @@ class StreamJob:
 
 def file_job(lake: Lakehouse, stream: DataFrame, table: Table) -> StreamJob:
     """A job that appends each row of a stream to ``table`` exactly once, by Spark's file sink."""
-    writer = stream.writeStream.format(table.format).options(path=table.path, **table.format_options)
+    options = {"path": table.path, **table.format_options}
+    writer = stream.writeStream.format(table.format).options(**options)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
     return StreamJob(writer.option("checkpointLocation", lake.checkpoint(table)), table)

@@ -138,7 +138,7 @@ def test_a_file_that_lands_with_an_old_timestamp_reaches_bronze(lake, log, tmp_p
     assert rows(job.drain(), "msg_offset") == [(1,), (2,)]
 
 
-# The last is Parquet under its long name, which takes the route of formats that commit by themselves.
+# The last is Parquet under its long name, to take the route of formats that commit by themselves.
 @pytest.mark.parametrize("format", ["json", "csv", "org.apache.spark.sql.parquet"])
 def test_silver_and_gold_work_in_any_format(spark, tmp_path, bronze, format):
     lake = Lakehouse(spark, str(tmp_path / "other"), format)

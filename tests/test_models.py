@@ -155,7 +155,9 @@ def test_tuning_learns_new_words_and_leaves_unused_ones_alone(spark):
     assert [tuned["soaring"], tuned["sinking"]] == pytest.approx([0.8, -0.4], abs=0.01)
 
 
-def test_the_stored_analyser_reports_its_error_and_never_saw_later_scores(spark, data, lake, sample_dir):
+def test_the_stored_analyser_reports_its_error_and_never_saw_later_scores(
+    spark, data, lake, sample_dir
+):
     scored = models.score_sentiment_general(spark, sample_dir, lake.root)
     [(count, *errors)] = rows(spark.read.parquet(lake.path("audits/sentiment_errors/version-0")))
     assert 0 < count < scored.count() == data.news().count() and max(errors) <= 0.12

@@ -75,7 +75,9 @@ def test_a_jump_alerts_once_even_if_saving_the_state_fails(lake, stocks, crash_a
     assert rows(job.drain()) == [("A", at(30), 51.0, at(20), 102.0, 0.5)]
 
 
-def test_reactions_grow_until_they_are_final_and_are_then_forgotten(spark, lake, stocks, news, crash_at):
+def test_reactions_grow_until_they_are_final_and_are_then_forgotten(
+    spark, lake, stocks, news, crash_at
+):
     job = monitors.news_reactions(lake, news.stream(), stocks.stream())
 
     def summaries():
@@ -100,7 +102,9 @@ def test_reactions_grow_until_they_are_final_and_are_then_forgotten(spark, lake,
 
 def test_reactions_do_not_depend_on_how_an_ordered_stream_is_cut(spark, lake, odd_dir):
     data = Dataset(spark, odd_dir)
-    articles, polls = in_order(lake, "news", data.records(NEWS)), in_order(lake, "bars", data.records(STOCKS))
+    articles, polls = in_order(lake, "news", data.records(NEWS)), in_order(
+        lake, "bars", data.records(STOCKS)
+    )
     job = monitors.news_reactions(lake, articles.stream(), polls.stream())
     summaries = with_average(backfill(job, articles, polls))
     assert_matches_sql(summaries, live.NEWS_REACTIONS_SQL, odd_dir)

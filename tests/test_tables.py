@@ -27,7 +27,19 @@ from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.tables import FILE_FORMATS
 from tapehouse.sources.topics import FolderBroker
 from tapehouse.streaming.runner import append_job
-from tests.building import Inbox, at, bar, bars, frame, message, messages, post, posts, response, rows
+from tests.building import (
+    Inbox,
+    at,
+    bar,
+    bars,
+    frame,
+    message,
+    messages,
+    post,
+    posts,
+    response,
+    rows,
+)
 
 DAY = 86_400
 
@@ -78,7 +90,9 @@ def test_a_merge_writes_only_the_rows_that_it_changes(spark, lake):
 
 def test_layers_are_folded_as_they_pile_up(spark, lake, monkeypatch):
     monkeypatch.setattr(keyed, "LAYERS_PER_FOLD", 2)
-    table, expected = lake.merge_table("t", "key int, value int", ["key"], keyed.by_hash("key", 2)), {}
+    table, expected = lake.merge_table(
+        "t", "key int, value int", ["key"], keyed.by_hash("key", 2)
+    ), {}
     for number in range(9):
         changes = {number % 4: number, None: -number}
         table.upsert(str(number), frame(spark, table.schema, list(changes.items())))
@@ -91,7 +105,9 @@ def test_layers_are_folded_as_they_pile_up(spark, lake, monkeypatch):
 
 def test_a_late_bar_restates_its_row_and_a_late_article_its_window(spark, lake):
     gold = IncrementalGold(lake)
-    gold.apply("1", bars(spark, *[bar(t, s, 1.0) for t in ("A", None) for s in (0, 300)]), posts(spark))
+    gold.apply(
+        "1", bars(spark, *[bar(t, s, 1.0) for t in ("A", None) for s in (0, 300)]), posts(spark)
+    )
     gold.apply("2", bars(spark, bar(None, 1, 3.0)), posts(spark))
     gold.apply("3", bars(spark), posts(spark, post("x", 301, 0.5)))
     restated = [rows(gold.table.written_by(name), "ticker", "window_start") for name in "23"]
@@ -173,7 +189,9 @@ def test_readers_see_the_compaction_and_later_appends_and_silver_repeats_nothing
         silver = silver_job(lake, STOCKS, lake.bronze().read_stream()).drain()
     current = Dataset(spark, lake.root).messages().read()
     assert rows(current, "msg_offset", "topic") == [(n, STOCKS.topic) for n in (3, 4, 5)]
-    assert sorted("compacted" in path.split("/lake/")[1] for path in current.inputFiles()) == [False, True]
+    assert sorted(
+        "compacted" in path.split("/lake/")[1] for path in current.inputFiles()
+    ) == [False, True]
     assert len(lake.bronze().superseded()) > 3
     assert rows(silver, "close") == [(1.0,), (2.0,), (3.0,), (4.0,), (5.0,)]
 
@@ -190,9 +208,15 @@ def test_compaction_splits_a_day_that_exceeds_the_file_size(spark, lake):
 
 @pytest.mark.parametrize("failing_table", ["news_posts/batch=0", "stock_prices/batch=0", "report"])
 def test_a_resumed_retraction_erases_and_restates_once(spark, lake, crash_at, failing_table):
-    erased = [post("a", 0, 1.0, source="X"), post("b", 300, 1.0, source="X"), post("c", None, source="X")]
+    erased = [
+        post("a", 0, 1.0, source="X"),
+        post("b", 300, 1.0, source="X"),
+        post("c", None, source="X"),
+    ]
     kept = [post("d", 1, 0.5), post("e", 600, -1.0, source="x")]
-    news, polls = posts(spark, *erased, *kept), bars(spark, *[bar("A", s, 2.0) for s in (0, 300, 600)])
+    news, polls = posts(spark, *erased, *kept), bars(
+        spark, *[bar("A", s, 2.0) for s in (0, 300, 600)]
+    )
     lake.silver(NEWS).append(posts(spark, *erased[1:], *kept).coalesce(1), 0)
     lake.silver(NEWS).append(posts(spark, erased[0]), 1)
     lake.gold().append(price_sentiment_windows(polls, news), 0)
@@ -212,7 +236,9 @@ def test_a_resumed_retraction_erases_and_restates_once(spark, lake, crash_at, fa
 
 
 def test_a_conversion_that_loses_precision_does_not_take_over(spark, lake, tmp_path, monkeypatch):
-    polls, target = bars(spark, bar("", 0.000001, float("inf"))), Lakehouse(spark, str(tmp_path / "new"), "json")
+    polls, target = bars(spark, bar("", 0.000001, float("inf"))), Lakehouse(
+        spark, str(tmp_path / "new"), "json"
+    )
     lake.silver(STOCKS).append(polls, 0)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="does not keep the rows"):
         patch.setitem(FILE_FORMATS, "json", {})

@@ -71,7 +71,9 @@ def test_a_streamed_table_can_be_staged_by_its_path(spark, warehouse):
 
 
 def test_descriptions_reach_the_catalog_and_survive_a_rebuild(spark, lake):
-    lake.silver(STOCKS).append(bars(spark, bar("A", 0, 1.0), bar(None, 0, 2.0), bar("A", 1, 3.0)), 0)
+    lake.silver(STOCKS).append(
+        bars(spark, bar("A", 0, 1.0), bar(None, 0, 2.0), bar("A", 1, 3.0)), 0
+    )
     lake.silver(NEWS).create()
     lake.silver(FX).create()
     for _ in range(2):

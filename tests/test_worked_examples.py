@@ -10,7 +10,19 @@ from tapehouse import schemas
 from tapehouse.feeds import FX, STOCKS
 from tapehouse.operators import checks, currencies, freshness, market, news, prices, sessions
 from tapehouse.operators.responses import error_rates, minute_bars
-from tests.building import at, bar, bars, frame, post, posts, quote, quotes, response, responses, rows
+from tests.building import (
+    at,
+    bar,
+    bars,
+    frame,
+    post,
+    posts,
+    quote,
+    quotes,
+    response,
+    responses,
+    rows,
+)
 
 DAY = 86_400
 FIRST, SECOND, THIRD = (date(2024, 1, day) for day in (1, 2, 3))
@@ -65,7 +77,9 @@ def test_a_day_is_compared_with_the_nearest_earlier_one(spark):
 def test_movers_tie_by_ticker_and_the_unchanged_are_left_out(spark):
     lasts = {"b": 6.0, "B": 6.0, "C": 5.0, "D": 4.0, "E": 1.0, "F": 3.0}
     polls = [bar(t, *poll) for t, last in lasts.items() for poll in [(0, 2.0), (0, 4.0), (9, last)]]
-    assert rows(prices.top_movers(bars(spark, *polls), 2), "side", "position", "ticker", "change") == [
+    assert rows(
+        prices.top_movers(bars(spark, *polls), 2), "side", "position", "ticker", "change"
+    ) == [
         ("gainer", 1, "B", 0.5),
         ("gainer", 2, "b", 0.5),
         ("loser", 1, "E", -0.75),
@@ -92,7 +106,9 @@ def test_a_spike_needs_six_earlier_windows_and_more_than_three_times_their_media
     polls = [*series("A", [*usual, 13.0]), *series("exactly", [*usual, 12.0])]
     polls += [*series("expired", [*usual, 99.0], 13), *series("idle", [0.0] * 6 + [9.0])]
     mood = posts(spark, post("x", 3600, 0.5), post("y", 3601, math.nan), post("z", 3900, -1.0))
-    assert rows(prices.volume_spikes(bars(spark, *polls), mood)) == [("A", at(3600), 13, 4, 3.25, 0.5)]
+    assert rows(prices.volume_spikes(bars(spark, *polls), mood)) == [
+        ("A", at(3600), 13, 4, 3.25, 0.5)
+    ]
 
 
 def test_terms_trend_by_distinct_articles_over_the_day_before(spark):
@@ -104,7 +120,9 @@ def test_terms_trend_by_distinct_articles_over_the_day_before(spark):
         ("d", DAY, "bond"),
         ("e", 3 * DAY, "after a day without news"),
     ]
-    articles = posts(spark, *[post(article, second, title=title) for article, second, title in titles])
+    articles = posts(
+        spark, *[post(article, second, title=title) for article, second, title in titles]
+    )
     assert rows(news.trending_terms(articles)) == [
         (SECOND, 1, "bond", 2, 0, 2),
         (SECOND, 2, "gold", 2, 1, 1),
@@ -112,7 +130,13 @@ def test_terms_trend_by_distinct_articles_over_the_day_before(spark):
 
 
 def test_cross_rates_need_both_legs_in_one_window(spark):
-    legs = [("EUR", 0, 0.25), ("EUR", 299, 0.75), ("JPY", 9, 100.0), ("GBP", 300, 1.0), ("CHF", 0, 0.0)]
+    legs = [
+        ("EUR", 0, 0.25),
+        ("EUR", 299, 0.75),
+        ("JPY", 9, 100.0),
+        ("GBP", 300, 1.0),
+        ("CHF", 0, 0.0),
+    ]
     rates = quotes(spark, *[quote("USD", *leg) for leg in legs], quote("EUR", "JPY", 5, 250.0))
     assert rows(currencies.cross_rates(rates)) == [
         (at(0), "EUR", "JPY", 200.0, 250.0, 1.25),
@@ -127,7 +151,9 @@ def test_outliers_go_by_the_pairs_own_spread_and_zeros_always_count(spark):
         "all zero": [0.0, -1.0],
     }
     rates = [quote("USD", name, 0, rate) for name, listed in series.items() for rate in listed]
-    assert rows(currencies.outlying_quotes(quotes(spark, *rates)), "target", "rate", "median_rate") == [
+    assert rows(
+        currencies.outlying_quotes(quotes(spark, *rates)), "target", "rate", "median_rate"
+    ) == [
         ("all zero", -1.0, None),
         ("all zero", 0.0, None),
         ("calm", 1.02, 1.0002),
@@ -137,7 +163,9 @@ def test_outliers_go_by_the_pairs_own_spread_and_zeros_always_count(spark):
 def test_a_relationship_ignores_nulls_and_compares_exactly(spark):
     children = frame(spark, "code string", [("a",), ("A",), ("A",), ("",), (None,)])
     parents = frame(spark, "name string", [("a",), ("a",), (None,)])
-    assert rows(checks.check_relationships(children, "code", parents, "name")) == [("", 1), ("A", 2)]
+    assert rows(
+        checks.check_relationships(children, "code", parents, "name")
+    ) == [("", 1), ("A", 2)]
 
 
 def test_error_rates_count_each_poll_once_and_tie_by_name(spark):
@@ -154,7 +182,9 @@ def test_error_rates_count_each_poll_once_and_tie_by_name(spark):
 def test_a_window_closes_when_an_earlier_arrival_is_two_minutes_past_its_end(spark):
     arrivals = [(0, 1.0, 1), (419, 9.0, 2), (420, 9.0, 3), (10, 3.0, 3), (20, 8.0, 4)]
     polls = [bar("A", second, close, ingested_at=at(turn)) for second, close, turn in arrivals]
-    assert rows(freshness.late_data_drift(bars(spark, *polls))) == [("A", at(0), 3, 1, 2.0, 4.0, -0.5)]
+    assert rows(freshness.late_data_drift(bars(spark, *polls))) == [
+        ("A", at(0), 3, 1, 2.0, 4.0, -0.5)
+    ]
 
 
 def test_the_backtest_trades_only_on_news_that_had_arrived(spark):
@@ -174,7 +204,9 @@ def test_missing_minutes_lie_within_sessions_listings_and_the_past(spark):
     held = minute_bars(responses(spark, response(1, STOCKS.topic, json.dumps({"values": values}))))
     days = [(FIRST, at(30), at(360)), (SECOND, at(DAY), None), (THIRD, at(2 * DAY), at(3 * DAY))]
     periods = [(1, "A", None, None), (2, "A", FIRST, SECOND), (3, "B", FIRST, THIRD)]
-    calendar, listings = frame(spark, schemas.CALENDAR, days), frame(spark, schemas.LISTINGS, periods)
+    calendar, listings = frame(spark, schemas.CALENDAR, days), frame(
+        spark, schemas.LISTINGS, periods
+    )
     assert rows(sessions.missing_minutes(held, calendar, listings, at(2 * DAY + 61))) == [
         ("A", FIRST, at(60), at(120), 1),
         ("A", FIRST, at(240), at(360), 2),
