@@ -120,8 +120,9 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
     """Smooth stored counts into a model for each corpus.
 
-    So that it can be broadcast, a model stores at most ``max_ngrams`` n-grams of each length, the
-    most frequent. The probability of any others goes to their shorter context, which scores them.
+    So that they can be broadcast, the models store at most ``max_ngrams`` n-grams together, with an
+    even share for each corpus and length. Where a share is too small, the probability of the rarest
+    n-grams goes to their shorter context, which then scores them.
     """
     length, n = F.length("gram"), F.col("n")
     endings = F.explode(F.array(*[F.substring("gram", -k, k) for k in range(2, ORDER + 1)]))
@@ -143,7 +144,8 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
         )
     )
     levels = smoothed.groupBy("corpus", "length", "level").count().toArrow()
-    room, fits = defaultdict(lambda: max_ngrams), []
+    corpora = sorted(set(levels["corpus"].to_pylist()))
+    room, fits = defaultdict(lambda: max_ngrams // (len(corpora) * ORDER)), []
     levels = levels.sort_by([("level", "descending")])
     for row in levels.to_pylist():
         room[row["corpus"], row["length"]] -= row["count"]
@@ -156,7 +158,7 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
         rows = stored.filter(pc.equal(stored["corpus"], corpus))
         return CharacterModel.of(rows["gram"].combine_chunks(), rows["discounted"].to_numpy())
 
-    return {corpus: model(corpus) for corpus in sorted(set(levels["corpus"].to_pylist()))}
+    return {corpus: model(corpus) for corpus in corpora}
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,8 @@ from tapehouse.sources.workspace import materialize
 
 UNDETERMINED = "und"
 FALSE_REJECTION_RATE = 0.002
-# The n-grams of each length that a language's model stores, at 32 bytes each at most.
-MAX_NGRAMS = 250_000
+# The n-grams that all models store together, at 32 bytes each at most.
+MAX_NGRAMS = 4_000_000
 CALIBRATION_FOLDS = 5
 # A few documents say little about the tail, so a limit is at least this many bits above the median.
 LEAST_MARGIN = 2.0

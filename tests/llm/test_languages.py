@@ -62,7 +62,7 @@ def test_probabilities_follow_the_definition(spark):
 
 
 def test_a_model_with_little_room_is_still_a_distribution(spark):
-    model = model_of(spark, prose(random.Random(1), 2000), 30)
+    model = model_of(spark, prose(random.Random(1), 2000), 30 * ORDER)
     assert 30 < len(model.discounted.keys) <= 30 * ORDER
     for context in ("   ", " ka", "kar", "xyz"):
         alphabet = np.arange(1, round(1 / UNIFORM_PROBABILITY) + 1, dtype=np.uint32)
