@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.llm import queries
+from tapehouse.llm.__main__ import main
 from tests.comparing import assert_matches_sql
 
 
@@ -48,7 +49,8 @@ def test_held_out_documents_are_classified_well(
         (queries.bpe_round_trip, "documents"),
     ],
 )
-def test_every_row_of_the_table_has_one_result(spark, small_dir, query, table):
-    result = query(spark, small_dir)
+def test_the_command_writes_one_result_for_every_row(spark, small_dir, tmp_path, query, table):
+    main([query.__name__, "--data", small_dir, "--output", str(tmp_path / "result")], spark)
+    result = spark.read.parquet(str(tmp_path / "result"))
     expected = queries.read_table(spark, small_dir, table).select(result.columns[0]).collect()
     assert sorted(row[0] for row in result.collect()) == sorted(row[0] for row in expected)
