@@ -161,7 +161,7 @@ def _fit_values(examples: DataFrame, score: str, size: int) -> list[float]:
     shares = F.transform(f"terms.{score}", lambda factor: factor / F.col("uses"))
     features = _sparse_vector(size, F.col("terms.slot"), shares).alias("features")
     regression = LinearRegression(
-        labelCol=score, weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-9
+        labelCol=score, weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-7
     )
     with cached(examples.select(features, score, "weight")) as points:
         return regression.fit(points).coefficients.toArray().clip(*_SCORE_RANGES[score]).tolist()

@@ -1,5 +1,7 @@
-"""Comparing a DataFrame with the result of DuckDB's SQL."""
+"""Comparing a DataFrame with the result of DuckDB's SQL, and reading its plan."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -8,6 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

@@ -1,7 +1,5 @@
 """What small tables cannot show: that the plans would hold on large ones."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -17,16 +15,11 @@ from tapehouse.sources.dataset import Dataset
 from tapehouse.sources.keyed import by_hash
 from tapehouse.sources.topics import FolderBroker
 from tests.building import response, responses
+from tests.comparing import plan_of
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(result) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
 def test_gold_reads_few_columns_and_aggregates_before_it_shuffles(spark, small_dir):
     data = Dataset(spark, small_dir)
     plan = plan_of(windows.price_sentiment_windows(data.bars(), data.news()))
