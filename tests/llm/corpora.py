@@ -11,6 +11,8 @@ SYLLABLES = {
     "cc": "eau oi qué vè ç ill gn ou ax jé".split(),
 }
 UNSEEN_SYLLABLES = "yx wy dh fy hw yd xy wf".split()
+# Made-up insults.
+INSULTS = ["blockheadish", "dunderwit", "numbskullery"]
 
 # Made-up texts at the edges of what an operator must take.
 ODD_TEXTS = [
@@ -37,6 +39,14 @@ def prose(rng: random.Random, count: int, syllables=SYLLABLES["aa"]) -> str:
     return " ".join(words(rng, count, syllables))
 
 
+def insulting(rng: random.Random, insults=INSULTS) -> str:
+    """A text in which every fortieth word is an insult."""
+    text = words(rng, rng.randint(40, 200))
+    for place in range(0, len(text), 40):
+        text[place] = rng.choice(insults)
+    return " ".join(text)
+
+
 def reworded(rng: random.Random, text: str, changes: int) -> str:
     """The text with that many of its words replaced."""
     changed = text.split()

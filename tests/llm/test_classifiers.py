@@ -9,19 +9,11 @@ import pytest
 from tapehouse.llm.quality import AttentionClassifier, Bags, fit_quality, score_quality
 from tapehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tapehouse.llm.training import labelled_sample
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words
+from tests.llm.corpora import ODD_TEXTS, documents, insulting, prose, words
 
-INSULTS = ["blockheadish", "dunderwit", "numbskullery"]
 MODELS = [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
 
 
-def insulting(rng, insults=INSULTS):
-    text = words(rng, rng.randint(40, 200))
-    for place in range(0, len(text), 40):
-        text[place] = rng.choice(insults)
-    return " ".join(text)
-
-
 def with_junk(rng, before=None, after=None):
     junk = " ".join(f"{word}$$$" for word in words(rng, 64))
     lengths = [rng.randint(0, 300) if n is None else n for n in (before, after)]

@@ -7,8 +7,7 @@ import pytest
 import corpus_pipeline
 from tapehouse.llm.queries import read_table
 from tapehouse.sources.workspace import materialize
-from tests.llm.corpora import ODD_TEXTS, UNSEEN_SYLLABLES, documents, prose, reworded
-from tests.llm.test_classifiers import insulting
+from tests.llm.corpora import ODD_TEXTS, UNSEEN_SYLLABLES, documents, insulting, prose, reworded
 
 CLEAN, TOXIC = set(range(100)), set(range(100, 130))
 UNKNOWN_LANGUAGE, COPIES, LEAKS = {130, 131, 132}, {133, 134}, {135}
