@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapehouse.feeds import FEEDS, NEWS, STOCKS, Feed
 from tapehouse.functions.columns import finite
 from tapehouse.functions.times import utc_day
-from tapehouse.jobs.layers import rebuild_gold
+from tapehouse.jobs.layers import HISTORY_BATCH, rebuild_gold
 from tapehouse.operators.picking import union_all
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
 from tapehouse.sources.tables import AppendTable, Table
@@ -27,16 +27,20 @@ def migrate(source: Lakehouse, target: Lakehouse) -> DataFrame:
 
 
 def copy_job(lake: Lakehouse, source: Table, target: AppendTable) -> StreamJob:
-    """Append a table's rows to another. A batch takes over only if it reads back as it went in."""
+    """Append a table's rows to another. A batch takes over only if it reads back as it went in.
+
+    The job has its own progress and batch numbers, so the target's regular job can write there too.
+    """
 
     def copy(batch: DataFrame, batch_id: int) -> None:
         def verify(written: DataFrame) -> None:
             if _checksum(written) != _checksum(batch):
                 raise RuntimeError(f"{target.format} does not keep the rows of {source.path}")
 
-        target.append(batch, batch_id, verify)
+        target.append(batch, HISTORY_BATCH - 1 - batch_id, verify)
 
-    return batch_job(lake, source.read_stream(), target, copy)
+    checkpoint = f"{lake.checkpoint(target)}_migration"
+    return batch_job(lake, source.read_stream(), target, copy, checkpoint=checkpoint)
 
 
 def _checksum(rows: DataFrame) -> tuple:

@@ -49,7 +49,7 @@ def document_tables_job(spark: SparkSession, data_dir: str, root: str | None = N
     """Describe silver, gold and the staged news in the catalog, and store a data dictionary.
 
     The dictionary has each silver and gold column's type, its descriptions as read from the
-    catalog, and its number of nulls, so that a user can judge a column before building on it.
+    catalog, and its number of nulls, so that a user can assess a column before building on it.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, root)
     warehouse.register_silver(data.record_tables())

@@ -1,4 +1,4 @@
-"""Tables as folders of data files, changed only by adding complete subfolders.
+"""Tables as folders of data files, which grow by complete subfolders.
 
 Every write goes to a hidden folder, which readers skip, and is then renamed into place. So readers
 never see half a write, an interrupted job can be run again, and no file is ever removed. Each

@@ -88,10 +88,12 @@ def batch_job(
     table: Table | SnapshotTable | MergeTable,
     process: Callable[[DataFrame, int], None],
     mode: str = "append",
+    checkpoint: str | None = None,
 ) -> StreamJob:
     """A job that hands each micro-batch and its id to ``process``, which must be repeatable."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
-    return StreamJob(writer.option("checkpointLocation", lake.checkpoint(table)), table)
+    location = checkpoint or lake.checkpoint(table)
+    return StreamJob(writer.option("checkpointLocation", location), table)
 
 
 def update_job(lake: Lakehouse, stream: DataFrame, name: str) -> StreamJob:

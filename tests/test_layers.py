@@ -4,7 +4,7 @@ import json
 import os
 import time
 from datetime import timedelta
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +18,7 @@ from tapehouse.sources.lakehouse import Lakehouse
 from tapehouse.sources.topics import FolderBroker, KafkaBroker
 from tapehouse.streaming.runner import CLUSTER_DEFAULTS, append_job, run_together
 from tapehouse.streaming.windows import gold_rows
-from tests.building import START, Inbox, at, bar, message, post, rows
+from tests.building import START, Inbox, at, bar, message, messages, post, rows
 
 GOLD = ("ticker", "window_start", "avg_close", "avg_sentiment")
 OFTEN = timedelta(milliseconds=100)
@@ -80,6 +80,15 @@ def test_kafka_is_asked_to_seek_and_its_columns_reach_bronze(lake):
     assert rows(job.drain().drop("ingested_at")) == [(b"A", b"{}", STOCKS.topic, 3, 70, START, 0)]
 
 
+def test_kafka_is_sent_keys_and_values_under_the_topic(spark, monkeypatch):
+    batch, writer, written = messages(spark, message(1, "{}", msg_key=b"A")), Mock(), []
+    monkeypatch.setattr(type(batch), "write", property(lambda rows: written.append(rows) or writer))
+    KafkaBroker(spark, "host:9092").publish("prices", batch, 0)
+    expected = call.format("kafka").option("kafka.bootstrap.servers", "host:9092")
+    assert writer.mock_calls == expected.options(topic="prices").mode("append").save().call_list()
+    assert written[0].first().asDict() == {"key": b"A", "value": b"{}"}
+
+
 @pytest.mark.parametrize("settings", [{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
 def test_silver_keeps_the_first_copy_drops_the_late_and_forgets_the_old(
     spark, lake, bronze, settings

@@ -248,6 +248,9 @@ def test_a_conversion_that_loses_precision_does_not_take_over(spark, lake, tmp_p
         report = rows(migrate(lake, target), "table_name", "row_count", "measure_sum")
     assert report == [("stock_prices", 1, 0.0), ("stocks", 1, 0.0)]
     assert rows(target.silver(STOCKS).read()) == rows(polls)
+    bronze = Inbox(target, "bronze", schemas.BRONZE)
+    bronze.add(message(1, '{"ticker":"A"}'))
+    assert rows(silver_job(target, STOCKS, bronze.stream()).drain(), "ticker") == [("",), ("A",)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
