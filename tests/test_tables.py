@@ -1,8 +1,10 @@
 """Stored tables under reruns and interruptions."""
 
 import json
+import zipfile
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tapehouse import schemas
@@ -40,6 +42,7 @@ from tests.building import (
     response,
     rows,
 )
+from tests.comparing import plan_of
 
 DAY = 86_400
 
@@ -258,6 +261,21 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored
 
 
+def test_rows_are_broadcast_only_up_to_their_bound(spark):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for size, is_broadcast in [(5, True), (6, False)]:
+            joined = spark.range(9).join(workspace.broadcast_if_small(spark.range(size), 5), "id")
+            assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, size)
+
+
+def test_the_library_is_shipped_once(spark):
+    for _ in range(2):
+        workspace.ship_library(spark)
+    assert sum(workspace.LIBRARY_ARCHIVE in path for path in spark.sparkContext.listFiles) == 1
+    with zipfile.ZipFile(SparkFiles.get(workspace.LIBRARY_ARCHIVE)) as archive:
+        assert "tapehouse/sources/workspace.py" in archive.namelist()
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "tapehouse.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
