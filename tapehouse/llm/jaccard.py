@@ -65,14 +65,14 @@ def drop_near_duplicates(
     If that row is repeated, it is kept once. Rows that link with nothing all stay.
     """
     is_first = F.col("doc_id") == F.col("component_id")
-    verdicts = (
+    surplus = (
         find_near_duplicates(docs, shingle_words, threshold)
         .where(F.col("n_links") > 0)
         .groupBy("doc_id")
         .agg(F.bool_or(is_first).alias("is_first"), F.count("*").alias("rows"))
         .where(~F.col("is_first") | (F.col("rows") > 1))
     )
-    verdicts = materialize(verdicts)
-    plain = docs.join(broadcast_if_small(verdicts), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(verdicts.where("is_first")), "doc_id", "left_semi")
+    surplus = materialize(surplus)
+    plain = docs.join(broadcast_if_small(surplus), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(surplus.where("is_first")), "doc_id", "left_semi")
     return plain.unionByName(repeated.dropDuplicates(["doc_id"])).to(docs.schema)

@@ -50,11 +50,11 @@ def with_fields(
 
 
 def where_text(
-    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column
+    docs: DataFrame, assess: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
-    """Filter documents on the columns that ``judge`` adds, leaving all of their own untouched."""
+    """Filter documents on the columns that ``assess`` adds, leaving all of their own untouched."""
     wrapped = docs.select(F.struct("*").alias("document"), "text")
-    return judge(wrapped).where(condition).select("document.*")
+    return assess(wrapped).where(condition).select("document.*")
 
 
 class Memo(dict):

@@ -144,7 +144,7 @@ def _divide(
     together = blocks.groupBy("group", "block").cogroup(pivots.groupBy("group", "block"))
     placed = materialize(together.applyInArrow(place, fields))
     share = F.sum(F.col("load") / F.col("total")).alias("share")
-    verdicts = (
+    gains = (
         placed.groupBy("group", "region")
         .agg(share)
         .groupBy("group")
@@ -153,13 +153,13 @@ def _divide(
 
     new_group, at_home, guest = F.xxhash64("group", "region"), F.col("at_home"), F.col("guest")
     in_core = at_home & (guest == 0) & (F.col("distance") <= radius / 2 - ROUNDING)
-    judged = placed.join(broadcast_if_small(materialize(verdicts)), "group").withColumn(
+    assessed = placed.join(broadcast_if_small(materialize(gains)), "group").withColumn(
         "core", F.coalesce("core", F.when(in_core, new_group))
     )
-    divided = judged.where("helps").withColumns(
+    divided = assessed.where("helps").withColumns(
         {"group": new_group, "guest": F.when(at_home, guest).otherwise(guest + (1 << level))}
     )
-    return divided.select(names), judged.where(~F.col("helps") & at_home).select(names)
+    return divided.select(names), assessed.where(~F.col("helps") & at_home).select(names)
 
 
 def _link_tile(tile: pa.Table, due: np.ndarray, threshold: Fraction) -> np.ndarray:
