@@ -6,6 +6,8 @@ against are its ``benchmark``. The four filters return the rows that they keep w
 columns unchanged. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tapehouse.llm.queries import read_table
 from tapehouse.llm.tasks import text_of
 from tapehouse.llm.toxicity import drop_toxic, fit_toxicity
 from tapehouse.llm.vocabularies import BYTE_RANKS, vocabulary_path
+from tapehouse.session import build_session
 from tapehouse.sources.workspace import materialize
 
 
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
