@@ -28,6 +28,10 @@ from tapehouse.llm.tasks import Fields, Memo, text_of, with_fields
 # and white space. No token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# With that pattern, a match always ends between a visible ASCII character and a space.
+SAFE_CUT = regex.compile(rb"(?<=[!-~]) ")
+LAST_SAFE_CUT = regex.compile(SAFE_CUT.pattern, regex.REVERSE)
+
 NO_MERGE = float("inf")
 
 
@@ -41,6 +45,17 @@ def decode_documents(encoded: DataFrame, codec: "BytePairCodec") -> DataFrame:
     return with_fields(encoded, F.col("token_ids"), codec.decoded, "decoded binary")
 
 
+def edit_documents(encoded: DataFrame, codec: "BytePairCodec") -> DataFrame:
+    """Update ``token_ids`` as if the bytes from ``start`` up to ``end`` had been ``replacement``.
+
+    Only the words around the edit are encoded again, and the result equals a fresh encoding. To
+    append, set both bounds to the text's length. The ids become null if any of the four is null, if
+    they do not decode, or if the bounds lie outside the text or within a character.
+    """
+    edits = encoded.withColumn("_edit", F.struct("token_ids", "start", "end", "replacement"))
+    return with_fields(edits, F.col("_edit"), codec.edited, "token_ids array<int>").drop("_edit")
+
+
 def encode_and_verify(docs: DataFrame, codec: "BytePairCodec") -> DataFrame:
     """Encode and decode in one pass, adding ``token_ids``, ``n_tokens`` and two checksums.
 
@@ -95,6 +110,11 @@ class BytePairCodec:
         lists = to_lists(tokens, pc.list_value_length(token_ids).fill_null(0).to_numpy())
         return {"decoded": pc.if_else(token_ids.is_valid(), pc.binary_join(lists, b""), None)}
 
+    def edited(self, edits: pa.StructArray) -> Fields:
+        contents = self.decoded(edits.field("token_ids"))["decoded"].to_pylist()
+        rows = [(content, *edit.values()) for content, edit in zip(contents, edits.to_pylist())]
+        return {"token_ids": [None if None in row else self._edit(*row) for row in rows]}
+
     def verified(self, texts: pa.Array) -> Fields:
         token_ids = self.encoded(texts)["token_ids"]
         decoded = self.decoded(token_ids)["decoded"]
@@ -110,6 +130,25 @@ class BytePairCodec:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
+    def _edit(
+        self, content: bytes, ids: list[int], start: int, end: int, replacement: str
+    ) -> list[int] | None:
+        if not 0 <= start <= end <= len(content):
+            return None
+        low, high = 0, len(content)
+        if self._pattern.pattern == SPLIT_PATTERN:
+            if before := LAST_SAFE_CUT.search(content, 0, start):
+                low = before.start()
+            if after := SAFE_CUT.search(content, end + 1):
+                high = after.start()
+        try:
+            text = (content[low:start] + replacement.encode() + content[end:high]).decode()
+        except UnicodeDecodeError:
+            return None
+        ends = np.cumsum(pc.binary_length(self._tokens.take(pa.array(ids, pa.int32()))))
+        first, last = np.searchsorted(ends, [low, high], "right")
+        return ids[:first] + self.encoded(pa.array([text]))["token_ids"][0].as_py() + ids[last:]
+
     def _encode_piece(self, piece: str) -> bytes:
         return array("i", PrefixTable(self, piece.encode()).ids()).tobytes()
 

@@ -57,6 +57,15 @@ def where_text(
     return assess(wrapped).where(condition).select("document.*")
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    if pa.types.is_primitive(values.type):
+        return np.ones(len(values), np.int64)
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()
+
+
 class Memo(dict):
     """The results of a function by its argument. It starts afresh once it is full.
 
@@ -79,8 +88,7 @@ class Memo(dict):
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of texts or lists of up to ``SLICE_SIZE``. A longer value stands alone."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(_sizes(values), dtype=np.int64)
     start = 0
     while start < len(values):
         taken = ends[start - 1] if start else 0

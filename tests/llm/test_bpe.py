@@ -16,6 +16,7 @@ from tapehouse.llm.bpe import (
     BytePairCodec,
     PrefixTable,
     decode_documents,
+    edit_documents,
     encode_and_verify,
     encode_documents,
 )
@@ -117,5 +118,20 @@ def test_an_edit_is_encoded_exactly_by_redoing_little(codec):
         assert table.ids() == unsplit.encode_ordinary(text)
 
 
+def test_edited_documents_equal_their_fresh_encoding(spark, codec):
+    rng, encode, cases = random.Random(2), library(codec).encode_ordinary, []
+    for _ in range(500):
+        head, old, new, tail = (
+            "".join(rng.choices(FRAGMENTS, k=rng.randrange(n))) for n in (30, 3, 3, 30)
+        )
+        bounds = len(head.encode()), len((head + old).encode())
+        cases.append((encode(head + old + tail), *bounds, new, encode(head + new + tail)))
+    impossible = [(encode("é"), 1, 1, "x"), ([64], 0, 2, ""), ([64], 0, 1, None), (None, 0, 0, "x")]
+    schema = "token_ids array<int>, start int, end int, replacement string, expected array<int>"
+    edits = spark.createDataFrame(cases + [(*edit, None) for edit in impossible], schema)
+    rows = edit_documents(edits, codec).collect()
+    assert [row.token_ids for row in rows] == [row.expected for row in rows]
+
+
 def test_an_empty_table_gives_no_rows(spark, codec):
     assert encode_and_verify(documents(spark, []), codec).count() == 0
