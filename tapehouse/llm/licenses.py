@@ -19,11 +19,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.llm.tasks import text_of
 from tapehouse.sources.workspace import broadcast_if_small, materialize
 
 CONTAINMENT = 0.8
-# After lower-casing: a run of digits, small letters and anything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters and anything beyond ASCII.
+WORD_PATTERN = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def scan_licenses(
@@ -66,9 +67,8 @@ def scan_licenses(
         "labels": _listed(F.concat("base_labels", "best_labels")),
         "score": F.coalesce("score", F.lit(0.0)),
     }
-    counted = docs.drop(*results).select(
-        F.struct("*").alias("row"), _document(), F.size(_words()).alias("n_words")
-    )
+    n_words = F.regexp_count(text_of(), F.lit(WORD_PATTERN)).alias("n_words")
+    counted = docs.drop(*results).select(F.struct("*").alias("row"), _document(), n_words)
     return counted.join(findings, "document", "left").select(
         "row.*", *[column.alias(name) for name, column in results.items()]
     )
@@ -189,8 +189,7 @@ def _verbatim_places() -> Column:
 
 
 def _words() -> Column:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text_of(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
