@@ -84,11 +84,7 @@ class Regions:
     def of(
         cls, sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], radius: float
     ) -> "Regions":
-        """A pivot close to an earlier one is skipped, as their windows would cover each other."""
-        spaced = [pivots[0]]
-        for pivot in pivots[1:]:
-            if _distances(spaced, [pivot]).min() > 2 * radius:
-                spaced.append(pivot)
+        spaced = _spaced(pivots, radius)
         distances = np.column_stack([_distances(sets, spaced), np.full(len(sets), REMOTE_DISTANCE)])
         windows = np.append(np.full(len(spaced), 2 * radius), radius) + ROUNDING
         home, distance = distances.argmin(axis=1), distances.min(axis=1)
@@ -168,6 +164,26 @@ def _link_tile(tile: pa.Table, due: np.ndarray, threshold: Fraction) -> np.ndarr
     return similar_pairs(from_lists(tile["shingles"]), due & ~are_both_guests, threshold)
 
 
+def _spaced(pivots: Sequence[np.ndarray], radius: float) -> list[np.ndarray]:
+    """Merge pivots whose windows would cover each other into the shingles that most of them have.
+
+    For near copies that is their original, which is closer to all of them than any copy is.
+    """
+    clusters = []
+    for pivot in pivots:
+        is_near = _distances([cluster[0] for cluster in clusters], [pivot]) <= 2 * radius
+        if is_near.any():
+            clusters[is_near.argmax()].append(pivot)
+        else:
+            clusters.append([pivot])
+
+    def consensus(cluster: list[np.ndarray]) -> np.ndarray:
+        shingles, counts = np.unique(np.concatenate(cluster), return_counts=True)
+        return shingles[counts >= min(len(cluster) // 2 + 1, counts.max())]
+
+    return [consensus(cluster) for cluster in clusters]
+
+
 def _distances(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray]) -> np.ndarray:
     """The Jaccard distance of each sorted set, by row, to each pivot."""
     shingles = np.concatenate([np.zeros(0, np.int64), *sets])

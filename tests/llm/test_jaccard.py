@@ -84,6 +84,18 @@ def test_groups_too_large_for_a_task_are_divided_and_tiled(spark, monkeypatch):
     assert len(levels) > 1
 
 
+def test_lightly_edited_copies_are_linked_without_comparing_their_pairs(spark, monkeypatch):
+    def refuse(tile, due, threshold):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(voronoi, "_link_tile", refuse)
+    rng = random.Random(6)
+    original = prose(rng, 150)
+    texts = [reworded(rng, original, 1) for _ in range(3000)]
+    found = find_near_duplicates(documents(spark, texts), 3, 0.9)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 2999, 3000)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_recursion_within_a_task_meets_every_pair(seed):
     texts = drifting(random.Random(seed), 120)
