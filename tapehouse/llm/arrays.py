@@ -1,6 +1,6 @@
 """Array helpers for the work inside tasks: words, hashes and lists."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, which are the runs between ASCII white space.
+    """The words of some texts.
 
     Most words are repeats, so whatever depends on a word alone is worked out for ``vocabulary``,
     the distinct words. In reading order, ``ids`` has each word's place in the vocabulary and
@@ -29,12 +29,25 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
+        """The runs between ASCII white space."""
         lists = pc.ascii_split_whitespace(texts)
         encoded = pc.dictionary_encode(lists.flatten())
         ids, rows = encoded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
         is_word = ids != pc.index(encoded.dictionary, "").as_py()
         return cls(encoded.dictionary, ids[is_word].astype(np.intp), rows[is_word], len(texts))
 
+    @classmethod
+    def cut(cls, texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> "Words":
+        """All of the texts, cut before the places that ``find_cuts`` gives for their bytes."""
+        content = _joined(texts).as_buffer()
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        is_bound = np.zeros(len(content) + 1, bool)
+        is_bound[np.concatenate([[0], ends, find_cuts(np.frombuffer(content, np.uint8))])] = True
+        bounds = np.flatnonzero(is_bound)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
+        encoded, rows = pc.dictionary_encode(words), np.searchsorted(ends, bounds[1:])
+        return cls(encoded.dictionary, encoded.indices.to_numpy().astype(np.intp), rows, len(texts))
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(np.searchsorted(self.rows, np.arange(self.n_texts + 1)))
@@ -50,8 +63,7 @@ def code_points(text: str) -> np.ndarray:
 
 def characters(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all strings in a row, and the length of each string."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings.cast("string")), "")
-    return code_points(joined[0].as_py()), pc.utf8_length(strings).to_numpy().astype(np.intp)
+    return code_points(_joined(strings).as_py()), pc.utf8_length(strings).to_numpy().astype(np.intp)
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
@@ -108,3 +120,7 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """Each list of numbers as an array. A null list gives an empty one."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return np.split(pc.list_flatten(lists).to_numpy(), np.cumsum(lengths))[:-1]
+
+
+def _joined(strings: pa.Array) -> pa.StringScalar:
+    return pc.binary_join(to_lists(strings.cast("string"), [len(strings)]), "")[0]

@@ -12,6 +12,7 @@ import hashlib
 from array import array
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,17 +22,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.arrays import from_lists, to_lists
+from tapehouse.llm.arrays import Words, from_lists, run_sums, to_lists
 from tapehouse.llm.tasks import Fields, Memo, text_of, with_fields
 
 # The split pattern that goes with the public rank files: contractions, letters, digits, other signs
 # and white space. No token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# With that pattern, a match always ends between a visible ASCII character and a space.
-SAFE_CUT = regex.compile(rb"(?<=[!-~]) ")
-LAST_SAFE_CUT = regex.compile(SAFE_CUT.pattern, regex.REVERSE)
-
 NO_MERGE = float("inf")
 
 
@@ -50,7 +47,7 @@ def edit_documents(encoded: DataFrame, codec: "BytePairCodec") -> DataFrame:
 
     Only the words around the edit are encoded again, and the result equals a fresh encoding. To
     append, set both bounds to the text's length. The ids become null if any of the four is null, if
-    they do not decode, or if the bounds lie outside the text or within a character.
+    they do not decode, if the bounds lie outside the text, or if no valid UTF-8 results.
     """
     edits = encoded.withColumn("_edit", F.struct("token_ids", "start", "end", "replacement"))
     return with_fields(edits, F.col("_edit"), codec.edited, "token_ids array<int>").drop("_edit")
@@ -74,9 +71,10 @@ class BytePairCodec:
             raise ValueError("every single byte must have a rank")
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self.compatible = Memo(self._are_compatible, capacity=8_000_000)
+        self.compatible = Memo(self._are_compatible)
         self._pattern = regex.compile(pattern)
         self._packed_ids = Memo(self._encode_piece)
+        self._table = PrefixTable(self)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -97,12 +95,16 @@ class BytePairCodec:
         }
 
     def encoded(self, texts: pa.Array) -> Fields:
-        lookup, split = self._packed_ids.__getitem__, self._pattern.findall
-        packed = [
-            b"".join(map(lookup, split(text, concurrent=False))) for text in texts.to_pylist()
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return {"token_ids": to_lists(ids, [len(each) // ids.itemsize for each in packed])}
+        """The ids of each text. Every distinct word is split and encoded only once."""
+        words, pieces, n_pieces = Words.cut(texts, self._safe_cuts), [], []
+        for word in words.vocabulary.to_numpy(zero_copy_only=False):
+            matches = self._pattern.findall(word, concurrent=False)
+            pieces += matches
+            n_pieces.append(len(matches))
+        by_piece = self._encode_pieces(pa.array(pieces, pa.string()))
+        lengths = run_sums(by_piece.value_lengths().to_numpy(), np.array(n_pieces, np.intp))
+        ids = to_lists(by_piece.flatten(), lengths).take(words.ids).flatten()
+        return {"token_ids": to_lists(ids, words.totals(lengths))}
 
     def decoded(self, token_ids: pa.Array) -> Fields:
         ids = pc.list_flatten(token_ids).fill_null(-1).to_numpy()
@@ -135,12 +137,8 @@ class BytePairCodec:
     ) -> list[int] | None:
         if not 0 <= start <= end <= len(content):
             return None
-        low, high = 0, len(content)
-        if self._pattern.pattern == SPLIT_PATTERN:
-            if before := LAST_SAFE_CUT.search(content, 0, start):
-                low = before.start()
-            if after := SAFE_CUT.search(content, end + 1):
-                high = after.start()
+        cuts = self._safe_cuts(np.frombuffer(content, np.uint8))
+        low, high = cuts[cuts < start].max(initial=0), cuts[cuts > end].min(initial=len(content))
         try:
             text = (content[low:start] + replacement.encode() + content[end:high]).decode()
         except UnicodeDecodeError:
@@ -149,19 +147,34 @@ class BytePairCodec:
         first, last = np.searchsorted(ends, [low, high], "right")
         return ids[:first] + self.encoded(pa.array([text]))["token_ids"][0].as_py() + ids[last:]
 
+    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
+        """With the usual pattern, a match ends between any visible ASCII character and a space."""
+        is_cut = (content[1:] == ord(" ")) & (content[:-1] >= ord("!")) & (content[:-1] <= ord("~"))
+        return np.flatnonzero(is_cut & (self._pattern.pattern == SPLIT_PATTERN)) + 1
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Pieces are taken in sorted order, so that each builds on the prefixes of the last."""
+        distinct = pieces.unique().sort()
+        packed = list(map(self._packed_ids.__getitem__, distinct.to_numpy(zero_copy_only=False)))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        lengths = np.fromiter(map(len, packed), np.intp) // ids.itemsize
+        return to_lists(ids, lengths).take(pc.index_in(pieces, distinct))
+
     def _encode_piece(self, piece: str) -> bytes:
-        return array("i", PrefixTable(self, piece.encode()).ids()).tobytes()
+        self._table.reset(piece.encode())
+        return array("i", self._table.ids()).tobytes()
 
     def _are_compatible(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether merging the pair's bytes by rank gives the pair. The first may be empty."""
         content = b"".join(pair)
         parts = [content[n : n + 1] for n in range(len(content))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, NO_MERGE) for a, b in zip(parts, parts[1:])]
-            if (least := min(ranks)) == NO_MERGE:
-                break
+        ranks = [self.ranks.get(a + b, NO_MERGE) for a, b in pairwise(parts)]
+        while (least := min(ranks, default=NO_MERGE)) != NO_MERGE:
             place = ranks.index(least)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+            parts[place] += parts.pop(place + 1)
+            del ranks[place]
+            for n in range(max(place - 1, 0), min(place + 1, len(ranks))):
+                ranks[n] = self.ranks.get(parts[n] + parts[n + 1], NO_MERGE)
         return parts == [token for token in pair if token]
 
 
@@ -170,7 +183,8 @@ class PrefixTable:
 
     def __init__(self, codec: BytePairCodec, content: bytes = b""):
         self._codec, self._content, self._last = codec, b"", [b""]
-        self.append(content)
+        if content:
+            self.append(content)
 
     def ids(self, length: int | None = None) -> list[int]:
         """The encoding of the first ``length`` bytes, by default of all."""
@@ -188,6 +202,15 @@ class PrefixTable:
         self._content += more
         self._fill(len(self._content))
 
+    def reset(self, content: bytes) -> None:
+        """Take other bytes, keeping the entries of the prefix that they share with the old ones."""
+        shared = min(len(content), len(self._content), self._codec.longest)
+        while not content.startswith(self._content[:shared]):
+            shared -= 1
+        del self._last[shared + 1 :]
+        self._content = content
+        self._fill(len(content))
+
     def replace(self, start: int, end: int, replacement: bytes) -> int:
         """Replace the bytes from ``start`` up to ``end``, and say how many prefixes were redone.
 
