@@ -4,25 +4,24 @@ An Aho-Corasick automaton lists every vocabulary piece in a word. A Viterbi pass
 best score of each prefix together with its number of pieces, so no path is stored or traced back.
 """
 
-import re
 from array import array
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from tapehouse.llm.arrays import Words
 from tapehouse.llm.tasks import Fields, Memo, text_of, with_fields
 
 # SentencePiece's sign for a space, and how far it scores an unknown character below all pieces.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-WHOLE_TEXT = re.compile(".+", re.DOTALL)
-
 
 def count_tokens(docs: DataFrame, counter: "UnigramCounter") -> DataFrame:
     """Add ``n_tokens``, without any start or end token. Null and empty texts have none."""
@@ -51,32 +50,43 @@ class UnigramCounter:
         return type(self), (self._model,)
 
     def count(self, text: str) -> int:
-        segments = self._segments.findall(self._processor.normalize(text))
-        return sum(map(self._known_counts.__getitem__, segments))
+        return int(self.counts(pa.array([text]))["n_tokens"][0])
 
     def counts(self, texts: pa.Array) -> Fields:
-        return {"n_tokens": [self.count(text) for text in texts.to_pylist()]}
-
-    def _count_segment(self, segment: str) -> int:
-        best = array("f", [0.0]) + array("f", [float("-inf")]) * len(segment)
-        counts = [0] * len(best)
-        matches = self._automaton.iter(segment)
-        match, follows_unknown = next(matches, None), False
-        for end, character in enumerate(segment, 1):
-            # The matches that end at one place come longest first.
-            while match and match[0] < end:
-                length, score = match[1]
-                if (total := best[end - length] + score) > best[end]:
-                    best[end], counts[end] = total, counts[end - length] + 1
-                match = next(matches, None)
-            is_unknown = character not in self._scores and (
-                (total := array("f", [best[end - 1] + self._unknown_score])[0]) > best[end]
-            )
-            if is_unknown:
-                cost = len(character.encode()) if self._has_bytes else int(not follows_unknown)
-                best[end], counts[end] = total, counts[end - 1] + cost
-            follows_unknown = is_unknown
-        return counts[-1]
+        normalized = pa.array(map(self._processor.normalize, texts.to_pylist()), pa.string())
+        words = Words.cut(normalized, self._word_starts)
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self._known_counts.__getitem__, distinct), np.int64)
+        return {"n_tokens": words.totals(counts)}
+
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """Where a run of spaces begins, unless a piece could reach across that place."""
+        first, second, third = SPACE.encode()
+        starts = np.flatnonzero((content[:-2] == first) & self._keeps_words_apart)
+        starts = starts[(content[starts + 1] == second) & (content[starts + 2] == third)]
+        return starts[np.diff(starts, prepend=0) != len(SPACE.encode())]
+
+    def _count_word(self, word: str) -> int:
+        """Entry n is for the prefix that ends with character n, and entry -1 for the empty one."""
+        best, counts = array("f", [float("-inf")] * len(word) + [0.0]), [0] * (len(word) + 1)
+        last_unknown = None
+        for end, (length, score, is_piece) in self._matches(word):
+            if (total := best[end - length] + score) > best[end]:
+                best[end], counts[end] = total, counts[end - length] + is_piece
+                if not is_piece:
+                    in_bytes, begins_run = len(word[end].encode()), last_unknown != end - 1
+                    counts[end] += in_bytes if self._has_bytes else begins_run
+                    last_unknown = end
+        return counts[-2]
+
+    def _matches(self, word: str) -> Iterable[tuple[int, tuple[int, float, bool]]]:
+        """The pieces and unknown characters of a word by their last place, the longest first."""
+        pieces = self._automaton.iter(word)
+        if self._alphabet.issuperset(word):
+            return pieces
+        unknown = (1, self._unknown_score, False)
+        gaps = [(n, unknown) for n, character in enumerate(word) if character not in self._alphabet]
+        return sorted([*pieces, *gaps], key=lambda match: match[0])
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -94,14 +104,17 @@ class UnigramCounter:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
-            automaton.add_word(piece, (len(piece), score))
+            automaton.add_word(piece, (len(piece), score, True))
         automaton.make_automaton()
         return automaton
 
     @cached_property
-    def _segments(self) -> re.Pattern:
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._scores)
-        return WHOLE_TEXT if spans_words or SPACE not in self._scores else WORDS
+    def _alphabet(self) -> frozenset[str]:
+        return frozenset(piece for piece in self._scores if len(piece) == 1)
+
+    @cached_property
+    def _keeps_words_apart(self) -> bool:
+        return SPACE in self._scores and all(SPACE not in p.lstrip(SPACE) for p in self._scores)
 
     @cached_property
     def _unknown_score(self) -> float:
@@ -113,4 +126,4 @@ class UnigramCounter:
 
     @cached_property
     def _known_counts(self) -> Memo:
-        return Memo(self._count_segment)
+        return Memo(self._count_word)
