@@ -141,10 +141,14 @@ def _rank_cells(vectors: DataFrame, shard_tickers: int) -> DataFrame:
 def _needed_depth(
     true_peers: DataFrame, rankings: DataFrame, homes: DataFrame, recall: float
 ) -> int:
-    """How many of a ticker's nearest cells hold the share ``recall`` of the true peers."""
+    """How many of a ticker's nearest cells hold the share ``recall`` of the true peers.
+
+    The audit is only a sample, so it has to exceed that share by its standard error.
+    """
+    aim = min(recall + math.sqrt(recall * (1 - recall) / AUDIT_TICKERS), 1.0)
     located = true_peers.join(homes.withColumnRenamed("ticker", "peer"), "peer")
     depths = located.join(rankings, ["ticker", "cell"])
-    return depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1
+    return depths.agg(F.percentile_approx("depth", aim)).first()[0] or 1
 
 
 def _visits(rankings: DataFrame, homes: DataFrame, depth: int, count: int) -> DataFrame:

@@ -149,5 +149,5 @@ def test_the_compared_share_of_pairs_falls_as_the_market_grows(spark):
         names, stored = as_entries(spark, vectors, spacing=7919)
         search = peers.CellSearch.plan(materialize(peers.sketches(stored)), 5, peers.RECALL)
         shares.append(search.visits.join(search.homes, "cell").count() / size**2)
-    assert shares[1] < shares[0] < 0.05
+    assert shares[1] < shares[0] < 0.1
     assert_finds_peers(peers.nearest_neighbours(stored, 5, peers.RECALL), names, vectors)
