@@ -24,7 +24,7 @@ from tapehouse.llm.arrays import (
     run_sums,
     to_lists,
 )
-from tapehouse.llm.tasks import Fields, slices, text_of, with_fields
+from tapehouse.llm.tasks import Fields, text_of, with_fields
 from tapehouse.llm.training import Adam, Sample, labelled_sample, sigmoid
 
 THRESHOLD = 0.3
@@ -113,7 +113,7 @@ class AttentionClassifier:
         random = np.random.default_rng(seed)
         if not len(sample.texts):
             return cls.untrained(Bags.of(pa.array([""])).features[0], random)
-        parts = [Bags.of(texts) for texts in slices(sample.texts)]
+        parts = [Bags.of(texts) for texts in sample.slices()]
         bags = Bags(np.vstack([p.features for p in parts]), np.hstack([p.sizes for p in parts]))
         model = cls.untrained(bags.features.mean(axis=0), random)
         optimizer = Adam(model.weights, LEARNING_RATE, STEPS)

@@ -86,12 +86,14 @@ class Memo(dict):
         return value
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of texts or lists of up to ``SLICE_SIZE``. A longer value stands alone."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
+    """Consecutive runs of values of up to this size. A larger value stands alone."""
     ends = np.cumsum(_sizes(values), dtype=np.int64)
     start = 0
     while start < len(values):
         taken = ends[start - 1] if start else 0
-        end = max(int(np.searchsorted(ends, taken + SLICE_SIZE, "right")), start + 1)
+        end = max(int(np.searchsorted(ends, taken + size, "right")), start + 1)
         yield values[start:end]
         start = end
+    # Idle Python workers stay alive, and Arrow would keep what they have freed.
+    pa.default_memory_pool().release_unused()

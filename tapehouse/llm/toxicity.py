@@ -24,7 +24,7 @@ from tapehouse.llm.arrays import (
     run_starts,
     run_sums,
 )
-from tapehouse.llm.tasks import Fields, slices, text_of, where_text, with_fields
+from tapehouse.llm.tasks import Fields, text_of, where_text, with_fields
 from tapehouse.llm.training import Adam, Sample, labelled_sample, softmax
 
 THRESHOLD = 0.7
@@ -88,7 +88,7 @@ class SubwordClassifier:
         learned by heart. So a vector stays zero unless its subword tells the labels apart.
         """
         buckets = _telling_buckets(sample)
-        rows, columns, shares = _shares(sample.texts, buckets)
+        rows, columns, shares = _shares(sample, buckets)
         # Shares are small. Training on a multiple of them lets one rate suit all parameters.
         scale = 1 / np.median(shares) / 10 if len(shares) else 1.0
         shares, targets = shares * scale, np.eye(2)[sample.labels]
@@ -135,9 +135,9 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets[np.column_stack(fits)], run_sums(sum(fits), lengths)
 
 
-def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
+def _bags(sample: Sample) -> Iterator[np.ndarray]:
     """The buckets of all subwords of each text."""
-    for part in slices(texts):
+    for part in sample.slices():
         words = Words.of(part)
         buckets, sizes = _subwords(words.vocabulary)
         starts = run_starts(sizes)
@@ -148,7 +148,7 @@ def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
 def _telling_buckets(sample: Sample) -> np.ndarray:
     """The buckets whose presence depends on the label, by a likelihood ratio test."""
     present = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-    for label, bag in zip(sample.labels, _bags(sample.texts)):
+    for label, bag in zip(sample.labels, _bags(sample)):
         present[label, bag] += 1
     seen = np.flatnonzero(present.any(axis=0))
     totals = np.bincount(sample.labels, minlength=2)[:, None]
@@ -160,10 +160,10 @@ def _telling_buckets(sample: Sample) -> np.ndarray:
     return seen[np.argsort(-evidence, kind="stable")[:n_trained]]
 
 
-def _shares(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _shares(sample: Sample, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The share of each of these buckets in each text's bag, as rows, columns and values."""
     places, entries = _places(buckets), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    for row, bag in enumerate(_bags(texts)):
+    for row, bag in enumerate(_bags(sample)):
         found = places[bag]
         columns, counts = np.unique(found[found >= 0], return_counts=True)
         entries.append((np.full(len(columns), row), columns, counts / max(len(bag), 1)))

@@ -1,6 +1,6 @@
 """What the classifiers share: a bounded sample of labelled documents, and an optimizer."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.tasks import text_of
+from tapehouse.llm.tasks import slices, text_of
 from tapehouse.sources.workspace import materialize
 
+# Fitting shares its machine with the session, so it works on less text at once than a task does.
+FITTING_SLICE = 500_000
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -27,6 +30,9 @@ class Sample:
         weights = ((drawn if totals is None else totals) / drawn.clip(1))[labels]
         return cls(texts, labels, weights / max(weights.sum(), 1))
 
+    def slices(self) -> Iterator[pa.Array]:
+        return slices(self.texts, FITTING_SLICE)
+
 
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
