@@ -8,6 +8,9 @@ Efficient Partition Based Method for Exact Set Similarity Joins", 2015). A set w
 that occur anywhere else therefore has no link, which settles most documents without moving their
 shingles. Two linked sets also share one of their rarest parts, and only those tie a neighbourhood
 together, so boilerplate does not.
+
+Short texts have parts that are empty or common, which can tie strangers together. So a crowded
+neighbourhood is screened once more in the same way, with single shingles in place of parts.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +21,8 @@ from tapehouse.llm.shingles import Shingling
 from tapehouse.llm.tasks import with_fields
 from tapehouse.sources.workspace import broadcast_if_small, materialize
 
+CROWDED_NODES = 100
+
 
 def neighbourhoods(texts: DataFrame, nodes: DataFrame, shingling: Shingling) -> DataFrame:
     """Every ``node`` that may have a link, with its ``copies``, ``shingles`` and ``group``.
@@ -31,9 +36,14 @@ def neighbourhoods(texts: DataFrame, nodes: DataFrame, shingling: Shingling) ->
     sets = sets.where(F.col("digest") == F.col("wanted"))
     sets = materialize(sets.select("node", "copies", "shingles"))
 
-    roots = components(materialize(_ties(sets, tally, shingling)))
-    ends = F.explode(F.array("child", "parent")).alias("node")
-    groups = materialize(roots.select(ends, F.col("parent").alias("group")).distinct())
+    parts, shared = _parts(sets, "shingles", shingling), tally.where(F.col("frequency") > 1)
+    groups = _tied_groups(parts.join(shared, ["parts", "signature"]))
+    crowded = materialize(groups.groupBy("group").count().where(F.col("count") > CROWDED_NODES))
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        crowds = materialize(groups.join(crowded, "group", "left_semi"))
+        finer = _by_shingles(sets.join(broadcast_if_small(crowds), "node"), shingling)
+        groups = materialize(groups.join(crowded, "group", "left_anti").unionByName(finer))
     return sets.join(broadcast_if_small(groups), "node")
 
 
@@ -45,11 +55,7 @@ def _parts(rows: DataFrame, source: str, shingling: Shingling) -> DataFrame:
 
 def _tally(texts: DataFrame, shingling: Shingling) -> DataFrame:
     """The ``frequency`` and least ``holder`` of each part. Unique parts are only counted."""
-    counted = (
-        _parts(texts, "text", shingling)
-        .groupBy("parts", "signature")
-        .agg(F.count("*").alias("frequency"), F.min("node").alias("holder"))
-    )
+    counted = _counted(_parts(texts, "text", shingling), "parts")
     if_shared = F.when(F.col("frequency") > 1, F.col("signature")).alias("signature")
     return counted.groupBy("holder", "parts", "frequency", if_shared).count()
 
@@ -69,18 +75,29 @@ def _hopeful(nodes: DataFrame, tally: DataFrame) -> DataFrame:
     return nodes.join(enough, "node", "left_semi").select("node", "digest", "copies")
 
 
-def _ties(sets: DataFrame, tally: DataFrame, shingling: Shingling) -> DataFrame:
-    """Edges to the holders of a node's shared parts, but for the commonest that it can spare."""
+def _by_shingles(sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """The finer groups within each ``group``. A link needs the threshold's share of a set."""
+    size, (shared, whole) = F.size("shingles").cast("long"), shingling.threshold.as_integer_ratio()
+    sized = sets.withColumns({"parts": size, "needed": F.ceil(size * shared / whole)})
+    parts = sized.withColumn("signature", F.explode("shingles")).drop("shingles")
+    tally = materialize(_counted(parts, "group").where(F.col("frequency") > 1))
+    return _tied_groups(parts.join(broadcast_if_small(tally), ["group", "signature"]))
+
+
+def _counted(parts: DataFrame, within: str) -> DataFrame:
+    grouped = parts.groupBy(within, "signature")
+    return grouped.agg(F.count("*").alias("frequency"), F.min("node").alias("holder"))
+
+
+def _tied_groups(shared_parts: DataFrame) -> DataFrame:
+    """Tie each node to the holders of its shared parts, but for the commonest that it can spare."""
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "signature", "holder")))
-    shared = (
-        _parts(sets, "shingles", shingling)
-        .join(tally.where(F.col("frequency") > 1), ["parts", "signature"])
-        .groupBy("node", "parts")
-        .agg(
-            rarest_first["holder"].alias("holders"),
-            (F.count("*") - F.min("needed") + 1).alias("prefix"),
-        )
+    lists = shared_parts.groupBy("node", "parts").agg(
+        rarest_first["holder"].alias("holders"),
+        (F.count("*") - F.min("needed") + 1).alias("prefix"),
     )
     holders = F.array_distinct(F.slice("holders", 1, F.greatest("prefix", F.lit(0)).cast("int")))
-    edges = shared.select(F.col("node").alias("child"), F.explode(holders).alias("parent"))
-    return edges.where(F.col("child") != F.col("parent"))
+    edges = lists.select(F.col("node").alias("child"), F.explode(holders).alias("parent"))
+    roots = components(materialize(edges.where(F.col("child") != F.col("parent"))))
+    ends = F.explode(F.array("child", "parent")).alias("node")
+    return materialize(roots.select(ends, F.col("parent").alias("group")).distinct())

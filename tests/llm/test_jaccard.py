@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapehouse.llm import voronoi
+from tapehouse.llm import jaccard, voronoi
 from tapehouse.llm.jaccard import drop_near_duplicates, find_near_duplicates
+from tapehouse.llm.neighbourhoods import CROWDED_NODES
 from tapehouse.llm.shingles import Shingling
 from tests.llm.corpora import ODD_TEXTS, by_id, components_of, documents, prose, reworded
 
@@ -96,6 +97,15 @@ def test_lightly_edited_copies_are_linked_without_comparing_their_pairs(spark, m
     assert found.groupBy("component_id", "n_links").count().collect() == [(0, 2999, 3000)]
 
 
+def test_short_strangers_with_copies_do_not_crowd_into_one_neighbourhood(spark, monkeypatch):
+    given, link = [], jaccard.link_sets
+    monkeypatch.setattr(jaccard, "link_sets", lambda *args: given.append(args[0]) or link(*args))
+    texts = [" ".join(f"w{n}x{place}" for place in range(8)) for n in range(12_000)]
+    found = find_near_duplicates(documents(spark, texts * 2))
+    assert found.where("n_links = 1 AND component_id = doc_id % 12000").count() == 24_000
+    assert given[0].count() <= CROWDED_NODES
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_recursion_within_a_task_meets_every_pair(seed):
     texts = drifting(random.Random(seed), 120)
