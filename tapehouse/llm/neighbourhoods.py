@@ -39,7 +39,7 @@ def neighbourhoods(texts: DataFrame, nodes: DataFrame, shingling: Shingling) ->
 
 def _parts(rows: DataFrame, source: str, shingling: Shingling) -> DataFrame:
     signed = with_fields(rows, F.col(source), shingling.signatures, shingling.SIGNATURES)
-    cuts = signed.select("node", F.inline_outer("cuts")).withColumn("parts", F.size("signatures"))
+    cuts = signed.select("node", F.inline_outer("cuts"))
     return cuts.select("node", "parts", "needed", F.explode("signatures").alias("signature"))
 
 
@@ -56,14 +56,14 @@ def _tally(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
 def _hopeful(nodes: DataFrame, tally: DataFrame) -> DataFrame:
     """The nodes with enough parts that are not unique."""
-    own = nodes.select("node", F.inline("cuts")).withColumn("n", F.col("parts"))
+    own = nodes.select("node", F.inline("cuts"))
     unique = tally.where(F.col("frequency") == 1).select(
-        F.col("holder").alias("node"), "parts", (-F.col("count")).alias("n")
+        F.col("holder").alias("node"), "parts", (-F.col("count")).alias("spare")
     )
     enough = (
-        own.unionByName(unique, allowMissingColumns=True)
+        own.unionByName(unique)
         .groupBy("node", "parts")
-        .agg((F.sum("n") >= F.min("needed")).alias("is_enough"))
+        .agg((F.sum("spare") >= 0).alias("is_enough"))
         .where("is_enough")
     )
     return nodes.join(enough, "node", "left_semi").select("node", "digest", "copies")

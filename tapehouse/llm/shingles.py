@@ -3,22 +3,27 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
-from tapehouse.llm.arrays import (
-    GOLDEN_RATIO,
-    Words,
-    from_lists,
-    ngram_hashes,
-    string_hashes,
-    to_lists,
-)
+from tapehouse.llm.arrays import Words, from_lists, ngram_hashes, string_hashes, to_lists
 from tapehouse.llm.tasks import Fields
 
+# Stands for the number of parts in the cut that makes each shingle a part of its own.
+BY_SHINGLE = 0
+
+
+class Cut(NamedTuple):
+    """A set in ``parts``: a hash of each filled one, and how many equal ones are ``needed``."""
+
+    parts: int
+    needed: int
+    signatures: np.ndarray
+
 
 @dataclass(frozen=True)
 class Shingling:
@@ -31,9 +36,9 @@ class Shingling:
     words: int
     threshold: Fraction
 
-    SUMMARY = "n_shingles long, digest binary, cuts array<struct<parts: int, needed: int>>"
+    SUMMARY = "n_shingles long, digest binary, cuts array<struct<parts: int, spare: int>>"
     CONTENT = "shingles array<long>, digest binary"
-    SIGNATURES = "cuts array<struct<needed: int, signatures: array<long>>>"
+    SIGNATURES = "cuts array<struct<parts: int, needed: int, signatures: array<long>>>"
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles in ascending order."""
@@ -62,12 +67,32 @@ class Shingling:
         numbers = [1 << bits for bits in range(fewest, most + 1)]
         return [(n, n - min(self._most_differing(size), 3 * n // 4 - 1)) for n in numbers]
 
+    def signed_cuts(self, shingles: np.ndarray) -> list[Cut]:
+        """The cuts of a set without their empty parts, which unrelated sets have in common.
+
+        The few shingles of a short text can fill so few parts that a link need leave none of them
+        equal. If it leaves none, the same holds for the other set, so both are also cut by shingle.
+        """
+        cuts, is_sparse = [], False
+        for parts, needed in self.cuts(len(shingles)):
+            signatures = _signatures(shingles, parts)
+            n_empty = parts - len(signatures)
+            is_sparse |= n_empty >= needed
+            cuts.append(Cut(parts, max(needed - n_empty, 1), signatures))
+        if is_sparse:
+            cuts.append(Cut(BY_SHINGLE, math.ceil(len(shingles) * self.threshold), shingles))
+        return cuts
+
     def summaries(self, texts: pa.Array) -> Fields:
+        """Each text's size and digest, and how many parts of each cut a link can ``spare``."""
         sets = self.sets(texts)
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "digest": [xxh3_128_digest(shingles) for shingles in sets],
-            "cuts": [self.cuts(len(shingles)) for shingles in sets],
+            "cuts": [
+                [(cut.parts, len(cut.signatures) - cut.needed) for cut in self.signed_cuts(each)]
+                for each in sets
+            ],
         }
 
     def contents(self, texts: pa.Array) -> Fields:
@@ -75,16 +100,17 @@ class Shingling:
         return {"shingles": sets, "digest": [xxh3_128_digest(shingles) for shingles in sets]}
 
     def signatures(self, values: pa.Array) -> Fields:
-        """For texts or their sets, every cut with a hash of the place and content of each part."""
+        """For texts or their sets, every signed cut."""
         sets = from_lists(values) if pa.types.is_nested(values.type) else self.sets(values)
-        cuts = [self.cuts(len(shingles)) for shingles in sets]
-        signatures = [_signatures(each, n) for each, own in zip(sets, cuts) for n, _ in own]
-        columns = {
-            "needed": pa.array([needed for own in cuts for _, needed in own], pa.int32()),
-            "signatures": pa.array(signatures, pa.list_(pa.int64())),
-        }
-        entries = pa.StructArray.from_arrays(list(columns.values()), list(columns))
-        return {"cuts": to_lists(entries, [len(own) for own in cuts])}
+        by_set = [self.signed_cuts(shingles) for shingles in sets]
+        cuts = [cut for own in by_set for cut in own]
+        columns = [
+            pa.array([cut.parts for cut in cuts], pa.int32()),
+            pa.array([cut.needed for cut in cuts], pa.int32()),
+            pa.array([cut.signatures for cut in cuts], pa.list_(pa.int64())),
+        ]
+        entries = pa.StructArray.from_arrays(columns, Cut._fields)
+        return {"cuts": to_lists(entries, [len(own) for own in by_set])}
 
     def _most_differing(self, size: int) -> int:
         """How many shingles a set and any set linked to it can have that the other lacks."""
@@ -97,6 +123,7 @@ class Shingling:
 
 
 def _signatures(shingles: np.ndarray, n_parts: int) -> np.ndarray:
-    signatures = (np.arange(n_parts, 2 * n_parts, dtype=np.uint64) * GOLDEN_RATIO).view(np.int64)
-    np.add.at(signatures, shingles & (n_parts - 1), shingles)
-    return signatures
+    """The sum of the shingles in each part that has any."""
+    sums = np.zeros(n_parts, np.int64)
+    np.add.at(sums, shingles & (n_parts - 1), shingles)
+    return sums[sums != 0]

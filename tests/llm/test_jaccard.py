@@ -4,15 +4,15 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapehouse.llm import voronoi
+from tapehouse.llm import jaccard, voronoi
 from tapehouse.llm.jaccard import drop_near_duplicates, find_near_duplicates
-from tapehouse.llm.shingles import Shingling
+from tapehouse.llm.shingles import BY_SHINGLE, Shingling
 from tests.llm.corpora import ODD_TEXTS, by_id, components_of, documents, prose, reworded
 
 
@@ -96,6 +96,45 @@ def test_lightly_edited_copies_are_linked_without_comparing_their_pairs(spark, m
     assert found.groupBy("component_id", "n_links").count().collect() == [(0, 2999, 3000)]
 
 
+def test_short_strangers_do_not_crowd_into_a_neighbourhood(spark, monkeypatch):
+    given, link = [], jaccard.link_sets
+    monkeypatch.setattr(jaccard, "link_sets", lambda *args: given.append(args[0]) or link(*args))
+    texts = [" ".join(f"w{n}x{place}" for place in range(8)) for n in range(12_000)]
+    found = find_near_duplicates(documents(spark, texts * 2))
+    assert found.where("n_links = 1 AND component_id = doc_id % 12000").count() == 24_000
+    assert given[0].count() == 0
+
+
+def test_short_texts_link_even_if_only_empty_parts_stay_equal(spark):
+    texts = [
+        " ".join(f"w{n}x{place}" for place in range(length))
+        for n in range(3000)
+        for length in (8, 9)
+    ]
+    found = find_near_duplicates(documents(spark, texts))
+    assert found.where("n_links = 1 AND component_id = doc_id - doc_id % 2").count() == 6000
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1, 4)])
+def test_linked_sets_have_the_equal_parts_that_both_need(threshold):
+    shingling, rng, only_by_shingle = Shingling(1, threshold), np.random.default_rng(0), 0
+    for union in rng.integers(1, 12, 20_000).tolist():
+        shingles = rng.integers(-(2**63), 2**63, union)
+        differing = int(union * (1 - threshold))
+        first_only = rng.integers(differing + 1)
+        ones = shingling.signed_cuts(shingles[: union - differing + first_only])
+        others = shingling.signed_cuts(shingles[first_only:])
+        passed = [
+            a.parts
+            for a, b in product(ones, others)
+            if a.parts == b.parts
+            and len(np.intersect1d(a.signatures, b.signatures)) >= max(a.needed, b.needed)
+        ]
+        assert passed
+        only_by_shingle += passed == [BY_SHINGLE]
+    assert only_by_shingle
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_recursion_within_a_task_meets_every_pair(seed):
     texts = drifting(random.Random(seed), 120)
