@@ -7,9 +7,12 @@ Linked sets that are cut into parts by hash have a known number of equal parts (
 Efficient Partition Based Method for Exact Set Similarity Joins", 2015). A set with too few parts
 that occur anywhere else therefore has no link, which settles most documents without moving their
 shingles. Two linked sets also share one of their rarest parts, and only those tie a neighbourhood
-together, so boilerplate does not.
+together. Texts that are mostly boilerplate can still be tied by it. Single shingles tell those
+apart, at a cost that is paid only for the crowds that pivots have failed to divide.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +34,30 @@ def neighbourhoods(texts: DataFrame, nodes: DataFrame, shingling: Shingling) ->
     sets = sets.where(F.col("digest") == F.col("wanted"))
     sets = materialize(sets.select("node", "copies", "shingles"))
 
-    roots = components(materialize(_ties(sets, tally, shingling)))
-    ends = F.explode(F.array("child", "parent")).alias("node")
-    groups = materialize(roots.select(ends, F.col("parent").alias("group")).distinct())
+    parts, recurring = _parts(sets, "shingles", shingling), tally.where(F.col("frequency") > 1)
+    groups = _tied_groups(parts.join(recurring, ["parts", "signature"]), "parts")
     return sets.join(broadcast_if_small(groups), "node")
 
 
+def with_subgroups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add a ``subgroup`` that no link within a ``group`` can leave, null for a set without links.
+
+    A link needs the threshold's share of a set's shingles, which here take the place of parts.
+    """
+    members = sets.withColumn("member", F.xxhash64("group", "node"))
+    needed = F.size("shingles").cast("long") * threshold.numerator / threshold.denominator
+    parts = members.select(
+        "group",
+        F.col("member").alias("node"),
+        F.ceil(needed).alias("needed"),
+        F.explode("shingles").alias("signature"),
+    )
+    recurring = materialize(_counted(parts, "group").where(F.col("frequency") > 1))
+    shared = parts.join(broadcast_if_small(recurring), ["group", "signature"])
+    subgroups = _tied_groups(shared, "group").toDF("member", "subgroup")
+    return members.join(broadcast_if_small(subgroups), "member", "left").drop("member")
+
+
 def _parts(rows: DataFrame, source: str, shingling: Shingling) -> DataFrame:
     signed = with_fields(rows, F.col(source), shingling.signatures, shingling.SIGNATURES)
     cuts = signed.select("node", F.inline_outer("cuts"))
@@ -45,11 +66,7 @@ def _parts(rows: DataFrame, source: str, shingling: Shingling) -> DataFrame:
 
 def _tally(texts: DataFrame, shingling: Shingling) -> DataFrame:
     """The ``frequency`` and least ``holder`` of each part. Unique parts are only counted."""
-    counted = (
-        _parts(texts, "text", shingling)
-        .groupBy("parts", "signature")
-        .agg(F.count("*").alias("frequency"), F.min("node").alias("holder"))
-    )
+    counted = _counted(_parts(texts, "text", shingling), "parts")
     if_shared = F.when(F.col("frequency") > 1, F.col("signature")).alias("signature")
     return counted.groupBy("holder", "parts", "frequency", if_shared).count()
 
@@ -69,18 +86,20 @@ def _hopeful(nodes: DataFrame, tally: DataFrame) -> DataFrame:
     return nodes.join(enough, "node", "left_semi").select("node", "digest", "copies")
 
 
-def _ties(sets: DataFrame, tally: DataFrame, shingling: Shingling) -> DataFrame:
-    """Edges to the holders of a node's shared parts, but for the commonest that it can spare."""
+def _counted(parts: DataFrame, within: str) -> DataFrame:
+    grouped = parts.groupBy(within, "signature")
+    return grouped.agg(F.count("*").alias("frequency"), F.min("node").alias("holder"))
+
+
+def _tied_groups(shared_parts: DataFrame, within: str) -> DataFrame:
+    """Tie each node to the holders of its shared parts, but for the commonest that it can spare."""
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "signature", "holder")))
-    shared = (
-        _parts(sets, "shingles", shingling)
-        .join(tally.where(F.col("frequency") > 1), ["parts", "signature"])
-        .groupBy("node", "parts")
-        .agg(
-            rarest_first["holder"].alias("holders"),
-            (F.count("*") - F.min("needed") + 1).alias("prefix"),
-        )
+    lists = shared_parts.groupBy("node", within).agg(
+        rarest_first["holder"].alias("holders"),
+        (F.count("*") - F.min("needed") + 1).alias("prefix"),
     )
     holders = F.array_distinct(F.slice("holders", 1, F.greatest("prefix", F.lit(0)).cast("int")))
-    edges = shared.select(F.col("node").alias("child"), F.explode(holders).alias("parent"))
-    return edges.where(F.col("child") != F.col("parent"))
+    edges = lists.select(F.col("node").alias("child"), F.explode(holders).alias("parent"))
+    roots = components(materialize(edges.where(F.col("child") != F.col("parent"))))
+    ends = F.explode(F.array("child", "parent")).alias("node")
+    return materialize(roots.select(ends, F.col("parent").alias("group")).distinct())

@@ -9,6 +9,9 @@ Similarity Joins", 2008; Das Sarma et al., "ClusterJoin", 2014).
 
 Guests only go to regions of a higher number, and two guests are never compared, so every pair is
 met exactly once.
+
+Pivots cannot divide sets that are all equally far apart, such as the pages of one template. Such a
+crowd is regrouped by its rare shingles, and its subgroups are then divided like any other region.
 """
 
 from collections.abc import Sequence
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import from_lists, run_sums
 from tapehouse.llm.linking import link_cores, link_groups
+from tapehouse.llm.neighbourhoods import with_subgroups
 from tapehouse.sources.workspace import broadcast_if_small, materialize, ship_library
 
 # A set's load is its shingles and a fixed amount. A task takes regions of up to this load.
@@ -65,7 +69,7 @@ def link_sets(sets: DataFrame, threshold: Fraction, capacity: int = REGION_LOAD)
             break
         large = broadcast_if_small(large)
         finished.append(rows.join(large, "group", "left_anti"))
-        rows, dense = _divide(rows.join(large, "group"), float(1 - threshold), level, capacity)
+        rows, dense = _divide(rows.join(large, "group"), threshold, level, capacity)
         finished.append(dense)
     regions = reduce(DataFrame.unionByName, finished, rows)
     links = link_groups(regions, partial(_link_tile, threshold=threshold), capacity)
@@ -111,13 +115,14 @@ def similar_pairs(sets: Sequence[np.ndarray], due: np.ndarray, threshold: Fracti
 
 
 def _divide(
-    rows: DataFrame, radius: float, level: int, capacity: int
+    rows: DataFrame, threshold: Fraction, level: int, capacity: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows in their new regions, and those of the groups that are too dense to be divided.
 
-    Sets within half the radius of one pivot are all linked, and are marked as its core.
+    Sets within half the radius of one pivot are all linked, and are marked as its core. A group is a
+    crowd if more than a task's load lies beyond the radius of every pivot.
     """
-    names = [name for name in rows.columns if name != "total"]
+    names, radius = [name for name in rows.columns if name != "total"], float(1 - threshold)
     n_blocks = F.ceil(F.col("total") / capacity)
     by_draw = Window.partitionBy("group").orderBy(F.xxhash64("group", "node"))
     pivots = (
@@ -140,22 +145,48 @@ def _divide(
     together = blocks.groupBy("group", "block").cogroup(pivots.groupBy("group", "block"))
     placed = materialize(together.applyInArrow(place, fields))
     share = F.sum(F.col("load") / F.col("total")).alias("share")
-    gains = (
+    new_group, at_home, guest = F.xxhash64("group", "region"), F.col("at_home"), F.col("guest")
+    far_load = F.when(at_home & (F.col("distance") > radius), F.col("load")).otherwise(0)
+    gains = materialize(
         placed.groupBy("group", "region")
-        .agg(share)
+        .agg(share, F.sum(far_load).alias("far_load"))
         .groupBy("group")
-        .agg((F.sum(F.col("share") ** 2) < PAIRS_LEFT).alias("helps"))
+        .agg(
+            (F.sum(F.col("share") ** 2) < PAIRS_LEFT).alias("helps"),
+            (F.sum("far_load") > capacity).alias("is_crowd"),
+        )
     )
 
-    new_group, at_home, guest = F.xxhash64("group", "region"), F.col("at_home"), F.col("guest")
     in_core = at_home & (guest == 0) & (F.col("distance") <= radius / 2 - ROUNDING)
-    assessed = placed.join(broadcast_if_small(materialize(gains)), "group").withColumn(
+    assessed = placed.join(broadcast_if_small(gains), "group").withColumn(
         "core", F.coalesce("core", F.when(in_core, new_group))
     )
     divided = assessed.where("helps").withColumns(
         {"group": new_group, "guest": F.when(at_home, guest).otherwise(guest + (1 << level))}
     )
-    return divided.select(names), assessed.where(~F.col("helps") & at_home).select(names)
+    dense = assessed.where(~F.col("helps") & at_home)
+    if gains.where(F.col("is_crowd") & ~F.col("helps")).isEmpty():
+        return divided.select(names), dense.select(names)
+    smaller, stuck = _disperse(dense.where("is_crowd").select(*names, "total"), threshold)
+    dense = dense.where(~F.col("is_crowd"))
+    return divided.select(names).unionByName(smaller), dense.select(names).unionByName(stuck)
+
+
+def _disperse(crowds: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The rows in their crowds' subgroups: those that are clearly smaller, and the rest.
+
+    A set without a link here stays only if it is in a core, whose links are counted from its rows.
+    """
+    regrouped = materialize(
+        with_subgroups(crowds, threshold)
+        .where(F.col("subgroup").isNotNull() | F.col("core").isNotNull())
+        .withColumn("group", F.xxhash64("group", F.coalesce("subgroup", "node")))
+        .drop("subgroup")
+    )
+    shares = regrouped.groupBy("group").agg(F.sum(F.col("load") / F.col("total")).alias("share"))
+    stuck = broadcast_if_small(materialize(shares.where(F.col("share") ** 2 >= PAIRS_LEFT)))
+    rows = regrouped.drop("total")
+    return rows.join(stuck, "group", "left_anti"), rows.join(stuck, "group", "left_semi")
 
 
 def _link_tile(tile: pa.Table, due: np.ndarray, threshold: Fraction) -> np.ndarray:

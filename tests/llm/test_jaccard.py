@@ -96,6 +96,18 @@ def test_lightly_edited_copies_are_linked_without_comparing_their_pairs(spark, m
     assert found.groupBy("component_id", "n_links").count().collect() == [(0, 2999, 3000)]
 
 
+def test_pages_of_one_template_are_linked_without_comparing_their_pairs(spark, monkeypatch):
+    given, link = [], voronoi.link_groups
+    monkeypatch.setattr(voronoi, "link_groups", lambda *args: given.append(args[0]) or link(*args))
+    rng = random.Random(7)
+    template = prose(rng, 120)
+    pages = [f"{template} {prose(rng, 22)}" for _ in range(400)]
+    texts = [*pages, *[f"{page} end" for page in pages[:150]], *pages[:20], template]
+    rng.shuffle(texts)
+    assert len(assert_exact(spark, texts, 3, 0.9, region_load=100_000)) >= 150
+    assert max(row["count"] for row in given[0].groupBy("group").count().collect()) < 20
+
+
 def test_short_strangers_do_not_crowd_into_a_neighbourhood(spark, monkeypatch):
     given, link = [], jaccard.link_sets
     monkeypatch.setattr(jaccard, "link_sets", lambda *args: given.append(args[0]) or link(*args))
