@@ -35,10 +35,12 @@ MAX_BYTES = 24_000_000
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
 DIMENSIONS = 8
-STEPS, LEARNING_RATE, WEIGHT_DECAY = 300, 0.05, 1e-3
+STEPS, LEARNING_RATE, WEIGHT_DECAY = 300, 0.05, 3e-3
 # A subword is trained if its G statistic reaches this, as one in 10,000 does by chance.
 EVIDENCE = 15.1
 FEWEST_TRAINED = 200
+# In that test a text speaks for a subword this often at most, so that its topic cannot decide.
+MOST_VOTES = 3
 
 
 def fit_toxicity(
@@ -55,9 +57,10 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: "SubwordClassifier", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add the probability of toxicity as ``score``, and ``predicted``: 1 from the threshold on.
+    """Add each text's ``score`` for toxicity, and ``predicted``: 1 from the threshold on.
 
-    A text without words averages to the zero vector, and scores like one of harmless words.
+    The score is the probability if toxic texts were as common as clean ones. A text without words
+    averages to the zero vector, and scores like one of harmless words.
     """
     scored = with_fields(docs, text_of(), model.scores, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -85,8 +88,10 @@ class SubwordClassifier:
         """Minimize the cross-entropy over the whole sample at each step.
 
         Insults are a tiny part of a long text, and the many rare subwords around them would be
-        learned by heart. So a vector stays zero unless its subword tells the labels apart.
+        learned by heart. So a vector stays zero unless its subword tells the labels apart. Both
+        labels weigh the same, so that the rarity of toxic texts does not hold their scores down.
         """
+        weights = Sample.of(sample.texts, sample.labels, totals=np.ones(2)).weights
         buckets = _telling_buckets(sample)
         rows, columns, shares = _shares(sample, buckets)
         # Shares are small. Training on a multiple of them lets one rate suit all parameters.
@@ -97,7 +102,7 @@ class SubwordClassifier:
         optimizer = Adam({"vectors": vectors, "output": output, "bias": bias}, LEARNING_RATE, STEPS)
         for _ in range(STEPS):
             logits = _product(rows, columns, shares, vectors @ output, len(targets)) + bias
-            errors = (softmax(logits) - targets) * sample.weights[:, None]
+            errors = (softmax(logits) - targets) * weights[:, None]
             by_bucket = _product(columns, rows, shares, errors, len(buckets))
             gradients = {
                 "vectors": by_bucket @ output.T + WEIGHT_DECAY * vectors,
@@ -146,16 +151,18 @@ def _bags(sample: Sample) -> Iterator[np.ndarray]:
 
 
 def _telling_buckets(sample: Sample) -> np.ndarray:
-    """The buckets whose presence depends on the label, by a likelihood ratio test."""
-    present = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """The buckets that several toxic texts use at a higher rate, by a likelihood ratio test."""
+    votes = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    toxic_texts = np.zeros(1 << BUCKET_BITS, np.int32)
     for label, bag in zip(sample.labels, _bags(sample)):
-        present[label, bag] += 1
-    seen = np.flatnonzero(present.any(axis=0))
-    totals = np.bincount(sample.labels, minlength=2)[:, None]
-    evidence = np.zeros(len(seen))
-    for observed in present[:, seen], totals - present[:, seen]:
-        expected = observed.sum(axis=0) * totals / max(totals.sum(), 1)
-        evidence += 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=0)
+        buckets, counts = np.unique(bag, return_counts=True)
+        votes[label, buckets] += counts.clip(max=MOST_VOTES)
+        toxic_texts[buckets] += label
+    seen = np.flatnonzero(votes.any(axis=0))
+    observed = votes[:, seen]
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
+    evidence = 2 * (observed * np.log(observed.clip(1) / expected.clip(1e-9))).sum(axis=0)
+    evidence *= (observed[1] > expected[1]) & (toxic_texts[seen] > 1)
     n_trained = max(np.count_nonzero(evidence >= EVIDENCE), FEWEST_TRAINED)
     return seen[np.argsort(-evidence, kind="stable")[:n_trained]]
 

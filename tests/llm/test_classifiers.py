@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tapehouse.llm.quality import AttentionClassifier, Bags, fit_quality, score_quality
-from tapehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tapehouse.llm.training import labelled_sample
+from tapehouse.llm.toxicity import SubwordClassifier, drop_toxic, fit_toxicity, score_toxicity
+from tapehouse.llm.training import Sample, labelled_sample
 from tests.llm.corpora import ODD_TEXTS, documents, insulting, prose, words
 
 MODELS = [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
@@ -53,6 +53,14 @@ def test_unseen_misspellings_are_caught_and_dropped(spark, toxicity):
     assert sorted(kept.collect()) == [(3, "own"), (4, "own")]
 
 
+def test_a_word_that_every_text_quotes_once_is_learned_from_its_rate():
+    rng = random.Random(6)
+    labels = (np.arange(400) % 10 == 0).astype(int)
+    texts = [f"{prose(rng, 200)}{' dunderwit' * (8 if label else 1)}" for label in labels]
+    model = SubwordClassifier.fit(Sample.of(pa.array(texts[:200]), labels[:200]))
+    assert ((model.scores(pa.array(texts[200:]))["score"] >= 0.7) == labels[200:]).all()
+
+
 def test_one_bad_passage_spoils_an_unseen_document(spark, quality):
     scored = score_quality(labelled(spark, 1, with_junk, 0), quality)
     assert scored.where("predicted <> quality").count() <= 2
