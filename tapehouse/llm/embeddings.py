@@ -6,16 +6,18 @@ the first few. Vectors that meet in a list are candidates if their descriptions
 and a candidate is linked if its cosine, in double precision, reaches the threshold.
 
 No link is false, but a few are missed. With the defaults, more than 0.95 of the pairs just above a
-cosine of 0.9 are found, and practically all closer ones.
+cosine of 0.9 are found, and practically all closer ones. ``measure_recall`` gives the figure for a
+table of your own.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.columns import is_finite
@@ -72,14 +74,7 @@ def deduplicate_vectors(
     is null, empty or zero, or has a null or non-finite component, links with nothing. Nor does a
     row without a key, which has no component and is kept.
     """
-    vector, row_id = F.col(column), F.col(key).cast("long")
-    is_usable = (
-        row_id.isNotNull()
-        & F.forall(vector, lambda value: value.isNotNull() & is_finite(value))
-        & F.exists(vector, lambda value: value != 0)
-    )
-    digest = F.when(is_usable, F.array(*[F.xxhash64(F.lit(seed), vector) for seed in (0, 1)]))
-    keyed = rows.select(row_id.alias("id"), vector.alias("vector"), digest.alias("digest"))
+    keyed = _keyed(rows, key, column)
     nodes = materialize(
         keyed.where(F.col("digest").isNotNull())
         .groupBy("digest", "vector")
@@ -105,6 +100,38 @@ def deduplicate_vectors(
     )
 
 
+def measure_recall(
+    rows: DataFrame,
+    found: DataFrame,
+    search: PermutationSearch = PermutationSearch(),
+    key: str = "vec_id",
+    column: str = "embedding",
+    every: int = 100,
+) -> float:
+    """The share of true links in ``found``, which ``deduplicate_vectors`` gave for these rows.
+
+    The rows whose key is divisible by ``every`` are compared with all rows by brute force, in
+    blocks of about ``max_pivot_values`` components. If they have no link, the recall is 1.
+    """
+    nodes = materialize(
+        _keyed(rows, key, column)
+        .where(F.col("digest").isNotNull())
+        .groupBy("digest", "vector")
+        .agg(F.count("*").alias("copies"), F.count_if(F.col("id") % every == 0).alias("probes"))
+    )
+    probes = materialize(nodes.where(F.col("probes") > 0))
+    n_blocks = math.ceil(_total(probes, F.size("vector")) / search.max_pivot_values)
+    n_close = 0
+    for number in range(n_blocks):
+        block = probes.where(F.pmod(F.xxhash64("digest"), F.lit(n_blocks)) == number).toArrow()
+        count = partial(_count_close, probes=block, threshold=search.threshold)
+        counted = with_fields(nodes, F.col("vector"), count, "n_close long")
+        n_close += _total(counted, F.col("n_close") * F.col("copies"))
+    n_true = n_close - _total(probes, F.col("probes"))
+    n_found = _total(found.where(F.col(key) % every == 0), F.col("n_links"))
+    return n_found / n_true if n_true else 1.0
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     """The reference points as unit vectors, with the number of components that each had."""
@@ -156,6 +183,35 @@ class PivotIndex:
         }
 
 
+def _keyed(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """Each row's ``id`` and ``vector``, with a ``digest`` if it can have links."""
+    vector, row_id = F.col(column), F.col(key).cast("long")
+    is_usable = (
+        row_id.isNotNull()
+        & F.forall(vector, lambda value: value.isNotNull() & is_finite(value))
+        & F.exists(vector, lambda value: value != 0)
+    )
+    digest = F.when(is_usable, F.array(*[F.xxhash64(F.lit(seed), vector) for seed in (0, 1)]))
+    return rows.select(row_id.alias("id"), vector.alias("vector"), digest.alias("digest"))
+
+
+def _total(rows: DataFrame, values: Column) -> int:
+    return rows.agg(F.sum(values)).first()[0] or 0
+
+
+def _count_close(vectors: pa.Array, probes: pa.Table, threshold: float) -> Fields:
+    """For each vector, the number of probing rows whose cosine with it reaches the threshold."""
+    others, other_lengths = _unit_vectors(probes["vector"])
+    n_close = np.zeros(len(vectors), np.int64)
+    for part in _parts(len(vectors), max(others.shape)):
+        units, lengths = _unit_vectors(vectors[part])
+        width = min(units.shape[1], others.shape[1])
+        is_close = units[:, :width] @ others[:, :width].T >= threshold
+        is_close &= lengths[:, None] == other_lengths
+        n_close[part] = is_close @ probes["probes"].to_numpy()
+    return {"n_close": n_close}
+
+
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Usable vectors as rows of length 1 that are padded with zeros, and their own lengths."""
     lengths = pc.list_value_length(vectors).to_numpy()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tapehouse.llm import embeddings
-from tapehouse.llm.embeddings import deduplicate_vectors
+from tapehouse.llm.embeddings import PermutationSearch, deduplicate_vectors, measure_recall
 from tests.llm.corpora import by_id, components_of
 
 
@@ -57,6 +57,21 @@ def test_huge_groups_of_copies_keep_every_link(spark, monkeypatch):
     assert found.kept.tolist() == (found.vec_id == found.component_id).tolist()
 
 
+def test_the_measured_recall_is_that_of_all_pairs_and_exposes_a_weak_search(spark):
+    rng = np.random.default_rng(2)
+    origins = units(rng.normal(size=(300, 32)))
+    near = turned(rng, origins, rng.uniform(0.88, 0.94, 300))
+    values = np.vstack([origins, near, origins[:30]]).astype(np.float32)
+    rows = vectors(spark, [*values, None, [0.0] * 32, [1.0]])
+    search = PermutationSearch(listed=1, max_pivot_values=4000)
+    found = deduplicate_vectors(rows, search)
+    n_found = sum(row.n_links for row in found.where("vec_id % 3 = 0").collect())
+    recall = measure_recall(rows, found, search, every=3)
+    assert 0 < recall == n_found / true_links(values)[::3].sum() < 0.9
+    assert 0.95 <= measure_recall(rows, deduplicate_vectors(rows), every=1) <= 1
+    assert measure_recall(rows.limit(0), found.limit(0)) == 1
+
+
 def test_a_chain_is_one_component(spark):
     angles = np.radians([0, 20, 40, 60, 150])
     values = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
