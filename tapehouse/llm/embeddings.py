@@ -5,13 +5,14 @@ Vectors that are close see the same reference points nearby (Amato and Savino, 2
 the first few. Vectors that meet in a list are candidates if their descriptions share enough pivots,
 and a candidate is linked if its cosine, in double precision, reaches the threshold.
 
-No link is false, but a few are missed. With the defaults, more than 0.95 of the pairs just above a
-cosine of 0.9 are found, and practically all closer ones. ``measure_recall`` gives the figure for a
-table of your own.
+No link is false, but a few are missed, and more where vectors crowd. So each search is audited: a
+sample of the vectors is compared with all others, and the search is widened until it finds 0.95 of
+their links, if need be to all pairs. ``measure_recall`` gives the figure for any share of a table.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,27 +25,37 @@ from tapehouse.functions.columns import is_finite
 from tapehouse.llm.arrays import to_lists
 from tapehouse.llm.linking import describe_nodes, link_cores, link_groups
 from tapehouse.llm.tasks import Fields, with_fields
-from tapehouse.sources.workspace import materialize
+from tapehouse.sources.workspace import freeing_shuffles, materialize
 
 BLOCK_VECTORS = 1_000
 COSINES_AT_ONCE = 4_000_000
 ROUNDING = 1e-9
+FIRST_LISTED = 8
+AUDIT_VECTORS = 2_000
 
 
 @dataclass(frozen=True)
 class PermutationSearch:
     """The settings of a search. More ``listed`` pivots or fewer ``min_shared`` raise the recall.
 
-    Pivots are a sample of the distinct vectors, ``listed`` times the root of their number, so that
-    lists grow only with that root. ``max_pivot_values`` bounds their components, and with that what
-    is collected and broadcast.
+    Unless ``listed`` is given, it starts at ``FIRST_LISTED`` and the search widens until it finds
+    the share ``recall`` of the audited links. A ``recall`` of 1 compares all pairs.
+
+    Pivots are a sample of the distinct vectors, the first ``listed`` times the root of their
+    number, so that lists grow only with that root. ``max_pivot_values`` bounds their components and
+    those of the audit, and with that what is collected and broadcast.
     """
 
     threshold: float = 0.9
     described: int = 24
-    listed: int = 8
+    listed: int | None = None
     min_shared: int = 4
     max_pivot_values: int = 1 << 23
+    recall: float = 0.95
+
+    def widened(self) -> "PermutationSearch":
+        """A search of twice as many lists, in which every pair that meets is verified."""
+        return replace(self, listed=2 * self.listed, described=2 * self.listed, min_shared=1)
 
     def links(self, tile: pa.Table, due: np.ndarray) -> np.ndarray:
         """The links within one pivot's list. A pair is left to the first list that it shares."""
@@ -52,8 +63,12 @@ class PermutationSearch:
         listed = pivots[:, : self.listed]
         is_earlier = listed < tile["group"][0].as_py()
         candidates = due & (_shared_counts(listed, is_earlier) == 0)
-        candidates &= _shared_counts(pivots, True) >= min(self.min_shared, pivots.shape[1])
+        if self.min_shared > 1:
+            candidates &= _shared_counts(pivots, True) >= min(self.min_shared, pivots.shape[1])
+        return self.verified(tile, candidates)
 
+    def verified(self, tile: pa.Table, candidates: np.ndarray) -> np.ndarray:
+        """Narrow a mask of pairs to those whose cosine reaches the threshold."""
         involved = np.flatnonzero(candidates.any(axis=0) | candidates.any(axis=1))
         units, lengths = _unit_vectors(tile["vector"].take(involved))
         is_close = (units @ units.T >= self.threshold) & (lengths[:, None] == lengths)
@@ -81,15 +96,7 @@ def deduplicate_vectors(
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
 
-    index = PivotIndex.sample(nodes, search)
-    fields = "pivots array<int>, core long"
-    indexed = materialize(
-        with_fields(nodes.drop("digest"), F.col("vector"), index.describe, fields)
-    )
-    entries = indexed.select(
-        "*", F.explode(F.slice("pivots", 1, search.listed)).alias("group"), F.lit(1).alias("load")
-    )
-    links = link_groups(entries, search.links, BLOCK_VECTORS).union(link_cores(indexed))
+    links = _audited_links(nodes, search)
 
     component = F.coalesce("component_id", "id")
     return keyed.join(describe_nodes(nodes, links), "digest", "left").select(
@@ -147,11 +154,7 @@ class PivotIndex:
         Otherwise a large group of near copies would hold many pivots, and its members, each nearest
         to different ones, would never meet.
         """
-        count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-        affordable = max(search.max_pivot_values // (width or 1), 1)
-        wanted = min(math.ceil(search.listed * math.sqrt(count)), affordable)
-        draw = F.pmod(F.xxhash64("node", F.lit("pivot")), F.lit(max(count, 1)))
-        drawn = nodes.where(draw < 2 * wanted + 100).orderBy(draw, "node").limit(wanted).toArrow()
+        drawn = _draw(nodes, search, "pivot")
         units, lengths = _unit_vectors(drawn["vector"])
         is_first = np.ones(len(units), bool)
         for part in _parts(len(units), len(units)):
@@ -183,6 +186,98 @@ class PivotIndex:
         }
 
 
+def _audited_links(nodes: DataFrame, search: PermutationSearch) -> DataFrame:
+    """The links of the first search that passes the audit, or of the one that the caller fixed."""
+    is_fixed = search.listed is not None
+    search = search if is_fixed else replace(search, listed=FIRST_LISTED)
+    index = PivotIndex.sample(nodes, search)
+    indexed = _indexed(nodes, index)
+    cores = link_cores(indexed)
+    if is_fixed:
+        return _link_lists(indexed, search).union(cores)
+
+    if search.recall < 1:
+        probes = _draw(indexed.drop("pivots"), search, "audit", AUDIT_VECTORS)
+        truth = materialize(_true_links(indexed, probes, search.threshold))
+        while True:
+            with freeing_shuffles(nodes.sparkSession):
+                links = materialize(_link_lists(indexed, search))
+            if _audited_recall(links, truth) >= search.recall:
+                return links.union(cores)
+            search = search.widened()
+            # From here on the lists together would hold more pairs than the table has.
+            if search.listed**2 >= len(index.pivots):
+                break
+            indexed = _indexed(nodes, replace(index, search=search))
+    everyone = indexed.drop("pivots").withColumns({"group": F.lit(0), "load": F.lit(1)})
+    return link_groups(everyone, search.verified, BLOCK_VECTORS).union(cores)
+
+
+def _draw(nodes: DataFrame, search: PermutationSearch, purpose: str, least: int = 0) -> pa.Table:
+    """A sample by hash that grows with the root of the number of nodes."""
+    count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    affordable = max(search.max_pivot_values // (width or 1), 1)
+    grown = math.ceil((search.listed or FIRST_LISTED) * math.sqrt(count))
+    wanted = min(max(grown, least), affordable)
+    draw = F.pmod(F.xxhash64("node", F.lit(purpose)), F.lit(max(count, 1)))
+    return nodes.where(draw < 2 * wanted + 100).orderBy(draw, "node").limit(wanted).toArrow()
+
+
+def _indexed(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    fields = "pivots array<int>, core long"
+    return materialize(with_fields(nodes.drop("digest"), F.col("vector"), index.describe, fields))
+
+
+def _link_lists(indexed: DataFrame, search: PermutationSearch) -> DataFrame:
+    entries = indexed.select(
+        "*", F.explode(F.slice("pivots", 1, search.listed)).alias("group"), F.lit(1).alias("load")
+    )
+    return link_groups(entries, search.links, BLOCK_VECTORS)
+
+
+def _true_links(indexed: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
+    """By brute force, the number ``n_true`` of each probe's links, if it has any outside its core.
+
+    Links within a core are never missed, and those of a large one would hide the loss of others.
+    """
+    shared = indexed.sparkSession.sparkContext.broadcast(probes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others, other_lengths = _unit_vectors(shared.value["vector"])
+        names = shared.value["node"].to_numpy()
+        cores = shared.value["core"].fill_null(-1).to_numpy()
+        n_true = np.zeros(len(names), np.int64)
+        for batch in batches:
+            for part in _parts(len(batch), max(others.shape)):
+                units, lengths = _unit_vectors(batch["vector"][part])
+                width = min(units.shape[1], others.shape[1])
+                is_link = units[:, :width] @ others[:, :width].T >= threshold
+                is_link &= lengths[:, None] == other_lengths
+                is_link &= batch["node"][part].to_numpy()[:, None] != names
+                is_link &= batch["core"][part].fill_null(-2).to_numpy()[:, None] != cores
+                rows, columns = np.nonzero(is_link)
+                np.add.at(n_true, columns, batch["copies"][part].to_numpy()[rows])
+        yield pa.record_batch({"node": names[n_true > 0], "n_true": n_true[n_true > 0]})
+
+    counts = indexed.drop("pivots").mapInArrow(count, "node long, n_true long")
+    return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
+
+
+def _audited_recall(links: DataFrame, truth: DataFrame) -> float:
+    """The share found of all audited links or of the average probe's, whichever is less.
+
+    The audit is only a sample, so two standard errors are taken off.
+    """
+    probes = (
+        truth.join(links.groupBy("node").agg(F.sum("n_links").alias("n_found")), "node", "left")
+        .fillna(0, "n_found")
+        .withColumn("share", F.col("n_found") / F.col("n_true"))
+    )
+    recall = F.least(F.sum("n_found") / F.sum("n_true"), F.avg("share"))
+    error = F.sqrt(F.try_divide(F.var_pop("share"), F.count("*")))
+    return probes.agg(F.coalesce(recall - 2 * error, F.lit(1.0))).first()[0]
+
+
 def _keyed(rows: DataFrame, key: str, column: str) -> DataFrame:
     """Each row's ``id`` and ``vector``, with a ``digest`` if it can have links."""
     vector, row_id = F.col(column), F.col(key).cast("long")

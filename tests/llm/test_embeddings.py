@@ -72,6 +72,34 @@ def test_the_measured_recall_is_that_of_all_pairs_and_exposes_a_weak_search(spar
     assert measure_recall(rows.limit(0), found.limit(0)) == 1
 
 
+def with_loose_cluster(size):
+    """A third of the vectors lie at a cosine of about 0.84 from each other."""
+    rng = np.random.default_rng(size)
+    values = units(rng.normal(size=(size, 64)))
+    values[: size // 3] = turned(rng, values[[0] * (size // 3)], np.full(size // 3, 0.84**0.5))
+    return values.astype(np.float32)
+
+
+@pytest.mark.parametrize("size", [6_000, 30_000])
+def test_a_loose_cluster_keeps_its_links_as_it_grows(spark, size):
+    values = with_loose_cluster(size)
+    expected = true_links(values[: size // 3]).sum(axis=1)
+    found = deduplicate_vectors(vectors(spark, values)).toPandas().sort_values("vec_id")
+    n_links = found.n_links.to_numpy()[: size // 3]
+    assert (n_links <= expected).all()
+    recall = n_links.sum() / expected.sum()
+    assert recall >= 0.95
+
+
+@pytest.mark.parametrize("settings", [{"recall": 1}, {"min_shared": 24, "max_pivot_values": 12800}])
+def test_the_widest_search_compares_all_pairs(spark, monkeypatch, settings):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 400)
+    values = with_loose_cluster(1500)
+    found = deduplicate_vectors(vectors(spark, values), PermutationSearch(**settings))
+    n_links = found.toPandas().sort_values("vec_id").n_links
+    assert n_links.tolist() == true_links(values).sum(axis=1).tolist()
+
+
 def test_a_chain_is_one_component(spark):
     angles = np.radians([0, 20, 40, 60, 150])
     values = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
