@@ -2,13 +2,15 @@
 
 Each ticker's returns are projected onto a fixed number of axes, however long its history. These
 sketches are clustered into cells, about the square root of their number, and a ticker's candidates
-are sought only in its nearest cells. How many cells that takes is measured on an audit sample, so
-the recall holds whatever the data. Exact cosines are computed for the candidates alone.
+are sought only in its nearest cells. Exact cosines are computed for the candidates alone.
+
+How many cells and candidates that takes is measured on an audit sample, whose true peers come from
+the whole histories. Where the sketches are too blurred to save work, all pairs are compared.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,7 @@ RECALL = 0.9
 AUDIT_TICKERS = 128
 SKETCH_AXES = 2048
 CANDIDATES_PER_PEER = 2
+ROUNDING = 1e-12
 
 # Either side of one matrix product has about this many tickers at most.
 SHARD_TICKERS = 512
@@ -47,17 +50,20 @@ def nearest_neighbours(
 
     The vectors are given as one row for each ``ticker``, ``axis`` and non-zero ``weight``.
     """
-    search = CellSearch.plan(materialize(sketches(entries)), count, recall, shard_tickers)
-    pairs = materialize(search.nearest(count * CANDIDATES_PER_PEER).select("ticker", "peer"))
-    theirs = entries.withColumnsRenamed({"ticker": "peer", "weight": "peer_weight"})
-    cosine = F.coalesce(F.sum(F.col("weight") * F.col("peer_weight")), F.lit(0.0))
-    exact = (
-        pairs.join(entries, "ticker")
-        .join(theirs, ["peer", "axis"], "left")
-        .groupBy("ticker", "peer")
-        .agg(cosine.alias("similarity"))
-    )
-    return _best(exact, count).select("ticker", "position", "peer", "similarity")
+    stretches, vectors = materialize(_stretches(entries)), materialize(sketches(entries))
+    audited = materialize(_sample(vectors.select("ticker"), AUDIT_TICKERS, "audit"))
+    truth = materialize(_exact(stretches.join(audited, "ticker"), stretches, count, shard_tickers))
+    search = CellSearch.plan(vectors, count, recall, shard_tickers, truth)
+    trial = replace(search, visits=search.visits.join(audited, "ticker"))
+
+    # Beyond this many candidates each, verifying them makes more rows than comparing all pairs.
+    break_even = vectors.count() * stretches.count() / max(entries.count(), 1)
+    candidates = count * CANDIDATES_PER_PEER
+    while _found_share(_verified(trial.nearest(candidates), entries, count), truth) < _aim(recall):
+        candidates *= 2
+        if candidates >= break_even:
+            return _exact(stretches, stretches, count, shard_tickers)
+    return _verified(search.nearest(candidates), entries, count)
 
 
 def sketches(entries: DataFrame) -> DataFrame:
@@ -78,14 +84,24 @@ class CellSearch:
 
     @classmethod
     def plan(
-        cls, vectors: DataFrame, count: int, recall: float, shard_tickers: int = SHARD_TICKERS
+        cls,
+        vectors: DataFrame,
+        count: int,
+        recall: float,
+        shard_tickers: int = SHARD_TICKERS,
+        true_peers: DataFrame | None = None,
     ) -> "CellSearch":
-        """The narrowest search that finds the share ``recall`` of the audit sample's neighbours."""
+        """The narrowest search whose cells hold the share ``recall`` of the ``true_peers``.
+
+        These default to an audit sample's neighbours among the vectors as they are given.
+        """
         rankings = materialize(_rank_cells(vectors, shard_tickers))
         homes = rankings.where(F.col("depth") == 1).select("ticker", "cell")
-        everyone = vectors.select("ticker", F.lit("").alias("cell"))
-        audit = cls(vectors, everyone, _sample(everyone, AUDIT_TICKERS, "audit"), shard_tickers)
-        depth = _needed_depth(audit.nearest(count), rankings, homes, recall)
+        if true_peers is None:
+            everyone = vectors.select("ticker", F.lit("").alias("cell"))
+            audit = cls(vectors, everyone, _sample(everyone, AUDIT_TICKERS, "audit"), shard_tickers)
+            true_peers = audit.nearest(count)
+        depth = _needed_depth(true_peers, rankings, homes, recall)
         return cls(vectors, homes, _visits(rankings, homes, depth, count), shard_tickers)
 
     def nearest(self, count: int) -> DataFrame:
@@ -94,6 +110,51 @@ class CellSearch:
         return _best(found.where(F.col("ticker") != F.col("peer")), count)
 
 
+def _stretches(entries: DataFrame) -> DataFrame:
+    """Whole histories, cut into vectors of ``SKETCH_AXES`` axes that each have their own ``cell``.
+
+    All tickers also share one cell of zeros, so that those without a common stretch still meet.
+    """
+    cell = F.floor(F.col("axis") / SKETCH_AXES).cast("string")
+    cut = entries.withColumns({"cell": cell, "axis": F.pmod("axis", F.lit(SKETCH_AXES))})
+    zero = {"cell": F.lit(""), "axis": F.lit(0), "weight": F.lit(0.0)}
+    zeros = entries.select("ticker").distinct().withColumns(zero)
+    return _as_vectors(cut.select(zeros.columns).union(zeros), "cell")
+
+
+def _exact(seekers: DataFrame, stretches: DataFrame, count: int, shard_tickers: int) -> DataFrame:
+    """The seekers' true peers, from their products with all tickers, added up over stretches."""
+    products = _search_cells(seekers, stretches, None, shard_tickers)
+    return _best_sums(products.where(F.col("ticker") != F.col("peer")), count)
+
+
+def _verified(candidates: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """The best of each ticker's candidates by their exact cosines."""
+    pairs = materialize(candidates.select("ticker", "peer"))
+    theirs = entries.withColumnsRenamed({"ticker": "peer", "weight": "peer_weight"})
+    product = F.coalesce(F.col("weight") * F.col("peer_weight"), F.lit(0.0))
+    paired = pairs.join(entries, "ticker").join(theirs, ["peer", "axis"], "left")
+    return _best_sums(paired.withColumn("similarity", product), count)
+
+
+def _best_sums(products: DataFrame, count: int) -> DataFrame:
+    cosines = products.groupBy("ticker", "peer").agg(F.sum("similarity").alias("similarity"))
+    return _best(cosines, count).select("ticker", "position", "peer", "similarity")
+
+
+def _found_share(found: DataFrame, true_peers: DataFrame) -> float:
+    """The share of true peers that were found. One as similar as the last true peer counts."""
+    bars = true_peers.groupBy("ticker").agg((F.min("similarity") - ROUNDING).alias("least"))
+    hits = found.join(bars, "ticker").where(F.col("similarity") >= F.col("least"))
+    total = true_peers.count()
+    return hits.count() / total if total else 1.0
+
+
+def _aim(recall: float) -> float:
+    """The audit is only a sample, so it has to exceed the recall by its standard error."""
+    return min(recall + math.sqrt(recall * (1 - recall) / AUDIT_TICKERS), 1.0)
+
+
 def _normalized(entries: DataFrame, min_entries: int = 1) -> DataFrame:
     norms = entries.groupBy("ticker").agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("size")
@@ -103,9 +164,11 @@ def _normalized(entries: DataFrame, min_entries: int = 1) -> DataFrame:
     )
 
 
-def _as_vectors(entries: DataFrame) -> DataFrame:
-    listed = entries.groupBy("ticker").agg(F.collect_list(F.struct("axis", "weight")).alias("all"))
-    return listed.select("ticker", "all.axis", "all.weight").toDF("ticker", "axes", "weights")
+def _as_vectors(entries: DataFrame, *keys: str) -> DataFrame:
+    pairs = F.collect_list(F.struct("axis", "weight")).alias("all")
+    listed = entries.groupBy("ticker", *keys).agg(pairs)
+    axes, weights = F.col("all.axis").alias("axes"), F.col("all.weight").alias("weights")
+    return listed.select("ticker", *keys, axes, weights)
 
 
 def _best(candidates: DataFrame, limit: int) -> DataFrame:
@@ -141,14 +204,10 @@ def _rank_cells(vectors: DataFrame, shard_tickers: int) -> DataFrame:
 def _needed_depth(
     true_peers: DataFrame, rankings: DataFrame, homes: DataFrame, recall: float
 ) -> int:
-    """How many of a ticker's nearest cells hold the share ``recall`` of the true peers.
-
-    The audit is only a sample, so it has to exceed that share by its standard error.
-    """
-    aim = min(recall + math.sqrt(recall * (1 - recall) / AUDIT_TICKERS), 1.0)
+    """How many of a ticker's nearest cells hold the share ``recall`` of the true peers."""
     located = true_peers.join(homes.withColumnRenamed("ticker", "peer"), "peer")
     depths = located.join(rankings, ["ticker", "cell"])
-    return depths.agg(F.percentile_approx("depth", aim)).first()[0] or 1
+    return depths.agg(F.percentile_approx("depth", _aim(recall))).first()[0] or 1
 
 
 def _visits(rankings: DataFrame, homes: DataFrame, depth: int, count: int) -> DataFrame:
@@ -160,9 +219,9 @@ def _visits(rankings: DataFrame, homes: DataFrame, depth: int, count: int) -> Da
 
 
 def _search_cells(
-    seekers: DataFrame, members: DataFrame, limit: int, shard_tickers: int
+    seekers: DataFrame, members: DataFrame, limit: int | None, shard_tickers: int
 ) -> DataFrame:
-    """For each seeker, candidates that include the ``limit`` best members of its cells.
+    """For each seeker, candidates that include the ``limit`` best members of its cells, or all.
 
     A crowded cell is cut into a grid of bounded tiles, with shards of seekers as its rows and
     shards of members as its columns. Each tile reports only its best matches.
@@ -188,7 +247,7 @@ def _search_cells(
     )
 
 
-def _tile_search(limit: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _tile_search(limit: int | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The search within one tile. It stands alone, so executors do not need this package."""
 
     def search(tile: pd.DataFrame) -> pd.DataFrame:

@@ -151,3 +151,12 @@ def test_the_compared_share_of_pairs_falls_as_the_market_grows(spark):
         shares.append(search.visits.join(search.homes, "cell").count() / size**2)
     assert shares[1] < shares[0] < 0.1
     assert_finds_peers(peers.nearest_neighbours(stored, 5, peers.RECALL), names, vectors)
+
+
+@pytest.mark.parametrize("sector_weight", [0, 0.5], ids=["noise", "sectors"])
+def test_peers_are_found_in_histories_far_longer_than_a_sketch(spark, sector_weight):
+    draw = np.random.default_rng(9)
+    vectors = draw.normal(size=(200, 3 * peers.SKETCH_AXES + 500))
+    vectors += sector_weight * draw.normal(size=(2, vectors.shape[1])).repeat(100, axis=0)
+    names, stored = as_entries(spark, vectors)
+    assert_finds_peers(peers.nearest_neighbours(stored, 5, peers.RECALL), names, vectors)
