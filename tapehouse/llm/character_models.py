@@ -1,7 +1,8 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 A model predicts the letters of each word and the word's end, in lower case. N-grams are counted
-over all given documents and smoothed in Spark. Only the finished probabilities are collected.
+over all given documents and smoothed in Spark. The finished probabilities are collected if they are
+few enough to be broadcast. Otherwise they stay in a table, and texts are scored by a join.
 """
 
 import math
@@ -110,6 +111,51 @@ class CharacterModel:
         return probabilities
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """The models of some ``corpora`` as stored rows of corpus, gram and discounted probability."""
+
+    ngrams: DataFrame
+    corpora: list[str]
+
+    def bits_per_char(self, texts: DataFrame) -> DataFrame:
+        """By the ``digest`` of each ``text`` that has a letter, its ``bits`` under every model."""
+        uses = materialize(count_ngrams(texts.select(F.col("digest").alias("corpus"), "text")))
+        surprises = materialize(self._surprises(uses.select("gram").distinct()))
+        n, surprise = F.col("n"), F.col("surprise")
+        bits = [F.sum(n * surprise[model]) / F.sum(n) for model in range(len(self.corpora))]
+        return (
+            uses.join(surprises, "gram")
+            .groupBy(F.col("corpus").alias("digest"))
+            .agg(F.array(*bits).alias("bits"))
+        )
+
+    def _surprises(self, grams: DataFrame) -> DataFrame:
+        """For each ``gram``, the bits that its last character takes under every model."""
+        length = F.length("ending")
+        context = F.left("ending", length - 1).alias("context")
+        known = self.ngrams.select("corpus", F.col("gram").alias("ending"), "discounted")
+        contexts = known.groupBy("corpus", context).agg(F.sum("discounted").alias("claimed"))
+        endings = F.array(*[F.substring("gram", -k, k) for k in range(1, ORDER + 1)])
+        steps = F.sort_array(F.collect_list(F.struct(length, "discounted", "claimed")))
+        probability = F.aggregate(
+            steps,
+            F.lit(UNIFORM_PROBABILITY),
+            lambda shorter, step: step["discounted"] + (1 - step["claimed"]) * shorter,
+        )
+        return (
+            grams.select("gram", F.explode(endings).alias("ending"))
+            .select("*", context, F.explode(F.lit(self.corpora)).alias("corpus"))
+            .join(known, ["corpus", "ending"], "left")
+            .join(contexts, ["corpus", "context"], "left")
+            .fillna(0.0, ["discounted", "claimed"])
+            .groupBy("gram", "corpus")
+            .agg((-F.log2(probability)).alias("bits"))
+            .groupBy("gram")
+            .agg(F.sort_array(F.collect_list(F.struct("corpus", "bits")))["bits"].alias("surprise"))
+        )
+
+
 def count_ngrams(texts: DataFrame) -> DataFrame:
     """The number ``n`` of each ``gram`` in each ``corpus``, from rows of corpus and ``text``."""
     ship_library(texts.sparkSession)
@@ -117,13 +163,36 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return counts.groupBy("corpus", "gram").agg(F.sum("n").alias("n"))
 
 
+def whole_models(counts: DataFrame, max_collected: int) -> dict[str, CharacterModel] | ModelTable:
+    """Smooth stored counts into models of every n-gram, in a table if there are too many."""
+    smoothed = _smoothed(counts)
+    sizes = dict(smoothed.groupBy("corpus").count().collect())
+    if sum(sizes.values()) > max_collected:
+        return ModelTable(smoothed, sorted(sizes))
+    return _collected(smoothed, sorted(sizes))
+
+
 def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """Smooth stored counts into a model for each corpus.
+    """Smooth stored counts into a compact model for each corpus.
 
     So that they can be broadcast, the models store at most ``max_ngrams`` n-grams together, with an
     even share for each corpus and length. Where a share is too small, the probability of the rarest
     n-grams goes to their shorter context, which then scores them.
     """
+    smoothed = _smoothed(counts)
+    levels = smoothed.groupBy("corpus", "length", "level").count().toArrow()
+    corpora = sorted(set(levels["corpus"].to_pylist()))
+    room, fits = defaultdict(lambda: max_ngrams // (len(corpora) * ORDER)), []
+    levels = levels.sort_by([("level", "descending")])
+    for row in levels.to_pylist():
+        room[row["corpus"], row["length"]] -= row["count"]
+        fits.append(room[row["corpus"], row["length"]] >= 0)
+    fitting = counts.sparkSession.createDataFrame(levels.filter(pa.array(fits, pa.bool_())))
+    stored = smoothed.join(F.broadcast(fitting), ["corpus", "length", "level"], "left_semi")
+    return _collected(stored, corpora)
+
+
+def _smoothed(counts: DataFrame) -> DataFrame:
     length, n = F.length("gram"), F.col("n")
     endings = F.explode(F.array(*[F.substring("gram", -k, k) for k in range(2, ORDER + 1)]))
     continuations = (
@@ -134,7 +203,7 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
     )
     # A context has no more rows than the alphabet has letters.
     context = Window.partitionBy("corpus", F.left("gram", length - 1))
-    smoothed = materialize(
+    return materialize(
         counts.unionByName(continuations).select(
             "corpus",
             "gram",
@@ -143,15 +212,9 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[str, CharacterMo
             ((n - DISCOUNT) / F.sum(n).over(context)).alias("discounted"),
         )
     )
-    levels = smoothed.groupBy("corpus", "length", "level").count().toArrow()
-    corpora = sorted(set(levels["corpus"].to_pylist()))
-    room, fits = defaultdict(lambda: max_ngrams // (len(corpora) * ORDER)), []
-    levels = levels.sort_by([("level", "descending")])
-    for row in levels.to_pylist():
-        room[row["corpus"], row["length"]] -= row["count"]
-        fits.append(room[row["corpus"], row["length"]] >= 0)
-    fitting = counts.sparkSession.createDataFrame(levels.filter(pa.array(fits, pa.bool_())))
-    stored = smoothed.join(F.broadcast(fitting), ["corpus", "length", "level"], "left_semi")
+
+
+def _collected(stored: DataFrame, corpora: list[str]) -> dict[str, CharacterModel]:
     stored = stored.select("corpus", "gram", "discounted").toArrow().sort_by("gram")
 
     def model(corpus: str) -> CharacterModel:

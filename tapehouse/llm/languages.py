@@ -6,20 +6,28 @@ calibrated on documents that the model has not seen.
 """
 
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.character_models import CharacterModel, Grams, count_ngrams, estimate_models
+from tapehouse.llm.character_models import (
+    CharacterModel,
+    Grams,
+    ModelTable,
+    count_ngrams,
+    whole_models,
+)
 from tapehouse.llm.tasks import Fields, text_of, where_text, with_fields
 from tapehouse.llm.training import softmax
 from tapehouse.sources.workspace import materialize
 
 UNDETERMINED = "und"
 FALSE_REJECTION_RATE = 0.002
-# The n-grams that all models store together, at 32 bytes each at most.
+# The most n-grams that are broadcast, at up to 32 bytes each. Larger models stay in a table.
 MAX_NGRAMS = 4_000_000
 CALIBRATION_FOLDS = 5
 # A few documents say little about the tail, so a limit is at least this many bits above the median.
@@ -35,7 +43,7 @@ def fit_languages(
 
     Models of four fifths of the texts score the other fifth, which sets the limits. Copies fall on
     the same side. The final models then take in all texts. A language with no text in that fifth
-    has no limit.
+    has no limit. ``max_ngrams`` decides only whether the models are broadcast or joined.
     """
     is_aside = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     known = docs.where(F.col("lang").isNotNull()).select("lang", text_of().alias("text"))
@@ -48,7 +56,7 @@ def fit_languages(
         )
     )
     seen = counts.select("corpus", "gram", F.col("n_seen").alias("n")).dropna()
-    trial = LanguageIdentifier(estimate_models(seen, max_ngrams))
+    trial = LanguageIdentifier(whole_models(seen, max_ngrams))
     median, tail = (
         F.percentile_approx("bits_per_char", share) for share in (0.5, 1 - false_rejection_rate)
     )
@@ -58,7 +66,7 @@ def fit_languages(
         .groupBy("lang")
         .agg(F.greatest(tail, median + LEAST_MARGIN).alias("limit"))
     )
-    models = estimate_models(counts.drop("n_seen"), max_ngrams)
+    models = whole_models(counts.drop("n_seen"), max_ngrams)
     return LanguageIdentifier(models, dict(limits.dropna().collect()))
 
 
@@ -70,7 +78,15 @@ def identify_languages(docs: DataFrame, identifier: "LanguageIdentifier") -> Dat
     bits, and is rejected. So is every text if no language was learned.
     """
     fields = "lang_pred string, score double, bits_per_char double, rejected boolean"
-    return with_fields(docs, text_of(), identifier.predictions, fields)
+    if not isinstance(identifier.models, ModelTable):
+        return with_fields(docs, text_of(), identifier.predictions, fields)
+
+    digest = F.sha2(text_of(), 256)
+    texts = docs.select(digest.alias("digest"), text_of().alias("text"))
+    bits = materialize(identifier.models.bits_per_char(texts)).toDF("_digest", "_bits")
+    scored = docs.join(bits, digest == F.col("_digest"), "left")
+    decide = partial(_listed_predictions, names=identifier.models.corpora, limits=identifier.limits)
+    return with_fields(scored, F.col("_bits"), decide, fields).drop("_digest", "_bits")
 
 
 def drop_unidentified(docs: DataFrame, identifier: "LanguageIdentifier") -> DataFrame:
@@ -82,7 +98,7 @@ def drop_unidentified(docs: DataFrame, identifier: "LanguageIdentifier") -> Data
 class LanguageIdentifier:
     """Each language's model, and the bits per character above which it rejects a text."""
 
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | ModelTable
     limits: dict[str, float] = field(default_factory=dict)
 
     def predictions(self, texts: pa.Array) -> Fields:
@@ -94,11 +110,25 @@ class LanguageIdentifier:
         for column, model in enumerate(self.models.values()):
             surprise = -np.log2(model.probabilities(grams.distinct))
             bits[:, column] = grams.totals(surprise) / n_chars.clip(1)
-        winners, least = bits.argmin(axis=1), bits.min(axis=1)
-        limits = np.array([self.limits.get(name, np.inf) for name in names])
-        return {
-            "lang_pred": np.where(is_unknown, UNDETERMINED, np.array(names, object)[winners]),
-            "score": np.where(is_unknown, 0.0, softmax(-bits * np.log(2)).max(axis=1)),
-            "bits_per_char": pa.array(least, mask=is_unknown),
-            "rejected": is_unknown | (least > limits[winners]),
-        }
+        return _predictions(bits, is_unknown, names, self.limits)
+
+
+def _listed_predictions(lists: pa.Array, names: list[str], limits: dict[str, float]) -> Fields:
+    """Predictions from each text's list of bits per character, which is null without a letter."""
+    is_unknown = lists.is_null().to_numpy(zero_copy_only=False)
+    bits = np.zeros((len(lists), len(names)))
+    bits[~is_unknown] = pc.list_flatten(lists).to_numpy().reshape(-1, len(names))
+    return _predictions(bits, is_unknown, names, limits)
+
+
+def _predictions(
+    bits: np.ndarray, is_unknown: np.ndarray, names: list[str], limits: dict[str, float]
+) -> Fields:
+    winners, least = bits.argmin(axis=1), bits.min(axis=1)
+    allowed = np.array([limits.get(name, np.inf) for name in names])
+    return {
+        "lang_pred": np.where(is_unknown, UNDETERMINED, np.array(names, object)[winners]),
+        "score": np.where(is_unknown, 0.0, softmax(-bits * np.log(2)).max(axis=1)),
+        "bits_per_char": pa.array(least, mask=is_unknown),
+        "rejected": is_unknown | (least > allowed[winners]),
+    }

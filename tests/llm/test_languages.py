@@ -78,6 +78,21 @@ def test_unseen_texts_get_their_language(spark, identifier):
     assert not any(row.rejected or not 0.5 < row.score <= 1 for row in found.values())
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    texts, names = samples(0, 20)
+    known = documents(spark, texts, lang=names)
+    unseen = [*samples(5, 3)[0], prose(random.Random(6), 50, UNSEEN_SYLLABLES), *ODD_TEXTS] * 2
+    docs = documents(spark, unseen, score=["own"] * len(unseen))
+    roomy, cramped = fit_languages(known), fit_languages(known, max_ngrams=120)
+    expected, found = (
+        identify_languages(docs, each).orderBy("doc_id").collect() for each in (roomy, cramped)
+    )
+    assert len(found) == len(unseen)
+    for row, wanted in zip(found, expected):
+        assert row.asDict() == pytest.approx(wanted.asDict(), abs=1e-9)
+    assert cramped.limits == pytest.approx(roomy.limits)
+
+
 def test_the_whole_of_a_long_text_decides(spark, identifier):
     rng = random.Random(3)
     text = f"{prose(rng, 50_000, SYLLABLES['aa'])} {prose(rng, 700_000, SYLLABLES['bb'])}"
