@@ -36,27 +36,23 @@ def scan_licenses(
     - ``n_base`` counts the places where the words of a base template stand consecutively.
       ``first_word`` and ``last_word`` are the least and greatest start among them, from 0, or null.
     - ``base_labels`` has the labels of those templates, sorted and joined by commas.
-    - ``labels`` also has the best match of each family, whose licenses share most of their words:
-      that of greatest containment, then of most shared words, then the last in the alphabet.
+    - ``labels`` also has every other template that stands verbatim, and each block's best match of
+      each family, whose licenses share most of their words: that of greatest containment, then of
+      most shared words, then the last in the alphabet.
     - ``score`` is the greatest containment of any match.
 
     Without a match, as in null and empty texts, the labels are empty and the score is 0.
     """
     matches = _matches(docs, templates, threshold).withColumn("places", _verbatim_places())
-    by_family = matches.groupBy("document", "family").agg(
-        F.sum(F.size("places")).alias("n_base"),
-        F.min(F.array_min("places")).alias("first_word"),
-        F.max(F.array_max("places")).alias("last_word"),
-        F.collect_set(F.when(F.size("places") > 0, F.col("label"))).alias("base_labels"),
-        F.max(F.struct("containment", "n_shared", "label")).alias("best"),
-    )
-    findings = by_family.groupBy("document").agg(
-        F.sum("n_base").alias("n_base"),
-        F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"),
-        F.flatten(F.collect_list("base_labels")).alias("base_labels"),
-        F.collect_set("best.label").alias("best_labels"),
-        F.max("best.containment").alias("score"),
+    is_base, is_verbatim, label = F.col("is_base"), F.size("places") > 0, F.col("label")
+    ranked = _with_best(matches)
+    findings = ranked.groupBy("document").agg(
+        F.sum(F.when(is_base, F.size("places"))).alias("n_base"),
+        F.min(F.when(is_base, F.array_min("places"))).alias("first_word"),
+        F.max(F.when(is_base, F.array_max("places"))).alias("last_word"),
+        F.collect_set(F.when(is_base & is_verbatim, label)).alias("base_labels"),
+        F.collect_set(F.when(is_verbatim | F.col("is_best"), label)).alias("labels"),
+        F.max("containment").alias("score"),
     )
     results = {
         "n_words": F.col("n_words").cast("long"),
@@ -64,7 +60,7 @@ def scan_licenses(
         "first_word": F.col("first_word"),
         "last_word": F.col("last_word"),
         "base_labels": _listed(F.col("base_labels")),
-        "labels": _listed(F.concat("base_labels", "best_labels")),
+        "labels": _listed(F.col("labels")),
         "score": F.coalesce("score", F.lit(0.0)),
     }
     n_words = F.regexp_count(text_of(), F.lit(WORD_PATTERN)).alias("n_words")
@@ -130,6 +126,20 @@ def _matches(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFra
     )
 
 
+def _with_best(matches: DataFrame) -> DataFrame:
+    """Add whether a match ``is_best`` of its family at its place in the document.
+
+    A block's edge can cut a notice so that it looks like a related license. So a match must also
+    win in the overlapping blocks that hold at least as many of its words.
+    """
+    merit = F.struct("containment", "n_shared", "label")
+    wins = merit == F.max(merit).over(Window.partitionBy("document", "family", "start"))
+    number = (F.col("start") / F.col("stride")).cast("long")
+    overlapping = Window.partitionBy("document", "template").orderBy(number).rangeBetween(-1, 1)
+    beaten_with = F.max(F.when(F.col("wins"), 0).otherwise(F.col("n_shared"))).over(overlapping)
+    return matches.withColumn("wins", wins).withColumn("is_best", F.col("n_shared") > beaten_with)
+
+
 def _prepared(templates: DataFrame, threshold: float) -> DataFrame:
     """Distinct templates, each with a number and how many of its words a match has ``needed``."""
     n_tokens = F.size(F.array_distinct("template_words"))
@@ -179,12 +189,10 @@ def _blocks(docs: DataFrame, stride: int) -> DataFrame:
 
 
 def _verbatim_places() -> Column:
-    """Where a base template starts in the first half of a block. The rest is the next block's."""
+    """Where a template starts in the first half of a block. The rest is the next block's."""
     phrase = F.col("template_words")
     own_half = F.sequence(F.lit(0), F.col("stride") - 1)
-    places = F.filter(
-        own_half, lambda at: F.col("is_base") & (F.slice("words", at + 1, F.size(phrase)) == phrase)
-    )
+    places = F.filter(own_half, lambda at: F.slice("words", at + 1, F.size(phrase)) == phrase)
     return F.transform(places, lambda at: F.col("start") + at)
 
 

@@ -70,6 +70,24 @@ def test_a_phrase_counts_once_wherever_it_falls_among_the_blocks(spark):
     assert found == {text: (n + 4, 1, n, n, "mit", "mit", 1.0) for text, n in texts.items()}
 
 
+def test_separate_notices_of_one_family_are_all_listed(spark):
+    gpl = "GNU General Public License version 2"
+    agpl = "GNU Affero General Public License version 3"
+    commons = "Creative Commons Attribution-{} 4.0 International License".format
+    cases = {}
+    for gap in ("word " * n for n in (0, 10, 25, 200)):
+        cases[f"{gpl} {gap}{agpl}"] = "agpl-3,gpl-2"
+        cases[f"{commons('NonCommercial')} {gap}{commons('ShareAlike')}"] = "cc-by-nc,cc-by-sa"
+    for gap in ("word " * n for n in (25, 200)):
+        cases[f"version 2 of the GNU General Public License {gap}{agpl}"] = "agpl-3,gpl-2"
+    assert {text: row[5] for text, row in scan(spark, list(cases)).items()} == cases
+
+
+def test_a_notice_cut_by_a_block_adds_no_related_license(spark):
+    texts = [f"{'word ' * n}GNU Lesser General Public License, version 2.1" for n in range(45)]
+    assert {row[5] for row in scan(spark, texts).values()} == {"lgpl-2.1"}
+
+
 def test_odd_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, "cc by nc", "cc by nc", "under the mit license"]
     found = scan(spark, texts, [None] * len(texts), score=texts, words=texts, row=texts)
