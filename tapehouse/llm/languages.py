@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.character_models import (
@@ -30,8 +30,10 @@ FALSE_REJECTION_RATE = 0.002
 # The most n-grams that are broadcast, at up to 32 bytes each. Larger models stay in a table.
 MAX_NGRAMS = 4_000_000
 CALIBRATION_FOLDS = 5
-# A few documents say little about the tail, so a limit is at least this many bits above the median.
-LEAST_MARGIN = 2.0
+# The bits allowed above the median while there are too few documents to show the tail.
+BLIND_MARGIN = 2.0
+# Clean documents go on beyond the calibrated point, so its distance from the median is stretched.
+TAIL_STRETCH = 2.0
 
 
 def fit_languages(
@@ -57,14 +59,11 @@ def fit_languages(
     )
     seen = counts.select("corpus", "gram", F.col("n_seen").alias("n")).dropna()
     trial = LanguageIdentifier(whole_models(seen, max_ngrams))
-    median, tail = (
-        F.percentile_approx("bits_per_char", share) for share in (0.5, 1 - false_rejection_rate)
-    )
     limits = (
         identify_languages(known.where(is_aside), trial)
         .where(F.col("lang_pred") == F.col("lang"))
         .groupBy("lang")
-        .agg(F.greatest(tail, median + LEAST_MARGIN).alias("limit"))
+        .agg(_limit(false_rejection_rate).alias("limit"))
     )
     models = whole_models(counts.drop("n_seen"), max_ngrams)
     return LanguageIdentifier(models, dict(limits.dropna().collect()))
@@ -113,6 +112,20 @@ class LanguageIdentifier:
         return _predictions(bits, is_unknown, names, self.limits)
 
 
+def _limit(false_rejection_rate: float) -> Column:
+    """A language's limit, from the spread and the number of its held-out texts.
+
+    ``BLIND_MARGIN`` weighs in with the chance that none of these texts comes from the tail, so it
+    fades as they grow in number. The limit is never below the calibrated point.
+    """
+    median, tail = (
+        F.percentile_approx("bits_per_char", share) for share in (0.5, 1 - false_rejection_rate)
+    )
+    measured = F.least(TAIL_STRETCH * (tail - median), F.lit(BLIND_MARGIN))
+    blind = F.pow(F.lit(1 - false_rejection_rate), F.count("bits_per_char"))
+    return F.greatest(tail, median + blind * BLIND_MARGIN + (1 - blind) * measured)
+
+
 def _listed_predictions(lists: pa.Array, names: list[str], limits: dict[str, float]) -> Fields:
     """Predictions from each text's list of bits per character, which is null without a letter."""
     is_unknown = lists.is_null().to_numpy(zero_copy_only=False)

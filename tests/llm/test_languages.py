@@ -106,6 +106,18 @@ def test_an_unknown_language_is_rejected_and_dropped(spark, identifier):
     assert [tuple(row) for row in kept.collect()] == [(0, texts[0], "own")]
 
 
+def test_many_documents_tell_a_related_language_from_clean_texts(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, rng.randint(5, 40)) for _ in range(10_000)]
+    identifier = fit_languages(documents(spark, texts, lang=["aa"] * len(texts)))
+    clean = [prose(rng, rng.randint(5, 40)) for _ in range(500)]
+    # A made-up dialect, which has one syllable more.
+    related = [prose(rng, 400, [*SYLLABLES["aa"], "ti"]) for _ in range(20)]
+    found = identify_languages(documents(spark, clean + related), identifier).orderBy("doc_id")
+    rejected = [row.rejected for row in found.collect()]
+    assert (sum(rejected[:500]), sum(rejected[500:])) == (0, 20)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
     docs = documents(spark, ODD_TEXTS, score=["own"] * len(ODD_TEXTS))
     for row in identify_languages(docs.union(docs), identifier).collect():
