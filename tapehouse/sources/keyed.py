@@ -87,7 +87,7 @@ class MergeTable(Folder):
         """
         if delivery not in self.applied():
             with cached(changes):
-                stored = with_key_in(self._newest(self._near(changes)), changes, self.key)
+                stored = self._newest(self._near(changes), among=changes)
                 self.upsert(delivery, combine(stored.unionByName(changes)))
 
     def claim(self, delivery: str, rows: DataFrame) -> DataFrame:
@@ -146,10 +146,18 @@ class MergeTable(Folder):
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         return self._load(folders, recursiveFileLookup="true")
 
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
-        """Layers are numbered, so their paths sort by age."""
-        placed = self._rows(folders).withColumn("_file", F.col("_metadata.file_path"))
-        return last_rows(placed, self.key, ["_file"]).drop("_file")
+    def _newest(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """The row of the highest-numbered layer, for every key or just for those of ``among``.
+
+        A layer holds a key once, so sorting a whole input split before the shuffle would drop
+        next to nothing. Rows are dealt out by key first, and sorted only where they land.
+        """
+        below_table = F.substring_index("_metadata.file_path", "/", -3)
+        number = F.substring_index(F.substring_index(below_table, "-", 2), "-", -1)
+        placed = self._rows(folders).withColumn("_layer", number.cast("bigint"))
+        if among is not None:
+            placed = with_key_in(placed, among, self.key)
+        return last_rows(placed.repartition(*self.key), self.key, ["_layer"]).drop("_layer")
 
     def _fold(self) -> None:
         for tier in count():

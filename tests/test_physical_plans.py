@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse.feeds import STOCKS
 from tapehouse.jobs.feeds import response_ledger
@@ -51,6 +52,30 @@ def test_a_small_batch_does_not_shuffle_a_large_ledger(spark, lake):
         assert new.collect() == [(100_000,)]
 
 
+def test_layers_are_sorted_once_after_the_shuffle_and_without_their_paths(spark, lake):
+    table = lake.merge_table("t", "id bigint, value int", ["id"], by_hash("id", 2))
+    for number, delivery in enumerate(["z-9/first", "a-1"]):
+        table.upsert(delivery, spark.range(number, 3).withColumn("value", F.lit(-number)))
+    plan = plan_of(table.read())
+    assert re.findall(r"- (Sort|Exchange) \(", plan) == ["Sort", "Exchange"]
+    assert re.search(r"\) Exchange\nInput \[3\]: \[id#\d+L, value#\d+, \w+#\d+L\]", plan)
+    assert sorted(table.read().collect()) == [(0, 0), (1, -1), (2, -1)]
+
+
+def test_a_merge_picks_the_newest_rows_of_its_own_keys_only(spark, lake):
+    table, plans = lake.merge_table("t", "id bigint, value int", ["id"], by_hash("id", 2)), []
+
+    def add_up(rows):
+        plans.append(plan_of(rows))
+        return rows.groupBy("id").agg(F.sum("value").cast("int").alias("value"))
+
+    with scoped_settings(spark, NOTHING_IS_SMALL):
+        for number in range(3):
+            table.merge(str(number), spark.range(number, 3).withColumn("value", F.lit(1)), add_up)
+    assert re.findall(r"Aggregate(?= \()|LeftSemi(?= \()", plans[-1])[-1] == "LeftSemi"
+    assert sorted(table.read().collect()) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_a_batch_of_responses_reads_only_its_own_days_of_the_ledger(spark, lake):
     ledger, polls = response_ledger(lake, STOCKS), [response(n * 86_400, "", "") for n in range(5)]
     ledger.claim("history", responses(spark, *polls))
