@@ -139,21 +139,35 @@ def _pieces(
     values: Sequence[str],
     min_length: int,
 ) -> DataFrame:
-    """The runs within each block that are long enough, or that touch an edge and may go on."""
-    block = Window.partitionBy("_block", *keys)
-    changed = ~F.col("_values").eqNullSafe(F.lag("_values").over(block.orderBy(*order)))
+    """The runs within each block that are long enough, or that touch an edge and may go on.
+
+    A run is read off its first and last row, so one sort serves every step. Grouping by run would
+    hold a table of all runs of a task, and there can be as many as there are rows.
+    """
+    block = Window.partitionBy("_block", *keys).orderBy(*order)
+
+    def at_opening(name: str) -> Column:
+        return F.when(F.col("_opens"), F.col(name)).otherwise(F.lag(name).over(block))
+
+    marked = blocked.withColumn("_values", F.struct(*values)).withColumns(
+        {
+            "_place": F.row_number().over(block),
+            "_opens": ~F.col("_values").eqNullSafe(F.lag("_values").over(block)),
+            "_closes": ~F.col("_values").eqNullSafe(F.lead("_values").over(block)),
+            "next_start": F.lead(order[0]).over(block),
+        }
+    )
+    ends = marked.where(F.col("_opens") | F.col("_closes")).withColumns(
+        {
+            "_piece": F.count_if("_opens").over(block.rowsBetween(Window.unboundedPreceding, 0)),
+            "run_start": at_opening(order[0]),
+            "run_end": F.col(order[0]),
+            "run_length": (F.col("_place") - at_opening("_place") + 1).cast("bigint"),
+        }
+    )
     at_edge = (F.col("_piece") == 1) | F.col("next_start").isNull()
-    return (
-        blocked.withColumn("_values", F.struct(*values))
-        .withColumn("_piece", F.count_if(changed).over(block.orderBy(*order)))
-        .groupBy("_block", *keys, "_piece", "_values")
-        .agg(
-            F.min(order[0]).alias("run_start"),
-            F.max(order[0]).alias("run_end"),
-            F.count("*").alias("run_length"),
-        )
-        .withColumn("next_start", F.lead("run_start").over(block.orderBy("_piece")))
-        .where(at_edge | (F.col("run_length") >= min_length))
+    return ends.where(F.col("_closes") & (at_edge | (F.col("run_length") >= min_length))).select(
+        "_block", *keys, "_piece", "_values", "run_start", "run_end", "run_length", "next_start"
     )
 
 

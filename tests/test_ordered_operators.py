@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from datetime import timedelta
 
 import pandas as pd
@@ -16,7 +17,9 @@ from tapehouse.operators.log_audits import offset_gaps
 from tapehouse.operators.market import max_drawdown
 from tapehouse.operators.quantiles import exact_percentiles
 from tapehouse.operators.trends import trend_signals
+from tapehouse.sources.workspace import materialize
 from tests.building import at, bar, bars, frame, message, messages, rows
+from tests.comparing import plan_of
 
 BLOCK_SIZES = [1, 7, 1000]
 
@@ -70,6 +73,22 @@ def test_runs_are_stitched_across_blocks(spark, block_size, min_length):
     assert rows(result) == [run for run in expected if run[5] >= min_length]
 
 
+def test_runs_are_found_in_one_sort_without_a_table_of_all_runs(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(pieces):
+        plans.append(plan_of(pieces))
+        return materialize(pieces)
+
+    monkeypatch.setattr(sequences, "materialize", noting_plan)
+    values = [math.nan, math.nan, 1.0, None, None, None, 0.0, -0.0, -0.0, 0.0, 2.0]
+    series = frame(spark, "key int, place int, value double", [(1, *v) for v in enumerate(values)])
+    block = F.floor(F.col("place") / 4)
+    result = sequences.collapse_runs(series, ["key"], block, ["place"], ["value"], 2)
+    assert rows(result, "run_start", "run_end", "run_length") == [(0, 1, 2), (3, 5, 3), (6, 9, 4)]
+    assert re.findall(r"- (Sort|\w*Aggregate) \(", plans[0]) == ["Sort"]
+
+
 @pytest.mark.parametrize("max_age", [0, 90, 100_000])
 def test_asof_join_takes_the_latest_row_within_the_age(spark, max_age):
     draw = random.Random(4)
