@@ -1,22 +1,31 @@
 """The polls of a ticker that follow each article naming it, by a join of the two streams."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import LATENESS
-from tapehouse.functions.times import MINUTE, floor_time, shift
+from tapehouse.functions.times import MINUTE, micros, shift
 from tapehouse.operators.news import mentions
 from tapehouse.operators.prices import POLL, priced_bars
 from tapehouse.streaming.lateness import CLOCK, watermarked
+from tapehouse.streaming.packs import PACK, packed
 
 REACH = 2 * MINUTE
-SALTS = 4
 
 SIGHTING = ("id", "news_time", "ticker")
 # What is kept of a set of bars, and how two such summaries combine.
 _SUMMARY = {"bar_count": F.sum, "close_sum": F.sum, "min_close": F.min, "max_close": F.max}
+_MATCHES = (
+    "id string, moment bigint, ticker string, "
+    "bar_count bigint, close_sum double, min_close double, max_close double"
+)
 
 
 def matched_bars(
@@ -24,43 +33,41 @@ def matched_bars(
     bars: DataFrame,
     reach: timedelta = REACH,
     lateness: timedelta = LATENESS,
-    salts: int = SALTS,
 ) -> DataFrame:
-    """Each sighting with a summary of every bar from its time until ``reach`` later.
+    """Each sighting with summaries that cover every bar from its time until ``reach`` later.
 
-    A match is emitted as soon as both sides are there. Spark drops the rows that are ``lateness``
-    behind the slower feed, and forgets those that can no longer match. The state of a busy ticker
-    is spread over blocks of time and over ``salts``, so a sighting only meets bars near its own
-    time.
+    A match is emitted as soon as both sides are there. The streams are joined as packs, in blocks
+    as long as ``reach``. A sighting's span is the end of one block and the start of the next, so
+    running totals summarize it without pairing it with each bar.
+
+    Spark drops the rows that are ``lateness`` behind the slower feed, and forgets those that can no
+    longer match. A bar counts as late only if the newest of its pack is.
     """
-    sightings = (
-        watermarked(mentions(news), lateness)
-        .distinct()
+    sightings = watermarked(mentions(news), lateness).distinct()
+    spread = (
+        packed(sightings, "sightings", "id", reach)
         .withColumnsRenamed({"event_time": "news_time", CLOCK: "news_clock"})
+        .withColumn("block", F.explode(F.array("block", shift("block", reach))))
     )
-    first_block = floor_time("news_time", reach)
-    spread = sightings.withColumn(
-        "block", F.explode(F.array(first_block, shift(first_block, reach)))
-    ).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    polls = watermarked(priced_bars(bars).select(*POLL, "close"), lateness).withColumns(
-        {
-            "block": floor_time("event_time", reach),
-            "salt": F.pmod(F.hash("event_time", "close"), F.lit(salts)),
-        }
-    )
-    # Spark reads from the bounds on the clocks when a row can be forgotten.
-    within_reach = [
-        (F.col(time) >= F.col(start)) & (F.col(time) < F.col(start) + F.lit(reach))
+    polls = packed(priced_bars(bars).select(*POLL, "close"), "polls", "close", reach)
+    # Spark reads from the bounds on the clocks when a pack can be forgotten.
+    near = [
+        (F.col(time) > F.col(start) - F.lit(reach))
+        & (F.col(time) < F.col(start) + F.lit(2 * reach))
         for time, start in [("event_time", "news_time"), (CLOCK, "news_clock")]
     ]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            yield _summarize(pairs, micros(reach))
+
     return (
-        spread.join(polls, ["ticker", "block", "salt"])
-        .where(within_reach[0] & within_reach[1])
-        .select(
-            *SIGHTING,
-            F.lit(1).cast("bigint").alias("bar_count"),
-            *[F.col("close").alias(name) for name in ("close_sum", "min_close", "max_close")],
-        )
+        spread.join(watermarked(polls, lateness), list(PACK))
+        .where(near[0] & near[1])
+        .select("sightings", "polls", (F.col("block") > F.col("news_time")).alias("is_next_block"))
+        .mapInArrow(summarize, _MATCHES)
+        .withColumn("news_time", F.timestamp_micros("moment"))
+        .select(*SIGHTING, *_SUMMARY)
     )
 
 
@@ -74,3 +81,39 @@ def with_average(summaries: DataFrame) -> DataFrame:
     """Summaries as they are reported, with the mean close in place of the sum."""
     average = (F.col("close_sum") / F.col("bar_count")).alias("avg_close")
     return summaries.select(*SIGHTING, "bar_count", average, "min_close", "max_close")
+
+
+def _summarize(pairs: pa.RecordBatch, reach: int) -> pa.RecordBatch:
+    """For each pair of packs, the summary of every sighting that has a match in it.
+
+    In a sighting's own block time runs backwards, so its bars are always those up to a ``place``.
+    """
+    sightings, polls = pairs["sightings"].flatten(), pairs["polls"].flatten()
+    tickers = sightings.field("ticker").unique()
+    is_next = pairs["is_next_block"].to_numpy(zero_copy_only=False)
+
+    def placed(name: str, ahead: int) -> pd.DataFrame:
+        items, pair = pairs[name].flatten(), pairs[name].value_parent_indices().to_numpy()
+        ticker = pc.index_in(items.field("ticker"), tickers).fill_null(len(tickers)).to_numpy()
+        moment = items.field("moment").to_numpy()
+        place = np.where(is_next[pair], moment + ahead, -moment)
+        return pd.DataFrame({"series": pair * (len(tickers) + 1) + ticker, "place": place})
+
+    wanted = placed("sightings", reach - 1).sort_values("place").reset_index()
+    closes = placed("polls", 0).assign(close=polls.field("close").to_numpy())
+    closes = closes[closes["series"].isin(wanted["series"])].sort_values("place")
+    series = closes.groupby("series", sort=False)["close"]
+    running = closes.assign(
+        bar_count=series.cumcount() + 1,
+        # The closes are finite and positive, so only an overflow makes pandas' sum NaN.
+        close_sum=series.cumsum().fillna(np.inf),
+        min_close=series.cummin(),
+        max_close=series.cummax(),
+    )
+    found = pd.merge_asof(wanted, running, on="place", by="series").dropna(subset="bar_count")
+    found = found.astype({"bar_count": "int64"})
+    matched = sightings.take(found["index"].to_numpy())
+    return pa.record_batch(
+        {name: matched.field(name) for name in ("id", "moment", "ticker")}
+        | {name: found[name].to_numpy() for name in _SUMMARY}
+    )
