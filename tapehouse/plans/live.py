stream_late_row_drop: keep the stream running between days

Symptom: Each daily delivery paid a start-up cost that grew with the days before it, however few bars it held.
Evidence: The stream was restarted per day, so it reloaded its state from the checkpoint and compiled its plan again. Over 2 million bars, the state stages of two days with 25,000 and 27,000 keys took 2.2 and 1.9 raw CPU seconds.
Fix: backfill can take a single history through one run of the stream, finishing each delivery before the next is made. Saved state keeps its layout.
Effect: at 1 GB of input CPU 2675 -> 1721 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 10285 -> 5279 s, shuffle 4.55 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 5.93 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2297 -> 1941 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -35,7 +35,7 @@ def stream_late_row_drop(spark: SparkSession, data_dir: str, root: str | None =
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, root)
     bars = _daily(lake, "on_time_bars", data.records(STOCKS), "ticker", "close", "volume")
-    return backfill(monitors.on_time_bars(lake, bars.stream()), bars)
+    return backfill(monitors.on_time_bars(lake, bars.stream()), bars, restart=False)
 
 
 ON_TIME_BARS_SQL = f"""

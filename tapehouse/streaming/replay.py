@@ -78,8 +78,17 @@ def replay(*histories: DailyDeliveries) -> Iterator[str]:
         yield delivery
 
 
-def backfill(job: StreamJob, *histories: DailyDeliveries) -> DataFrame:
-    """Run a job that follows the histories' inboxes once per day, and return its table."""
-    for _ in replay(*histories):
-        job.run()
+def backfill(job: StreamJob, *histories: DailyDeliveries, restart: bool = True) -> DataFrame:
+    """Take a job that follows the histories' inboxes through all days, and return its table.
+
+    Without ``restart``, the stream keeps running from day to day. That suits one history only: of
+    several, a running stream could take one's day before the others' has been delivered.
+    """
+    if restart:
+        for _ in replay(*histories):
+            job.run()
+    elif len(histories) == 1:
+        job.follow(replay(*histories))
+    else:
+        raise ValueError("a backfill without restarts takes exactly one history")
     return job.table.read()

@@ -1,7 +1,7 @@
 """Starting, draining and supervising streams."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -62,6 +62,19 @@ class StreamJob:
         """Process everything that has arrived."""
         run_together([self])
 
+    def follow(self, deliveries: Iterable[str]) -> None:
+        """Process what has arrived, then each delivery in full before the next one is made.
+
+        The stream runs throughout, as each start would load its state and compile its plan anew.
+        """
+        query = self.start(every=timedelta(0))
+        try:
+            query.processAllAvailable()
+            for _ in deliveries:
+                query.processAllAvailable()
+        finally:
+            _stop(self, query)
+
     def drain(self) -> DataFrame:
         """Process everything that has arrived, and return the table as read back."""
         self.run()

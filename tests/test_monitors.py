@@ -12,9 +12,25 @@ from tapehouse.plans import live
 from tapehouse.sources.dataset import Dataset
 from tapehouse.streaming.reactions import with_average
 from tapehouse.streaming.replay import DailyDeliveries, backfill, replay
-from tests.building import Inbox, at, bar, post, quote, rows
+from tapehouse.streaming.runner import StreamJob
+from tests.building import Inbox, at, bar, bars, post, quote, rows
 from tests.comparing import assert_matches_sql
 
+# The bars that arrive on each of four days. No close of 9 may survive.
+DAILY_BARS = [
+    [bar("A", 0, float("nan")), bar("A", 0, 1.0), *[bar(None, 600, 2.0)] * 2, bar("A", None, 9.0)],
+    [bar(None, 600, 9.0), bar("B", 480, 9.0), bar("B", 481, 9.0), bar("B", 481, None)],
+    [bar("A", None, 9.0)],
+    [bar("A", 0, 9.0), bar("B", 481, 9.0), bar("", 600, 3.0), bar("A", 9000, 4.0)],
+]
+ON_TIME_BARS = [
+    (None, at(600), 2.0),
+    ("", at(600), 3.0),
+    ("A", at(0), 1.0),
+    ("A", at(9000), 4.0),
+    ("B", at(481), None),
+]
+
 
 @pytest.fixture
 def stocks(lake):
@@ -31,6 +47,17 @@ def in_order(lake, name, records):
     return DailyDeliveries(lake, name, timed, arrival="event_time")
 
 
+def store_days(lake, *days):
+    for day in days:
+        arrived = [record | {"ingested_at": at(day * 86_400)} for record in DAILY_BARS[day]]
+        lake.silver(STOCKS).append(bars(lake.spark, *arrived), day)
+
+
+def on_time_bars(lake):
+    survivors = live.stream_late_row_drop(lake.spark, lake.root, lake.root)
+    return rows(survivors, "ticker", "event_time", "close")
+
+
 def test_an_article_returns_only_after_more_than_the_horizon(spark, lake, news):
     job = monitors.resurfacing_articles(lake, news.stream(), timedelta(seconds=1000))
     for seconds in ([0, 900], [1900], [1950, 2951], [2952, 9000]):
@@ -134,3 +161,35 @@ def test_an_interrupted_backfill_goes_on_where_it_stopped(spark, lake, odd_dir):
         job.run()
     polls, job = start()
     assert_matches_sql(backfill(job, polls), live.CLOSED_STOCK_WINDOWS_SQL, odd_dir)
+
+
+def test_late_bars_of_all_days_are_dropped_in_one_run_of_the_stream(spark, lake, monkeypatch):
+    start, started = StreamJob.start, []
+
+    def noted_start(job, every=None):
+        started.append(job.table.path)
+        return start(job, every)
+
+    monkeypatch.setattr(StreamJob, "start", noted_start)
+    store_days(lake, 0, 1, 2, 3)
+    assert on_time_bars(lake) == ON_TIME_BARS
+    state = spark.read.format("statestore").load(lake.path("checkpoints/live/on_time_bars"))
+    assert rows(state, "key.event_time") == [(at(9000),)]
+    assert started.count(lake.path("live/on_time_bars")) == 1
+
+
+def test_the_bars_on_time_stay_the_same_after_a_crash_and_a_rerun(spark, lake, crash_at):
+    store_days(lake, 0)
+    on_time_bars(lake)
+    store_days(lake, 1, 2, 3)
+    with crash_at("live/on_time_bars"):
+        on_time_bars(lake)
+    for _ in range(2):
+        assert on_time_bars(lake) == ON_TIME_BARS
+    assert not spark.streams.active
+
+
+def test_several_histories_are_not_delivered_to_a_running_stream(lake, stocks):
+    polls = DailyDeliveries(lake, "bars", stocks.stream())
+    with pytest.raises(ValueError, match="exactly one history"):
+        backfill(monitors.on_time_bars(lake, polls.stream()), polls, polls, restart=False)
