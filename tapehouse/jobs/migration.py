@@ -1,6 +1,8 @@
 """Moving silver and gold to a lakehouse of another table format."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapehouse.feeds import FEEDS, NEWS, STOCKS, Feed
@@ -9,49 +11,88 @@ from tapehouse.functions.times import utc_day
 from tapehouse.jobs.layers import HISTORY_BATCH, rebuild_gold
 from tapehouse.operators.picking import union_all
 from tapehouse.sources.lakehouse import GOLD_TABLE, Lakehouse
-from tapehouse.sources.tables import AppendTable, Table
+from tapehouse.sources.tables import AppendTable, ManagedTable, Table
+from tapehouse.sources.workspace import materialize
 from tapehouse.streaming.runner import StreamJob, batch_job, run_together
 
 
-def migrate(source: Lakehouse, target: Lakehouse) -> DataFrame:
+def migrate(
+    source: Lakehouse, target: Lakehouse, converted: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Convert silver, rebuild gold from it, and report per table and day what the target holds.
 
     The first run converts what is there. Later runs append what the source has gained since.
+    ``converted`` takes the result of an earlier ``convert_silver``, so that the report need not
+    read those batches again. They must not have been rewritten in between.
     """
-    convert_silver(source, target)
+    converted = {**(converted or {}), **convert_silver(source, target)}
     gold = rebuild_gold(target, target.silver(STOCKS).read(), target.silver(NEWS).read()).read()
     gold_days = gold.groupBy(*_day_of(GOLD_TABLE, "window_start")).agg(*_totals("avg_close"))
-    silver_days = [_silver_days(feed, target.silver(feed).read()) for feed in FEEDS]
-    days = union_all([*silver_days, gold_days])
+    silver_days = union_all(_stored_days(feed, target.silver(feed), converted) for feed in FEEDS)
+    days = union_all([_add_up(silver_days), gold_days])
     return days.select(F.lit(target.layer_format).alias("table_format"), "*")
 
 
-def convert_silver(source: Lakehouse, target: Lakehouse) -> None:
-    """Bring the target's silver up to date, and leave gold for a later ``migrate``."""
-    run_together([copy_job(target, source.silver(feed), target.silver(feed)) for feed in FEEDS])
+def convert_silver(source: Lakehouse, target: Lakehouse) -> dict[str, DataFrame]:
+    """Bring the target's silver up to date, and give each new batch's daily totals by its path."""
+    converted = {}
+    run_together([copy_job(target, feed, source.silver(feed), converted) for feed in FEEDS])
+    return converted
 
 
-def copy_job(lake: Lakehouse, source: Table, target: AppendTable) -> StreamJob:
-    """Append a table's rows to another. A batch takes over only if it reads back as it went in.
+def copy_job(
+    lake: Lakehouse, feed: Feed, source: Table, converted: dict[str, DataFrame]
+) -> StreamJob:
+    """Append a table's rows to silver. A batch takes over only if it reads back as it went in.
 
-    The job has its own progress and batch numbers, so the target's regular job can write there too.
+    The source is summed while it is copied, and the pass that sums the copy also yields the daily
+    totals that go into ``converted``. The job has its own progress and batch numbers, so the
+    target's regular job can write there too.
     """
+    target = lake.silver(feed)
 
     def copy(batch: DataFrame, batch_id: int) -> None:
+        number, sent = HISTORY_BATCH - 1 - batch_id, Observation()
+
         def verify(written: DataFrame) -> None:
-            if _checksum(written) != _checksum(batch):
+            if isinstance(target, ManagedTable):
+                # A format's own writer need not report what was observed.
+                expected = batch.agg(*_checksum(batch)).first().asDict()
+            else:
+                expected = sent.get
+            stored, sums = Observation(), [F.sum(name).alias(name) for name in expected]
+            days = materialize(_silver_days(feed, written).observe(stored, *sums))
+            if stored.get != expected:
                 raise RuntimeError(f"{target.format} does not keep the rows of {source.path}")
+            converted[target.batch_path(number)] = days
 
-        target.append(batch, HISTORY_BATCH - 1 - batch_id, verify)
+        target.append(batch.observe(sent, *_checksum(batch)), number, verify)
 
     checkpoint = f"{lake.checkpoint(target)}_migration"
     return batch_job(lake, source.read_stream(), target, copy, checkpoint=checkpoint)
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes. A hash skips nulls, so their places count."""
+def _checksum(rows: DataFrame) -> list[Column]:
+    """The number of rows and the sum of their hashes. A hash skips nulls, so their places count.
+
+    Both are sums, so those of a table's parts add up to those of the whole.
+    """
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())
+    hash_sum = F.sum(row_hash.cast("decimal(38,0)"))
+    return [F.sum(F.lit(1)).alias("hash_count"), hash_sum.alias("hash_sum")]
+
+
+def _stored_days(feed: Feed, table: AppendTable, converted: Mapping[str, DataFrame]) -> DataFrame:
+    """A table's daily totals in parts. Only the batches that ``converted`` lacks are read."""
+    # Such a format is verified on a trial copy, and does not keep its batches apart.
+    if isinstance(table, ManagedTable):
+        return _silver_days(feed, table.read())
+    paths = {number: table.batch_path(number) for number in table.batches()}
+    parts = [converted[path] for path in paths.values() if path in converted]
+    others = [number for number, path in paths.items() if path not in converted]
+    if others or not parts:
+        parts.append(_silver_days(feed, table.read_batches(others)))
+    return union_all(parts)
 
 
 def _silver_days(feed: Feed, records: DataFrame) -> DataFrame:
@@ -60,6 +101,14 @@ def _silver_days(feed: Feed, records: DataFrame) -> DataFrame:
         *_totals(feed.measure),
         F.sum(nulls).alias("null_cells"),
         F.max("ingested_at").alias("last_ingested_at"),
+        *_checksum(records),
+    )
+
+
+def _add_up(silver_days: DataFrame) -> DataFrame:
+    return silver_days.groupBy("table_name", "event_day").agg(
+        *[F.sum(name).alias(name) for name in ("row_count", "measure_sum", "null_cells")],
+        F.max("last_ingested_at").alias("last_ingested_at"),
     )
 
 

@@ -17,7 +17,7 @@ def test_the_report_counts_odd_rows_of_every_step_and_writer(spark, lake, tmp_pa
     target = Lakehouse(spark, str(tmp_path / "new"), format)
     lake.silver(STOCKS).append(bars(spark, *[bar("A", 1, 2.0)] * 2, bar(None, None, None)), 0)
     lake.silver(FX).append(quotes(spark), 0)
-    convert_silver(lake, target)
+    converted = convert_silver(lake, target)
     lake.silver(STOCKS).append(bars(spark, bar("A", 1, 2.0), bar("", 9, float("nan"))), 1)
     lake.silver(NEWS).append(posts(spark, post("", 5, 0.5)), 0)
     target.silver(STOCKS).append(bars(spark, bar(None, 3, 10.0)), 0)
@@ -27,5 +27,23 @@ def test_the_report_counts_odd_rows_of_every_step_and_writer(spark, lake, tmp_pa
         ("stocks", None, 1, 0.0, 8, at(0)),
         ("stocks", DAY, 5, 16.0, 26, at(9)),
     ]
+    assert rows(migrate(lake, target, converted), *TOTALS) == expected
     assert rows(migrate(lake, target), *TOTALS) == expected
-    assert rows(migrate(lake, target), *TOTALS) == expected
+
+
+def test_a_conversion_reads_its_source_once(spark, lake, tmp_path, caplog):
+    lake.silver(STOCKS).append(bars(spark, *[bar("A", second, 1.0) for second in range(3)]), 0)
+    with caplog.at_level("INFO", logger="tapehouse"):
+        migrate(lake, Lakehouse(spark, str(tmp_path / "new"), "orc"))
+    assert "silver/stocks: read 3 rows" in caplog.text
+
+
+def test_gold_is_built_once_and_the_report_does_not_read_silver_again(spark, lake, tmp_path):
+    target = Lakehouse(spark, str(tmp_path / "new"), "orc")
+    lake.silver(STOCKS).append(bars(spark, bar("A", 0, 1.0)), 0)
+    converted = convert_silver(lake, target)
+    lake.silver(STOCKS).append(bars(spark, bar("A", 1, 3.0)), 1)
+    report = migrate(lake, target, converted)
+    assert not [path for path in report.inputFiles() if "/silver/" in path]
+    assert len(list(tmp_path.glob("new/gold/*/version-*"))) == 1
+    assert rows(report, "table_name", "measure_sum") == [("stock_prices", 2.0), ("stocks", 4.0)]
